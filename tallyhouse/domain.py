@@ -27,9 +27,17 @@ RATE_INDICATORS = (UNEMPLOYMENT_RATE, PARTICIPATION_RATE, EMPLOYMENT_RATE)
 RATE_UNIT = "Percent"
 COUNT_UNIT = "Persons (thousands)"
 
+# The publisher's codes for a figure that is provisional and for one that it withholds.
+PROVISIONAL_SYMBOL = 1
+SUPPRESSED_STATUS = 7
+
 # The status with which the publisher's service marks a good answer.
 SUCCESS = "SUCCESS"
 
+# A batch's status and mode in the ledger.
+RUNNING, SUCCEEDED, FAILED = "running", "succeeded", "failed"
+INCREMENTAL, FULL = "incremental", "full"
+
 # Periods landed per series: three years cover the routine revisions, 1000 cover any history.
 INCREMENTAL_PERIODS = 36
 FULL_PERIODS = 1000

@@ -33,7 +33,8 @@ def is_date_key(key: Column) -> Column:
 
 def month_from_key(key: Column) -> Column:
     """First day of the month yyyymm; null if the number is no month."""
-    return F.when(is_date_key(key), F.make_date((key / 100).cast("int"), key % 100, F.lit(1)))
+    month = key % 100
+    return F.when(month.between(1, 12), F.make_date((key / 100).cast("int"), month, F.lit(1)))
 
 
 def month_text(day: Column | str) -> Column:

@@ -1,15 +1,11 @@
 """The constraints that a database would enforce and plain files do not, as queries for their breaches."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def stacked(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of several DataFrames, matched by column name; columns that one lacks are null."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+from tallyhouse.frames import stacked
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

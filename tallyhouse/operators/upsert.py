@@ -1,6 +1,6 @@
 """Comparing incoming versions with a fact table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import FACT_KEY, TRACKED
@@ -9,42 +9,38 @@ from tallyhouse.operators.dimensions import DIMENSION_KEYS
 from tallyhouse.operators.versions import monthly, tracked_state
 
 
+def keyed_by_month(versions: DataFrame) -> DataFrame:
+    """Landed versions with the ``date_key`` of their month. Mid-month dates are left out."""
+    month = date_key("ref_period").alias("date_key")
+    return monthly(versions).select("vector_id", month, *TRACKED, "release_time", "batch_id")
+
+
 def conformed(versions: DataFrame, keys: DataFrame) -> DataFrame:
-    """Landed versions keyed as facts are. Series without keys and mid-month dates are left out."""
-    return (
-        monthly(versions)
-        .select("vector_id", date_key("ref_period").alias("date_key"), *TRACKED, "release_time", "batch_id")
-        .join(keys, "vector_id")
-    )
+    """Landed versions keyed as facts are. Series without dimension ``keys`` are left out."""
+    return keyed_by_month(versions).join(keys, "vector_id")
 
 
 def fact_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The inserts and updates that applying conformed versions batch by batch makes to stored facts.
 
     ``incoming`` has at most one row per fact and ``batch_id``, and all its batches count as later
-    than what is stored. Each result row is the whole fact after one change, with ``is_revision``
-    and the ``old_value`` and ``old_release_time`` it replaced. Unchanged versions give no row.
-    Dimension keys and ``first_loaded_batch`` stay as they were when the fact was inserted.
+    than what is stored. The result is a change log: each row is the whole fact after one change, with
+    ``is_revision``, the ``old_value`` and ``old_release_time`` it replaced, and ``is_current`` on the
+    fact's last change. Dimension keys and ``first_loaded_batch`` stay as they were on insert.
 
-    Any number of batches costs one pass over the facts. Joins and windows share the fact key, so each
-    side is shuffled at most once, and a small delivery filters the facts without shuffling them.
+    The join and the windows share the fact key, so any number of batches costs one shuffle.
     """
-    fields = [name for name in stored.columns if name not in FACT_KEY]
-    touched = stored.join(incoming, list(FACT_KEY), "left_semi")
-    matched = incoming.join(touched.select(*FACT_KEY, F.struct(*fields).alias("stored")), list(FACT_KEY), "left")
-
+    matched = incoming.join(_packed(stored, "stored"), list(FACT_KEY), "left")
     in_order = Window.partitionBy(*FACT_KEY).orderBy("batch_id")
     stored_state = F.when(F.isnotnull("stored"), tracked_state("stored."))
-    changed = matched.withColumn(
-        "before", F.coalesce(F.lag(tracked_state()).over(in_order), stored_state)
-    ).where(~tracked_state().eqNullSafe(F.col("before")))
+    before = F.coalesce(F.lag(tracked_state()).over(in_order), stored_state)
+    changed = matched.withColumn("before", before).where(~tracked_state().eqNullSafe(F.col("before")))
 
-    follows_stored = F.row_number().over(in_order) == 1
-    replaced_release = F.when(follows_stored, F.col("stored.release_time")).otherwise(
+    first_change = F.min("batch_id").over(in_order)
+    replaced_release = F.when(F.col("batch_id") == first_change, F.col("stored.release_time")).otherwise(
         F.lag("release_time").over(in_order)
     )
-    on_insert = {key: F.col(key) for key in DIMENSION_KEYS if key in incoming.columns}
-    on_insert["first_loaded_batch"] = F.min("batch_id").over(in_order)
+    on_insert = {**{key: F.col(key) for key in DIMENSION_KEYS}, "first_loaded_batch": first_change}
     return changed.select(
         *FACT_KEY,
         *TRACKED,
@@ -57,4 +53,39 @@ def fact_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         F.col("before.value").alias("old_value"),
         replaced_release.alias("old_release_time"),
         F.isnotnull("before").alias("is_revision"),
+        F.lead("batch_id").over(in_order).isNull().alias("is_current"),
     )
+
+
+def merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The whole fact table after merging one conformed version per fact into it.
+
+    ``action`` tells whether a row was inserted, updated or kept; the other columns are those of
+    :func:`fact_changes`. This single full join is the cheaper way when most facts have an incoming version.
+    """
+
+    def taken_if(condition: Column, name: str, source: str | None = None) -> Column:
+        return F.when(condition, F.col("new")[source or name]).otherwise(F.col("stored")[name]).alias(name)
+
+    inserted = F.isnull("stored")
+    updated = ~inserted & F.isnotnull("new") & (tracked_state("new.") != tracked_state("stored."))
+    return (
+        _packed(stored, "stored")
+        .join(_packed(incoming, "new"), list(FACT_KEY), "full")
+        .select(
+            *FACT_KEY,
+            *(taken_if(inserted, key) for key in DIMENSION_KEYS),
+            *(taken_if(inserted | updated, name) for name in (*TRACKED, "release_time")),
+            taken_if(inserted, "first_loaded_batch", "batch_id"),
+            taken_if(inserted | updated, "last_changed_batch", "batch_id"),
+            F.when(inserted, "inserted").when(updated, "updated").otherwise("kept").alias("action"),
+            F.when(updated, F.col("stored.value")).alias("old_value"),
+            F.when(updated, F.col("stored.release_time")).alias("old_release_time"),
+            updated.alias("is_revision"),
+        )
+    )
+
+
+def _packed(rows: DataFrame, name: str) -> DataFrame:
+    """The fact key and one struct of all else, which is null where an outer join finds no row."""
+    return rows.select(*FACT_KEY, F.struct(*(it for it in rows.columns if it not in FACT_KEY)).alias(name))

@@ -57,7 +57,7 @@ def tracked_state(prefix: str = "") -> Column:
 
 
 def classified(versions: OrderedGroups, **lookups: Lookup) -> OrderedGroups:
-    """Compare each version with the one before: adds ``is_first``, ``is_revision`` and ``old_value``.
+    """Compare each version with the one before: adds ``is_first``, ``is_revision`` and its ``old_`` fields.
 
     A copy of a row is neither first nor a revision, and has its own batch as ``old_batch_id``.
     Further lookups are answered in the same pass.
@@ -65,9 +65,7 @@ def classified(versions: OrderedGroups, **lookups: Lookup) -> OrderedGroups:
     before = {f"old_{name}": previous(name) for name in ("batch_id", *TRACKED)}
     is_first = F.isnull("old_batch_id")
     flags = {"is_first": is_first, "is_revision": ~is_first & (tracked_state() != tracked_state("old_"))}
-    return versions.annotate(**before, **lookups).apply(
-        lambda rows: rows.withColumns(flags).drop("old_status_code", "old_symbol_code")
-    )
+    return versions.annotate(**before, **lookups).apply(lambda rows: rows.withColumns(flags))
 
 
 def changes(versions: OrderedGroups) -> OrderedGroups:
@@ -81,7 +79,7 @@ def compacted(landed: DataFrame) -> DataFrame:
     return changes(histories(landed, *carried)).rows.select(*landed.columns)
 
 
-def change_log(landed: DataFrame, catalog: DataFrame) -> DataFrame:
+def change_log(landed: DataFrame, catalog: DataFrame, *labels: str) -> DataFrame:
     """Every insert and update that loading the batches one by one would make to the facts.
 
     The old fields are those of the point's preceding change, which is what the fact held until
@@ -93,9 +91,10 @@ def change_log(landed: DataFrame, catalog: DataFrame) -> DataFrame:
         first_batch=lowest_before(F.col("batch_id")),
         next_batch=following("batch_id"),
     )
-    return catalogued(log.rows, catalog).select(
+    return catalogued(log.rows, catalog, *labels).select(
         "vector_id",
         date_key("ref_period").alias("date_key"),
+        *labels,
         *TRACKED,
         "release_time",
         F.coalesce("first_batch", "batch_id").alias("first_loaded_batch"),

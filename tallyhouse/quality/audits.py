@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.domain import FACT_KEY, POINT
+from tallyhouse.frames import stacked
 from tallyhouse.functions.dates import is_date_key
 from tallyhouse.operators.constraints import (
     dangling,
     key_values,
     null_counts,
     repeated_keys,
-    stacked,
     with_distinct_rows,
 )
 from tallyhouse.operators.dimensions import DIMENSION_KEYS, Members

@@ -50,6 +50,11 @@ LOAD_BATCHES = StructType(
     + required(mode=STRING, latest_n=INT, status=STRING)
 )
 
+LEDGER = StructType(
+    LOAD_BATCHES.fields
+    + optional(fetch_id=BIGINT, rows_landed=BIGINT, facts_inserted=BIGINT, facts_revised=BIGINT, error=STRING)
+)
+
 SERIES_CATALOG = StructType(
     required(vector_id=BIGINT, table_id=STRING, geography=STRING, indicator=STRING, industry=STRING)
     + optional(naics_code=STRING, sector=STRING)
@@ -75,12 +80,18 @@ CATALOG_CONFIGS = StructType(
     + optional(labour_force=HEADLINE_SECTION, employment_by_industry=INDUSTRY_SECTION)
 )
 
+LISTED_SERIES = StructType(required(vector_id=BIGINT, config_id=BIGINT) + SERIES_CATALOG.fields[1:])
+
+REJECTED_FILES = StructType(required(config_id=BIGINT, reasons=ArrayType(STRING), faulty_entries=BIGINT))
+
 STORED_FACTS = StructType(
     required(vector_id=BIGINT, date_key=INT, geography_key=BIGINT, indicator_key=BIGINT, industry_key=BIGINT)
     + optional(value=DOUBLE, status_code=INT, symbol_code=INT, release_time=LOCAL_TIME)
     + required(first_loaded_batch=BIGINT, last_changed_batch=BIGINT)
 )
 
+FACTS = StructType(STORED_FACTS.fields + required(row_hash=STRING))
+
 REVISIONS = StructType(
     required(vector_id=BIGINT, date_key=INT, batch_id=BIGINT)
     + optional(old_value=DOUBLE, new_value=DOUBLE, old_release_time=LOCAL_TIME, new_release_time=LOCAL_TIME)
@@ -100,3 +111,16 @@ DIM_INDICATOR = StructType(
 DIM_INDUSTRY = StructType(
     required(industry_key=BIGINT, industry_name=STRING) + optional(naics_code=STRING, sector=STRING)
 )
+
+OUTCOMES = StructType(
+    required(fetch_id=BIGINT, status=STRING)
+    + optional(batch_id=BIGINT, rows_landed=BIGINT, facts_inserted=BIGINT, facts_revised=BIGINT, changed=BOOLEAN)
+)
+
+RELEASE_STEPS = StructType(
+    required(step=STRING, subject=STRING, status=STRING) + optional(amount=BIGINT, detail=STRING)
+)
+
+VERDICTS = StructType(
+    required(check_name=STRING, severity=STRING, violations=BIGINT, status=STRING, description=STRING)
+)

@@ -11,10 +11,14 @@ from tallyhouse import schemas
 from tallyhouse.domain import ALL_INDUSTRIES, COUNT_UNIT, LABELS, RATE_INDICATORS, RATE_UNIT
 from tallyhouse.functions.labels import measures
 from tallyhouse.sources.responses import STRICT_JSON
+from tallyhouse.storage.commits import Snapshot, Table
 
 SECTIONS = {"labour_force": schemas.HEADLINE_SECTION, "employment_by_industry": schemas.INDUSTRY_SECTION}
 REQUIRED_FIELDS = ("vector_id", "table_id", *LABELS)
 
+LISTED_SERIES = Table("listed_series", schemas.LISTED_SERIES, ("vector_id",))
+REJECTED_FILES = Table("rejected_files", schemas.REJECTED_FILES, ("config_id",))
+
 
 def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
     """Catalogue files in JSON or YAML, in the layout of ``catalog_configs`` plus their ``file``.
@@ -126,6 +130,13 @@ def series_table(entries: DataFrame, rejected: DataFrame) -> DataFrame:
     )
 
 
+def refresh(tables: Snapshot, entries: DataFrame) -> Snapshot:
+    """Replace ``LISTED_SERIES`` with the series of the sound files and ``REJECTED_FILES`` with the rest."""
+    rejected = tables.write(REJECTED_FILES, rejected_files(entries))
+    listed = tables.write(LISTED_SERIES, series_table(entries, rejected.rows))
+    return tables.replacing(listed, rejected).commit()
+
+
 def newly_listed(entries: DataFrame, catalog: DataFrame) -> DataFrame:
     """The series that files list and the catalogue lacks, each with the first file that lists it."""
     unknown = entries.where(F.isnotnull("vector_id")).join(catalog, "vector_id", "left_anti")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
+from tallyhouse.operators.dimensions import DIMENSIONS, Members
+from tallyhouse.operators.facts import Facts
 
 LAYOUTS = {
     "observations": schemas.OBSERVATIONS,
@@ -31,3 +33,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order asked for."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_facts(spark: SparkSession, data_dir: str) -> Facts:
+    """The current facts that a data folder's landing table and catalogue imply."""
+    return Facts.from_landing(*read_tables(spark, data_dir, "observations", "series_catalog"))
+
+
+def read_members(spark: SparkSession, data_dir: str) -> Members:
+    """A data folder's three dimension tables."""
+    return {dimension: read_table(spark, data_dir, dimension.table) for dimension in DIMENSIONS}
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int | None = None) -> DataFrame:
+    """An input table's files as they arrive, at most about ``max_bytes`` per micro-batch if given."""
+    files = spark.readStream.schema(LAYOUTS[name])
+    if max_bytes:
+        files = files.option("maxBytesPerTrigger", max_bytes)
+    # A plain path would have to be a folder; a pattern may match a single file too.
+    return files.parquet(table_path(data_dir, f"{{{name}}}"))

@@ -76,3 +76,9 @@ def title_summary(catalog: DataFrame, info: DataFrame, fetches: DataFrame) -> Da
         .agg(F.count("vector_id").alias("confirmed"))
         .select("fetch_id", checked.alias("series_checked"), (checked - F.col("confirmed")).alias("problems"))
     )
+
+
+def wrong_titles(catalog: DataFrame, info: DataFrame, fetches: DataFrame) -> dict[int, int]:
+    """The fetches that fail verification, each with its number of series that have a problem."""
+    failing = title_summary(catalog, info, fetches).where(F.col("problems") > 0)
+    return dict(failing.select("fetch_id", "problems").collect())

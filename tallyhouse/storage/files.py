@@ -9,27 +9,28 @@ class Folder:
     """A folder on shared storage. Only small control files pass through this class, never table data."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        root = self._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        root = self._hadoop_path(str(path))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self.uri: str = self._fs.makeQualified(root).toString()
+        self._root = self._fs.makeQualified(root)
 
     def _path(self, name: str):
-        return self._jvm.org.apache.hadoop.fs.Path(f"{self.uri}/{name}")
+        return self._hadoop_path(self._root, name) if name else self._root
 
-    def exists(self, name: str = "") -> bool:
-        """Whether this folder, or the named entry in it, is there."""
-        return self._fs.exists(self._path(name))
+    def uri(self, name: str = "") -> str:
+        """The full address of this folder or of an entry in it. A full address is returned as it is."""
+        return self._path(name).toString()
 
     def names(self, subfolder: str = "") -> list[str]:
-        """The entries of this folder or of a subfolder; none if it is missing."""
-        if not self.exists(subfolder):
+        """The entries of this folder or of a subfolder in alphabetical order; none if it is missing."""
+        path = self._path(subfolder)
+        if not self._fs.exists(path):
             return []
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(subfolder))]
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(path))
 
-    def size(self) -> int:
-        """Bytes in this folder and below it."""
-        return self._fs.getContentSummary(self._path("")).getLength()
+    def size(self, name: str) -> int:
+        """Bytes in an entry and below it."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -49,14 +50,10 @@ class Folder:
 
     def claim(self, name: str, text: str) -> bool:
         """Make a file appear with its whole content at once, unless the name is taken."""
-        pending = f".pending-{uuid4().hex}"
+        pending, target = f".pending-{uuid4().hex}", self._path(name)
         self.write_text(pending, text)
-        if not self.exists(name) and self.move(pending, name):
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.exists(target) and self._fs.rename(self._path(pending), target):
             return True
         self._fs.delete(self._path(pending), False)
         return False
-
-    def move(self, source: str, target: str) -> bool:
-        """Rename an entry within this folder."""
-        self._fs.mkdirs(self._path(target).getParent())
-        return self._fs.rename(self._path(source), self._path(target))
