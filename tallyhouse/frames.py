@@ -20,9 +20,13 @@ def no_rows(spark: SparkSession, layout: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*columns).limit(0)
 
 
-def literal_rows(spark: SparkSession, records: Iterable[object], layout: StructType) -> DataFrame:
-    """A job's few outcome records as a DataFrame; each column is the attribute of that name."""
+def arrow_rows(records: Iterable[object], layout: StructType) -> pa.Table:
+    """A job's few outcome records as an Arrow table; each column is the attribute of that name."""
     rows = [{name: getattr(record, name) for name in layout.names} for record in records]
-    if not rows:
-        return no_rows(spark, layout)
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(layout)), layout).coalesce(1)
+    return pa.Table.from_pylist(rows, to_arrow_schema(layout))
+
+
+def literal_rows(spark: SparkSession, records: Iterable[object], layout: StructType) -> DataFrame:
+    """The :func:`arrow_rows` of some records as a DataFrame."""
+    rows = arrow_rows(records, layout)
+    return spark.createDataFrame(rows, layout).coalesce(1) if rows.num_rows else no_rows(spark, layout)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 # Figures are decimal but are held as doubles. Limits and halves allow for this much binary error.
 SLACK = 1e-9
 
-MAX_DOUBLE_DIGITS = 17
+# Up to 15 digits, a longer text only adds zeros, save for the very smallest doubles. 17 identify any.
+SIGNIFICANT_DIGITS = (1, 15, 16, 17)
+MAX_EXPONENT = 324
 
 
 def rounded(number: Column, decimals: int = 1) -> Column:
@@ -25,26 +27,20 @@ def plain_text(number: Column) -> Column:
     return (
         F.when(number == 0, "0.0")
         .when((size >= 1e-3) & (size < 1e7), number.cast("string"))
-        .when(number.isNotNull(), F.concat(sign, _shortest_plain_text(size)))
+        .when(number.isNotNull(), F.concat(sign, _without_exponent(_shortest_scientific_text(size))))
     )
 
 
-def _shortest_plain_text(size: Column) -> Column:
-    """Try ever more digits until the scientific text reads back as the same double."""
-
-    def keep_or_lengthen(text: Column, decimals: Column) -> Column:
-        longer = F.printf(F.format_string("%%.%de", decimals), size)
-        return F.when(text.cast("double") == size, text).otherwise(longer)
-
-    decimals = F.sequence(F.lit(0), F.lit(MAX_DOUBLE_DIGITS - 1))
-    return F.aggregate(decimals, F.lit("0"), keep_or_lengthen, _without_exponent)
+def _shortest_scientific_text(size: Column) -> Column:
+    """The first of ever longer texts that reads back as the same double. It may end in zeros."""
+    *shorter, longest = (F.format_string(f"%.{digits - 1}e", size) for digits in SIGNIFICANT_DIGITS)
+    return F.coalesce(*(F.when(text.cast("double") == size, text) for text in shorter), longest)
 
 
 def _without_exponent(scientific: Column) -> Column:
+    """Set the digits among plenty of zeros, put the point in its place and drop the spare zeros."""
     digits = F.translate(F.substring_index(scientific, "e", 1), ".", "")
-    whole = F.substring_index(scientific, "e", -1).try_cast("int") + 1
-    return (
-        F.when(whole <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits))
-        .when(whole >= F.length(digits), F.concat(F.rpad(digits, whole, F.lit("0")), F.lit(".0")))
-        .otherwise(F.concat(F.left(digits, whole), F.lit("."), F.substr(digits, whole + 1)))
-    )
+    exponent = F.substring_index(scientific, "e", -1).try_cast("int")
+    zeros = F.lit("0" * MAX_EXPONENT)
+    padded = F.overlay(F.concat(zeros, digits, zeros), F.lit("."), MAX_EXPONENT + exponent + 2, 0)
+    return F.regexp_replace(padded, r"^0+(?=\d)|(?<=\d)0+$", "")

@@ -92,15 +92,15 @@ def attribute_conflicts(dimension: Dimension, stored: DataFrame, catalog: DataFr
     )
 
 
-def series_keys(catalog: DataFrame, members: Members) -> DataFrame:
-    """The surrogate keys of each series whose three labels are all known.
+def with_keys(catalog: DataFrame, members: Members) -> DataFrame:
+    """The series whose three labels are all known, with their surrogate keys.
 
     Names are resolved once per series, so facts need one join on ``vector_id`` and none on text.
     """
     for dimension, rows in members.items():
         keys = rows.select(dimension.key, F.col(dimension.name).alias(dimension.label))
         catalog = catalog.join(keys, dimension.label)
-    return catalog.select("vector_id", *DIMENSION_KEYS)
+    return catalog
 
 
 def monthly_series(facts: DataFrame, members: Members) -> DataFrame:

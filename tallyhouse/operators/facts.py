@@ -77,11 +77,9 @@ class Facts:
         return self.catalog.join(month_sets(self.sightings, "month_start", "vector_id"), "vector_id", "left")
 
     def with_window_end(self, *labels: str) -> Facts:
-        """Label each series with ``window_end``, the newest month of all that share these labels."""
-        ends = self.spans().groupBy(*labels).agg(F.max("last_month").alias("window_end"))
-        return Facts(self.values(), self.sightings, self.catalog.join(ends, list(labels)))
+        """Label each series with ``window_end``, the newest month of all that share these labels.
 
-    def materialized(self) -> Facts:
-        """The same facts from a scratch table, for jobs that read them many times."""
-        points = materialize(self.values(), "facts")
-        return Facts(points, points, self.catalog)
+        The new catalogue is written out: Spark would take it for larger than the facts otherwise.
+        """
+        ends = self.spans().groupBy(*labels).agg(F.max("last_month").alias("window_end"))
+        return self.of_series(materialize(self.catalog.join(ends, list(labels)), "window-ends"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.domain import FACT_KEY, TRACKED
 from tallyhouse.functions.dates import date_key
 from tallyhouse.operators.dimensions import DIMENSION_KEYS
-from tallyhouse.operators.versions import monthly, tracked_state
+from tallyhouse.operators.versions import catalogued, monthly, tracked_state
 
 
 def keyed_by_month(versions: DataFrame) -> DataFrame:
@@ -15,9 +15,9 @@ def keyed_by_month(versions: DataFrame) -> DataFrame:
     return monthly(versions).select("vector_id", month, *TRACKED, "release_time", "batch_id")
 
 
-def conformed(versions: DataFrame, keys: DataFrame) -> DataFrame:
-    """Landed versions keyed as facts are. Series without dimension ``keys`` are left out."""
-    return keyed_by_month(versions).join(keys, "vector_id")
+def conformed(versions: DataFrame, keyed_catalog: DataFrame) -> DataFrame:
+    """Landed versions keyed as facts are. Series that the catalogue lacks are left out."""
+    return catalogued(keyed_by_month(versions), keyed_catalog, *DIMENSION_KEYS)
 
 
 def fact_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -10,11 +10,15 @@ _SQL = files(__package__) / "sql"
 _SHARED = "_shared.sql"
 
 
+def with_shared_relations(query: str) -> str:
+    """A complete statement from a query that may use ``facts``, ``versions`` and the other shared relations."""
+    return f"{(_SQL / _SHARED).read_text(encoding='utf-8')}SELECT * FROM (\n{query})"
+
+
 def sql_definitions() -> dict[str, str]:
     """A complete statement for each plan whose result is fixed, by the plan's name."""
-    shared = (_SQL / _SHARED).read_text(encoding="utf-8")
     return {
-        file.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
+        file.name.removesuffix(".sql"): with_shared_relations(file.read_text(encoding="utf-8"))
         for file in sorted(_SQL.iterdir(), key=lambda file: file.name)
         if file.name != _SHARED
     }

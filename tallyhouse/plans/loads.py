@@ -75,7 +75,12 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, folder: str | No
 
 
 def _run(
-    spark: SparkSession, data_dir: str, folder: str | None, full_refresh: bool, as_of: date, members: Members | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None,
+    as_of: date,
+    full_refresh: bool = False,
+    members: Members | None = None,
 ) -> RunReport:
     unverified = wrong_titles(*read_tables(spark, data_dir, "series_catalog", "series_info", "api_responses"))
     prepared = _prepare(spark, data_dir, folder, read_table(spark, data_dir, "load_batches"), members)
@@ -86,7 +91,7 @@ def run_load_and_check(
     spark: SparkSession, data_dir: str, folder: str | None = None, full_refresh: bool = False, as_of: date = CHECK_DAY
 ) -> DataFrame:
     """Verify, land and load the waiting fetches and check the result; returns each fetch's outcome."""
-    return literal_rows(spark, _run(spark, data_dir, folder, full_refresh, as_of).outcomes, schemas.OUTCOMES)
+    return literal_rows(spark, _run(spark, data_dir, folder, as_of, full_refresh).outcomes, schemas.OUTCOMES)
 
 
 def scheduled_release(
@@ -98,6 +103,6 @@ def scheduled_release(
     nation: str = NATION,
 ) -> DataFrame:
     """The weekly job: verify, load, check, and publish unless an error check fails; returns its steps."""
-    report = _run(spark, data_dir, folder, False, as_of, read_members(spark, data_dir))
+    report = _run(spark, data_dir, folder, as_of, members=read_members(spark, data_dir))
     files = release(Site(spark, out or scratch_path(spark, "site")), report, nation)
     return literal_rows(spark, release_steps(report, files), schemas.RELEASE_STEPS)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
+from tallyhouse.domain import FACT_KEY
 from tallyhouse.frames import stacked
 from tallyhouse.operators import dimensions
 from tallyhouse.sources.catalog import catalog_entries, newly_listed
@@ -26,11 +27,13 @@ def build_warehouse(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 def merge_into_stored_facts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert the staged values into a copy of the stored facts; returns every row with its action."""
-    landed, catalog, ledger = read_tables(spark, data_dir, "observations", "series_catalog", "load_batches")
+    landed, facts, catalog, ledger = read_tables(
+        spark, data_dir, "observations", "stored_facts", "series_catalog", "load_batches"
+    )
     warehouse = _open(spark, folder)
     if not warehouse.version:
-        warehouse = upkeep.import_facts(warehouse, read_table(spark, data_dir, "stored_facts"), ledger)
-    return upkeep.merge_staged(warehouse, landed, dimensions.series_keys(catalog, read_members(spark, data_dir)))
+        warehouse = upkeep.import_facts(warehouse, facts, read_members(spark, data_dir), catalog, ledger)
+    return upkeep.merge_staged(warehouse, landed)
 
 
 def backfill_newly_catalogued(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -69,5 +72,5 @@ def month_calendar(spark: SparkSession, data_dir: str, folder: str | None = None
 
 def monthly_series_from_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts in long format, with their surrogate keys resolved to labels."""
-    facts = read_table(spark, data_dir, "stored_facts").select("vector_id", "date_key", *dimensions.DIMENSION_KEYS, "value")
+    facts = read_table(spark, data_dir, "stored_facts").select(*FACT_KEY, *dimensions.DIMENSION_KEYS, "value")
     return dimensions.monthly_series(facts.distinct(), read_members(spark, data_dir))

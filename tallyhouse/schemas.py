@@ -80,6 +80,10 @@ CATALOG_CONFIGS = StructType(
     + optional(labour_force=HEADLINE_SECTION, employment_by_industry=INDUSTRY_SECTION)
 )
 
+KEYED_CATALOG = StructType(
+    SERIES_CATALOG.fields + required(geography_key=BIGINT, indicator_key=BIGINT, industry_key=BIGINT)
+)
+
 LISTED_SERIES = StructType(required(vector_id=BIGINT, config_id=BIGINT) + SERIES_CATALOG.fields[1:])
 
 REJECTED_FILES = StructType(required(config_id=BIGINT, reasons=ArrayType(STRING), faulty_entries=BIGINT))

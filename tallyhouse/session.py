@@ -1,8 +1,9 @@
 """Spark sessions with the settings the jobs run best under. No result depends on them."""
 
 import os
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 12
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,8 +27,11 @@ LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn1g",
+    # By default every sort and hash table claims a page of 32 MB or more, however few its rows are.
+    "spark.buffer.pageSize": "2m",
     # Landed rows take about three bytes on disk, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
@@ -44,11 +48,18 @@ def local_session(cores: int | None = None, settings: Mapping[str, str] | None =
     return builder.config(map=chosen).getOrCreate()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run independent Spark actions side by side, so that small ones do not leave the cluster idle.
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
+    """Gives a function that starts a Spark action at once, so that small ones do not leave the cluster idle.
 
-    The actions keep the caller's job group and tags. All have ended when this returns or raises.
+    The actions keep the caller's job group and tags. All have ended when the block is left.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        yield lambda action: pool.submit(inheritable_thread_target(spark)(action))
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """The results of independent Spark actions that run side by side."""
+    with in_background(spark) as start:
+        running = [start(action) for action in actions]
     return [action.result() for action in running]

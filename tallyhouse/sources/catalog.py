@@ -12,6 +12,7 @@ from tallyhouse.domain import ALL_INDUSTRIES, COUNT_UNIT, LABELS, RATE_INDICATOR
 from tallyhouse.functions.labels import measures
 from tallyhouse.sources.responses import STRICT_JSON
 from tallyhouse.storage.commits import Snapshot, Table
+from tallyhouse.storage.scratch import materialize
 
 SECTIONS = {"labour_force": schemas.HEADLINE_SECTION, "employment_by_industry": schemas.INDUSTRY_SECTION}
 REQUIRED_FIELDS = ("vector_id", "table_id", *LABELS)
@@ -137,6 +138,16 @@ def refresh(tables: Snapshot, entries: DataFrame) -> Snapshot:
     return tables.replacing(listed, rejected).commit()
 
 
+def catalog_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """The catalogue that a run takes from files. A rejected file raises: its series would be unlisted."""
+    configs = materialize(read_catalog_files(spark, path), "catalog-files")
+    entries = catalog_entries(configs)
+    rejected = rejected_files(entries)
+    if first := rejected.join(configs, "config_id").select("file", "reasons").orderBy("file").first():
+        raise ValueError(f"{first.file} is rejected: {', '.join(first.reasons)}")
+    return materialize(series_table(entries, rejected).drop("config_id"), "catalog")
+
+
 def newly_listed(entries: DataFrame, catalog: DataFrame) -> DataFrame:
     """The series that files list and the catalogue lacks, each with the first file that lists it."""
     unknown = entries.where(F.isnotnull("vector_id")).join(catalog, "vector_id", "left_anti")

@@ -4,6 +4,7 @@ A *response* is one JSON body, a list of ``{status, object}`` elements with one
 *fetch* is all responses of one download, and is loaded whole or not at all.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,22 +39,35 @@ FAULTS = ("unreadable_bodies", "failed_elements", "incomplete_points", "repeated
 REPORTED_FAILURES = 3
 
 
-def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_response_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """Responses saved as ``fetch_id=<n>/<response id>.json``, in the layout of ``api_responses``.
 
     A file is one body and may span lines. Its modification time stands for when it was received.
+    Empty files give no row, which is all the same where only the data points matter.
     """
-    files = spark.read.schema("body string, fetch_id bigint").text(
-        str(folder), wholetext=True, pathGlobFilter="*.json"
-    )
-    name = F.col("_metadata.file_name")
-    numbered = F.regexp_extract(name, r"^(-?\d+)\.json$", 1).try_cast("long")
-    return files.select(
-        F.coalesce(numbered, F.xxhash64(name)).alias("response_id"),
-        "fetch_id",
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        "body",
+    files = spark.read.schema("body string").text(
+        str(folder), wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
     )
+    received_at = F.col("_metadata.file_modification_time").alias("received_at")
+    return files.select(*_response_key(F.col("_metadata.file_path")), received_at, "body")
+
+
+def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`read_response_bodies` and a null body for each empty file, so that it fails its fetch."""
+    bodies = read_response_bodies(spark, folder)
+    listing = spark.createDataFrame(pa.table({"path": pa.array(bodies.inputFiles(), pa.string())}))
+    return listing.select(*_response_key(F.col("path"))).join(bodies, ["fetch_id", "response_id"], "left")
+
+
+def _response_key(path: Column) -> list[Column]:
+    def number(pattern: str) -> Column:
+        return F.regexp_extract(path, pattern, 1).try_cast("long")
+
+    misplaced = F.raise_error(F.concat(path, F.lit(" lies in no folder named fetch_id=<n>")))
+    return [
+        F.coalesce(number(r"/(-?\d+)\.json$"), F.xxhash64(path)).alias("response_id"),
+        F.coalesce(number(r"/fetch_id=(-?\d+)/[^/]+$"), misplaced).alias("fetch_id"),
+    ]
 
 
 def elements(body: Column) -> Column:

@@ -8,16 +8,18 @@ that dies leaves nothing visible, and a reader keeps a consistent view while a l
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from io import BytesIO
 from typing import Self
 from uuid import uuid4
 
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.frames import no_rows, stacked
+from tallyhouse.frames import arrow_rows, no_rows, stacked
 from tallyhouse.storage.files import Folder
 
 COMMITS = "_commits"
@@ -32,9 +34,10 @@ class ConcurrentCommitError(RuntimeError):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table. Its files are sorted by the first column of its ``key``.
+    """A stored table.
 
-    In an ``upserted`` table, a row replaces the row with the same key in earlier parts.
+    In an ``upserted`` table, a row replaces the row with the same ``key`` in earlier parts, and files
+    are sorted by the key's first column so that looking rows up can skip most of them.
     """
 
     name: str
@@ -94,8 +97,16 @@ class Snapshot:
 
     def write(self, table: Table, rows: DataFrame) -> Part:
         """Write rows as a new part."""
-        path = f"{table.name}/{self.version + 1:06d}-{uuid4().hex[:12]}"
-        rows.select(*table.layout.names).sortWithinPartitions(table.key[0]).write.parquet(self.folder.uri(path))
+        path = self._new_path(table)
+        arranged = rows.sortWithinPartitions(table.key[0]) if table.upserted else rows
+        arranged.selectExpr(*table.layout.names).write.parquet(self.folder.uri(path))
+        return Part(table, path, self._scan(table, [path]))
+
+    def write_records(self, table: Table, records: Iterable[object]) -> Part:
+        """Write a job's few records of itself as a new part. This works also when no executor does."""
+        path, file = self._new_path(table), BytesIO()
+        parquet.write_table(arrow_rows(records, table.layout), file)
+        self.folder.write_bytes(f"{path}/records.parquet", file.getvalue())
         return Part(table, path, self._scan(table, [path]))
 
     def adopt(self, table: Table, path: str) -> Part:
@@ -139,6 +150,9 @@ class Snapshot:
             raise ConcurrentCommitError(f"{self.folder.uri()} already has a commit {committed.version}")
         return committed
 
+    def _new_path(self, table: Table) -> str:
+        return f"{table.name}/{self.version + 1:06d}-{uuid4().hex[:12]}"
+
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return no_rows(self.spark, table.layout)

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on shared storage. Only small control files pass through this class, never table data."""
+    """A folder on shared storage. Only small files pass through this class; Spark writes the rest."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
@@ -42,9 +42,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Give a small file this content."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Give a small file these bytes."""
         stream = self._fs.create(self._path(name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -1,25 +1,16 @@
 """Starting a warehouse from a landing history that exists already."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import stacked
-from tallyhouse.operators.dimensions import (
-    DIMENSION_KEYS,
-    Dimension,
-    Members,
-    missing_months,
-    new_members,
-    series_keys,
-)
-from tallyhouse.operators.versions import change_log
-from tallyhouse.session import concurrently
-from tallyhouse.storage.commits import Part
+from tallyhouse.operators.dimensions import DIMENSION_KEYS, Members, missing_months
+from tallyhouse.operators.versions import catalogued, change_log, revisions_in
+from tallyhouse.session import in_background
 from tallyhouse.storage.scratch import cached
-from tallyhouse.warehouse.store import CALENDAR, CATALOG, LANDING, LEDGER, MEMBERS, Warehouse
+from tallyhouse.warehouse.store import CALENDAR, LANDING, LEDGER, REVISIONS, Warehouse
 from tallyhouse.warehouse.validation import validate
 
 log = logging.getLogger(__name__)
@@ -40,30 +31,22 @@ def build(
     if empty.version:
         raise ValueError(f"{empty.folder.uri()} holds a warehouse already")
     landing = empty.adopt(LANDING, landing_path)
-    members = members or empty.members()
+    recorded = empty.read(LEDGER) if ledger is None else stacked([empty.read(LEDGER), ledger])
 
-    def write_dimension(dimension: Dimension) -> Part:
-        known = members[dimension]
-        return empty.write(MEMBERS[dimension], stacked([known, new_members(dimension, known, catalog)]))
+    with in_background(empty.spark) as start:
+        listings = start(lambda: empty.write_catalog(catalog, members or empty.members()))
+        calendar = start(lambda: empty.write(CALENDAR, missing_months(empty.read(CALENDAR), landing.rows)))
+        batches = start(lambda: empty.write(LEDGER, recorded))
+        last_batch_id = start(lambda: _last_batch_id(landing.rows, ledger))
+        with cached(change_log(landing.rows, catalog)) as changes:
+            revisions = start(lambda: empty.write(REVISIONS, revisions_in(changes)))
+            keyed_catalog = listings.result()[-1].rows
+            facts = empty.write_facts(catalogued(changes.where("is_current"), keyed_catalog, *DIMENSION_KEYS))
+            written = [*listings.result(), calendar.result(), batches.result(), revisions.result(), facts]
 
-    def write_star() -> list[Part]:
-        dimensions = concurrently(empty.spark, *(partial(write_dimension, it) for it in members))
-        keys = series_keys(catalog, {dimension: part.rows for dimension, part in zip(members, dimensions)})
-        with cached(change_log(landing.rows, keys, *DIMENSION_KEYS)) as changes:
-            return [*dimensions, *empty.write_changes(changes)]
-
-    def write_bookkeeping() -> list[Part]:
-        tables = {CATALOG: catalog, CALENDAR: missing_months(empty.read(CALENDAR), landing.rows)}
-        if ledger is not None:
-            tables[LEDGER] = stacked([empty.read(LEDGER), ledger])
-        return [empty.write(table, rows) for table, rows in tables.items()]
-
-    star, bookkeeping, last_batch_id = concurrently(
-        empty.spark, write_star, write_bookkeeping, lambda: _last_batch_id(landing.rows, ledger)
-    )
-    draft = empty.adding(landing, *star, *bookkeeping)
-    validate(draft, [*star, *bookkeeping])
-    return draft.commit(last_batch_id=last_batch_id, built_up_to=last_batch_id)
+    draft = empty.adding(landing, *written)
+    validate(draft, written)
+    return draft.commit(last_batch_id=last_batch_id.result(), built_up_to=last_batch_id.result())
 
 
 def highest_batch_id(rows: DataFrame) -> int:

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tallyhouse import schemas
 from tallyhouse.domain import FAILED, FULL, FULL_PERIODS, INCREMENTAL_PERIODS, RUNNING, SUCCEEDED
-from tallyhouse.frames import literal_rows
 
 
 @dataclass(frozen=True)
@@ -48,8 +43,3 @@ class Batch:
     def changed(self) -> bool | None:
         """Whether the batch inserted or revised a fact; unknown unless it succeeded."""
         return bool(self.facts_inserted or self.facts_revised) if self.status == SUCCEEDED else None
-
-
-def ledger_rows(spark: SparkSession, batches: Iterable[Batch]) -> DataFrame:
-    """Batches in the layout of the ledger."""
-    return literal_rows(spark, batches, schemas.LEDGER)

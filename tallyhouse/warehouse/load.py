@@ -16,29 +16,29 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import FAILED, FULL, INCREMENTAL, POINT
 from tallyhouse.frames import stacked
-from tallyhouse.operators.dimensions import missing_months, new_members, series_keys
+from tallyhouse.operators.dimensions import missing_months
 from tallyhouse.operators.upsert import conformed, fact_changes, keyed_by_month
-from tallyhouse.operators.versions import latest_versions, newest_periods
+from tallyhouse.operators.versions import latest_versions, newest_periods, revisions_in
+from tallyhouse.schemas import SERIES_CATALOG
 from tallyhouse.session import concurrently
 from tallyhouse.sources.deliveries import Delivery, Fetch
 from tallyhouse.storage.commits import Part
 from tallyhouse.storage.scratch import cached
-from tallyhouse.warehouse.ledger import Batch, ledger_rows
+from tallyhouse.warehouse.ledger import Batch
 from tallyhouse.warehouse.store import (
     CALENDAR,
     CATALOG,
     FACTS,
     LANDING,
     LEDGER,
-    MEMBERS,
     OPEN_BATCHES,
+    REVISIONS,
     TABLES,
     Warehouse,
 )
@@ -67,7 +67,7 @@ class Load:
         """Give each fetch the next batch id and record it as running."""
         first_id = warehouse.last_batch_id + 1
         batches = [Batch.start(n, fetch.fetch_id, mode) for n, fetch in enumerate(fetches, first_id)]
-        running = warehouse.write(OPEN_BATCHES, ledger_rows(warehouse.spark, batches))
+        running = warehouse.write_records(OPEN_BATCHES, batches)
         begun = _closing_interrupted(warehouse).replacing(running).commit(last_batch_id=batches[-1].batch_id)
         return cls(begun, begun, fetches, batches)
 
@@ -129,7 +129,7 @@ def load(warehouse: Warehouse, delivery: Delivery, catalog: DataFrame, mode: str
 
 
 def _recording(draft: Warehouse, finished: Sequence[Batch]) -> Warehouse:
-    return draft.emptying(OPEN_BATCHES).adding(draft.write(LEDGER, ledger_rows(draft.spark, finished)))
+    return draft.emptying(OPEN_BATCHES).adding(draft.write_records(LEDGER, finished))
 
 
 def _closing_interrupted(warehouse: Warehouse) -> Warehouse:
@@ -155,16 +155,17 @@ def _write_batches(
         versions = versions.unionByName(_backlog(warehouse, catalog, versions, batches[0].batch_id))
 
     stored = warehouse.matching(FACTS, keyed_by_month(versions))
-    incoming = conformed(versions, series_keys(catalog, draft.members()))
+    incoming = conformed(versions, draft.read(CATALOG))
     with cached(fact_changes(stored, incoming)) as changes:
-        changed, months, counts = concurrently(
+        *written, counts = concurrently(
             warehouse.spark,
-            lambda: warehouse.write_changes(changes),
+            lambda: warehouse.write(REVISIONS, revisions_in(changes)),
+            lambda: warehouse.write_facts(changes.where("is_current")),
             lambda: warehouse.write(CALENDAR, missing_months(warehouse.read(CALENDAR), landing.rows)),
             lambda: _count_batches(landing.rows, changes),
         )
-    draft = draft.adding(*changed, months)
-    validate(draft, [landing, *listings, *changed, months])
+    draft = draft.adding(*written)
+    validate(draft, [landing, *listings, *written])
     return draft, counts
 
 
@@ -178,16 +179,12 @@ def _landing_rows(points: DataFrame, batches: Sequence[Batch]) -> DataFrame:
 
 def _write_catalog_change(warehouse: Warehouse, catalog: DataFrame) -> list[Part]:
     """The catalogue and the dimensions with its new members; nothing if it is the stored one."""
-    sides = [catalog.withColumn("side", F.lit(1)), warehouse.read(CATALOG).withColumn("side", F.lit(-1))]
-    balance = stacked(sides).groupBy(*CATALOG.layout.names).agg(F.sum("side").alias("surplus"))
-    if balance.where(F.col("surplus") != 0).isEmpty():
-        return []
-    tables = {
-        MEMBERS[dimension]: stacked([known, new_members(dimension, known, catalog)])
-        for dimension, known in warehouse.members().items()
-    }
-    writes = (partial(warehouse.write, table, rows) for table, rows in {CATALOG: catalog, **tables}.items())
-    return concurrently(warehouse.spark, *writes)
+    if warehouse.parts.get(CATALOG.name):
+        sides = [catalog.withColumn("side", F.lit(1)), warehouse.read(CATALOG).withColumn("side", F.lit(-1))]
+        balance = stacked(sides).groupBy(*SERIES_CATALOG.names).agg(F.sum("side").alias("surplus"))
+        if balance.where(F.col("surplus") != 0).isEmpty():
+            return []
+    return warehouse.write_catalog(catalog, warehouse.members())
 
 
 def _backlog(warehouse: Warehouse, catalog: DataFrame, arriving: DataFrame, batch_id: int) -> DataFrame:

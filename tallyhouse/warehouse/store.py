@@ -1,13 +1,15 @@
 """The tables of a warehouse folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tallyhouse import schemas
 from tallyhouse.domain import FACT_KEY, POINT
+from tallyhouse.frames import stacked
 from tallyhouse.functions.hashing import row_hash
-from tallyhouse.operators.dimensions import GEOGRAPHY, INDICATOR, INDUSTRY, Members
+from tallyhouse.operators.dimensions import GEOGRAPHY, INDICATOR, INDUSTRY, Dimension, Members, new_members, with_keys
 from tallyhouse.operators.facts import Facts
-from tallyhouse.operators.versions import revisions_in
 from tallyhouse.session import concurrently
 from tallyhouse.storage.commits import Part, Snapshot, Table
 
@@ -15,7 +17,7 @@ LANDING = Table("observations", schemas.OBSERVATIONS, ("batch_id", *POINT))
 LEDGER = Table("load_batches", schemas.LEDGER, ("batch_id",))
 # The ledger rows of the load in progress. They move to the ledger when it ends.
 OPEN_BATCHES = Table("open_batches", schemas.LEDGER, ("batch_id",))
-CATALOG = Table("series_catalog", schemas.SERIES_CATALOG, ("vector_id",))
+CATALOG = Table("series_catalog", schemas.KEYED_CATALOG, ("vector_id",))
 # Sorted by month, so that an incremental load reads only the recent end of each file.
 FACTS = Table("facts", schemas.FACTS, ("date_key", "vector_id"), upserted=True)
 REVISIONS = Table("revisions", schemas.REVISIONS, ("batch_id", *FACT_KEY))
@@ -58,14 +60,17 @@ class Warehouse(Snapshot):
         """The facts of the catalogued series, as reports and checks take them."""
         return Facts.from_table(self.read(FACTS), self.read(CATALOG))
 
+    def write_catalog(self, catalog: DataFrame, known: Members) -> list[Part]:
+        """Write the dimensions with a catalogue's new members, and last the catalogue with their keys."""
+
+        def write_dimension(dimension: Dimension) -> Part:
+            added = new_members(dimension, known[dimension], catalog)
+            return self.write(MEMBERS[dimension], stacked([known[dimension], added]))
+
+        written = concurrently(self.spark, *(partial(write_dimension, dimension) for dimension in known))
+        keyed = with_keys(catalog, {dimension: part.rows for dimension, part in zip(known, written)})
+        return [*written, self.write(CATALOG, keyed)]
+
     def write_facts(self, facts: DataFrame) -> Part:
         """Write fact rows with their row hash."""
         return self.write(FACTS, facts.withColumn("row_hash", row_hash()))
-
-    def write_changes(self, log: DataFrame) -> list[Part]:
-        """Write the revisions of a change log and the facts that it ends with."""
-        return concurrently(
-            self.spark,
-            lambda: self.write(REVISIONS, revisions_in(log)),
-            lambda: self.write_facts(log.where("is_current")),
-        )

@@ -1,5 +1,6 @@
 """Jobs that bring one part of a star schema up to date, outside the regular loads."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,16 +9,20 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.domain import FACT_KEY, FULL
 from tallyhouse.frames import stacked
-from tallyhouse.operators.dimensions import Dimension, Members, new_members
+from tallyhouse.functions.hashing import row_hash
+from tallyhouse.operators.dimensions import Dimension, Members, new_members, with_keys
 from tallyhouse.operators.upsert import conformed, keyed_by_month, merged
 from tallyhouse.operators.versions import latest_versions, monthly, revisions_in
-from tallyhouse.schemas import BIGINT, DOUBLE, INT, LOCAL_TIME, optional, required
+from tallyhouse.schemas import BIGINT, BOOLEAN, DOUBLE, INT, LOCAL_TIME, STORED_FACTS, STRING, optional, required
 from tallyhouse.session import concurrently
-from tallyhouse.storage.commits import Table
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.commits import Part, Table
 from tallyhouse.warehouse.build import highest_batch_id
-from tallyhouse.warehouse.ledger import Batch, ledger_rows
-from tallyhouse.warehouse.store import FACTS, LEDGER, MEMBERS, REVISIONS, Warehouse
+from tallyhouse.warehouse.ledger import Batch
+from tallyhouse.warehouse.store import CATALOG, FACTS, LEDGER, MEMBERS, REVISIONS, Warehouse
+
+# The fact table with what a merge did to each row. Readers of the facts do not see these columns.
+_MERGE_TRACE = optional(action=STRING, is_revision=BOOLEAN, old_value=DOUBLE, old_release_time=LOCAL_TIME)
+_MERGED_FACTS = replace(FACTS, layout=StructType(FACTS.layout.fields + _MERGE_TRACE))
 
 # Facts of series that a catalogue file lists, with that file in place of the labels it may still lack.
 BACKFILLED_FACTS = Table(
@@ -31,35 +36,43 @@ BACKFILLED_FACTS = Table(
 )
 
 
-def import_facts(warehouse: Warehouse, facts: DataFrame, ledger: DataFrame) -> Warehouse:
-    """Commit a copy of a fact table, with repeated rows folded. Batches go on from the ledger's last."""
-    copy, last_batch_id = concurrently(
-        warehouse.spark, lambda: warehouse.write_facts(facts.distinct()), lambda: highest_batch_id(ledger)
+def import_facts(
+    warehouse: Warehouse, facts: DataFrame, members: Members, catalog: DataFrame, ledger: DataFrame
+) -> Warehouse:
+    """Commit a copy of another warehouse's facts, with repeated rows folded and nothing repaired.
+
+    The catalogue is cut down to the series that its members name. Batches go on from the ledger's last.
+    """
+    *copies, last_batch_id = concurrently(
+        warehouse.spark,
+        lambda: warehouse.write_facts(facts.distinct()),
+        lambda: warehouse.write(CATALOG, with_keys(catalog, members)),
+        lambda: highest_batch_id(ledger),
     )
-    return warehouse.replacing(copy).commit(last_batch_id=last_batch_id)
+    return warehouse.replacing(*copies).commit(last_batch_id=last_batch_id)
 
 
-def merge_staged(warehouse: Warehouse, landed: DataFrame, keys: DataFrame) -> DataFrame:
+def merge_staged(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Upsert the last landed version of every point into the facts as one batch, logging the updates.
 
-    ``keys`` are the dimension keys per series. The fact table is rewritten, which suits a source that
-    touches most of it; nothing in it is deleted or repaired. Returns its new rows, each with the
-    ``action`` that the merge took. A merge that changes nothing commits nothing.
+    The fact table is rewritten, which suits a source that touches most of it, and nothing in it is
+    deleted. Returns its new rows, each with the ``action`` that the merge took. A merge that changes
+    nothing commits nothing.
     """
     batch = Batch.start(warehouse.last_batch_id + 1, None, FULL)
     staged = latest_versions(monthly(landed)).withColumn("batch_id", F.lit(batch.batch_id).cast("long"))
-    outcome = materialize(merged(warehouse.read(FACTS), conformed(staged, keys)), "merge")
-    facts, revisions, actions = concurrently(
+    outcome = merged(warehouse.read(FACTS).drop("row_hash"), conformed(staged, warehouse.read(CATALOG)))
+    facts = warehouse.write(_MERGED_FACTS, outcome.withColumn("row_hash", row_hash()))
+    revisions, actions = concurrently(
         warehouse.spark,
-        lambda: warehouse.write_facts(outcome),
-        lambda: warehouse.write(REVISIONS, revisions_in(outcome)),
-        lambda: dict(outcome.groupBy("action").count().collect()),
+        lambda: warehouse.write(REVISIONS, revisions_in(facts.rows)),
+        lambda: dict(facts.rows.groupBy("action").count().collect()),
     )
     batch = batch.succeeded(inserted=actions.get("inserted", 0), revised=actions.get("updated", 0))
     if batch.changed:
-        recorded = warehouse.write(LEDGER, ledger_rows(warehouse.spark, [batch]))
+        recorded = warehouse.write_records(LEDGER, [batch])
         warehouse.replacing(facts).adding(revisions, recorded).commit(last_batch_id=batch.batch_id)
-    return outcome.drop("old_value", "old_release_time", "is_revision")
+    return facts.rows.select(*STORED_FACTS.names, "action")
 
 
 def backfill(warehouse: Warehouse, landed: DataFrame, series: DataFrame, batch_id: int) -> Warehouse:
@@ -78,11 +91,12 @@ def add_members(warehouse: Warehouse, known: Members, catalog: DataFrame) -> Dat
     """
     candidates = {dimension: new_members(dimension, rows, catalog) for dimension, rows in known.items()}
 
-    def write(dimension: Dimension):
+    def write(dimension: Dimension) -> Part:
         agreed = candidates[dimension].where(~F.col("disputed"))
         return warehouse.write(MEMBERS[dimension], stacked([known[dimension], agreed]))
 
-    members = warehouse.replacing(*concurrently(warehouse.spark, *(partial(write, it) for it in known))).commit().members()
+    written = concurrently(warehouse.spark, *(partial(write, dimension) for dimension in known))
+    members = warehouse.replacing(*written).commit().members()
 
     def states(dimension: Dimension) -> DataFrame:
         kept = known[dimension].select(dimension.key, F.lit("kept").alias("state"))

@@ -1,55 +1,88 @@
-"""The gate before every commit: written parts must keep the constraints of their tables."""
+"""The gate before every commit: written parts must keep the constraints of their tables.
+
+All constraints come down to one question, so they share one shuffle: is every key that a row
+mentions held by exactly one row? A row holds its own unique keys, and mentions those it points at.
+"""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import stacked
-from tallyhouse.operators.constraints import dangling, key_values, repeated_keys
-from tallyhouse.operators.dimensions import DIMENSION_KEYS
-from tallyhouse.schemas import required_columns
-from tallyhouse.storage.commits import Part
-from tallyhouse.warehouse.store import CALENDAR, FACTS, MEMBERS, Warehouse
+from tallyhouse.schemas import DATE, STRING, required_columns
+from tallyhouse.storage.commits import Part, Table
+from tallyhouse.warehouse.store import CALENDAR, FACTS, MEMBERS, TABLES, Warehouse
 
-# Columns that are unique over a whole dimension. Other tables' keys need checking within a part only,
-# because they hold the batch or because a later part replaces an earlier row.
-UNIQUE_COLUMNS = {
-    CALENDAR: ("date_key", "month_start"),
-    **{table: (dimension.key, dimension.name) for dimension, table in MEMBERS.items()},
-}
+# The tables that facts point at, each with its unique column beside the key.
+PARENTS = {CALENDAR: "month_start", **{table: dimension.name for dimension, table in MEMBERS.items()}}
+_NUMBERS = [f"number_{place}" for place in range(max(len(table.key) for table in TABLES))]
 
 
 class ConstraintError(ValueError):
     """Rows that were about to be committed break a key or lack a required value."""
 
 
+@dataclass(frozen=True)
+class _Key:
+    """Columns that are unique in a table. Rows with a null in a required column mention the empty key."""
+
+    table: Table
+    columns: tuple[str, ...] = ()
+
+    def complaint(self, repeated: bool) -> str:
+        if not self.columns:
+            return f"{self.table.name} has nulls in required columns"
+        problem = "repeats values of" if repeated else "lacks values that facts have as"
+        return f"{self.table.name} {problem} {', '.join(self.columns)}"
+
+
+_UNIQUE = [*(_Key(table, table.key) for table in TABLES), *(_Key(table, (name,)) for table, name in PARENTS.items())]
+_KEYS = [*_UNIQUE, *map(_Key, TABLES)]
+
+
 def validate(draft: Warehouse, parts: Sequence[Part]) -> None:
-    """Raise unless the new parts of a draft keep their primary, unique and foreign keys and are filled."""
-    breaches = stacked(found for part in parts for found in _breaches(draft, part))
-    broken = breaches.groupBy("rule").count().collect()
+    """Raise unless the new parts of a draft are filled and keep their primary, unique and foreign keys.
+
+    Dimensions are checked whole. For other tables the new part is enough, because their key holds the
+    batch or because a later part replaces an earlier row.
+    """
+    checked = {part.table: part.rows for part in parts} | {table: draft.read(table) for table in PARENTS}
+    holders = F.col("holders")
+    broken = (
+        stacked(_mentions(table, rows) for table, rows in checked.items())
+        .where(F.isnotnull("key"))
+        .groupBy("key", "text", *_NUMBERS)
+        .agg(F.sum("held").alias("holders"))
+        .where(holders != 1)
+        .select("key", holders > 1)
+        .distinct()
+        .collect()
+    )
     if broken:
-        raise ConstraintError("; ".join(f"{rule} ({times} times)" for rule, times in sorted(broken)))
+        raise ConstraintError("; ".join(_KEYS[key].complaint(repeated) for key, repeated in sorted(broken)))
 
 
-def _breaches(draft: Warehouse, part: Part) -> Iterator[DataFrame]:
-    """Queries with one row per breach, which names its ``rule``."""
-    table = part.table
+def _mentions(table: Table, rows: DataFrame) -> DataFrame:
+    listed = list(_mention_terms(table))
+    return rows.selectExpr(f"stack({len(listed)}, {', '.join(listed)}) AS (key, held, text, {', '.join(_NUMBERS)})")
 
-    def named(rows: DataFrame, complaint: str, subject) -> DataFrame:
-        return rows.select(F.concat(F.lit(f"{table.name}: {complaint} "), subject).alias("rule"))
 
-    first_null = F.coalesce(*(F.when(F.isnull(name), name) for name in required_columns(table.layout)))
-    yield named(part.rows.where(first_null.isNotNull()), "missing", first_null)
+def _mention_terms(table: Table) -> Iterator[str]:
+    """In SQL, for each key that a row mentions: its place in ``_KEYS``, whether it is held, and its value."""
+    for key in _UNIQUE:
+        points_at = table is FACTS and key.table in PARENTS and key.columns == key.table.key
+        if key.table is table or points_at:
+            yield f"{_KEYS.index(key)}, {int(key.table is table)}, {_value_terms(key)}"
+    unfilled = " OR ".join(f"{name} IS NULL" for name in required_columns(table.layout))
+    yield f"IF({unfilled}, {_KEYS.index(_Key(table))}, NULL), 0, {_value_terms(_Key(table))}"
 
-    if table in UNIQUE_COLUMNS:
-        texts = draft.read(table).select(*(F.col(name).cast("string") for name in UNIQUE_COLUMNS[table]))
-        values = texts.unpivot([], None, "column_name", "value")
-        yield named(repeated_keys(values, values.columns), "repeated", "column_name")
-    else:
-        yield named(repeated_keys(part.rows, table.key), "repeated", F.lit(", ".join(table.key)))
 
-    if table is FACTS:
-        parents = {parent.key[0]: draft.read(parent) for parent in UNIQUE_COLUMNS}
-        used = (key_values(part.rows.select(*keys).distinct(), keys) for keys in (DIMENSION_KEYS, ["date_key"]))
-        yield named(dangling(stacked(used), parents), "unknown", "column_name")
+def _value_terms(key: _Key) -> str:
+    """A key's columns as one text and a fixed count of numbers, so that all keys fit the same layout."""
+    kinds = {name: key.table.layout[name].dataType for name in key.columns}
+    text = next((name for name in kinds if kinds[name] == STRING), "''")
+    numbers = [f"unix_date({name})" if kind == DATE else name for name, kind in kinds.items() if kind != STRING]
+    padded = numbers + ["0"] * (len(_NUMBERS) - len(numbers))
+    return ", ".join([text, *(f"BIGINT({number})" for number in padded)])
