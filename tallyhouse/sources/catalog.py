@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tallyhouse import schemas
 from tallyhouse.domain import ALL_INDUSTRIES, COUNT_UNIT, LABELS, RATE_INDICATORS, RATE_UNIT
 from tallyhouse.functions.labels import measures
-from tallyhouse.sources.responses import STRICT_JSON
+from tallyhouse.sources.responses import MISFIT, STRICT_JSON
 from tallyhouse.storage.commits import Snapshot, Table
 from tallyhouse.storage.scratch import materialize
 
@@ -36,10 +36,10 @@ def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
         given = F.col("config")[name]
         named = given.withField("table_id", F.coalesce(given["table_id"], given["table"])).dropFields("table")
         complaint = F.raise_error(F.concat(F.lit("not a catalogue file: "), "file"))
-        return F.when(F.isnotnull("config.misfit"), complaint).otherwise(named).alias(name)
+        return F.when(F.col("config")[MISFIT].isNotNull(), complaint).otherwise(named).alias(name)
 
     spelt = {name: StructType(it.fields + schemas.optional(table=schemas.STRING)) for name, it in SECTIONS.items()}
-    layout = StructType(schemas.optional(**spelt, misfit=schemas.STRING))
+    layout = StructType(schemas.optional(**spelt, **{MISFIT: schemas.STRING}))
     from_yaml = documents("*.{yaml,yml}").withColumn("value", F.pandas_udf(_yaml_as_json, "string")("value"))
     return (
         documents("*.json")

@@ -21,18 +21,21 @@ POINT_FIELDS = {
     "releaseTime": ("release_time", "timestamp_ntz"),
 }
 _POINT_LAYOUT = ", ".join(f"{key} {kind}" for key, (_, kind) in POINT_FIELDS.items())
+# Spark would read any JSON into a string field, so the coordinate's type is checked afterwards.
 SERIES_LAYOUT = (
-    "responseStatusCode int, productId int, coordinate string, vectorId bigint, "
-    f"vectorDataPoint array<struct<{_POINT_LAYOUT}>>, misfit string"
+    "responseStatusCode int, productId int, coordinate variant, vectorId bigint, "
+    f"vectorDataPoint array<struct<{_POINT_LAYOUT}>>"
 )
 
+# Where the parser leaves a text that does not fit its layout.
+MISFIT = "_corrupt_record"
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm",
     "enableDateTimeParsingFallback": "false",
-    "columnNameOfCorruptRecord": "misfit",
+    "columnNameOfCorruptRecord": MISFIT,
 }
 
 FAULTS = ("unreadable_bodies", "failed_elements", "incomplete_points", "repeated_pairs")
@@ -65,55 +68,60 @@ def _response_key(path: Column) -> list[Column]:
 
     misplaced = F.raise_error(F.concat(path, F.lit(" lies in no folder named fetch_id=<n>")))
     return [
-        F.coalesce(number(r"/(-?\d+)\.json$"), F.xxhash64(path)).alias("response_id"),
+        F.coalesce(number(r"/(-?\d+)\.json$"), F.xxhash64(F.substring_index(path, "/", -2))).alias("response_id"),
         F.coalesce(number(r"/fetch_id=(-?\d+)/[^/]+$"), misplaced).alias("fetch_id"),
     ]
 
 
-def elements(body: Column) -> Column:
-    """A body's elements, each ``object`` still as JSON text; null unless the body is one JSON list.
+def elements(body: Column, object_type: str = "string") -> Column:
+    """A body's elements, by default with each ``object`` as JSON text; null unless all of them fit."""
+    return _exactly(body, f"array<struct<status string, object {object_type}>>")
 
-    Spark's parser would take a lone object for a list and ignore whatever follows the list. Inside
-    an envelope with a closing field, the body has to be exactly one list.
+
+def _exactly(text: Column, kind: str) -> Column:
+    """A JSON text as a value of the given type; null unless it is exactly one such value.
+
+    Spark's parser would take a lone object for a list and ignore whatever follows a value. Inside an
+    envelope with a closing field it does neither.
     """
-    envelope = F.concat(F.lit('{"elements":'), body, F.lit(',"closed":true}'))
-    layout = "elements array<struct<status string, object string>>, closed boolean, misfit string"
-    parsed = F.array(F.from_json(envelope, layout, STRICT_JSON))
-    return F.get(F.filter(parsed, lambda it: it["closed"] & it["misfit"].isNull()), 0)["elements"]
+    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"closed":true}'))
+    parsed = F.array(F.from_json(envelope, f"content {kind}, closed boolean, {MISFIT} string", STRICT_JSON))
+    return F.get(F.filter(parsed, lambda it: it["closed"] & it[MISFIT].isNull()), 0)["content"]
+
+
+def _failed(element: Column) -> Column:
+    return ~element["status"].eqNullSafe(SUCCESS)
+
+
+def _misfits(series: Column) -> Column:
+    return series.isNull() | ~F.coalesce(F.schema_of_variant(series["coordinate"]).isin("STRING", "VOID"), F.lit(True))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One row per distinct response, with its ``series``, its ``failures`` and whether it is ``unreadable``.
 
-    An unreadable body has neither series nor failures. Bad JSON never raises. Objects are typed in
-    a second step because those of failed elements may be anything.
+    An unreadable body has neither series nor failures. Bad JSON never raises. A sound body is parsed
+    once; any other is taken apart element by element, because the object of a failed one may be anything.
     """
-
-    def succeeded(element: Column) -> Column:
-        return element["status"].eqNullSafe(SUCCESS)
-
-    listed = F.col("elements")
-    typed = F.transform(
-        F.filter(listed, succeeded), lambda it: F.from_json(it["object"], SERIES_LAYOUT, STRICT_JSON)
-    )
-    unreadable = (
-        listed.isNull()
-        | F.exists(listed, lambda it: it.isNull())
-        | F.exists("typed", lambda it: it.isNull() | it["misfit"].isNotNull())
-    )
+    kind = f"struct<{SERIES_LAYOUT}>"
+    whole, loose = F.col("whole"), F.col("loose")
+    sound = whole.isNotNull() & ~F.exists(whole, _failed)
+    partly_failed = F.exists(loose, _failed) & ~F.exists(loose, lambda it: it.isNull())
+    rest = F.transform(F.filter(loose, lambda it: ~_failed(it)), lambda it: _exactly(it["object"], kind))
     readable = ~F.col("unreadable")
     return (
         responses.dropDuplicates(["fetch_id", "response_id"])
-        .withColumn("elements", elements(F.col("body")))
-        .withColumn("typed", typed)
-        .withColumn("unreadable", unreadable)
+        .withColumn("whole", elements(F.col("body"), kind))
+        .withColumn("loose", F.when(~sound, elements(F.col("body"))))
+        .withColumn("typed", F.when(sound, whole["object"]).when(partly_failed, rest))
+        .withColumn("unreadable", F.isnull("typed") | F.exists("typed", _misfits))
         .select(
             "response_id",
             "fetch_id",
             "received_at",
             "unreadable",
-            F.when(readable, F.col("typed")).alias("series"),
-            F.when(readable, F.filter(listed, lambda it: ~succeeded(it))).alias("failures"),
+            F.when(readable, F.transform("typed", lambda it: it.dropFields("coordinate"))).alias("series"),
+            F.when(readable, F.filter(loose, _failed)).alias("failures"),
         )
     )
 

@@ -71,9 +71,11 @@ def write_file(path: Path | str, name: str, rows: list[dict]) -> None:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write a whole data folder; tables that are not given are empty."""
+    """Write the tables that a data folder lacks; those that are not given are empty."""
     for name in LAYOUTS:
-        write_file(table_path(str(folder), name), name, tables.get(name, []))
+        path = Path(table_path(str(folder), name))
+        if not path.exists():
+            write_file(path, name, tables.get(name, []))
     return str(folder)
 
 

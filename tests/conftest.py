@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         # Far from UTC, so that a result that depends on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
         # Jobs this short are over before the optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:+UseSerialGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m",
         "spark.driver.memory": "4g",
     }
     session = local_session(4, settings)

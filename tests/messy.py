@@ -99,10 +99,11 @@ def _responses(chance: random.Random, catalog: list[dict]) -> list[dict]:
     def good(fetch_id: int, periods: int) -> list[dict]:
         released = {"releaseTime": f"2025-07-{fetch_id + 1:02}T08:30"}
         dates = [month(7).replace(day=9), *(month(7 - back) for back in range(periods))]
-        return [
-            response(fetch_id, [element(it["vector_id"], *(point(d, _value(chance, it), **released) for d in dates))], n)
-            for n, it in enumerate([*chance.sample(catalog, 25), series(UNCATALOGUED)])
+        delivered = [
+            element(row["vector_id"], *(point(day, _value(chance, row), **released) for day in dates))
+            for row in [*chance.sample(catalog, 25), series(UNCATALOGUED)]
         ]
+        return [response(fetch_id, [it], number) for number, it in enumerate(delivered)]
 
     sound = element(1, point(month(7), 1))
     rows = [

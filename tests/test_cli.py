@@ -80,11 +80,11 @@ def test_a_wrong_title_stops_the_run_before_the_warehouse(spark, command, data,
 
 
 def test_a_run_needs_nothing_but_json_files(command, tmp_path):
-    named = [{"status": "SUCCESS", "object": {"vectorId": it["vector_id"], "SeriesTitleEn": title(it)}} for it in CATALOG]
+    named = [{"vectorId": row["vector_id"], "SeriesTitleEn": title(row)} for row in CATALOG]
     files = {
         "catalog/series.json": {"labour_force": {"table": "T1", "series": CATALOG}},
         "responses/fetch_id=1/data.json": SOUND,
-        "series_info/fetch_id=1/titles.json": named,
+        "series_info/fetch_id=1/titles.json": [{"status": "SUCCESS", "object": it} for it in named],
     }
     for name, content in files.items():
         (tmp_path / name).parent.mkdir(parents=True)

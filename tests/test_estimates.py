@@ -114,7 +114,8 @@ def test_clusters_are_tight_settled_and_repeatable(spark, medium_data):
     assert list(found.cluster) == list(distances.argmin(axis=1))
     np.testing.assert_allclose(found.distance, distances.min(axis=1), atol=1e-9)
     assert (found.distance**2).sum() <= 0.6 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
-    assert as_pandas(estimates.cluster_geographies_by_mix(spark, medium_data), "geography").cluster.equals(found.cluster)
+    again = as_pandas(estimates.cluster_geographies_by_mix(spark, medium_data), "geography")
+    assert again.cluster.equals(found.cluster)
 
 
 def test_there_are_no_more_clusters_than_distinct_mixes(spark, data_folder):
@@ -183,7 +184,8 @@ def test_imputation_covers_every_target_and_ignores_held_out_values(spark, messy
     found = estimates.impute_suppressed_values(spark, messy_data)
     assert_same_rows(found.drop("estimate").toArrow(), exactly(messy_data, statement))
     other = altered_data(lambda row: row["ref_period"].month == 6 and row["ref_period"].year % 4 == 0)
-    assert_same_rows(estimates.impute_suppressed_values(spark, other).drop("actual").toArrow(), found.drop("actual").toArrow())
+    again = estimates.impute_suppressed_values(spark, other)
+    assert_same_rows(again.drop("actual").toArrow(), found.drop("actual").toArrow())
 
 
 def test_imputed_values_are_weighted_by_distance_and_possible(spark, data_folder):

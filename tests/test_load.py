@@ -51,7 +51,8 @@ def loaded(spark, table, delivery, tmp_path):
 def test_the_first_load_is_full_and_a_rerun_only_lands(loaded):
     first = loaded({1: FIRST})
     again = loaded({1: FIRST, 2: FIRST})
-    assert rows_of(again.ledger(), *OUTCOME) == [(1, FULL, "succeeded", 9, 9, 0), (2, INCREMENTAL, "succeeded", 9, 0, 0)]
+    ledger = rows_of(again.ledger(), *OUTCOME)
+    assert ledger == [(1, FULL, "succeeded", 9, 9, 0), (2, INCREMENTAL, "succeeded", 9, 0, 0)]
     assert again.read(LANDING).count() == 18
     for unchanged in (FACTS, REVISIONS, CALENDAR, *MEMBERS.values()):
         assert rows_of(again.read(unchanged)) == rows_of(first.read(unchanged))

@@ -13,7 +13,7 @@ from tallyhouse.sources.tables import table_path
 from tallyhouse.storage import commits
 from tallyhouse.warehouse.store import LANDING, Warehouse
 from tests import messy
-from tests.builders import landed, month, rows_of, series, write_file
+from tests.builders import landed, month, rows_of, series, write_file, write_tables
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -21,10 +21,9 @@ class Feed:
     """A data folder in which one table grows file by file."""
 
     def __init__(self, folder: Path, name: str, catalog: list[dict]):
-        self.data_dir, self.name = str(folder), name
-        self.files = Path(table_path(self.data_dir, name))
+        self.name, self.files = name, Path(table_path(str(folder), name))
         self.files.mkdir(parents=True)
-        write_file(table_path(self.data_dir, "series_catalog"), "series_catalog", catalog)
+        self.data_dir = write_tables(folder, series_catalog=catalog)
 
     def deliver(self, rows: list[dict]) -> str:
         write_file(self.files / f"{len(list(self.files.iterdir()))}.parquet", self.name, rows)
