@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import posixpath
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -18,6 +19,7 @@ from tallyhouse.sources.catalog import catalog_from_files
 from tallyhouse.sources.deliveries import Delivery
 from tallyhouse.sources.responses import read_response_files
 from tallyhouse.sources.tables import read_facts, read_members, read_table, read_tables, table_path
+from tallyhouse.storage.files import Folder
 from tallyhouse.warehouse.build import build
 from tallyhouse.warehouse.load import FETCHES_PER_COMMIT
 from tallyhouse.warehouse.run import RunReport, check, run
@@ -62,12 +64,16 @@ def _existing(spark: SparkSession, options: Options) -> Warehouse:
 
 def _run(spark: SparkSession, options: Options) -> RunReport:
     catalog, responses = _catalog(spark, options), _responses(spark, options)
-    wrong_titles = titles.wrong_titles(catalog, _series_info(spark, options), responses)
     warehouse = Warehouse.open(spark, options.warehouse)
-    delivery = Delivery.receive(responses, after=warehouse.last_fetch_id)
-    return run(
+    wrong_titles = titles.wrong_titles(catalog, _series_info(spark, options), responses, warehouse.last_fetch_id)
+    delivery = Delivery.receive(responses, warehouse.last_fetch_id)
+    report = run(
         warehouse, delivery, catalog, wrong_titles, options.as_of, options.full_refresh, options.fetches_per_commit
     )
+    if options.summary:
+        folder, name = posixpath.split(options.summary)
+        Folder(spark, folder or ".").write_text(name, report.to_json())
+    return report
 
 
 def build_command(spark: SparkSession, options: Options) -> bool:
@@ -148,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
         "--full-refresh": {"action": "store_true", "help": "land whole histories, not only recent periods"},
         "--fetches-per-commit": {"type": _positive, "default": FETCHES_PER_COMMIT, "help": "1 checks each alone"},
         "--as-of": {"type": date.fromisoformat, "default": today, "help": "the day on which freshness is judged"},
+        "--summary": {"help": "a file for the run's summary, beside the one in the warehouse folder"},
         "--out": {"default": "site", "help": "the folder to publish to"},
         "--nation": {"default": NATION, "help": "the geography that regions are compared with"},
         "--rows": {"type": _positive, "default": SHOWN_ROWS, "help": "how many rows to show"},
@@ -164,7 +171,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **arguments[argument])
 
     verifying = ("--data", "--catalog", "--series-info")
-    running = (*verifying, "--responses", "--warehouse", "--full-refresh", "--fetches-per-commit", "--as-of")
+    loading = ("--responses", "--warehouse", "--full-refresh", "--fetches-per-commit")
+    running = (*verifying, *loading, "--as-of", "--summary")
     command("build", build_command, "--data", "--warehouse")
     command("verify-series", verify_command, *verifying)
     command("run", run_command, *running)

@@ -42,7 +42,7 @@ def _offsets() -> list[Column]:
     return [F.col(name) - F.col(LAGS[0]) for name in LAGS[1:]]
 
 
-def fit(histories: DataFrame, before: date) -> LinearRegressionModel:
+def fit(histories: DataFrame, before: date = date.max) -> LinearRegressionModel:
     """Learn from the months before a date. This takes one pass, as the normal equations are sums."""
     step = F.col("value") - F.col(LAGS[0])
     calm = (F.abs(step) <= MAX_STEP_POINTS) & (F.greatest(*map(F.abs, _offsets())) <= MAX_SPREAD_POINTS)

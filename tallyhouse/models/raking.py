@@ -14,8 +14,6 @@ from tallyhouse.operators.facts import Facts
 from tallyhouse.storage.scratch import materialize
 
 SWEEPS = 10
-# More factors than this are joined through a shuffle.
-MAX_BROADCAST_FACTORS = 2_000_000
 
 
 def rake(facts: Facts, nation: str = NATION, sweeps: int = SWEEPS) -> DataFrame:
@@ -25,40 +23,45 @@ def rake(facts: Facts, nation: str = NATION, sweeps: int = SWEEPS) -> DataFrame:
     """
     employment = facts.where(measures(EMPLOYMENT) & ~lies_in(nation))
     # The sweeps know an industry by a number instead of its long name: the id of its first series.
-    codes = employment.catalog.groupBy("industry").agg(F.min("vector_id").alias("code"))
-    regions = materialize(_region_months(employment.of_series(employment.catalog.join(codes, "industry"))), "raking")
-    factor_count = regions.select("month_start", F.explode("cells.code")).distinct().count()
+    codes = employment.catalog.where(~is_headline()).groupBy("industry").agg(F.min("vector_id").alias("code"))
+    regions = materialize(_region_months(employment.labelled().join(codes, "industry", "left")), "raking")
 
     # All industries of a month start with the same factor, which the regions' factors then cancel.
-    scaled = _with_region_factor(regions, F.col("cells.value"))
+    scaled = _with_region_factor(regions, F.col("values"))
     for _ in range(sweeps - 1):
-        factors = _industry_factors(scaled)
-        if factor_count <= MAX_BROADCAST_FACTORS:
-            factors = F.broadcast(factors)
-        adjusted = F.transform("cells", lambda cell: cell["value"] * F.col("factors")[cell["code"]])
+        factors = materialize(_industry_factors(scaled), "raking-factors")
+        adjusted = F.zip_with("values", "codes", lambda value, code: value * F.col("factors")[code])
         scaled = _with_region_factor(regions.join(factors, "month_start"), adjusted)
 
-    cells = scaled.select("month_start", "geography", "region_factor", F.inline(F.arrays_zip("cells", "adjusted")))
-    return cells.join(codes, F.col("cells.code") == F.col("code")).select(
-        "month_start",
-        "geography",
-        "industry",
-        "cells.value",
-        (F.col("adjusted") * F.col("region_factor")).alias("raked"),
+    place = F.col("pos")
+    return (
+        scaled.select("*", F.posexplode("codes").alias("pos", "code"))
+        .select(
+            "month_start",
+            "geography",
+            "code",
+            F.col("values")[place].alias("value"),
+            (F.col("adjusted")[place] * F.col("region_factor")).alias("raked"),
+        )
+        .join(codes, "code")
+        .select("month_start", "geography", "industry", "value", "raked")
     )
 
 
-def _region_months(employment: Facts) -> DataFrame:
-    """One row per month and region, with its ``total`` and one entry in ``cells`` per industry."""
+def _region_months(coded: DataFrame) -> DataFrame:
+    """One row per month and region, with its ``total`` and its industries' ``codes`` and ``values``."""
+    is_total = F.isnull("code")
     return (
-        employment.cells("geography", "industry", "code")
-        .where(F.col("value") > 0)
+        coded.where(F.col("value") > 0)
+        .groupBy("month_start", "geography", "code")
+        .agg(F.max("value").alias("value"))
         .groupBy("month_start", "geography")
         .agg(
-            value_of(is_headline()).alias("total"),
-            F.collect_list(F.when(~is_headline(), F.struct("code", "value"))).alias("cells"),
+            value_of(is_total).alias("total"),
+            F.collect_list(F.when(~is_total, F.struct("code", "value"))).alias("cells"),
         )
         .where(F.isnotnull("total") & (F.array_size("cells") > 0))
+        .selectExpr("month_start", "geography", "total", "cells.code AS codes", "cells.value AS values")
     )
 
 
@@ -69,10 +72,11 @@ def _with_region_factor(regions: DataFrame, adjusted: Column) -> DataFrame:
 
 def _industry_factors(scaled: DataFrame) -> DataFrame:
     """Per month, the ``factors`` that bring the industries back to their original proportions."""
+    value = F.col("values")[F.col("pos")]
     return (
-        scaled.select("month_start", "region_factor", F.inline("cells"))
+        scaled.select("*", F.posexplode("codes").alias("pos", "code"))
         .groupBy("month_start", "code")
-        .agg((F.sum("value") / F.sum(F.col("value") * F.col("region_factor"))).alias("factor"))
+        .agg((F.sum(value) / F.sum(value * F.col("region_factor"))).alias("factor"))
         .groupBy("month_start")
         .agg(F.map_from_entries(F.collect_list(F.struct("code", "factor"))).alias("factors"))
     )

@@ -14,10 +14,11 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counted.where(F.col("row_count") > 1)
 
 
-def with_distinct_rows(repeated: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add to :func:`repeated_keys` how many ``distinct_rows`` hold each; 1 means they are only copies."""
-    holders = rows.join(repeated, list(key)).distinct()
-    return holders.groupBy(*key, "row_count").agg(F.count("*").alias("distinct_rows"))
+def repeated_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """:func:`repeated_keys` with the number of ``distinct_rows`` that hold each; 1 means only copies."""
+    copies = rows.dropna(subset=list(key)).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    counted = copies.groupBy(*key).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+    return counted.where(F.col("row_count") > 1)
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -28,7 +28,8 @@ def _bit(month: Column) -> Column:
 def period_words(rows: DataFrame, period: str, *keys: str) -> DataFrame:
     """Pack each key's distinct dates into rows of ``day`` (of the month), ``word`` and ``bits``.
 
-    ``periods`` counts the dates in a row; ``first_period`` and ``last_period`` are their ends.
+    ``periods`` counts the dates in a row, ``row_count`` the rows that had them, and ``first_period`` and
+    ``last_period`` are their ends.
     """
     numbered = rows.withColumn("_month", month_number(period))
     month = F.col("_month")
@@ -36,6 +37,7 @@ def period_words(rows: DataFrame, period: str, *keys: str) -> DataFrame:
         numbered.groupBy(*keys, F.dayofmonth(period).alias("day"), _word(month).alias("word"))
         .agg(
             F.bit_or(_bit(month)).alias("bits"),
+            F.count("*").alias("row_count"),
             F.min(period).alias("first_period"),
             F.max(period).alias("last_period"),
         )

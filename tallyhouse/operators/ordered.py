@@ -19,13 +19,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.storage.scratch import materialize
 
-MAX_GROUP_ROWS = 100_000
-# Sampled rows expected from a group of the largest allowed size; enough to judge its size within a fifth.
+# A group is left whole if it is this small, or if it fills less than this share of an average task.
+SMALL_GROUP_ROWS = 200_000
+TASK_SHARE = 0.5
+# Sampled rows expected from such a small group; enough to judge its size within a fifth.
 SAMPLE_PER_GROUP = 100
 # These keep the plan small. With more crowded keys, the rest hold under a 1024th of the rows each
 # and take the plain window; with more crowded rows, the stretches get longer.
 MAX_CROWDED_KEYS = 1024
 MAX_STRETCHES = 8192
+# Stretches reach their tasks by hash, and several short ones even out better than one long one.
+STRETCHES_PER_TASK = 8
 
 _STRETCH = "_stretch"
 
@@ -86,24 +90,29 @@ class OrderedGroups:
     crowded: DataFrame | None = None
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: str, max_rows: int | None = None
-    ) -> OrderedGroups:
-        """Sample the rows and set aside the groups that have more than about ``max_rows``.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> OrderedGroups:
+        """Sample the rows and set aside the groups that would overload a task.
 
         They are set aside by their first key, a filter that reaches the file scan.
         """
-        max_rows = max_rows or MAX_GROUP_ROWS
-        fraction = min(1.0, SAMPLE_PER_GROUP / max_rows)
+        fraction = min(1.0, SAMPLE_PER_GROUP / SMALL_GROUP_ROWS)
         sample = rows.select(*keys, order).sample(fraction, seed=0)
-        oversized = sample.groupBy(*keys).count().where(F.col("count") > max_rows * fraction)
-        by_first_key = oversized.groupBy(keys[0]).agg(F.max("count").alias("count"))
-        found = by_first_key.dropna().orderBy(F.desc("count")).take(MAX_CROWDED_KEYS)
+        sizes = (
+            sample.groupBy(*keys)
+            .count()
+            .rollup(keys[0])
+            .agg(F.grouping_id().alias("overall"), F.max("count").alias("largest"), F.sum("count").alias("rows"))
+            .where(F.col("largest") > SMALL_GROUP_ROWS * fraction)
+            .orderBy(F.desc("overall"), F.desc("largest"))
+            .take(1 + MAX_CROWDED_KEYS)
+        )
+        limit = max(SMALL_GROUP_ROWS * fraction, TASK_SHARE * sizes[0].rows / _task_count(rows)) if sizes else 0
+        found = {size[0]: size.rows for size in sizes if size[0] is not None and size.largest > limit}
         if not found:
             return cls(tuple(keys), order, rows)
 
-        is_crowded = F.col(keys[0]).isin([row[0] for row in found])
-        stretches = _stretch_assigner(sample.where(is_crowded), order, max_rows * fraction)
+        is_crowded = F.col(keys[0]).isin(*found)
+        stretches = _stretch_assigner(sample.where(is_crowded), order, math.ceil(sum(found.values()) / limit))
         # Copies cannot be cut apart, so they are folded before they are shuffled.
         crowded = stretches.transform(rows.where(is_crowded).distinct())
         return cls(tuple(keys), order, rows.where(~is_crowded | F.isnull(keys[0])), crowded)
@@ -162,9 +171,16 @@ class OrderedGroups:
         )
 
 
-def _stretch_assigner(sample: DataFrame, order: str, sampled_per_stretch: float) -> Bucketizer:
+def _task_count(rows: DataFrame) -> int:
+    """The number of tasks over which a shuffle spreads its rows."""
+    settings = rows.sparkSession.conf
+    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
+
+
+def _stretch_assigner(sample: DataFrame, order: str, wanted: int) -> Bucketizer:
     """Cut the sort order at quantiles, so that stretches are even however the order is spaced."""
-    stretches = min(MAX_STRETCHES, max(2, math.ceil(sample.count() / sampled_per_stretch)))
+    stretches = min(MAX_STRETCHES, wanted * STRETCHES_PER_TASK)
     quantiles = [place / stretches for place in range(1, stretches)]
     cuts = sorted(set(sample.approxQuantile(order, quantiles, 0.1 / stretches)))
     return Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol=_STRETCH)

@@ -2,6 +2,7 @@
 
 from datetime import UTC, date, datetime
 
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.domain import NATION
@@ -30,6 +31,13 @@ def forecast_unemployment_rate(
     return forecast.backtest(model, histories, since=split)
 
 
+def forecast_next_month(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each unemployment rate's coming month, by the model saved in a folder or one fitted to all months."""
+    facts = read_facts(spark, data_dir)
+    model = LinearRegressionModel.load(folder) if folder else forecast.fit(forecast.rate_histories(facts))
+    return forecast.next_month(model, facts)
+
+
 def impute_suppressed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the suppressed values, and of known values that were held out to measure them."""
     return imputation.impute(read_facts(spark, data_dir), imputation.every_fourth_june())

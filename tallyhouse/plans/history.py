@@ -5,10 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import versions
+from tallyhouse.plans.defaults import target_warehouse
 from tallyhouse.reports import revisions, vintages
 from tallyhouse.sources.tables import read_table, read_tables
-from tallyhouse.storage.scratch import scratch_path
-from tallyhouse.warehouse.store import LANDING, REVISIONS, Warehouse
+from tallyhouse.warehouse.store import LANDING, REVISIONS
 
 _HISTORY = ("observations", "series_catalog")
 _DATED_HISTORY = (*_HISTORY, "load_batches")
@@ -26,14 +26,14 @@ def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_landing_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the landing table without repeats and unchanged re-reads, and return it."""
-    target = Warehouse.open(spark, folder or scratch_path(spark, "compacted"))
+    target = target_warehouse(spark, folder)
     kept = target.write(LANDING, versions.compacted(read_table(spark, data_dir, "observations")))
     return target.replacing(kept).commit().read(LANDING)
 
 
 def revision_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Add to a written log every change to a fact after its first load that it lacks, and return it."""
-    target = Warehouse.open(spark, folder or scratch_path(spark, "revisions"))
+    target = target_warehouse(spark, folder)
     found = versions.revisions_in(versions.change_log(*read_tables(spark, data_dir, *_HISTORY)))
     return target.inserting(REVISIONS, found).commit().read(REVISIONS)
 

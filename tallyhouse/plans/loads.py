@@ -8,14 +8,12 @@ from tallyhouse import schemas
 from tallyhouse.domain import FULL, INCREMENTAL, NATION
 from tallyhouse.frames import literal_rows
 from tallyhouse.operators.dimensions import Members
-from tallyhouse.plans.quality import CHECK_DAY
+from tallyhouse.plans.defaults import CHECK_DAY, target_site, target_warehouse
 from tallyhouse.publishing.release import release, release_steps
-from tallyhouse.publishing.site import Site
 from tallyhouse.session import concurrently
 from tallyhouse.sources.deliveries import Delivery
 from tallyhouse.sources.tables import read_members, read_table, read_tables, table_path
 from tallyhouse.sources.titles import wrong_titles
-from tallyhouse.storage.scratch import scratch_path
 from tallyhouse.warehouse import effects
 from tallyhouse.warehouse.build import build
 from tallyhouse.warehouse.load import Load, load
@@ -24,18 +22,13 @@ from tallyhouse.warehouse.store import Warehouse
 
 
 def _prepare(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str | None,
-    ledger: DataFrame | None = None,
-    members: Members | None = None,
+    found: Warehouse, data_dir: str, ledger: DataFrame | None = None, members: Members | None = None
 ) -> tuple[Warehouse, Delivery, DataFrame]:
-    """The folder's warehouse, built first if there is none, its waiting fetches and the catalogue."""
-    found = Warehouse.open(spark, folder or scratch_path(spark, "warehouse"))
-    catalog, responses = read_tables(spark, data_dir, "series_catalog", "api_responses")
+    """The warehouse, built first if its folder has none, its waiting fetches and the catalogue."""
+    catalog, responses = read_tables(found.spark, data_dir, "series_catalog", "api_responses")
     history = table_path(data_dir, "observations")
     warehouse, delivery = concurrently(
-        spark,
+        found.spark,
         lambda: found if found.version else build(found, history, catalog, ledger, members),
         lambda: Delivery.receive(responses, after=found.last_fetch_id),
     )
@@ -44,17 +37,19 @@ def _prepare(
 
 def incremental_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert each series' newest 36 points from the waiting fetches; returns the facts they changed."""
-    return effects.facts_changed_by_fetches(load(*_prepare(spark, data_dir, folder), INCREMENTAL))
+    warehouse, delivery, catalog = _prepare(target_warehouse(spark, folder), data_dir)
+    return effects.facts_changed_by_fetches(load(warehouse, delivery, catalog, INCREMENTAL))
 
 
 def full_refresh_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the waiting fetches in full mode; returns what each did to each series."""
-    return effects.series_counts_by_fetch(load(*_prepare(spark, data_dir, folder), FULL))
+    warehouse, delivery, catalog = _prepare(target_warehouse(spark, folder), data_dir)
+    return effects.series_counts_by_fetch(load(warehouse, delivery, catalog, FULL))
 
 
 def idempotent_reload(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the waiting fetches, then the last good one again; returns the table sizes at each stage."""
-    before, delivery, catalog = _prepare(spark, data_dir, folder)
+    before, delivery, catalog = _prepare(target_warehouse(spark, folder), data_dir)
     loaded = reloaded = load(before, delivery, catalog, INCREMENTAL)
     if delivery.last_good:
         again = Load.begin(loaded, [delivery.last_good], INCREMENTAL)
@@ -67,31 +62,33 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, folder: str | No
 
     The restart knows only the folder and the inputs. Returns the rows that the fetches landed.
     """
-    warehouse, delivery, catalog = _prepare(spark, data_dir, folder, read_table(spark, data_dir, "load_batches"))
+    ledger = read_table(spark, data_dir, "load_batches")
+    warehouse, delivery, catalog = _prepare(target_warehouse(spark, folder), data_dir, ledger)
     if last := delivery.last_good:
         earlier = delivery.where(lambda fetch: fetch.fetch_id < last.fetch_id)
-        Load.begin(load(warehouse, earlier, catalog, INCREMENTAL), [last], INCREMENTAL).write(delivery.points, catalog)
-    return effects.landed_by_fetch(load(*_prepare(spark, data_dir, warehouse.folder.uri()), INCREMENTAL))
+        warehouse = load(warehouse, earlier, catalog, INCREMENTAL)
+        Load.begin(warehouse, [last], INCREMENTAL).write(delivery.points, catalog)
+
+    warehouse, delivery, catalog = _prepare(Warehouse.open(spark, warehouse.folder.uri()), data_dir)
+    return effects.landed_by_fetch(load(warehouse, delivery, catalog, INCREMENTAL))
 
 
 def _run(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str | None,
-    as_of: date,
-    full_refresh: bool = False,
-    members: Members | None = None,
+    found: Warehouse, data_dir: str, as_of: date, full_refresh: bool = False, members: Members | None = None
 ) -> RunReport:
-    unverified = wrong_titles(*read_tables(spark, data_dir, "series_catalog", "series_info", "api_responses"))
-    prepared = _prepare(spark, data_dir, folder, read_table(spark, data_dir, "load_batches"), members)
-    return run(*prepared, unverified, as_of, full_refresh)
+    catalog, info, responses, ledger = read_tables(
+        found.spark, data_dir, "series_catalog", "series_info", "api_responses", "load_batches"
+    )
+    unverified = wrong_titles(catalog, info, responses, after=found.last_fetch_id)
+    return run(*_prepare(found, data_dir, ledger, members), unverified, as_of, full_refresh)
 
 
 def run_load_and_check(
     spark: SparkSession, data_dir: str, folder: str | None = None, full_refresh: bool = False, as_of: date = CHECK_DAY
 ) -> DataFrame:
     """Verify, land and load the waiting fetches and check the result; returns each fetch's outcome."""
-    return literal_rows(spark, _run(spark, data_dir, folder, as_of, full_refresh).outcomes, schemas.OUTCOMES)
+    report = _run(target_warehouse(spark, folder), data_dir, as_of, full_refresh)
+    return literal_rows(spark, report.outcomes, schemas.OUTCOMES)
 
 
 def scheduled_release(
@@ -103,6 +100,6 @@ def scheduled_release(
     nation: str = NATION,
 ) -> DataFrame:
     """The weekly job: verify, load, check, and publish unless an error check fails; returns its steps."""
-    report = _run(spark, data_dir, folder, as_of, members=read_members(spark, data_dir))
-    files = release(Site(spark, out or scratch_path(spark, "site")), report, nation)
+    report = _run(target_warehouse(spark, folder), data_dir, as_of, members=read_members(spark, data_dir))
+    files = release(target_site(spark, out), report, nation)
     return literal_rows(spark, release_steps(report, files), schemas.RELEASE_STEPS)

@@ -5,12 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.defaults import CHECK_DAY
 from tallyhouse.quality import audits, checks, suite
 from tallyhouse.sources.tables import LAYOUTS, read_facts, read_members, read_table, read_tables
 
-# Plans judge freshness on a fixed day unless given another, so that their results never drift.
-CHECK_DAY = date(2025, 8, 1)
-
 log = logging.getLogger(__name__)
 
 
@@ -21,6 +19,11 @@ def run_quality_checks(spark: SparkSession, data_dir: str, as_of: date = CHECK_D
     return suite.verdict_table(spark, verdicts)
 
 
+def check_violation_samples(spark: SparkSession, data_dir: str, as_of: date = CHECK_DAY) -> DataFrame:
+    """The first five violating rows of each check as JSON, to start an investigation from."""
+    return suite.first_violations(suite.violation_rows(read_facts(spark, data_dir), suite.standard_checks(as_of)))
+
+
 def geography_publish_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each geography's violations of the error checks, and whether it could be published alone."""
     return suite.geography_verdicts(read_facts(spark, data_dir))

@@ -6,31 +6,37 @@ from tallyhouse import schemas
 from tallyhouse.domain import FACT_KEY
 from tallyhouse.frames import stacked
 from tallyhouse.operators import dimensions
+from tallyhouse.operators.upsert import conformed
+from tallyhouse.operators.versions import latest_versions
+from tallyhouse.plans.defaults import target_warehouse
 from tallyhouse.sources.catalog import catalog_entries, newly_listed
 from tallyhouse.sources.tables import read_members, read_table, read_tables, table_path
-from tallyhouse.storage.scratch import scratch_path
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.warehouse import upkeep
 from tallyhouse.warehouse.build import build, highest_batch_id
-from tallyhouse.warehouse.store import CALENDAR, FACTS, Warehouse
-
-
-def _open(spark: SparkSession, folder: str | None) -> Warehouse:
-    return Warehouse.open(spark, folder or scratch_path(spark, "warehouse"))
+from tallyhouse.warehouse.store import CALENDAR, FACTS
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build dimensions, calendar, facts and revision log from the landing history; returns the facts."""
     catalog, members = read_table(spark, data_dir, "series_catalog"), read_members(spark, data_dir)
-    built = build(_open(spark, folder), table_path(data_dir, "observations"), catalog, members=members)
+    built = build(target_warehouse(spark, folder), table_path(data_dir, "observations"), catalog, members=members)
     return built.read(FACTS).select(*schemas.STORED_FACTS.names)
 
 
+def conform_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last landed version of every point whose labels the dimensions know, keyed as facts are."""
+    landed, catalog = read_tables(spark, data_dir, "observations", "series_catalog")
+    keyed_catalog = materialize(dimensions.with_keys(catalog, read_members(spark, data_dir)), "keyed-catalog")
+    return conformed(latest_versions(landed), keyed_catalog)
+
+
 def merge_into_stored_facts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert the staged values into a copy of the stored facts; returns every row with its action."""
     landed, facts, catalog, ledger = read_tables(
         spark, data_dir, "observations", "stored_facts", "series_catalog", "load_batches"
     )
-    warehouse = _open(spark, folder)
+    warehouse = target_warehouse(spark, folder)
     if not warehouse.version:
         warehouse = upkeep.import_facts(warehouse, facts, read_members(spark, data_dir), catalog, ledger)
     return upkeep.merge_staged(warehouse, landed)
@@ -42,13 +48,13 @@ def backfill_newly_catalogued(spark: SparkSession, data_dir: str, folder: str |
         spark, data_dir, "observations", "series_catalog", "load_batches", "catalog_configs"
     )
     series = newly_listed(catalog_entries(configs), catalog)
-    filled = upkeep.backfill(_open(spark, folder), landed, series, highest_batch_id(ledger) + 1)
+    filled = upkeep.backfill(target_warehouse(spark, folder), landed, series, highest_batch_id(ledger) + 1)
     return filled.read(upkeep.BACKFILLED_FACTS)
 
 
 def load_dimension_members(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Add the catalogue's new names to the dimensions; returns every name as kept, added or in conflict."""
-    warehouse = _open(spark, folder)
+    warehouse = target_warehouse(spark, folder)
     known = warehouse.members() if warehouse.version else read_members(spark, data_dir)
     return upkeep.add_members(warehouse, known, read_table(spark, data_dir, "series_catalog"))
 
@@ -65,7 +71,7 @@ def dimension_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFra
 
 def month_calendar(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Extend a written month calendar over the whole landed history, and return it."""
-    warehouse = _open(spark, folder)
+    warehouse = target_warehouse(spark, folder)
     months = dimensions.missing_months(warehouse.read(CALENDAR), read_table(spark, data_dir, "observations"))
     return warehouse.adding(warehouse.write(CALENDAR, months)).commit().read(CALENDAR)
 

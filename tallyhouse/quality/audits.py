@@ -6,39 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.domain import FACT_KEY, POINT
+from tallyhouse.domain import FACT_KEY
 from tallyhouse.frames import stacked
 from tallyhouse.functions.dates import is_date_key
-from tallyhouse.operators.constraints import (
-    dangling,
-    key_values,
-    null_counts,
-    repeated_keys,
-    with_distinct_rows,
-)
+from tallyhouse.operators.constraints import dangling, key_values, null_counts, repeated_keys, repeated_rows
 from tallyhouse.operators.dimensions import DIMENSION_KEYS, Members
+from tallyhouse.operators.month_sets import period_words
 from tallyhouse.schemas import required_columns
 from tallyhouse.session import concurrently
 from tallyhouse.storage.scratch import materialize
 
 
 def unique_key_breaches(landed: DataFrame, facts: DataFrame) -> DataFrame:
-    """The key values held by several rows: the landing key, the fact key and the fact's grain."""
+    """The key values held by several rows: the landing key, the fact key and the fact's grain.
 
-    def breaches(rule: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        # Only keys are shuffled to find the breaches. Written out, they have a known size, and when
-        # they are few their rows are fetched without a second shuffle.
-        repeated = materialize(repeated_keys(rows, key), rule)
-        return with_distinct_rows(repeated, rows, key).select(
+    A first pass over the keys alone finds the suspects. Written out they have a known size, and when
+    they are few, their whole rows are fetched and compared without shuffling any others.
+    """
+
+    def breaches(rule: str, rows: DataFrame, key: Sequence[str], suspects: DataFrame) -> DataFrame:
+        known = materialize(suspects.drop("row_count"), rule)
+        return repeated_rows(rows.join(known, known.columns, "left_semi"), key).select(
             F.lit(rule).alias("rule"), F.concat_ws("|", *key).alias("key_text"), "row_count", "distinct_rows"
         )
 
+    read, grain = ("batch_id", "vector_id"), ("date_key", *DIMENSION_KEYS)
+    overfull_reads = period_words(landed, "ref_period", *read).where("row_count > periods").select(*read)
     return stacked(
         concurrently(
             landed.sparkSession,
-            lambda: breaches("observation_key", landed, ("batch_id", *POINT)),
-            lambda: breaches("fact_key", facts, FACT_KEY),
-            lambda: breaches("fact_grain", facts, ("date_key", *DIMENSION_KEYS)),
+            lambda: breaches("observation_key", landed, (*read, "ref_period"), overfull_reads),
+            lambda: breaches("fact_key", facts, FACT_KEY, repeated_keys(facts, FACT_KEY)),
+            lambda: breaches("fact_grain", facts, grain, repeated_keys(facts, grain)),
         )
     )
 

@@ -26,7 +26,7 @@ SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn1g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn640m -XX:MetaspaceSize=384m",
     # By default every sort and hash table claims a page of 32 MB or more, however few its rows are.
     "spark.buffer.pageSize": "2m",
     # Landed rows take about three bytes on disk, so even a small file is worth several tasks.

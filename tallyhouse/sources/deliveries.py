@@ -6,9 +6,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from tallyhouse.sources.responses import FAULTS, data_points, fetch_verdicts, parse_responses
+from tallyhouse.sources.responses import FAULTS, data_points, fetch_verdicts, later_fetches, parse_responses
 from tallyhouse.storage.scratch import materialize
 
 
@@ -29,10 +28,8 @@ class Delivery:
 
     @classmethod
     def receive(cls, responses: DataFrame, after: int | None = None) -> Delivery:
-        """Parse and judge raw responses. Fetches up to the id ``after`` are not even read."""
-        if after is not None:
-            responses = responses.where(F.col("fetch_id") > after)
-        parsed = materialize(parse_responses(responses), "responses")
+        """Parse and judge the raw responses of the fetches that are later than ``after``."""
+        parsed = materialize(parse_responses(later_fetches(responses, after)), "responses")
         verdicts = sorted(fetch_verdicts(parsed).collect(), key=lambda verdict: verdict.fetch_id)
         return cls(data_points(parsed), [Fetch(it.fetch_id, describe_faults(it)) for it in verdicts])
 

@@ -73,6 +73,11 @@ def _response_key(path: Column) -> list[Column]:
     ]
 
 
+def later_fetches(rows: DataFrame, fetch_id: int | None) -> DataFrame:
+    """The rows of the fetches after this one; all rows if there is none. The others are not even read."""
+    return rows if fetch_id is None else rows.where(F.col("fetch_id") > fetch_id)
+
+
 def elements(body: Column, object_type: str = "string") -> Column:
     """A body's elements, by default with each ``object`` as JSON text; null unless all of them fit."""
     return _exactly(body, f"array<struct<status string, object {object_type}>>")

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -61,7 +62,15 @@ def table(spark, data_folder) -> Callable[[str, list[dict]], DataFrame]:
     return lambda name, rows: read_table(spark, data_folder(**{name: rows}), name)
 
 
-@pytest.fixture
-def small_tasks(monkeypatch):
-    """Treat a point with more than a dozen versions as too large for one task."""
-    monkeypatch.setattr(ordered, "MAX_GROUP_ROWS", 12)
+@pytest.fixture(scope="session")
+def small_tasks():
+    """Makes a block in which a group of more than so many rows is too large for one task."""
+
+    @contextmanager
+    def limited_to(rows: int):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(ordered, "SMALL_GROUP_ROWS", rows)
+            patch.setattr(ordered, "TASK_SHARE", 0)
+            yield
+
+    return limited_to

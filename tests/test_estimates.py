@@ -5,13 +5,10 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import LinearRegressionModel
 
 from tallyhouse.domain import ALL_INDUSTRIES, EMPLOYMENT, NATION
-from tallyhouse.models import forecast, raking
 from tallyhouse.plans import estimates, history, operations
 from tallyhouse.plans.definitions import with_shared_relations
-from tallyhouse.sources.tables import read_facts
 from tests import messy
 from tests.builders import landed, month, rows_of, series
 from tests.comparing import assert_same_rows, run_sql
@@ -72,9 +69,7 @@ def test_weekly_coverage_is_within_five_percent(spark, request, data):
     assert ((found - exact).abs() <= np.maximum(0.05 * exact, 2)).all(axis=None)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, raking.MAX_BROADCAST_FACTORS])
-def test_raking_equals_ten_plain_sweeps(spark, messy_data, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(raking, "MAX_BROADCAST_FACTORS", broadcast_limit)
+def test_raking_equals_ten_plain_sweeps(spark, messy_data):
     statement = f"""
         SELECT month_start, geography, industry, max(value) AS value,
             max(max(value) FILTER (is_total)) OVER (PARTITION BY month_start, geography) AS total
@@ -149,13 +144,13 @@ def test_a_saved_forecast_needs_no_later_month(spark, messy_data, data_folder, t
     past = [row for row in tables["observations"] if row["ref_period"] < cut]
     past_data = data_folder(observations=past, series_catalog=tables["series_catalog"])
     assert estimates.forecast_unemployment_rate(spark, past_data, str(tmp_path / "model")).isEmpty()
-    saved = LinearRegressionModel.load(str(tmp_path / "model"))
 
     tested = as_pandas(estimates.forecast_unemployment_rate(spark, messy_data), "month_start", "vector_id")
     last_month = tested.index[-1][0]
     known = [row for row in tables["observations"] if row["ref_period"] < last_month]
-    facts = read_facts(spark, data_folder(observations=known, series_catalog=tables["series_catalog"]))
-    ahead = as_pandas(forecast.next_month(saved, facts), "month_start", "vector_id")
+    known_data = data_folder(observations=known, series_catalog=tables["series_catalog"])
+    scored = estimates.forecast_next_month(spark, known_data, str(tmp_path / "model"))
+    ahead = as_pandas(scored, "month_start", "vector_id")
     expected = tested.loc[[last_month]].forecast
     np.testing.assert_allclose(ahead.forecast[expected.index], expected, atol=1e-6)
 
@@ -211,7 +206,8 @@ def test_revision_risk_knows_nothing_of_the_read_itself(spark, messy_data, alter
         SELECT vector_id, ref_period, batch_id, is_revision AS revised
         FROM versions JOIN ledger USING (batch_id) WHERE NOT is_first AND started_utc >= '2025-01-01'
     """
-    found = estimates.predict_revision_risk(spark, messy_data)
+    with small_tasks(12):
+        found = estimates.predict_revision_risk(spark, messy_data)
     assert_same_rows(found.drop("risk").toArrow(), exactly(messy_data, statement))
     last_batch = found.groupBy().max("batch_id").first()[0]
     other = estimates.predict_revision_risk(spark, altered_data(lambda row: row["batch_id"] == last_batch))
