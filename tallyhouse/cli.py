@@ -20,6 +20,7 @@ from tallyhouse.sources.deliveries import Delivery
 from tallyhouse.sources.responses import read_response_files
 from tallyhouse.sources.tables import read_facts, read_members, read_table, read_tables, table_path
 from tallyhouse.storage.files import Folder
+from tallyhouse.storage.scratch import work_folder
 from tallyhouse.warehouse.build import build
 from tallyhouse.warehouse.load import FETCHES_PER_COMMIT
 from tallyhouse.warehouse.run import RunReport, check, run
@@ -189,4 +190,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig()
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = spark or (local_session(options.cores) if options.cores else cluster_session())
-    return 0 if options.job(spark, options) else 1
+    with work_folder(spark):
+        return 0 if options.job(spark, options) else 1

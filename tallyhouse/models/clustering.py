@@ -2,13 +2,13 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import is_industry_employment
 from tallyhouse.functions.numbers import SLACK
 from tallyhouse.operators.facts import Facts
-from tallyhouse.operators.periods import in_year_ending
+from tallyhouse.operators.periods import YEAR, in_year_ending
 from tallyhouse.storage.scratch import materialize
 
 CLUSTERS = 5
@@ -25,10 +25,18 @@ def industry_mixes(facts: Facts) -> DataFrame:
     A mix has one share for every catalogued industry, in the order of their names.
     """
     employment = facts.where(is_industry_employment())
-    positive = employment.values().where(F.col("value") > 0)
-    recent = Facts(positive, positive, employment.catalog).with_window_end("geography").labelled()
+    positive = F.when(F.col("value") > 0, F.col("value"))
+    # No series can have more than its newest twelve values among its geography's last twelve months.
+    newest_first = Window.partitionBy("vector_id").orderBy(positive.isNull(), F.desc("month_start"))
     levels = (
-        recent.where(in_year_ending("window_end"))
+        employment.values()
+        .withColumn("place", F.row_number().over(newest_first))
+        .where((F.col("place") <= YEAR) & positive.isNotNull())
+        .join(employment.catalog, "vector_id")
+        .groupBy("geography", "industry", "month_start")
+        .agg(F.sum("value").alias("value"))
+        .withColumn("window_end", F.max("month_start").over(Window.partitionBy("geography")))
+        .where(in_year_ending("window_end"))
         .groupBy("geography", "industry")
         .agg(F.sum("value").alias("level"))
         .groupBy("geography")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import UNEMPLOYMENT_RATE
+from tallyhouse.frames import stacked
 from tallyhouse.functions.labels import measures
 from tallyhouse.models.linear import examples, margin
 from tallyhouse.operators.facts import Facts
@@ -23,19 +24,20 @@ RIDGE = 1e-4
 
 
 def _rates(facts: Facts) -> DataFrame:
-    return facts.where(measures(UNEMPLOYMENT_RATE)).values().where(F.col("value").between(0, 100))
+    rates = facts.where(measures(UNEMPLOYMENT_RATE)).values()
+    return rates.withColumn("value", F.when(F.col("value").between(0, 100), F.col("value")))
 
 
-def _with_full_year(rates: DataFrame) -> DataFrame:
+def _after_full_year(rates: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("vector_id").orderBy("month_start")
     lags = {name: F.lag("value", months).over(in_order) for months, name in enumerate(LAGS, 1)}
     unbroken = F.lag("month_start", len(LAGS)).over(in_order) == F.add_months("month_start", -len(LAGS))
-    return rates.withColumns({**lags, "unbroken": unbroken}).where("unbroken").drop("unbroken")
+    return rates.withColumns({**lags, "unbroken": unbroken}).where("unbroken").drop("unbroken").dropna(subset=LAGS)
 
 
 def rate_histories(facts: Facts) -> DataFrame:
     """Every possible unemployment rate that follows twelve others without a gap, with those as ``LAGS``."""
-    return _with_full_year(_rates(facts))
+    return _after_full_year(_rates(facts)).where(F.isnotnull("value"))
 
 
 def _offsets() -> list[Column]:
@@ -69,9 +71,11 @@ def backtest(model: LinearRegressionModel, histories: DataFrame, since: date) ->
 def next_month(model: LinearRegressionModel, facts: Facts) -> DataFrame:
     """The ``forecast`` for the month after each series' newest rate, if its last year has no gap."""
     rates = _rates(facts)
-    upcoming = rates.groupBy("vector_id").agg(F.add_months(F.max("month_start"), 1).alias("month_start"))
+    upcoming = rates.groupBy("vector_id").agg(
+        F.add_months(F.max("month_start"), 1).alias("month_start"), F.lit(True).alias("upcoming")
+    )
     return (
-        _with_full_year(rates.unionByName(upcoming, allowMissingColumns=True))
-        .where(F.isnull("value"))
+        _after_full_year(stacked([rates, upcoming]))
+        .where("upcoming")
         .select("vector_id", "month_start", F.col(LAGS[0]).alias("previous"), _forecast(model).alias("forecast"))
     )

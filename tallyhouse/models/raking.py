@@ -52,9 +52,9 @@ def _region_months(coded: DataFrame) -> DataFrame:
     """One row per month and region, with its ``total`` and its industries' ``codes`` and ``values``."""
     is_total = F.isnull("code")
     return (
-        coded.where(F.col("value") > 0)
-        .groupBy("month_start", "geography", "code")
+        coded.groupBy("month_start", "geography", "code")
         .agg(F.max("value").alias("value"))
+        .where(F.col("value") > 0)
         .groupBy("month_start", "geography")
         .agg(
             value_of(is_total).alias("total"),

@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import stacked
 from tallyhouse.functions.dates import date_key, is_date_key, month_from_key, month_text
 
 # New members are numbered in this many interleaved sequences, so no task has to see them all.
@@ -41,25 +42,38 @@ DIMENSION_KEYS = tuple(dimension.key for dimension in DIMENSIONS)
 Members = Mapping[Dimension, DataFrame]
 
 
-def new_members(dimension: Dimension, stored: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Rows for the catalogue's names that a dimension lacks, with keys above its largest.
+def extended_members(dimension: Dimension, stored: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per name in a dimension or in the catalogue, with its ``state``.
 
-    Attributes come from the name's lowest series; ``disputed`` tells whether its other series
-    disagree. Keys leave gaps and are the same whenever the inputs are, so a retried task is safe.
+    A stored member is ``kept`` as it is. Another gets a key above the largest and the attributes of
+    its lowest series; it is ``added``, or a ``conflict`` if its other series disagree. New keys leave
+    gaps and are the same whenever the inputs are, so a retried task is safe.
     """
-    described = F.struct(dimension.label, *dimension.attributes)
-    names = catalog.groupBy(F.col(dimension.label).alias(dimension.name)).agg(
-        F.min_by(described, "vector_id").alias("first"),
-        (F.min(described) != F.max(described)).alias("disputed"),
+    name, attributes = dimension.name, dimension.attributes
+    mentions = [
+        stored.select(name, F.struct(dimension.key, *attributes).alias("stored")),
+        catalog.select(
+            F.col(dimension.label).alias(name), "vector_id", F.struct(dimension.label, *attributes).alias("listed")
+        ),
+    ]
+    names = stacked(mentions).groupBy(name).agg(
+        F.min("stored").alias("stored"),
+        F.min_by("listed", "vector_id").alias("listed"),
+        (F.min("listed") != F.max("listed")).alias("disputed"),
     )
-    lane = F.pmod(F.xxhash64(dimension.name), F.lit(KEY_LANES))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(dimension.name)).cast("long") - 1
+    is_new = F.isnull("stored")
+    lane = F.pmod(F.xxhash64(name), F.lit(KEY_LANES))
+    turn = F.count_if(is_new).over(Window.partitionBy(lane).orderBy(name)) - 1
     largest = stored.agg(F.coalesce(F.max(dimension.key), F.lit(0))).scalar()
-    return names.join(stored, dimension.name, "left_anti").select(
-        (largest + 1 + turn * KEY_LANES + lane).alias(dimension.key),
-        dimension.name,
-        *(f"first.{attribute}" for attribute in dimension.attributes),
-        "disputed",
+
+    def kept_or(column: str, new: Column) -> Column:
+        return F.when(is_new, new).otherwise(F.col("stored")[column]).alias(column)
+
+    return names.select(
+        kept_or(dimension.key, largest + 1 + turn * KEY_LANES + lane),
+        name,
+        *(kept_or(attribute, F.col("listed")[attribute]) for attribute in attributes),
+        F.when(~is_new, "kept").when(F.col("disputed"), "conflict").otherwise("added").alias("state"),
     )
 
 

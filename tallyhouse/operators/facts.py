@@ -55,7 +55,8 @@ class Facts:
         """One row per fact, without labels.
 
         Spark moves this semi-join ahead of the aggregation when the catalogue is small enough to
-        broadcast. Otherwise it stays behind it, where a hot series has shrunk to its months.
+        broadcast. Otherwise it stays behind it, where a hot series has shrunk to its months. A filter
+        on ``value`` alone would hold it back too, so queries mask values here and drop them later.
         """
         return self.points.join(self.catalog, "vector_id", "left_semi")
 

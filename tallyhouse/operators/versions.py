@@ -79,8 +79,8 @@ def compacted(landed: DataFrame) -> DataFrame:
     return changes(histories(landed, *carried)).rows.select(*landed.columns)
 
 
-def change_log(landed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every insert and update that loading the batches one by one would make to the facts.
+def change_log(landed: DataFrame) -> DataFrame:
+    """Every insert and update that loading the batches one by one would make, whatever the catalogue.
 
     The old fields are those of the point's preceding change, which is what the fact held until
     then. ``is_current`` marks the change that the fact holds now.
@@ -91,7 +91,7 @@ def change_log(landed: DataFrame, catalog: DataFrame) -> DataFrame:
         first_batch=lowest_before(F.col("batch_id")),
         next_batch=following("batch_id"),
     )
-    return catalogued(log.rows, catalog).select(
+    return log.rows.select(
         "vector_id",
         date_key("ref_period").alias("date_key"),
         *TRACKED,

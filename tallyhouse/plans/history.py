@@ -34,14 +34,15 @@ def compact_landing_history(spark: SparkSession, data_dir: str, folder: str | No
 def revision_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Add to a written log every change to a fact after its first load that it lacks, and return it."""
     target = target_warehouse(spark, folder)
-    found = versions.revisions_in(versions.change_log(*read_tables(spark, data_dir, *_HISTORY)))
+    landed, catalog = read_tables(spark, data_dir, *_HISTORY)
+    found = versions.catalogued(versions.revisions_in(versions.change_log(landed)), catalog)
     return target.inserting(REVISIONS, found).commit().read(REVISIONS)
 
 
 def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision with its series' labels, the time it was detected and the size of the change."""
     landed, catalog, ledger = read_tables(spark, data_dir, *_DATED_HISTORY)
-    return revisions.labelled_revisions(versions.revisions_in(versions.change_log(landed, catalog)), catalog, ledger)
+    return revisions.labelled_revisions(versions.revisions_in(versions.change_log(landed)), catalog, ledger)
 
 
 def latest_revisions_top50(spark: SparkSession, data_dir: str) -> DataFrame:

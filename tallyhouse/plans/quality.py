@@ -15,7 +15,8 @@ log = logging.getLogger(__name__)
 def run_quality_checks(spark: SparkSession, data_dir: str, as_of: date = CHECK_DAY) -> DataFrame:
     """All seven checks with their violations and verdicts. Logs the first violating rows of each."""
     verdicts = suite.run_checks(read_facts(spark, data_dir), suite.standard_checks(as_of))
-    log.info("checks of %s:\n%s", data_dir, suite.describe(verdicts))
+    level = logging.INFO if suite.may_publish(verdicts) else logging.WARNING
+    log.log(level, "checks of %s:\n%s", data_dir, suite.describe(verdicts))
     return suite.verdict_table(spark, verdicts)
 
 

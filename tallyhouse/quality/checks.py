@@ -63,9 +63,12 @@ def monthly_gaps(facts: Facts) -> DataFrame:
 
 def rates_in_range(facts: Facts) -> DataFrame:
     """The rates below 0 or above 100 percent."""
-    rates = facts.where(F.col("is_rate")).labelled()
-    return rates.where(~F.col("value").between(0, 100)).select(
-        "vector_id", "month_start", "geography", "indicator", "value"
+    ceilings = facts.catalog.withColumn("ceiling", F.when(F.col("is_rate"), 100)).dropna(subset="ceiling")
+    return (
+        facts.of_series(ceilings)
+        .labelled()
+        .where(~F.col("value").between(0, F.col("ceiling")))
+        .select("vector_id", "month_start", "geography", "indicator", "value")
     )
 
 

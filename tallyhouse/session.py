@@ -1,9 +1,9 @@
 """Spark sessions with the settings the jobs run best under. No result depends on them."""
 
 import os
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -48,18 +48,11 @@ def local_session(cores: int | None = None, settings: Mapping[str, str] | None =
     return builder.config(map=chosen).getOrCreate()
 
 
-@contextmanager
-def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
-    """Gives a function that starts a Spark action at once, so that small ones do not leave the cluster idle.
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side, so that small ones do not leave the cluster idle.
 
-    The actions keep the caller's job group and tags. All have ended when the block is left.
+    The actions keep the caller's job group, tags and work folder. All have ended when this returns or raises.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        yield lambda action: pool.submit(inheritable_thread_target(spark)(action))
-
-
-def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """The results of independent Spark actions that run side by side."""
-    with in_background(spark) as start:
-        running = [start(action) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

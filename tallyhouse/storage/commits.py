@@ -81,9 +81,13 @@ class Snapshot:
         """A table's rows. Small upserts are laid over the first part without shuffling it."""
         return self._read(table, self.parts.get(table.name, ()))
 
+    def has_parts(self, table: Table) -> bool:
+        """Whether anything was written to a table, if only an empty part. This takes no Spark job."""
+        return bool(self.parts.get(table.name))
+
     def is_empty(self, table: Table) -> bool:
         """Whether a table has no rows."""
-        return self._scan(table, self.parts.get(table.name, ())).isEmpty()
+        return not self.has_parts(table) or self._scan(table, self.parts[table.name]).isEmpty()
 
     def matching(self, table: Table, wanted: DataFrame) -> DataFrame:
         """The rows of an upserted table whose key is in ``wanted``. The scan skips to their range."""

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -61,3 +63,13 @@ class Folder:
             return True
         self._fs.delete(self._path(pending), False)
         return False
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder under a new name, give its address, and remove it again afterwards."""
+        made = self._path(f"work-{uuid4().hex}")
+        self._fs.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._fs.delete(made, True)

@@ -1,38 +1,50 @@
 """Intermediate tables in the shared folder named by ``spark.checkpoint.dir``.
 
-They survive the loss of any executor. Results are read from them lazily, so they are left in place
-for the folder's retention policy to expire.
+They survive the loss of any executor. Those from which a returned DataFrame still reads are left in
+place for the folder's retention policy to expire.
 """
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.storage.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_work_folder: ContextVar[str | None] = ContextVar("work_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path on shared storage that nothing has used yet."""
-    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+    return _unused_path(_shared_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and read them back: lineage is cut, and Spark knows their true size."""
-    path = scratch_path(rows.sparkSession, purpose)
+    spark = rows.sparkSession
+    path = _unused_path(_work_folder.get() or _shared_folder(spark), purpose)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several actions read them. Lost blocks are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def work_folder(spark: SparkSession) -> Iterator[None]:
+    """Give the tables materialized in this block a new folder of their own, which ends with the block."""
+    with Folder(spark, _shared_folder(spark)).temporary_subfolder() as path:
+        token = _work_folder.set(path)
+        try:
+            yield
+        finally:
+            _work_folder.reset(token)
+
+
+def _unused_path(parent: str, purpose: str) -> str:
+    return f"{parent.rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
 def _shared_folder(spark: SparkSession) -> str:

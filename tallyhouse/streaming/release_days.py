@@ -11,7 +11,7 @@ from tallyhouse.operators.versions import catalogued
 from tallyhouse.schemas import BIGINT, BOOLEAN, DATE, INT, STRING, required
 from tallyhouse.session import concurrently
 from tallyhouse.storage.commits import Snapshot, Table
-from tallyhouse.storage.scratch import cached
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.streaming.sink import into_tables
 
 DAY_COUNTS = Table(
@@ -37,20 +37,20 @@ def start(landed: DataFrame, catalog: DataFrame, folder: str, interval: str | No
     """Keep ``DAY_COUNTS`` in a folder. Every row counts once, and none is too late."""
 
     def count(tables: Snapshot, rows: DataFrame) -> Snapshot:
-        with cached(catalogued(period_words(rows, "ref_period", *_READ), catalog, "indicator")) as arrived:
-            counted = tables.matching(COUNTED, arrived).withColumnRenamed("bits", "old_bits")
-            old_bits = F.coalesce("old_bits", F.lit(0))
-            fresh = (
-                arrived.join(counted, list(COUNTED.key), "left")
-                .withColumn("bits", F.col("bits").bitwiseOR(old_bits))
-                .withColumn("new_rows", F.bit_count("bits") - F.bit_count(old_bits))
-                .where(F.col("new_rows") > 0)
-            )
-            bits, totals = concurrently(
-                tables.spark,
-                lambda: tables.write(COUNTED, fresh),
-                lambda: tables.write(DAY_COUNTS, _added_up(tables.read(DAY_COUNTS), fresh)),
-            )
+        arrived = period_words(rows, "ref_period", *_READ)
+        counted = tables.matching(COUNTED, arrived).withColumnRenamed("bits", "old_bits")
+        old_bits = F.coalesce("old_bits", F.lit(0))
+        grown = (
+            catalogued(arrived.join(counted, list(COUNTED.key), "left"), catalog, "indicator")
+            .withColumn("bits", F.col("bits").bitwiseOR(old_bits))
+            .withColumn("new_rows", F.bit_count("bits") - F.bit_count(old_bits))
+        )
+        fresh = materialize(grown.where(F.col("new_rows") > 0), "fresh-rows")
+        bits, totals = concurrently(
+            tables.spark,
+            lambda: tables.write(COUNTED, fresh),
+            lambda: tables.write(DAY_COUNTS, _added_up(tables.read(DAY_COUNTS), fresh)),
+        )
         return tables.adding(bits).replacing(totals).compacting(COUNTED)
 
     dated = landed.where(F.isnotnull("release_time")).select(

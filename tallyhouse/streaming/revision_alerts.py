@@ -12,6 +12,7 @@ from tallyhouse.operators.versions import catalogued, histories, latest_versions
 from tallyhouse.schemas import BIGINT, DATE, DOUBLE, STRING, optional, required
 from tallyhouse.session import concurrently
 from tallyhouse.storage.commits import Snapshot, Table
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.streaming.sink import into_tables
 
 ALERT_POINTS = 0.5
@@ -44,27 +45,32 @@ def start(
     def compare(tables: Snapshot, rows: DataFrame) -> Snapshot:
         arrived = rows.join(rates, "vector_id", "left_semi")
         stored = tables.matching(LAST_RATES, arrived.select(*POINT).distinct())
-        seen = stored.select(*POINT, F.col("batch_id").alias("seen"))
-        unseen = arrived.join(seen, list(POINT), "left").where(F.isnull("seen") | (F.col("batch_id") > F.col("seen")))
-        versions = unseen.drop("seen").unionByName(stored)
+        versions = materialize(_later_than(arrived, stored).unionByName(stored), "rate-versions")
         parts = concurrently(
             tables.spark,
-            lambda: tables.write(ALERTS, catalogued(_alerts(versions, points), rates, "geography", "indicator")),
-            lambda: tables.write(LAST_RATES, latest_versions(unseen)),
+            lambda: tables.write(ALERTS, _alerts(versions, rates, points)),
+            lambda: tables.write(LAST_RATES, latest_versions(versions)),
         )
         return tables.adding(*parts).compacting(ALERTS, LAST_RATES)
 
     return into_tables(monthly(landed).select(*POINT, "batch_id", "value"), folder, compare, interval)
 
 
-def _alerts(versions: DataFrame, points: float) -> DataFrame:
+def _later_than(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    seen = stored.select(*POINT, F.col("batch_id").alias("seen"))
+    is_later = F.isnull("seen") | (F.col("batch_id") > F.col("seen"))
+    return arrived.join(seen, list(POINT), "left").where(is_later).drop("seen")
+
+
+def _alerts(versions: DataFrame, rates: DataFrame, points: float) -> DataFrame:
     paired = histories(versions, "value").annotate(old_value=previous("value"), old_batch_id=previous("batch_id"))
-    return (
+    alerts = (
         paired.rows.where(F.isnotnull("old_batch_id"))
         .withColumnRenamed("value", "new_value")
         .withColumn("kind", _kind(points))
         .where(F.isnotnull("kind"))
     )
+    return catalogued(alerts, rates, "geography", "indicator")
 
 
 def _kind(points: float) -> Column:

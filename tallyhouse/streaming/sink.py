@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.storage.commits import Snapshot
 from tallyhouse.storage.files import Folder
+from tallyhouse.storage.scratch import work_folder
 
 PROGRESS = "_progress"
 
@@ -27,9 +28,14 @@ def for_each_batch(
 
     With an ``interval`` such as ``"1 minute"`` it keeps running; otherwise it ends when it has caught up.
     """
+
+    def handle_tidily(rows: DataFrame, _: int) -> None:
+        with work_folder(rows.sparkSession):
+            handle(rows)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, _: handle(rows))
+        stream.writeStream.foreachBatch(handle_tidily)
         .option("checkpointLocation", Folder(stream.sparkSession, folder).uri(PROGRESS))
         .trigger(**trigger)
         .start()

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import stacked
 from tallyhouse.operators.dimensions import DIMENSION_KEYS, Members, missing_months
-from tallyhouse.operators.versions import catalogued, change_log, revisions_in
-from tallyhouse.session import in_background
-from tallyhouse.storage.scratch import cached
-from tallyhouse.warehouse.store import CALENDAR, LANDING, LEDGER, REVISIONS, Warehouse
+from tallyhouse.operators.versions import catalogued, change_log
+from tallyhouse.session import concurrently
+from tallyhouse.storage.scratch import materialize, work_folder
+from tallyhouse.warehouse.store import CALENDAR, CATALOG, LANDING, LEDGER, Warehouse
 from tallyhouse.warehouse.validation import validate
 
 log = logging.getLogger(__name__)
@@ -33,20 +33,20 @@ def build(
     landing = empty.adopt(LANDING, landing_path)
     recorded = empty.read(LEDGER) if ledger is None else stacked([empty.read(LEDGER), ledger])
 
-    with in_background(empty.spark) as start:
-        listings = start(lambda: empty.write_catalog(catalog, members or empty.members()))
-        calendar = start(lambda: empty.write(CALENDAR, missing_months(empty.read(CALENDAR), landing.rows)))
-        batches = start(lambda: empty.write(LEDGER, recorded))
-        last_batch_id = start(lambda: _last_batch_id(landing.rows, ledger))
-        with cached(change_log(landing.rows, catalog)) as changes:
-            revisions = start(lambda: empty.write(REVISIONS, revisions_in(changes)))
-            keyed_catalog = listings.result()[-1].rows
-            facts = empty.write_facts(catalogued(changes.where("is_current"), keyed_catalog, *DIMENSION_KEYS))
-            written = [*listings.result(), calendar.result(), batches.result(), revisions.result(), facts]
-
-    draft = empty.adding(landing, *written)
-    validate(draft, written)
-    return draft.commit(last_batch_id=last_batch_id.result(), built_up_to=last_batch_id.result())
+    with work_folder(empty.spark):
+        changes, listings, calendar, batches, last_batch_id = concurrently(
+            empty.spark,
+            lambda: materialize(change_log(landing.rows), "changes"),
+            lambda: empty.write_catalog(catalog, members or empty.members()),
+            lambda: empty.write(CALENDAR, missing_months(empty.read(CALENDAR), landing.rows)),
+            lambda: empty.write(LEDGER, recorded),
+            lambda: _last_batch_id(landing.rows, ledger),
+        )
+        draft = empty.adding(landing, *listings, calendar, batches)
+        changed = empty.write_changes(catalogued(changes, draft.read(CATALOG), *DIMENSION_KEYS))
+    draft = draft.adding(*changed)
+    validate(draft, [*listings, calendar, batches, *changed])
+    return draft.commit(last_batch_id=last_batch_id, built_up_to=last_batch_id)
 
 
 def highest_batch_id(rows: DataFrame) -> int:

@@ -24,24 +24,14 @@ from tallyhouse.domain import FAILED, FULL, INCREMENTAL, POINT
 from tallyhouse.frames import stacked
 from tallyhouse.operators.dimensions import missing_months
 from tallyhouse.operators.upsert import conformed, fact_changes, keyed_by_month
-from tallyhouse.operators.versions import latest_versions, newest_periods, revisions_in
+from tallyhouse.operators.versions import latest_versions, newest_periods
 from tallyhouse.schemas import SERIES_CATALOG
 from tallyhouse.session import concurrently
 from tallyhouse.sources.deliveries import Delivery, Fetch
 from tallyhouse.storage.commits import Part
-from tallyhouse.storage.scratch import cached
+from tallyhouse.storage.scratch import materialize, work_folder
 from tallyhouse.warehouse.ledger import Batch
-from tallyhouse.warehouse.store import (
-    CALENDAR,
-    CATALOG,
-    FACTS,
-    LANDING,
-    LEDGER,
-    OPEN_BATCHES,
-    REVISIONS,
-    TABLES,
-    Warehouse,
-)
+from tallyhouse.warehouse.store import CALENDAR, CATALOG, FACTS, LANDING, LEDGER, OPEN_BATCHES, TABLES, Warehouse
 from tallyhouse.warehouse.validation import validate
 
 FETCHES_PER_COMMIT = 64
@@ -77,7 +67,8 @@ class Load:
         if not good:
             return self
         try:
-            draft, counts = _write_batches(self.warehouse, good, points, catalog)
+            with work_folder(self.warehouse.spark):
+                draft, counts = _write_batches(self.warehouse, good, points, catalog)
         except Exception as error:
             reason = f"{type(error).__name__}: {error}".splitlines()[0]
             _recording(self.warehouse, [batch.failed(reason) for batch in self.batches]).commit()
@@ -134,7 +125,7 @@ def _recording(draft: Warehouse, finished: Sequence[Batch]) -> Warehouse:
 
 def _closing_interrupted(warehouse: Warehouse) -> Warehouse:
     """Record as failed the batches of a load that never ended. If it still runs, its commit is refused."""
-    if not warehouse.parts.get(OPEN_BATCHES.name):
+    if not warehouse.has_parts(OPEN_BATCHES):
         return warehouse
     ending = {"status": F.lit(FAILED), "finished_at": F.current_timestamp(), "error": F.lit("interrupted")}
     return warehouse.adding(warehouse.write(LEDGER, warehouse.read(OPEN_BATCHES).withColumns(ending)))
@@ -150,22 +141,19 @@ def _write_batches(
         lambda: _write_catalog_change(warehouse, catalog),
     )
     draft = warehouse.adding(landing).replacing(*listings)
-    versions = landing.rows
-    if listings:
-        versions = versions.unionByName(_backlog(warehouse, catalog, versions, batches[0].batch_id))
-
+    versions = _with_backlog(landing.rows, warehouse, catalog, batches[0].batch_id) if listings else landing.rows
     stored = warehouse.matching(FACTS, keyed_by_month(versions))
     incoming = conformed(versions, draft.read(CATALOG))
-    with cached(fact_changes(stored, incoming)) as changes:
-        *written, counts = concurrently(
-            warehouse.spark,
-            lambda: warehouse.write(REVISIONS, revisions_in(changes)),
-            lambda: warehouse.write_facts(changes.where("is_current")),
-            lambda: warehouse.write(CALENDAR, missing_months(warehouse.read(CALENDAR), landing.rows)),
-            lambda: _count_batches(landing.rows, changes),
-        )
-    draft = draft.adding(*written)
-    validate(draft, [landing, *listings, *written])
+    changes, months = concurrently(
+        warehouse.spark,
+        lambda: materialize(fact_changes(stored, incoming), "changes"),
+        lambda: warehouse.write(CALENDAR, missing_months(warehouse.read(CALENDAR), landing.rows)),
+    )
+    changed, counts = concurrently(
+        warehouse.spark, lambda: warehouse.write_changes(changes), lambda: _count_batches(landing.rows, changes)
+    )
+    draft = draft.adding(months, *changed)
+    validate(draft, [landing, *listings, months, *changed])
     return draft, counts
 
 
@@ -179,7 +167,7 @@ def _landing_rows(points: DataFrame, batches: Sequence[Batch]) -> DataFrame:
 
 def _write_catalog_change(warehouse: Warehouse, catalog: DataFrame) -> list[Part]:
     """The catalogue and the dimensions with its new members; nothing if it is the stored one."""
-    if warehouse.parts.get(CATALOG.name):
+    if warehouse.has_parts(CATALOG):
         sides = [catalog.withColumn("side", F.lit(1)), warehouse.read(CATALOG).withColumn("side", F.lit(-1))]
         balance = stacked(sides).groupBy(*SERIES_CATALOG.names).agg(F.sum("side").alias("surplus"))
         if balance.where(F.col("surplus") != 0).isEmpty():
@@ -187,14 +175,19 @@ def _write_catalog_change(warehouse: Warehouse, catalog: DataFrame) -> list[Part
     return warehouse.write_catalog(catalog, warehouse.members())
 
 
-def _backlog(warehouse: Warehouse, catalog: DataFrame, arriving: DataFrame, batch_id: int) -> DataFrame:
-    """What newly catalogued series landed earlier, as versions of a batch that does not bring the point."""
-    newly_listed = catalog.join(warehouse.read(CATALOG), "vector_id", "left_anti")
-    return (
+def _with_backlog(arriving: DataFrame, warehouse: Warehouse, catalog: DataFrame, batch_id: int) -> DataFrame:
+    """Add what newly catalogued series landed earlier to a batch, where it does not bring the point itself."""
+    if not warehouse.has_parts(LANDING):
+        return arriving
+    newly_listed = materialize(catalog.join(warehouse.read(CATALOG), "vector_id", "left_anti"), "newly-listed")
+    if newly_listed.isEmpty():
+        return arriving
+    backlog = (
         latest_versions(warehouse.read(LANDING).join(newly_listed, "vector_id", "left_semi"))
         .withColumn("batch_id", F.lit(batch_id).cast("long"))
         .join(arriving, ["batch_id", *POINT], "left_anti")
     )
+    return arriving.unionByName(materialize(backlog, "backlog"))
 
 
 def _count_batches(landed: DataFrame, changes: DataFrame) -> dict[int, Sequence[int]]:

@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame
 
 from tallyhouse import schemas
 from tallyhouse.domain import FACT_KEY, POINT
-from tallyhouse.frames import stacked
 from tallyhouse.functions.hashing import row_hash
-from tallyhouse.operators.dimensions import GEOGRAPHY, INDICATOR, INDUSTRY, Dimension, Members, new_members, with_keys
+from tallyhouse.operators.dimensions import (
+    GEOGRAPHY,
+    INDICATOR,
+    INDUSTRY,
+    Dimension,
+    Members,
+    extended_members,
+    with_keys,
+)
 from tallyhouse.operators.facts import Facts
+from tallyhouse.operators.versions import revisions_in
 from tallyhouse.session import concurrently
 from tallyhouse.storage.commits import Part, Snapshot, Table
 
@@ -64,8 +72,7 @@ class Warehouse(Snapshot):
         """Write the dimensions with a catalogue's new members, and last the catalogue with their keys."""
 
         def write_dimension(dimension: Dimension) -> Part:
-            added = new_members(dimension, known[dimension], catalog)
-            return self.write(MEMBERS[dimension], stacked([known[dimension], added]))
+            return self.write(MEMBERS[dimension], extended_members(dimension, known[dimension], catalog))
 
         written = concurrently(self.spark, *(partial(write_dimension, dimension) for dimension in known))
         keyed = with_keys(catalog, {dimension: part.rows for dimension, part in zip(known, written)})
@@ -74,3 +81,11 @@ class Warehouse(Snapshot):
     def write_facts(self, facts: DataFrame) -> Part:
         """Write fact rows with their row hash."""
         return self.write(FACTS, facts.withColumn("row_hash", row_hash()))
+
+    def write_changes(self, log: DataFrame) -> list[Part]:
+        """Write the revisions of a change log and the facts that it ends with, so the two cannot disagree."""
+        return concurrently(
+            self.spark,
+            lambda: self.write(REVISIONS, revisions_in(log)),
+            lambda: self.write_facts(log.where("is_current")),
+        )

@@ -10,12 +10,13 @@ from pyspark.sql.types import StructType
 from tallyhouse.domain import FACT_KEY, FULL
 from tallyhouse.frames import stacked
 from tallyhouse.functions.hashing import row_hash
-from tallyhouse.operators.dimensions import Dimension, Members, new_members, with_keys
+from tallyhouse.operators.dimensions import Dimension, Members, extended_members, with_keys
 from tallyhouse.operators.upsert import conformed, keyed_by_month, merged
 from tallyhouse.operators.versions import latest_versions, monthly, revisions_in
 from tallyhouse.schemas import BIGINT, BOOLEAN, DOUBLE, INT, LOCAL_TIME, STORED_FACTS, STRING, optional, required
 from tallyhouse.session import concurrently
 from tallyhouse.storage.commits import Part, Table
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.warehouse.build import highest_batch_id
 from tallyhouse.warehouse.ledger import Batch
 from tallyhouse.warehouse.store import CATALOG, FACTS, LEDGER, MEMBERS, REVISIONS, Warehouse
@@ -77,8 +78,10 @@ def merge_staged(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
 
 def backfill(warehouse: Warehouse, landed: DataFrame, series: DataFrame, batch_id: int) -> Warehouse:
     """Insert the last landed version of each point of newly listed series, unless it is there already."""
-    latest = latest_versions(monthly(landed).join(series, "vector_id", "left_semi"))
-    facts = keyed_by_month(latest).join(series, "vector_id")
+    # Written out, a short list of series filters the landing table without shuffling it.
+    listed = materialize(series, "newly-listed")
+    latest = latest_versions(monthly(landed).join(listed, "vector_id", "left_semi"))
+    facts = keyed_by_month(latest).join(listed, "vector_id")
     audited = facts.withColumn("first_loaded_batch", F.lit(batch_id).cast("long"))
     return warehouse.inserting(BACKFILLED_FACTS, audited).commit()
 
@@ -89,24 +92,19 @@ def add_members(warehouse: Warehouse, known: Members, catalog: DataFrame) -> Dat
     A new name that its series describe in different ways is held back for someone to settle. Returns
     every name with its ``state``: kept, added or conflict.
     """
-    candidates = {dimension: new_members(dimension, rows, catalog) for dimension, rows in known.items()}
 
-    def write(dimension: Dimension) -> Part:
-        agreed = candidates[dimension].where(~F.col("disputed"))
-        return warehouse.write(MEMBERS[dimension], stacked([known[dimension], agreed]))
-
-    written = concurrently(warehouse.spark, *(partial(write, dimension) for dimension in known))
-    members = warehouse.replacing(*written).commit().members()
-
-    def states(dimension: Dimension) -> DataFrame:
-        kept = known[dimension].select(dimension.key, F.lit("kept").alias("state"))
-        held_back = candidates[dimension].where("disputed").select(dimension.name, F.lit("conflict").alias("state"))
-        return stacked([members[dimension].join(kept, dimension.key, "left"), held_back]).select(
+    def extend(dimension: Dimension) -> tuple[Part, DataFrame]:
+        names = materialize(extended_members(dimension, known[dimension], catalog), dimension.table)
+        agreed = F.col("state") != "conflict"
+        report = names.select(
             F.lit(dimension.label).alias("dimension"),
             F.col(dimension.name).alias("member_name"),
-            F.coalesce("state", F.lit("added")).alias("state"),
-            F.col(dimension.key).alias("member_key"),
-            *dimension.attributes,
+            "state",
+            F.when(agreed, F.col(dimension.key)).alias("member_key"),
+            *(F.when(agreed, F.col(attribute)).alias(attribute) for attribute in dimension.attributes),
         )
+        return warehouse.write(MEMBERS[dimension], names.where(agreed)), report
 
-    return stacked(map(states, known))
+    parts, reports = zip(*concurrently(warehouse.spark, *(partial(extend, dimension) for dimension in known)))
+    warehouse.replacing(*parts).commit()
+    return stacked(reports)

@@ -1,15 +1,17 @@
 """Commits, upserts and scratch space."""
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import BIGINT, STRING, optional, required
+from tallyhouse.session import concurrently
 from tallyhouse.storage import commits
 from tallyhouse.storage.commits import ConcurrentCommitError, Snapshot, Table
-from tallyhouse.storage.scratch import scratch_path
+from tallyhouse.storage.scratch import materialize, scratch_path, work_folder
 from tests.builders import rows_of
 
 LAYOUT = StructType(required(id=BIGINT) + optional(text=STRING))
@@ -77,8 +79,16 @@ def test_compaction_leaves_large_and_adopted_parts_alone(spark, tmp_path, monkey
     assert (tables.read(STATES).count(), tables.read(NOTES).count()) == (20_000, 3)
 
 
-def test_scratch_space_lies_in_the_configured_folder(spark):
-    assert scratch_path(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
+def test_a_work_folder_removes_its_own_tables_and_no_others(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    kept = materialize(spark.range(3), "kept")
+    before = set(shared.iterdir())
+    with work_folder(spark):
+        (passing,) = concurrently(spark, lambda: materialize(kept, "passing"))
+        assert passing.count() == 3
+        assert list(shared.glob("work-*/passing-*"))
+    assert set(shared.iterdir()) == before
+    assert kept.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
