@@ -133,7 +133,7 @@ def release_command(spark: SparkSession, options: Options) -> bool:
 
 def sql_command(spark: SparkSession, options: Options) -> bool:
     """Show the result of a statement over a warehouse's tables and reporting views."""
-    register_views(_existing(spark, options), options.nation)
+    register_views(_existing(spark, options), options.nation, mentioned_in=options.statement)
     spark.sql(options.statement).show(options.rows, truncate=False)
     return True
 

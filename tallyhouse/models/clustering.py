@@ -74,11 +74,11 @@ def peer_groups(facts: Facts, clusters: int = CLUSTERS) -> DataFrame:
 
 
 def _assign(mixes: DataFrame, clusters: int) -> DataFrame:
-    """Number the mixes by cluster, leaving none empty. There are fewer if there are fewer distinct mixes."""
+    """Number the mixes by cluster, leaving none empty. Where there are few, each mix is a cluster."""
     count, distinct = mixes.agg(F.count("*"), F.count_distinct("mix")).first()
-    clusters = min(clusters, distinct)
-    if clusters < 2:
-        return mixes.withColumn("cluster", F.lit(0))
+    if distinct <= clusters:
+        numbered = mixes.agg(F.sort_array(F.collect_set("mix")).alias("mixes"))
+        return mixes.join(numbered.select(F.posexplode("mixes").alias("cluster", "mix")), "mix")
 
     # A seed picks rows by their place, so the places must depend on the data alone.
     arranged = mixes.repartition(1 + count // MIXES_PER_TASK, "geography").sortWithinPartitions("geography")

@@ -16,6 +16,7 @@ from tallyhouse.functions.dates import month_number, utc_day
 from tallyhouse.models.linear import examples, margin
 from tallyhouse.operators.ordered import previous
 from tallyhouse.operators.versions import catalogued, classified, histories, monthly
+from tallyhouse.storage.scratch import materialize
 
 FEATURES = ("wait", "size", "provisional", "first_release", "uncoded", "suppressed", "blank")
 # Assumed when the ledger lacks the batch of the version before: one release cycle.
@@ -58,7 +59,8 @@ def rereads(landed: DataFrame, catalog: DataFrame, ledger: DataFrame) -> DataFra
 
 def fit(reads: DataFrame, before: datetime) -> LogisticRegressionModel:
     """Learn from the :func:`rereads` of batches that started before a moment."""
-    counts = reads.where(F.col("started_at") < before).groupBy("revised", *FEATURES).count()
+    past = reads.where(F.col("started_at") < before)
+    counts = materialize(past.groupBy("revised", *FEATURES).count(), "reread-counts")
     weighted = examples(counts, list(map(F.col, FEATURES)), F.col("revised"), F.col("count"), [0.0, 1.0])
     return LogisticRegression(weightCol="weight", regParam=RIDGE, tol=1e-4).fit(weighted.coalesce(1))
 

@@ -34,8 +34,9 @@ def forecast_unemployment_rate(
 def forecast_next_month(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each unemployment rate's coming month, by the model saved in a folder or one fitted to all months."""
     facts = read_facts(spark, data_dir)
-    model = LinearRegressionModel.load(folder) if folder else forecast.fit(forecast.rate_histories(facts))
-    return forecast.next_month(model, facts)
+    if folder:
+        return forecast.next_month(LinearRegressionModel.load(folder), facts)
+    return forecast.next_month(forecast.fit(materialize(forecast.rate_histories(facts), "rate-histories")), facts)
 
 
 def impute_suppressed_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def read_members(spark: SparkSession, data_dir: str) -> Members:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int | None = None) -> DataFrame:
     """An input table's files as they arrive, at most about ``max_bytes`` per micro-batch if given."""
-    files = spark.readStream.schema(LAYOUTS[name])
+    # By default a file that arrives with a date more than a week old would be ignored.
+    files = spark.readStream.schema(LAYOUTS[name]).option("maxFileAge", "36500d")
     if max_bytes:
         files = files.option("maxBytesPerTrigger", max_bytes)
     # A plain path would have to be a folder; a pattern may match a single file too.

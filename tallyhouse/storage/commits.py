@@ -73,7 +73,7 @@ class Snapshot:
         """The newest commit, or the numbered one. Before the first, all tables are empty."""
         folder = Folder(spark, path)
         if version is None:
-            version = max((int(name.removesuffix(".json")) for name in folder.names(COMMITS)), default=0)
+            version = int((folder.last_name(f"{COMMITS}/*.json") or "0").removesuffix(".json"))
         listed = json.loads(folder.read_text(_commit_file(version))) if version else {}
         return cls(spark, folder, version, **listed)
 
@@ -185,7 +185,7 @@ class Snapshot:
 
 
 def _commit_file(version: int) -> str:
-    return f"{COMMITS}/{version:06d}.json"
+    return f"{COMMITS}/{version:012d}.json"
 
 
 def _newest(numbered: DataFrame, table: Table) -> DataFrame:

@@ -23,12 +23,14 @@ class Folder:
         """The full address of this folder or of an entry in it. A full address is returned as it is."""
         return self._path(name).toString()
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The entries of this folder or of a subfolder in alphabetical order; none if it is missing."""
-        path = self._path(subfolder)
-        if not self._fs.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(path))
+    def names(self, pattern: str) -> list[str]:
+        """The names of the files that match a pattern such as ``data/part-*``, in alphabetical order."""
+        return [entry.getPath().getName() for entry in self._fs.globStatus(self._path(pattern))]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of :meth:`names`, without fetching the others."""
+        entries = self._fs.globStatus(self._path(pattern))
+        return entries[-1].getPath().getName() if len(entries) else None
 
     def size(self, name: str) -> int:
         """Bytes in an entry and below it."""

@@ -183,7 +183,8 @@ def _with_backlog(arriving: DataFrame, warehouse: Warehouse, catalog: DataFrame,
     if newly_listed.isEmpty():
         return arriving
     backlog = (
-        latest_versions(warehouse.read(LANDING).join(newly_listed, "vector_id", "left_semi"))
+        latest_versions(warehouse.read(LANDING))
+        .join(newly_listed, "vector_id", "left_semi")
         .withColumn("batch_id", F.lit(batch_id).cast("long"))
         .join(arriving, ["batch_id", *POINT], "left_anti")
     )

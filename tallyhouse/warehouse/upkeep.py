@@ -78,9 +78,9 @@ def merge_staged(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
 
 def backfill(warehouse: Warehouse, landed: DataFrame, series: DataFrame, batch_id: int) -> Warehouse:
     """Insert the last landed version of each point of newly listed series, unless it is there already."""
-    # Written out, a short list of series filters the landing table without shuffling it.
+    # Written out, a short list of series filters the landing table ahead of the shuffle.
     listed = materialize(series, "newly-listed")
-    latest = latest_versions(monthly(landed).join(listed, "vector_id", "left_semi"))
+    latest = latest_versions(monthly(landed)).join(listed, "vector_id", "left_semi")
     facts = keyed_by_month(latest).join(listed, "vector_id")
     audited = facts.withColumn("first_loaded_batch", F.lit(batch_id).cast("long"))
     return warehouse.inserting(BACKFILLED_FACTS, audited).commit()

@@ -1,5 +1,8 @@
 """A warehouse as temporary views, for ad-hoc SQL."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.domain import NATION
@@ -9,19 +12,23 @@ from tallyhouse.reports import industries, rates, revisions
 from tallyhouse.warehouse.store import CATALOG, FACTS, LANDING, LEDGER, REVISIONS, TABLES, Warehouse
 
 
-def register_views(warehouse: Warehouse, nation: str = NATION) -> dict[str, DataFrame]:
-    """Name the tables, the staging layer and the reporting views in the warehouse's Spark session."""
-    facts, ledger = warehouse.facts(), warehouse.ledger()
-    views = {
-        **{table.name: warehouse.read(table) for table in TABLES},
-        LEDGER.name: ledger,
-        "staged_observations": staged_versions(warehouse.read(LANDING)),
-        "monthly_series": monthly_series(warehouse.read(FACTS), warehouse.members()),
-        "region_vs_nation": rates.region_vs_nation(facts, nation),
-        "unemployment_trend": rates.unemployment_trend(facts),
-        "industry_employment": industries.industry_employment(facts),
-        "revision_report": revisions.labelled_revisions(warehouse.read(REVISIONS), warehouse.read(CATALOG), ledger),
+def register_views(warehouse: Warehouse, nation: str = NATION, mentioned_in: str | None = None) -> None:
+    """Name the tables, the staging layer and the reporting views in the warehouse's Spark session.
+
+    Setting some of them up takes a job, so they can be limited to those that a statement mentions.
+    """
+    views: dict[str, Callable[[], DataFrame]] = {
+        **{table.name: partial(warehouse.read, table) for table in TABLES},
+        LEDGER.name: warehouse.ledger,
+        "staged_observations": lambda: staged_versions(warehouse.read(LANDING)),
+        "monthly_series": lambda: monthly_series(warehouse.read(FACTS), warehouse.members()),
+        "region_vs_nation": lambda: rates.region_vs_nation(warehouse.facts(), nation),
+        "unemployment_trend": lambda: rates.unemployment_trend(warehouse.facts()),
+        "industry_employment": lambda: industries.industry_employment(warehouse.facts()),
+        "revision_report": lambda: revisions.labelled_revisions(
+            warehouse.read(REVISIONS), warehouse.read(CATALOG), warehouse.ledger()
+        ),
     }
     for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return views
+        if mentioned_in is None or name in mentioned_in.lower():
+            rows().createOrReplaceTempView(name)

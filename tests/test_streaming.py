@@ -1,6 +1,8 @@
 """Streams that get their rows in pieces, are stopped in between and have to replay a micro-batch."""
 
+import os
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -26,7 +28,11 @@ class Feed:
         self.data_dir = write_tables(folder, series_catalog=catalog)
 
     def deliver(self, rows: list[dict]) -> str:
-        write_file(self.files / f"{len(list(self.files.iterdir()))}.parquet", self.name, rows)
+        """Add a file that is dated a year before the last one, as a restored copy might be."""
+        number = len(list(self.files.iterdir()))
+        path, dated = self.files / f"{number}.parquet", datetime(2025 - number, 1, 1).timestamp()
+        write_file(path, self.name, rows)
+        os.utime(path, (dated, dated))
         return self.data_dir
 
 
