@@ -14,11 +14,21 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counted.where(F.col("row_count") > 1)
 
 
-def repeated_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """:func:`repeated_keys` with the number of ``distinct_rows`` that hold each; 1 means only copies."""
-    copies = rows.dropna(subset=list(key)).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    counted = copies.groupBy(*key).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-    return counted.where(F.col("row_count") > 1)
+def repeated_rows(rows: DataFrame, key: Sequence[str], suspects: DataFrame) -> DataFrame:
+    """:func:`repeated_keys` with the number of ``distinct_rows`` that hold each; 1 means only copies.
+
+    Only rows that match one of the ``suspects`` in its columns count. Spark drops the others ahead of
+    the shuffle if the suspects are few enough to broadcast.
+    """
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .join(suspects, suspects.columns, "left_semi")
+        .dropna(subset=list(key))
+        .groupBy(*key)
+        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+        .where(F.col("row_count") > 1)
+    )
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

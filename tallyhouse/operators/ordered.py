@@ -12,6 +12,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -30,6 +32,8 @@ MAX_CROWDED_KEYS = 1024
 MAX_STRETCHES = 8192
 # Stretches reach their tasks by hash, and several short ones even out better than one long one.
 STRETCHES_PER_TASK = 8
+# The list of stretches without a change is broadcast. A longer one is not used, which only costs time.
+MAX_STEADY_STRETCHES = 2_000_000
 
 _STRETCH = "_stretch"
 
@@ -90,32 +94,24 @@ class OrderedGroups:
     crowded: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> OrderedGroups:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: str, watched: Sequence[str] = ()) -> OrderedGroups:
         """Sample the rows and set aside the groups that would overload a task.
 
-        They are set aside by their first key, a filter that reaches the file scan.
+        They are set aside by their first key, a filter that reaches the file scan. A caller that looks
+        only for changes names the ``watched`` columns: rows that merely repeat them may then be left out.
         """
-        fraction = min(1.0, SAMPLE_PER_GROUP / SMALL_GROUP_ROWS)
-        sample = rows.select(*keys, order).sample(fraction, seed=0)
-        sizes = (
-            sample.groupBy(*keys)
-            .count()
-            .rollup(keys[0])
-            .agg(F.grouping_id().alias("overall"), F.max("count").alias("largest"), F.sum("count").alias("rows"))
-            .where(F.col("largest") > SMALL_GROUP_ROWS * fraction)
-            .orderBy(F.desc("overall"), F.desc("largest"))
-            .take(1 + MAX_CROWDED_KEYS)
-        )
-        limit = max(SMALL_GROUP_ROWS * fraction, TASK_SHARE * sizes[0].rows / _task_count(rows)) if sizes else 0
-        found = {size[0]: size.rows for size in sizes if size[0] is not None and size.largest > limit}
-        if not found:
+        sample = rows.select(*keys, order).sample(_sample_fraction(), seed=0)
+        stretches_needed = _crowded_keys(sample, keys)
+        if not stretches_needed:
             return cls(tuple(keys), order, rows)
 
-        is_crowded = F.col(keys[0]).isin(*found)
-        stretches = _stretch_assigner(sample.where(is_crowded), order, math.ceil(sum(found.values()) / limit))
+        is_crowded = F.col(keys[0]).isin(*stretches_needed)
+        stretches = _stretch_assigner(sample.where(is_crowded), order, sum(stretches_needed.values()))
+        crowded = stretches.transform(rows.where(is_crowded))
+        if watched:
+            crowded = _without_steady_rows(crowded, [*keys, _STRETCH], order, watched)
         # Copies cannot be cut apart, so they are folded before they are shuffled.
-        crowded = stretches.transform(rows.where(is_crowded).distinct())
-        return cls(tuple(keys), order, rows.where(~is_crowded | F.isnull(keys[0])), crowded)
+        return cls(tuple(keys), order, rows.where(~is_crowded | F.isnull(keys[0])), crowded.distinct())
 
     @property
     def rows(self) -> DataFrame:
@@ -171,6 +167,33 @@ class OrderedGroups:
         )
 
 
+def _sample_fraction() -> float:
+    return min(1.0, SAMPLE_PER_GROUP / SMALL_GROUP_ROWS)
+
+
+def _crowded_keys(sample: DataFrame, keys: Sequence[str]) -> dict[object, int]:
+    """The first keys that have an oversized group, each with the number of stretches that it needs."""
+    small = SMALL_GROUP_ROWS * _sample_fraction()
+    sizes = (
+        sample.groupBy(*keys)
+        .count()
+        .rollup(keys[0])
+        .agg(F.grouping_id().alias("overall"), F.max("count").alias("largest"), F.sum("count").alias("rows"))
+        .where(F.col("largest") > small)
+        .orderBy(F.desc("overall"), F.desc("largest"))
+        .take(1 + MAX_CROWDED_KEYS)
+    )
+    if not sizes:
+        return {}
+    overall, *by_key = sizes
+    limit = max(small, TASK_SHARE * overall.rows / _task_count(sample))
+    return {
+        key: math.ceil(max(rows, STRETCHES_PER_TASK * largest) / limit)
+        for key, _, largest, rows in by_key
+        if key is not None and largest > limit
+    }
+
+
 def _task_count(rows: DataFrame) -> int:
     """The number of tasks over which a shuffle spreads its rows."""
     settings = rows.sparkSession.conf
@@ -180,7 +203,21 @@ def _task_count(rows: DataFrame) -> int:
 
 def _stretch_assigner(sample: DataFrame, order: str, wanted: int) -> Bucketizer:
     """Cut the sort order at quantiles, so that stretches are even however the order is spaced."""
-    stretches = min(MAX_STRETCHES, wanted * STRETCHES_PER_TASK)
+    stretches = min(MAX_STRETCHES, wanted)
     quantiles = [place / stretches for place in range(1, stretches)]
     cuts = sorted(set(sample.approxQuantile(order, quantiles, 0.1 / stretches)))
     return Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol=_STRETCH)
+
+
+def _without_steady_rows(rows: DataFrame, stretch: list[str], order: str, watched: Sequence[str]) -> DataFrame:
+    """Reduce each stretch in which the watched columns never change to its first row.
+
+    A point that is read that often is rarely revised, so few of its rows are left to be shuffled.
+    """
+    constant = (F.count(it).isin(F.lit(0), F.count("*")) & F.min(it).eqNullSafe(F.max(it)) for it in watched)
+    kept = rows.groupBy(*stretch).agg(F.when(reduce(and_, constant), F.min(order)).alias("_only"))
+    steady = materialize(kept.dropna(subset="_only"), "steady-stretches")
+    if not 0 < steady.count() <= MAX_STEADY_STRETCHES:
+        return rows
+    marked = rows.join(F.broadcast(steady), stretch, "left")
+    return marked.where(F.isnull("_only") | (F.col(order) == F.col("_only"))).drop("_only")

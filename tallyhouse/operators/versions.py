@@ -46,9 +46,12 @@ def catalogued(rows: DataFrame, catalog: DataFrame, *labels: str) -> DataFrame:
     return rows.join(catalog.select("vector_id", *labels), "vector_id")
 
 
-def histories(landed: DataFrame, *columns: str) -> OrderedGroups:
-    """Each point's versions in batch order, with the named columns."""
-    return OrderedGroups.of(landed.select(*POINT, "batch_id", *columns), POINT, "batch_id")
+def histories(landed: DataFrame, *columns: str, watched: Sequence[str] = ()) -> OrderedGroups:
+    """Each point's versions in batch order, with the named columns.
+
+    If some of them are ``watched``, versions that change none of these may be missing.
+    """
+    return OrderedGroups.of(landed.select(*POINT, "batch_id", *columns), POINT, "batch_id", watched)
 
 
 def tracked_state(prefix: str = "") -> Column:
@@ -68,15 +71,16 @@ def classified(versions: OrderedGroups, **lookups: Lookup) -> OrderedGroups:
     return versions.annotate(**before, **lookups).apply(lambda rows: rows.withColumns(flags))
 
 
-def changes(versions: OrderedGroups) -> OrderedGroups:
+def changes(landed: DataFrame, *carried: str) -> OrderedGroups:
     """First versions and revisions: what is left without copies and unchanged re-reads."""
+    versions = histories(landed, *TRACKED, *carried, watched=TRACKED)
     return classified(versions).where(F.col("is_first") | F.col("is_revision"))
 
 
 def compacted(landed: DataFrame) -> DataFrame:
     """The landed rows that facts and revision log depend on, with all their columns."""
-    carried = [name for name in landed.columns if name not in (*POINT, "batch_id")]
-    return changes(histories(landed, *carried)).rows.select(*landed.columns)
+    carried = [name for name in landed.columns if name not in (*POINT, "batch_id", *TRACKED)]
+    return changes(landed, *carried).rows.select(*landed.columns)
 
 
 def change_log(landed: DataFrame) -> DataFrame:
@@ -85,8 +89,7 @@ def change_log(landed: DataFrame) -> DataFrame:
     The old fields are those of the point's preceding change, which is what the fact held until
     then. ``is_current`` marks the change that the fact holds now.
     """
-    versions = histories(monthly(landed), *TRACKED, "release_time")
-    log = changes(versions).annotate(
+    log = changes(monthly(landed), "release_time").annotate(
         old_release_time=previous("release_time"),
         first_batch=lowest_before(F.col("batch_id")),
         next_batch=following("batch_id"),

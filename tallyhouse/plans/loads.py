@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import schemas
 from tallyhouse.domain import FULL, INCREMENTAL, NATION
 from tallyhouse.frames import literal_rows
-from tallyhouse.operators.dimensions import Members
 from tallyhouse.plans.defaults import CHECK_DAY, target_site, target_warehouse
 from tallyhouse.publishing.release import release, release_steps
 from tallyhouse.session import concurrently
@@ -15,21 +14,19 @@ from tallyhouse.sources.deliveries import Delivery
 from tallyhouse.sources.tables import read_members, read_table, read_tables, table_path
 from tallyhouse.sources.titles import wrong_titles
 from tallyhouse.warehouse import effects
-from tallyhouse.warehouse.build import build
+from tallyhouse.warehouse.build import build, highest_batch_id
 from tallyhouse.warehouse.load import Load, load
 from tallyhouse.warehouse.run import RunReport, run
 from tallyhouse.warehouse.store import Warehouse
 
 
-def _prepare(
-    found: Warehouse, data_dir: str, ledger: DataFrame | None = None, members: Members | None = None
-) -> tuple[Warehouse, Delivery, DataFrame]:
+def _prepare(found: Warehouse, data_dir: str, **build_options) -> tuple[Warehouse, Delivery, DataFrame]:
     """The warehouse, built first if its folder has none, its waiting fetches and the catalogue."""
     catalog, responses = read_tables(found.spark, data_dir, "series_catalog", "api_responses")
     history = table_path(data_dir, "observations")
     warehouse, delivery = concurrently(
         found.spark,
-        lambda: found if found.version else build(found, history, catalog, ledger, members),
+        lambda: found if found.version else build(found, history, catalog, **build_options),
         lambda: Delivery.receive(responses, after=found.last_fetch_id),
     )
     return warehouse, delivery, catalog
@@ -63,7 +60,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, folder: str | No
     The restart knows only the folder and the inputs. Returns the rows that the fetches landed.
     """
     ledger = read_table(spark, data_dir, "load_batches")
-    warehouse, delivery, catalog = _prepare(target_warehouse(spark, folder), data_dir, ledger)
+    warehouse, delivery, catalog = _prepare(target_warehouse(spark, folder), data_dir, ledger=ledger)
     if last := delivery.last_good:
         earlier = delivery.where(lambda fetch: fetch.fetch_id < last.fetch_id)
         warehouse = load(warehouse, earlier, catalog, INCREMENTAL)
@@ -73,21 +70,22 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, folder: str | No
     return effects.landed_by_fetch(load(warehouse, delivery, catalog, INCREMENTAL))
 
 
-def _run(
-    found: Warehouse, data_dir: str, as_of: date, full_refresh: bool = False, members: Members | None = None
-) -> RunReport:
-    catalog, info, responses, ledger = read_tables(
-        found.spark, data_dir, "series_catalog", "series_info", "api_responses", "load_batches"
-    )
-    unverified = wrong_titles(catalog, info, responses, after=found.last_fetch_id)
-    return run(*_prepare(found, data_dir, ledger, members), unverified, as_of, full_refresh)
+def _run(found: Warehouse, data_dir: str, as_of: date, full_refresh: bool = False, **build_options) -> RunReport:
+    title_inputs = read_tables(found.spark, data_dir, "series_catalog", "series_info", "api_responses")
+    stopped = wrong_titles(*title_inputs, after=found.last_fetch_id)
+    return run(*_prepare(found, data_dir, **build_options), stopped, as_of, full_refresh)
 
 
 def run_load_and_check(
     spark: SparkSession, data_dir: str, folder: str | None = None, full_refresh: bool = False, as_of: date = CHECK_DAY
 ) -> DataFrame:
-    """Verify, land and load the waiting fetches and check the result; returns each fetch's outcome."""
-    report = _run(target_warehouse(spark, folder), data_dir, as_of, full_refresh)
+    """Verify, land and load the waiting fetches and check the result; returns each fetch's outcome.
+
+    Batch ids go on from the ledger. The ``run`` command does the same and gives an exit status.
+    """
+    ledger = read_table(spark, data_dir, "load_batches")
+    found = target_warehouse(spark, folder)
+    report = _run(found, data_dir, as_of, full_refresh, ledger=ledger, last_batch_id=highest_batch_id(ledger))
     return literal_rows(spark, report.outcomes, schemas.OUTCOMES)
 
 
@@ -100,6 +98,7 @@ def scheduled_release(
     nation: str = NATION,
 ) -> DataFrame:
     """The weekly job: verify, load, check, and publish unless an error check fails; returns its steps."""
-    report = _run(target_warehouse(spark, folder), data_dir, as_of, members=read_members(spark, data_dir))
+    ledger, members = read_table(spark, data_dir, "load_batches"), read_members(spark, data_dir)
+    report = _run(target_warehouse(spark, folder), data_dir, as_of, ledger=ledger, members=members)
     files = release(target_site(spark, out), report, nation)
     return literal_rows(spark, release_steps(report, files), schemas.RELEASE_STEPS)

@@ -25,8 +25,7 @@ def unique_key_breaches(landed: DataFrame, facts: DataFrame) -> DataFrame:
     """
 
     def breaches(rule: str, rows: DataFrame, key: Sequence[str], suspects: DataFrame) -> DataFrame:
-        known = materialize(suspects.drop("row_count"), rule)
-        return repeated_rows(rows.join(known, known.columns, "left_semi"), key).select(
+        return repeated_rows(rows, key, materialize(suspects.drop("row_count"), rule)).select(
             F.lit(rule).alias("rule"), F.concat_ws("|", *key).alias("key_text"), "row_count", "distinct_rows"
         )
 

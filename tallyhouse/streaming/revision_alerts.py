@@ -44,7 +44,7 @@ def start(
 
     def compare(tables: Snapshot, rows: DataFrame) -> Snapshot:
         arrived = rows.join(rates, "vector_id", "left_semi")
-        stored = tables.matching(LAST_RATES, arrived.select(*POINT).distinct())
+        stored = tables.matching(LAST_RATES, rows.select(*POINT).distinct())
         versions = materialize(_later_than(arrived, stored).unionByName(stored), "rate-versions")
         parts = concurrently(
             tables.spark,
@@ -63,7 +63,8 @@ def _later_than(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _alerts(versions: DataFrame, rates: DataFrame, points: float) -> DataFrame:
-    paired = histories(versions, "value").annotate(old_value=previous("value"), old_batch_id=previous("batch_id"))
+    in_order = histories(versions, "value", watched=["value"])
+    paired = in_order.annotate(old_value=previous("value"), old_batch_id=previous("batch_id"))
     alerts = (
         paired.rows.where(F.isnotnull("old_batch_id"))
         .withColumnRenamed("value", "new_value")

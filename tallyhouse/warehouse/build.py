@@ -22,11 +22,12 @@ def build(
     catalog: DataFrame,
     ledger: DataFrame | None = None,
     members: Members | None = None,
+    last_batch_id: int | None = None,
 ) -> Warehouse:
     """Commit the star schema that loading a landing table's batches one by one would have given.
 
     The whole history takes one shuffle, and the landing table stays where it lies. Known ``members``
-    keep their keys. Later batches are numbered on from the ``ledger``, or else from the landing table.
+    keep their keys. Later batches follow ``last_batch_id``, by default the highest landed or in the ledger.
     """
     if empty.version:
         raise ValueError(f"{empty.folder.uri()} holds a warehouse already")
@@ -34,31 +35,27 @@ def build(
     recorded = empty.read(LEDGER) if ledger is None else stacked([empty.read(LEDGER), ledger])
 
     with work_folder(empty.spark):
-        changes, listings, calendar, batches, last_batch_id = concurrently(
+        changes, listings, calendar, batches, highest_id = concurrently(
             empty.spark,
             lambda: materialize(change_log(landing.rows), "changes"),
             lambda: empty.write_catalog(catalog, members or empty.members()),
             lambda: empty.write(CALENDAR, missing_months(empty.read(CALENDAR), landing.rows)),
             lambda: empty.write(LEDGER, recorded),
-            lambda: _last_batch_id(landing.rows, ledger),
+            lambda: highest_batch_id(landing.rows, recorded),
         )
         draft = empty.adding(landing, *listings, calendar, batches)
         changed = empty.write_changes(catalogued(changes, draft.read(CATALOG), *DIMENSION_KEYS))
     draft = draft.adding(*changed)
     validate(draft, [*listings, calendar, batches, *changed])
-    return draft.commit(last_batch_id=last_batch_id, built_up_to=last_batch_id)
-
 
-def highest_batch_id(rows: DataFrame) -> int:
-    """The largest ``batch_id`` of a table, 0 if it is empty."""
-    return rows.agg(F.coalesce(F.max("batch_id"), F.lit(0))).first()[0]
+    if last_batch_id is None:
+        last_batch_id = highest_id
+    elif last_batch_id < highest_id:
+        log.warning("batch ids after %d may be given out again, up to %d", last_batch_id, highest_id)
+    return draft.commit(last_batch_id=last_batch_id, built_up_to=last_batch_id)
 
 
-def _last_batch_id(landed: DataFrame, ledger: DataFrame | None) -> int:
-    landed_id = highest_batch_id(landed)
-    if ledger is None:
-        return landed_id
-    recorded_id = highest_batch_id(ledger)
-    if landed_id > recorded_id:
-        log.warning("batch %d has landed, but the ledger ends at %d: ids may be reused", landed_id, recorded_id)
-    return recorded_id
+def highest_batch_id(*tables: DataFrame) -> int:
+    """The largest ``batch_id`` in some tables, 0 if they are empty."""
+    ids = stacked(rows.select("batch_id") for rows in tables)
+    return ids.agg(F.coalesce(F.max("batch_id"), F.lit(0))).first()[0]
