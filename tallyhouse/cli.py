@@ -5,6 +5,7 @@ import logging
 import posixpath
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,7 @@ from tallyhouse.storage.files import Folder
 from tallyhouse.storage.scratch import work_folder
 from tallyhouse.warehouse.build import build
 from tallyhouse.warehouse.load import FETCHES_PER_COMMIT
-from tallyhouse.warehouse.run import RunReport, check, run
+from tallyhouse.warehouse.run import RunReport, run
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.warehouse.views import register_views
 
@@ -117,8 +118,8 @@ def check_command(spark: SparkSession, options: Options) -> bool:
 
 def publish_command(spark: SparkSession, options: Options) -> bool:
     """Write a warehouse's downloads and dashboard data, whatever the checks say."""
-    warehouse = _existing(spark, options)
-    publish_warehouse(Site(spark, options.out), warehouse, check(warehouse, options.as_of), options.nation).show()
+    checker = partial(run_checks, suite=standard_checks(options.as_of))
+    publish_warehouse(Site(spark, options.out), _existing(spark, options), checker, options.nation).show()
     return True
 
 

@@ -61,7 +61,9 @@ def fit(reads: DataFrame, before: datetime) -> LogisticRegressionModel:
     """Learn from the :func:`rereads` of batches that started before a moment."""
     past = reads.where(F.col("started_at") < before)
     counts = materialize(past.groupBy("revised", *FEATURES).count(), "reread-counts")
-    weighted = examples(counts, list(map(F.col, FEATURES)), F.col("revised"), F.col("count"), [0.0, 1.0])
+    # One row per combination. In a fixed order they give the same model on every run.
+    in_order = counts.coalesce(1).sortWithinPartitions(*counts.columns)
+    weighted = examples(in_order, list(map(F.col, FEATURES)), F.col("revised"), F.col("count"), [0.0, 1.0])
     return LogisticRegression(weightCol="weight", regParam=RIDGE, tol=1e-4).fit(weighted.coalesce(1))
 
 

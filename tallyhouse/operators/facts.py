@@ -62,7 +62,8 @@ class Facts:
 
     def labelled(self) -> DataFrame:
         """One row per fact, with its series' catalogue columns."""
-        return self.values().join(self.catalog, "vector_id")
+        has_aggregation = self.points is not self.sightings
+        return (self.values() if has_aggregation else self.points).join(self.catalog, "vector_id")
 
     def cells(self, *labels: str) -> DataFrame:
         """One row per month and combination of labels; the largest value where series share it."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.domain import FACT_KEY, TRACKED
 from tallyhouse.functions.dates import date_key
 from tallyhouse.operators.dimensions import DIMENSION_KEYS
-from tallyhouse.operators.versions import catalogued, monthly, tracked_state
+from tallyhouse.operators.versions import catalogued, latest_versions, monthly, tracked_state
 
 
 def keyed_by_month(versions: DataFrame) -> DataFrame:
@@ -20,6 +20,12 @@ def conformed(versions: DataFrame, keyed_catalog: DataFrame) -> DataFrame:
     return catalogued(keyed_by_month(versions), keyed_catalog, *DIMENSION_KEYS)
 
 
+def latest_conformed(landed: DataFrame, keyed_catalog: DataFrame) -> DataFrame:
+    """The last of each fact's :func:`conformed` versions, already shuffled by the key that a merge joins on."""
+    latest = latest_versions(keyed_by_month(landed), FACT_KEY).join(keyed_catalog, "vector_id", "left_semi")
+    return catalogued(latest, keyed_catalog, *DIMENSION_KEYS)
+
+
 def fact_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The inserts and updates that applying conformed versions batch by batch makes to stored facts.
 
@@ -57,27 +63,30 @@ def fact_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The whole fact table after merging one conformed version per fact into it.
+def merged(stored: DataFrame, incoming: DataFrame, batch_id: int) -> DataFrame:
+    """The whole fact table after merging one conformed version per fact into it, as the given batch.
 
     ``action`` tells whether a row was inserted, updated or kept; the other columns are those of
     :func:`fact_changes`. This single full join is the cheaper way when most facts have an incoming version.
     """
 
-    def taken_if(condition: Column, name: str, source: str | None = None) -> Column:
-        return F.when(condition, F.col("new")[source or name]).otherwise(F.col("stored")[name]).alias(name)
+    def taken_if(condition: Column, name: str) -> Column:
+        return F.when(condition, F.col("new")[name]).otherwise(F.col("stored")[name]).alias(name)
+
+    def stamped_if(condition: Column, name: str) -> Column:
+        return F.when(condition, batch_id).otherwise(F.col("stored")[name]).alias(name)
 
     inserted = F.isnull("stored")
     updated = ~inserted & F.isnotnull("new") & (tracked_state("new.") != tracked_state("stored."))
     return (
         _packed(stored, "stored")
-        .join(_packed(incoming, "new"), list(FACT_KEY), "full")
+        .join(_packed(incoming.drop("batch_id"), "new"), list(FACT_KEY), "full")
         .select(
             *FACT_KEY,
             *(taken_if(inserted, key) for key in DIMENSION_KEYS),
             *(taken_if(inserted | updated, name) for name in (*TRACKED, "release_time")),
-            taken_if(inserted, "first_loaded_batch", "batch_id"),
-            taken_if(inserted | updated, "last_changed_batch", "batch_id"),
+            stamped_if(inserted, "first_loaded_batch"),
+            stamped_if(inserted | updated, "last_changed_batch"),
             F.when(inserted, "inserted").when(updated, "updated").otherwise("kept").alias("action"),
             F.when(updated, F.col("stored.value")).alias("old_value"),
             F.when(updated, F.col("stored.release_time")).alias("old_release_time"),

@@ -8,7 +8,7 @@ from tallyhouse.operators import versions
 from tallyhouse.plans.defaults import target_warehouse
 from tallyhouse.reports import revisions, vintages
 from tallyhouse.sources.tables import read_table, read_tables
-from tallyhouse.warehouse.store import LANDING, REVISIONS
+from tallyhouse.warehouse.store import COMPACTED_LANDING, REVISIONS
 
 _HISTORY = ("observations", "series_catalog")
 _DATED_HISTORY = (*_HISTORY, "load_batches")
@@ -25,10 +25,10 @@ def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_landing_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the landing table without repeats and unchanged re-reads, and return it."""
+    """Write a copy of the landing table without repeats and unchanged re-reads, and return it."""
     target = target_warehouse(spark, folder)
-    kept = target.write(LANDING, versions.compacted(read_table(spark, data_dir, "observations")))
-    return target.replacing(kept).commit().read(LANDING)
+    kept = target.write(COMPACTED_LANDING, versions.compacted(read_table(spark, data_dir, "observations")))
+    return target.replacing(kept).commit().read(COMPACTED_LANDING)
 
 
 def revision_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -6,8 +6,7 @@ from tallyhouse import schemas
 from tallyhouse.domain import FACT_KEY
 from tallyhouse.frames import stacked
 from tallyhouse.operators import dimensions
-from tallyhouse.operators.upsert import conformed
-from tallyhouse.operators.versions import latest_versions
+from tallyhouse.operators.upsert import latest_conformed
 from tallyhouse.plans.defaults import target_warehouse
 from tallyhouse.sources.catalog import catalog_entries, newly_listed
 from tallyhouse.sources.tables import read_members, read_table, read_tables, table_path
@@ -28,7 +27,7 @@ def conform_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last landed version of every point whose labels the dimensions know, keyed as facts are."""
     landed, catalog = read_tables(spark, data_dir, "observations", "series_catalog")
     keyed_catalog = materialize(dimensions.with_keys(catalog, read_members(spark, data_dir)), "keyed-catalog")
-    return conformed(latest_versions(landed), keyed_catalog)
+    return latest_conformed(landed, keyed_catalog)
 
 
 def merge_into_stored_facts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ def release(site: Site, report: RunReport, nation: str = NATION) -> int:
     """
     if not may_publish(report.verdicts):
         return 0
-    publish_warehouse(site, report.warehouse, report.verdicts, nation)
+    publish_warehouse(site, report.warehouse, lambda _: report.verdicts, nation)
     return sum(map(len, site.index()["datasets"].values()))
 
 

@@ -15,37 +15,46 @@ MAX_CONCURRENT_ACTIONS = 12
 
 SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # One series can hold a large part of the landing table; splitting it is worth an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load repeats more distinct plans than the default cache of 100 generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These give way to what a cluster or its user has set.
+TUNING = {
+    "spark.sql.session.timeZone": "UTC",
+    # One series can hold a large part of the landing table; splitting it is worth an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Landed rows take about three bytes on disk, so few bytes are enough for a task.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn640m -XX:MetaspaceSize=384m",
     # By default every sort and hash table claims a page of 32 MB or more, however few its rows are.
     "spark.buffer.pageSize": "2m",
-    # Landed rows take about three bytes on disk, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
 def cluster_session() -> SparkSession:
     """The session of a submitted job, which takes its master and resources from ``spark-submit``."""
-    return SparkSession.builder.appName("tallyhouse").config(map=SETTINGS).getOrCreate()
+    spark = SparkSession.builder.appName("tallyhouse").config(map=SETTINGS).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in TUNING.items():
+        spark.conf.set(name, submitted.get(name, value))
+    return spark
 
 
 def local_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, with one shuffle partition per core."""
     cores = cores or os.cpu_count() or 1
-    chosen = {**SETTINGS, **LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores), **(settings or {})}
+    defaults = {**SETTINGS, **TUNING, **LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
     builder = SparkSession.builder.appName("tallyhouse").master(f"local[{cores}]")
-    return builder.config(map=chosen).getOrCreate()
+    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

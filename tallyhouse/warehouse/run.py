@@ -85,16 +85,15 @@ def run(
     verdicts = None
     for done in load_waiting(warehouse, verified, catalog, FULL if full_refresh else None, fetches_per_commit):
         outcomes.extend(map(_outcome, done.batches))
-        warehouse, verdicts = done.warehouse, check(done.warehouse, as_of)
+        warehouse, verdicts = done.warehouse, _check(done.warehouse, as_of)
 
     outcomes.sort(key=lambda outcome: outcome.fetch_id)
-    report = RunReport(warehouse, outcomes, verdicts or check(warehouse, as_of))
+    report = RunReport(warehouse, outcomes, verdicts or _check(warehouse, as_of))
     warehouse.folder.write_text("last_run.json", report.to_json())
     return report
 
 
-def check(warehouse: Warehouse, as_of: date) -> list[Verdict]:
-    """Run the standard checks on a warehouse and log what they find."""
+def _check(warehouse: Warehouse, as_of: date) -> list[Verdict]:
     verdicts = run_checks(warehouse.facts(), standard_checks(as_of))
     log.info("checks of commit %d:\n%s", warehouse.version, describe(verdicts))
     return verdicts

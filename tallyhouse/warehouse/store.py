@@ -22,6 +22,7 @@ from tallyhouse.session import concurrently
 from tallyhouse.storage.commits import Part, Snapshot, Table
 
 LANDING = Table("observations", schemas.OBSERVATIONS, ("batch_id", *POINT))
+COMPACTED_LANDING = Table("compacted_observations", LANDING.layout, LANDING.key)
 LEDGER = Table("load_batches", schemas.LEDGER, ("batch_id",))
 # The ledger rows of the load in progress. They move to the ledger when it ends.
 OPEN_BATCHES = Table("open_batches", schemas.LEDGER, ("batch_id",))

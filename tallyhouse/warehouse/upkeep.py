@@ -11,7 +11,7 @@ from tallyhouse.domain import FACT_KEY, FULL
 from tallyhouse.frames import stacked
 from tallyhouse.functions.hashing import row_hash
 from tallyhouse.operators.dimensions import Dimension, Members, extended_members, with_keys
-from tallyhouse.operators.upsert import conformed, keyed_by_month, merged
+from tallyhouse.operators.upsert import keyed_by_month, latest_conformed, merged
 from tallyhouse.operators.versions import latest_versions, monthly, revisions_in
 from tallyhouse.schemas import BIGINT, BOOLEAN, DOUBLE, INT, LOCAL_TIME, STORED_FACTS, STRING, optional, required
 from tallyhouse.session import concurrently
@@ -61,8 +61,8 @@ def merge_staged(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     nothing commits nothing.
     """
     batch = Batch.start(warehouse.last_batch_id + 1, None, FULL)
-    staged = latest_versions(monthly(landed)).withColumn("batch_id", F.lit(batch.batch_id).cast("long"))
-    outcome = merged(warehouse.read(FACTS).drop("row_hash"), conformed(staged, warehouse.read(CATALOG)))
+    staged = latest_conformed(landed, warehouse.read(CATALOG))
+    outcome = merged(warehouse.read(FACTS).drop("row_hash"), staged, batch.batch_id)
     facts = warehouse.write(_MERGED_FACTS, outcome.withColumn("row_hash", row_hash()))
     revisions, actions = concurrently(
         warehouse.spark,

@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.domain import EMPLOYMENT, LABOUR_FORCE, PARTICIPATION_RATE, UNEMPLOYMENT
 from tallyhouse.plans.definitions import with_shared_relations
-from tallyhouse.plans.quality import run_quality_checks
+from tallyhouse.plans.quality import check_monthly_gaps, check_violation_samples, run_quality_checks
 from tallyhouse.quality.suite import describe, may_publish, run_checks, standard_checks
 from tallyhouse.sources.tables import read_facts
 from tests.builders import landed, month, rows_of, series
@@ -80,5 +80,12 @@ def test_the_suite_counts_what_the_definitions_count(spark, messy_data):
     assert rows_of(found) == [("data_is_current", "warn", 1, "WARN"), *sorted(errors)]
 
 
+def test_samples_are_the_first_rows_that_a_check_returns(spark, messy_data):
+    samples = check_violation_samples(spark, messy_data).where("check_name = 'monthly_gaps'")
+    gaps = sorted((str(vector_id), str(gap)) for vector_id, gap in rows_of(check_monthly_gaps(spark, messy_data)))
+    found = [json.loads(row) for _, row in rows_of(samples, "position", "row")]
+    assert [(str(row["vector_id"]), row["missing_month"]) for row in found] == gaps[:5]
+
+
 def test_an_empty_warehouse_passes(spark, no_data):
     assert rows_of(run_quality_checks(spark, no_data), "status") == [("PASS",)] * 7
