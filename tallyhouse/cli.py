@@ -19,9 +19,10 @@ from tallyhouse.sources import titles
 from tallyhouse.sources.catalog import catalog_from_files
 from tallyhouse.sources.deliveries import Delivery
 from tallyhouse.sources.responses import read_response_files
-from tallyhouse.sources.tables import read_facts, read_members, read_table, read_tables, table_path
+from tallyhouse.sources.tables import read_facts, read_members, read_table, read_tables, stream_table, table_path
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.scratch import work_folder
+from tallyhouse.streaming import response_loader
 from tallyhouse.warehouse.build import build
 from tallyhouse.warehouse.load import FETCHES_PER_COMMIT
 from tallyhouse.warehouse.run import RunReport, run
@@ -132,6 +133,13 @@ def release_command(spark: SparkSession, options: Options) -> bool:
     return report.ok
 
 
+def stream_command(spark: SparkSession, options: Options) -> bool:
+    """Load the files of a data folder's response table as they arrive, without verifying or checking."""
+    responses = stream_table(spark, _data(options), "api_responses")
+    response_loader.start(responses, _catalog(spark, options), options.warehouse, options.every).awaitTermination()
+    return True
+
+
 def sql_command(spark: SparkSession, options: Options) -> bool:
     """Show the result of a statement over a warehouse's tables and reporting views."""
     register_views(_existing(spark, options), options.nation, mentioned_in=options.statement)
@@ -159,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
         "--summary": {"help": "a file for the run's summary, beside the one in the warehouse folder"},
         "--out": {"default": "site", "help": "the folder to publish to"},
         "--nation": {"default": NATION, "help": "the geography that regions are compared with"},
+        "--every": {"help": "keep looking at this interval, such as '10 minutes', instead of ending"},
         "--rows": {"type": _positive, "default": SHOWN_ROWS, "help": "how many rows to show"},
         "statement": {"help": "a query in Spark SQL"},
     }
@@ -181,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     command("check", check_command, "--warehouse", "--data", "--as-of")
     command("publish", publish_command, "--warehouse", "--out", "--as-of", "--nation")
     command("release", release_command, *running, "--out", "--nation")
+    command("stream", stream_command, "--data", "--catalog", "--warehouse", "--every")
     command("sql", sql_command, "statement", "--warehouse", "--nation", "--rows")
     return parser
 

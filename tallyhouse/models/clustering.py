@@ -22,7 +22,8 @@ MAX_STARTS = 20
 def industry_mixes(facts: Facts) -> DataFrame:
     """Each geography's ``top_industry`` and ``mix`` over its last twelve months of positive values.
 
-    A mix has one share for every catalogued industry, in the order of their names.
+    A mix has one share for every catalogued industry, in the order of their names. The publisher's
+    classification bounds their number, and with the calendar the rows that meet per geography.
     """
     employment = facts.where(is_industry_employment())
     positive = F.when(F.col("value") > 0, F.col("value"))

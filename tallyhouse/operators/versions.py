@@ -108,6 +108,11 @@ def change_log(landed: DataFrame) -> DataFrame:
     )
 
 
+def lasting_changes(landed: DataFrame) -> DataFrame:
+    """The :func:`change_log` rows that are a fact or a revision, which leaves out inserts since revised."""
+    return change_log(landed).where(F.col("is_current") | F.col("is_revision"))
+
+
 def revisions_in(log: DataFrame) -> DataFrame:
     """The updates of a change log, in the layout of the revision table."""
     return log.where("is_revision").select(

@@ -99,7 +99,8 @@ def _failed(element: Column) -> Column:
 
 
 def _misfits(series: Column) -> Column:
-    return series.isNull() | ~F.coalesce(F.schema_of_variant(series["coordinate"]).isin("STRING", "VOID"), F.lit(True))
+    coordinate = series["coordinate"]
+    return series.isNull() | (coordinate.isNotNull() & ~F.schema_of_variant(coordinate).isin("STRING", "VOID"))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -172,12 +173,13 @@ def fetch_verdicts(parsed: DataFrame) -> DataFrame:
         )
     )
     as_delivered = Window.partitionBy("fetch_id").orderBy("response_id", "pos")
+    as_text = F.concat_ws(" ", F.coalesce("col.status", F.lit("(no status)")), "col.object")
     examples = (
         parsed.select("fetch_id", "response_id", F.posexplode("failures"))
         .withColumn("place", F.row_number().over(as_delivered))
         .where(F.col("place") <= REPORTED_FAILURES)
         .groupBy("fetch_id")
-        .agg(F.sort_array(F.collect_list(F.to_json("col"))).alias("failure_examples"))
+        .agg(F.sort_array(F.collect_list(as_text)).alias("failure_examples"))
     )
     return (
         deliveries.join(contents, "fetch_id", "left")

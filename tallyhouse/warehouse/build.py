@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import stacked
 from tallyhouse.operators.dimensions import DIMENSION_KEYS, Members, missing_months
-from tallyhouse.operators.versions import catalogued, change_log
+from tallyhouse.operators.versions import catalogued, lasting_changes
 from tallyhouse.session import concurrently
 from tallyhouse.storage.scratch import materialize, work_folder
 from tallyhouse.warehouse.store import CALENDAR, CATALOG, LANDING, LEDGER, Warehouse
@@ -37,7 +37,7 @@ def build(
     with work_folder(empty.spark):
         changes, listings, calendar, batches, highest_id = concurrently(
             empty.spark,
-            lambda: materialize(change_log(landing.rows), "changes"),
+            lambda: materialize(lasting_changes(landing.rows), "changes"),
             lambda: empty.write_catalog(catalog, members or empty.members()),
             lambda: empty.write(CALENDAR, missing_months(empty.read(CALENDAR), landing.rows)),
             lambda: empty.write(LEDGER, recorded),

@@ -94,6 +94,13 @@ def test_a_run_needs_nothing_but_json_files(command, tmp_path):
     assert status == 0 and json.loads(printed)["fetches"][0]["facts_inserted"] == 8
 
 
+def test_a_stream_and_a_run_share_one_ledger(command, data, tmp_path):
+    assert command("stream", data=data(SOUND), warehouse=tmp_path)[0] == 0
+    assert command("run", data=data(SOUND, SOUND), warehouse=tmp_path, summary=tmp_path / "summary.json")[0] == 0
+    (outcome,) = json.loads((tmp_path / "summary.json").read_text())["fetches"]
+    assert (outcome["fetch_id"], outcome["batch_id"], outcome["changed"]) == (2, 2, False)
+
+
 def test_a_missing_warehouse_is_not_taken_for_a_sound_one(command, tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         command("check", warehouse=tmp_path)

@@ -36,6 +36,9 @@ UNREADABLE = {
     "a text as value": [element(1, point(month(1), "5.5"))],
     "NaN as value": [element(1, point(month(1), "NaN"))],
     "an impossible date": [element(1, point("2025-02-30", 1))],
+    "a date without its zeros": [element(1, point("2025-2-1", 1))],
+    "a release time with a zone": [element(1, point(month(1), 1, releaseTime="2025-02-07T08:30Z"))],
+    "endless nesting": '[{"status": "FAILED", "object": ' + "[" * 5000,
     "a fraction as code": [element(1, point(month(1), 1, statusCode=1.5))],
     "a number as point": [element(1, 7)],
     "an object as point list": [{"status": "SUCCESS", "object": {"vectorId": 1, "vectorDataPoint": {}}}],
@@ -59,6 +62,46 @@ def test_only_lists_of_fitting_elements_are_readable(table):
     assert [name for name, (_, unreadable) in zip(bodies, found, strict=True) if unreadable] == list(UNREADABLE)
 
 
+def fits(value, layout) -> bool:
+    """Whether parsed JSON fits a layout of dictionaries, one-item lists, types and time formats."""
+    if value is None:
+        return True
+    if isinstance(layout, dict):
+        return isinstance(value, dict) and all(fits(value.get(key), inner) for key, inner in layout.items())
+    if isinstance(layout, list):
+        return isinstance(value, list) and all(fits(item, layout[0]) for item in value)
+    if isinstance(layout, str):
+        return datetime.strptime(str(value), layout).strftime(layout) == value
+    return type(value) in layout
+
+
+def is_readable(body: str) -> bool:
+    fields = {"refPer": "%Y-%m-%d", "value": (int, float), "statusCode": (int,), "symbolCode": (int,)}
+    layout = {"vectorId": (int,), "vectorDataPoint": [{**fields, "releaseTime": "%Y-%m-%dT%H:%M"}]}
+    try:
+        listed = json.loads(body)
+        if not isinstance(listed, list) or not all(isinstance(it, dict) for it in listed):
+            return False
+        objects = [it.get("object") for it in listed if it.get("status") == "SUCCESS"]
+        return None not in objects and fits(objects, [layout])
+    except ValueError:
+        return False
+
+
+@pytest.mark.parametrize("others", [[], [{"status": "FAILED", "object": "busy"}]])
+def test_damaged_bodies_are_told_from_sound_ones_as_by_a_plain_parser(table, others):
+    points = (point(month(1), 5.5, releaseTime="2025-02-07T08:30"), point(month(2), None))
+    sound = json.dumps([element(12, *points), *others])
+    bodies = [
+        damaged
+        for place in range(len(sound))
+        for damaged in (sound[:place], *(sound[:place] + it + sound[place + 1 :] for it in ("", *'1"[]{},')))
+    ]
+    raw = table("api_responses", [response(n, body) for n, body in enumerate(bodies)])
+    found = rows_of(responses.parse_responses(raw), "fetch_id", "unreadable")
+    assert [body for body, (_, unreadable) in zip(bodies, found, strict=True) if unreadable == is_readable(body)] == []
+
+
 def test_flatten_types_every_field_and_leaves_absent_ones_null(table):
     full = point(month(6), 12, decimals=1, scalarFactorCode=3, symbolCode=1, releaseTime="2025-09-28T02:50")
     raw = table("api_responses", [response(1, [element(2**40, full, {"refPer": "2025-07-01"}, {"value": 1})])] * 2)
