@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import POINT, PROVISIONAL_SYMBOL, SUPPRESSED_STATUS, TRACKED
-from tallyhouse.functions.dates import month_number, utc_day
+from tallyhouse.functions.dates import utc_day
 from tallyhouse.models.linear import examples, margin
 from tallyhouse.operators.ordered import previous
 from tallyhouse.operators.versions import catalogued, classified, histories, monthly
@@ -30,13 +30,13 @@ def _log_steps(number: Column) -> Column:
 
 def _features() -> list[Column]:
     value, status, symbol = (F.col(f"old_{name}") for name in TRACKED)
-    waited = F.datediff(utc_day("started_at"), utc_day("old_started_at"))
+    waited = F.datediff("read_on", "old_read_on")
     withheld = status.eqNullSafe(SUPPRESSED_STATUS)
     features = {
         "wait": _log_steps(F.coalesce(waited, F.lit(USUAL_WAIT_DAYS))),
         "size": _log_steps(F.abs(value)),
         "provisional": symbol == PROVISIONAL_SYMBOL,
-        "first_release": month_number("old_release_time") - month_number("ref_period") <= 1,
+        "first_release": F.to_date("old_release_time") < F.add_months("ref_period", 2),
         "uncoded": status.isNull() | symbol.isNull(),
         "suppressed": value.isNull() & withheld,
         "blank": value.isNull() & ~withheld,
@@ -48,11 +48,11 @@ def rereads(landed: DataFrame, catalog: DataFrame, ledger: DataFrame) -> DataFra
     """Every version but a point's first: when it was read, whether it was ``revised``, and its features."""
     versions = histories(monthly(landed), *TRACKED, "release_time").without_copies()
     again = classified(versions, old_release_time=previous("release_time")).rows.where(~F.col("is_first"))
-    starts = ledger.select("batch_id", "started_at")
+    starts = ledger.select("batch_id", utc_day("started_at").alias("read_on"), "started_at")
     return (
         catalogued(again, catalog)
         .join(starts, "batch_id")
-        .join(starts.toDF("old_batch_id", "old_started_at"), "old_batch_id", "left")
+        .join(starts.drop("started_at").toDF("old_batch_id", "old_read_on"), "old_batch_id", "left")
         .select(*POINT, "batch_id", "started_at", F.col("is_revision").alias("revised"), *_features())
     )
 

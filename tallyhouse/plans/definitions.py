@@ -1,24 +1,32 @@
-"""Plain SQL definitions of the plans, in DuckDB's dialect.
+"""Plain SQL for what the plans return, in DuckDB's dialect and without regard for scale.
 
-They state what a plan returns without regard for scale, and the tests hold each plan to its
-definition. They read the input tables as views of the same names.
+A plan with a fixed result has a *definition* of the same name. For the others, whose keys or estimates
+are open, *yardsticks* state the exact figures that they are measured by. The tests hold each plan to
+these. All read the input tables as views of the same names.
 """
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _SQL = files(__package__) / "sql"
 _SHARED = "_shared.sql"
 
 
-def with_shared_relations(query: str) -> str:
-    """A complete statement from a query that may use ``facts``, ``versions`` and the other shared relations."""
-    return f"{(_SQL / _SHARED).read_text(encoding='utf-8')}SELECT * FROM (\n{query})"
+def defined_plans() -> list[str]:
+    """The names of the plans that have a definition."""
+    return sorted(it.name.removesuffix(".sql") for it in _SQL.iterdir() if it.is_file() and it.name != _SHARED)
 
 
-def sql_definitions() -> dict[str, str]:
-    """A complete statement for each plan whose result is fixed, by the plan's name."""
-    return {
-        file.name.removesuffix(".sql"): with_shared_relations(file.read_text(encoding="utf-8"))
-        for file in sorted(_SQL.iterdir(), key=lambda file: file.name)
-        if file.name != _SHARED
-    }
+def definition(plan: str) -> str:
+    """The statement that gives a plan's result."""
+    return _statement(_SQL / f"{plan}.sql")
+
+
+def yardstick(name: str) -> str:
+    """The statement that gives the exact figures of this name."""
+    return _statement(_SQL / "yardsticks" / f"{name}.sql")
+
+
+def _statement(file: Traversable) -> str:
+    shared, query = (it.read_text(encoding="utf-8") for it in (_SQL / _SHARED, file))
+    return f"{shared}SELECT * FROM (\n{query})"

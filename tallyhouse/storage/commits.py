@@ -26,6 +26,8 @@ COMMITS = "_commits"
 # Beyond this many parts a table's newest are merged, up to the first that dwarfs them by this factor.
 MAX_PARTS = 12
 MERGE_FACTOR = 4
+# Up to this size, the keys of a table's later parts are few enough for Spark to broadcast.
+MAX_OVERLAY_BYTES = 16 << 20
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -146,6 +148,12 @@ class Snapshot:
                 draft = replace(draft, parts={**draft.parts, table.name: [*paths[:kept], merged.path]})
         return draft
 
+    def consolidated(self, table: Table) -> Self:
+        """These tables, after committing an upserted one as a single part if each read of it would shuffle."""
+        if not self._has_large_overlay(self.parts.get(table.name, ())):
+            return self
+        return self.replacing(self.write(table, self.read(table))).commit()
+
     def commit(self, **marks: int) -> Self:
         """Make this draft what readers see."""
         committed = replace(self, version=self.version + 1, marks={**self.marks, **marks})
@@ -168,10 +176,17 @@ class Snapshot:
     def _read(self, table: Table, paths: Sequence[str]) -> DataFrame:
         if not table.upserted or len(paths) < 2:
             return self._scan(table, paths)
-        later = self._scan(table, paths[1:])
-        untouched = self._scan(table, paths[:1]).join(later, list(table.key), "left_anti")
+        first, later = self._scan(table, paths[:1]), self._scan(table, paths[1:])
         upserts = _newest(self._numbered(table, paths[1:]), table) if len(paths) > 2 else later
-        return upserts.unionByName(untouched)
+        if not self._has_large_overlay(paths) or later.isEmpty():
+            return upserts.unionByName(first.join(later, list(table.key), "left_anti"))
+        # The join has to shuffle, so the rows that sort before all upserts bypass it.
+        exposed = F.col(table.key[0]) >= later.agg(F.min(table.key[0])).first()[0]
+        untouched = first.where(exposed).join(later, list(table.key), "left_anti")
+        return stacked([upserts, untouched, first.where(~exposed)])
+
+    def _has_large_overlay(self, paths: Sequence[str]) -> bool:
+        return sum(map(self.folder.size, paths[1:])) > MAX_OVERLAY_BYTES
 
     def _settled_parts(self, table: Table, paths: Sequence[str]) -> int:
         """How many of the oldest parts are adopted, or too large to be worth rewriting."""

@@ -10,6 +10,7 @@ from tallyhouse.frames import stacked
 from tallyhouse.functions.dates import month_from_key
 from tallyhouse.operators.month_sets import rows_per_batch
 from tallyhouse.operators.versions import with_recency
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.warehouse.store import FACTS, LANDING, LEDGER, REVISIONS, Warehouse
 
 
@@ -75,15 +76,20 @@ def series_counts_by_fetch(warehouse: Warehouse, window: int = INCREMENTAL_PERIO
 
 
 def table_sizes(stages: Mapping[str, Warehouse]) -> DataFrame:
-    """For each named state of a warehouse, its distinct landed rows, its facts and its revisions."""
+    """For each of a warehouse's named states, its distinct landed rows, its facts and its revisions.
+
+    The landing table only grows, so the newest state's rows per batch answer for all of them.
+    """
+    newest = max(stages.values(), key=lambda warehouse: warehouse.version)
+    batches = materialize(rows_per_batch(newest.read(LANDING)), "batch-sizes")
     sizes = stacked(
         size.withColumn("stage", F.lit(stage))
         for stage, warehouse in stages.items()
         for size in (
-            rows_per_batch(warehouse.read(LANDING)).agg(F.sum("rows_landed").alias("landed_rows")),
-            warehouse.read(FACTS).agg(F.count("*").alias("fact_rows")),
-            warehouse.read(REVISIONS).agg(F.count("*").alias("revision_rows")),
+            batches.where(F.col("batch_id") <= warehouse.last_batch_id).selectExpr("rows_landed AS landed_rows"),
+            warehouse.read(FACTS).selectExpr("count(*) AS fact_rows"),
+            warehouse.read(REVISIONS).selectExpr("count(*) AS revision_rows"),
         )
     )
     counts = ("landed_rows", "fact_rows", "revision_rows")
-    return sizes.groupBy("stage").agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in counts))
+    return sizes.groupBy("stage").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))

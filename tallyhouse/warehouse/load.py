@@ -14,7 +14,7 @@ fetches again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -89,32 +89,36 @@ class Load:
         return replace(self, warehouse=committed, draft=committed, batches=batches)
 
 
-def load_waiting(
+def load_next(
     warehouse: Warehouse,
     delivery: Delivery,
     catalog: DataFrame,
     mode: str | None = None,
     fetches_per_commit: int = FETCHES_PER_COMMIT,
-) -> Iterator[Load]:
-    """Load the fetches that are later than the last one in the warehouse, yielding after each commit.
+) -> Load | None:
+    """Load and commit the next few fetches after the last one in the warehouse, if there are any.
 
     Without a ``mode``, loads are full while there are no facts and incremental from then on.
     """
-    waiting = delivery.after(warehouse.last_fetch_id).fetches
-    while waiting:
-        together, chosen = fetches_per_commit, mode or INCREMENTAL
-        if not mode and warehouse.is_empty(FACTS):
-            # The first good fetch may bring the first facts, which changes the mode of the rest.
-            good_places = (place for place, fetch in enumerate(waiting, 1) if not fetch.fault)
-            together, chosen = min([together, *good_places]), FULL
-        done = Load.begin(warehouse, waiting[:together], chosen).write(delivery.points, catalog).commit()
-        yield done
-        warehouse, waiting = done.warehouse, waiting[together:]
-
-
-def load(warehouse: Warehouse, delivery: Delivery, catalog: DataFrame, mode: str | None = None) -> Warehouse:
+    fetches = delivery.after(warehouse.last_fetch_id).fetches[:fetches_per_commit]
+    if not fetches:
+        return None
+    if not mode and warehouse.is_empty(FACTS):
+        # The first good fetch may bring the first facts, which changes the mode of the rest.
+        first_good = next((place for place, fetch in enumerate(fetches, 1) if not fetch.fault), None)
+        fetches, mode = fetches[:first_good], FULL
+    return Load.begin(warehouse, fetches, mode or INCREMENTAL).write(delivery.points, catalog).commit()
+
+
+def load(
+    warehouse: Warehouse,
+    delivery: Delivery,
+    catalog: DataFrame,
+    mode: str | None = None,
+    fetches_per_commit: int = FETCHES_PER_COMMIT,
+) -> Warehouse:
     """The warehouse after all its waiting fetches have been loaded."""
-    for done in load_waiting(warehouse, delivery, catalog, mode):
+    while done := load_next(warehouse, delivery, catalog, mode, fetches_per_commit):
         warehouse = done.warehouse
     return warehouse
 

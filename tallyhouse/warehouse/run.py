@@ -12,8 +12,8 @@ from tallyhouse.domain import FULL, SUCCEEDED
 from tallyhouse.quality.suite import Verdict, describe, may_publish, run_checks, standard_checks
 from tallyhouse.sources.deliveries import Delivery
 from tallyhouse.warehouse.ledger import Batch
-from tallyhouse.warehouse.load import FETCHES_PER_COMMIT, load_waiting
-from tallyhouse.warehouse.store import Warehouse
+from tallyhouse.warehouse.load import FETCHES_PER_COMMIT, load_next
+from tallyhouse.warehouse.store import FACTS, Warehouse
 
 STOPPED = "stopped"
 
@@ -83,9 +83,11 @@ def run(
     verified = waiting.where(lambda fetch: not wrong_titles.get(fetch.fetch_id))
 
     verdicts = None
-    for done in load_waiting(warehouse, verified, catalog, FULL if full_refresh else None, fetches_per_commit):
+    while done := load_next(warehouse, verified, catalog, FULL if full_refresh else None, fetches_per_commit):
         outcomes.extend(map(_outcome, done.batches))
-        warehouse, verdicts = done.warehouse, _check(done.warehouse, as_of)
+        # The checks and a publication read the facts a dozen times.
+        warehouse = done.warehouse.consolidated(FACTS)
+        verdicts = _check(warehouse, as_of)
 
     outcomes.sort(key=lambda outcome: outcome.fetch_id)
     report = RunReport(warehouse, outcomes, verdicts or _check(warehouse, as_of))

@@ -6,16 +6,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyhouse.domain import ALL_INDUSTRIES, EMPLOYMENT, NATION
+from tallyhouse.domain import EMPLOYMENT
 from tallyhouse.plans import estimates, history, operations
-from tallyhouse.plans.definitions import with_shared_relations
+from tallyhouse.plans.definitions import yardstick
 from tests import messy
 from tests.builders import landed, month, rows_of, series
 from tests.comparing import assert_same_rows, run_sql
 
 
-def exactly(data_dir: str, statement: str):
-    return run_sql(data_dir, with_shared_relations(statement))
+def exactly(data_dir: str, name: str):
+    return run_sql(data_dir, yardstick(name))
 
 
 def as_pandas(frame, *index: str) -> pd.DataFrame:
@@ -40,7 +40,7 @@ def altered_data(data_folder):
 @pytest.mark.parametrize("data", ["medium_data", "messy_data"])
 def test_revision_quantiles_keep_their_rank_error(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    moves = exactly(data_dir, "SELECT indicator, abs(value - old_value) AS size FROM versions WHERE size > 0")
+    moves = exactly(data_dir, "move_sizes")
     sizes_of = dict(list(moves.to_pandas().groupby("indicator")["size"]))
     found = history.approx_revision_quantiles(spark, data_dir).collect()
     assert {row.indicator for row in found} == sizes_of.keys()
@@ -55,29 +55,15 @@ def test_revision_quantiles_keep_their_rank_error(spark, request, data):
 @pytest.mark.parametrize("data", ["medium_data", "messy_data"])
 def test_weekly_coverage_is_within_five_percent(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    statement = """
-        WITH reads AS (SELECT *, date_trunc('week', started_utc)::DATE AS week FROM landed JOIN ledger USING (batch_id))
-        SELECT week_start, count(DISTINCT batch_id) FILTER (week = week_start) AS batches,
-            count(DISTINCT vector_id) FILTER (week = week_start) AS series_read,
-            count(DISTINCT (vector_id, ref_period)) FILTER (week = week_start) AS points_read,
-            count(DISTINCT vector_id) AS series_read_4w, count(DISTINCT (vector_id, ref_period)) AS points_read_4w
-        FROM (SELECT *, week + unnest([0, 7, 14, 21]) AS week_start FROM reads) GROUP BY ALL HAVING batches > 0
-    """
-    exact = exactly(data_dir, statement).to_pandas().set_index("week_start").sort_index()
+    exact = exactly(data_dir, "exact_weekly_coverage").to_pandas().set_index("week_start").sort_index()
     found = as_pandas(operations.approx_weekly_coverage(spark, data_dir), "week_start")
     assert found.batches.equals(exact.batches)
     assert ((found - exact).abs() <= np.maximum(0.05 * exact, 2)).all(axis=None)
 
 
 def test_raking_equals_ten_plain_sweeps(spark, messy_data):
-    statement = f"""
-        SELECT month_start, geography, industry, max(value) AS value,
-            max(max(value) FILTER (is_total)) OVER (PARTITION BY month_start, geography) AS total
-        FROM facts WHERE indicator = '{EMPLOYMENT}' AND value > 0 AND geography <> '{NATION}'
-        GROUP BY month_start, geography, industry QUALIFY industry <> '{ALL_INDUSTRIES}' AND total IS NOT NULL
-    """
     key = ["month_start", "geography", "industry"]
-    cells = exactly(messy_data, statement).to_pandas().set_index(key).sort_index()
+    cells = exactly(messy_data, "cells_to_rake").to_pandas().set_index(key).sort_index()
 
     def sums(values: pd.Series, *levels: str) -> pd.Series:
         return values.groupby(["month_start", *levels]).transform("sum")
@@ -94,11 +80,8 @@ def test_raking_equals_ten_plain_sweeps(spark, messy_data):
 
 
 def test_clusters_are_tight_settled_and_repeatable(spark, medium_data):
-    statement = """
-        SELECT geography, industry, value FROM facts WHERE indicator = 'Employment' AND NOT is_total AND value > 0
-        QUALIFY month_start + INTERVAL 1 YEAR > max(month_start) OVER (PARTITION BY geography)
-    """
-    levels = exactly(medium_data, statement).to_pandas().pivot_table("value", "geography", "industry", "sum", 0)
+    recent = exactly(medium_data, "recent_industry_values").to_pandas()
+    levels = recent.pivot_table("value", "geography", "industry", "sum", 0)
     mixes = levels.div(levels.sum(axis=1), axis=0)
     found = as_pandas(estimates.cluster_geographies_by_mix(spark, medium_data), "geography")
     means = mixes.groupby(found.cluster).mean()
@@ -127,14 +110,8 @@ def test_there_are_no_more_clusters_than_distinct_mixes(spark, data_folder):
 
 
 def test_the_forecast_beats_repeating_the_last_rate(spark, medium_data, tmp_path):
-    statement = """
-        SELECT vector_id, month_start, value AS actual, lag(value) OVER in_order AS previous
-        FROM facts WHERE indicator = 'Unemployment rate' AND value BETWEEN 0 AND 100
-        WINDOW in_order AS (PARTITION BY vector_id ORDER BY month_start)
-        QUALIFY month_start >= '2023-06-01' AND count(*) OVER (in_order RANGE INTERVAL 12 MONTH PRECEDING) = 13
-    """
     tested = estimates.forecast_unemployment_rate(spark, medium_data, str(tmp_path / "model"))
-    assert_same_rows(tested.drop("forecast").toArrow(), exactly(medium_data, statement))
+    assert_same_rows(tested.drop("forecast").toArrow(), exactly(medium_data, "rates_to_forecast"))
     found = as_pandas(tested, "vector_id", "month_start")
     assert (found.forecast - found.actual).abs().mean() <= 0.9 * (found.previous - found.actual).abs().mean()
 
@@ -156,28 +133,15 @@ def test_a_saved_forecast_needs_no_later_month(spark, messy_data, data_folder, t
 
 
 def test_imputation_beats_repeating_the_month_before(spark, medium_data):
-    statement = """
-        SELECT vector_id, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, value AS before, indicator
-        FROM facts WHERE value IS NOT NULL
-    """
     found = estimates.impute_suppressed_values(spark, medium_data).toArrow().to_pandas().query("actual > 0")
-    scored = found.merge(exactly(medium_data, statement).to_pandas())
+    scored = found.merge(exactly(medium_data, "values_carried_forward").to_pandas())
     errors = scored[["estimate", "before"]].div(scored.actual, axis=0).sub(1).abs().mean()
     assert len(scored) > 1000 and errors.estimate <= 0.8 * errors.before
 
-    reported = as_pandas(estimates.imputation_errors(spark, medium_data), "indicator")
-    overall = np.average(reported.mean_relative_error, weights=reported.held_out)
-    assert overall == pytest.approx((found.estimate / found.actual - 1).abs().mean())
-
 
 def test_imputation_covers_every_target_and_ignores_held_out_values(spark, messy_data, altered_data):
-    statement = """
-        SELECT vector_id, month_start, CASE WHEN value IS NULL THEN 'suppressed'
-            WHEN month(month_start) = 6 AND year(month_start) % 4 = 0 THEN 'holdout' END AS kind, value AS actual
-        FROM facts QUALIFY kind IS NOT NULL AND bool_or(kind IS NULL) OVER (PARTITION BY vector_id)
-    """
     found = estimates.impute_suppressed_values(spark, messy_data)
-    assert_same_rows(found.drop("estimate").toArrow(), exactly(messy_data, statement))
+    assert_same_rows(found.drop("estimate").toArrow(), exactly(messy_data, "facts_to_impute"))
     other = altered_data(lambda row: row["ref_period"].month == 6 and row["ref_period"].year % 4 == 0)
     again = estimates.impute_suppressed_values(spark, other)
     assert_same_rows(again.drop("actual").toArrow(), found.drop("actual").toArrow())
@@ -193,6 +157,15 @@ def test_imputed_values_are_weighted_by_distance_and_possible(spark, data_folder
     assert [estimate for *_, estimate in found] == pytest.approx([20.0, 30.0, 100.0, 0.0, 150.0])
 
 
+def test_imputation_errors_sum_up_the_positive_held_out_values(spark, data_folder):
+    values = {1: [10.0, 8.0, 10.0], 2: [5.0, 10.0, None], 3: [1.0, 0.0, 1.0], 4: [None, 3.0, None]}
+    data = data_folder(
+        series_catalog=list(map(series, values)),
+        observations=[landed(1, key, month(n, 2024), it) for key in values for n, it in enumerate(values[key], 5)],
+    )
+    assert rows_of(estimates.imputation_errors(spark, data)) == [("Unemployment rate", 2, 0.375, 0.5)]
+
+
 def test_revision_risk_ranks_revisions_above_unchanged_reads(spark, medium_data):
     found = estimates.predict_revision_risk(spark, medium_data).toArrow().to_pandas()
     revised, unchanged = found.revised.sum(), (~found.revised).sum()
@@ -202,13 +175,9 @@ def test_revision_risk_ranks_revisions_above_unchanged_reads(spark, medium_data)
 
 
 def test_revision_risk_knows_nothing_of_the_read_itself(spark, messy_data, altered_data, small_tasks):
-    statement = """
-        SELECT vector_id, ref_period, batch_id, is_revision AS revised
-        FROM versions JOIN ledger USING (batch_id) WHERE NOT is_first AND started_utc >= '2025-01-01'
-    """
     with small_tasks(12):
         found = estimates.predict_revision_risk(spark, messy_data)
-    assert_same_rows(found.drop("risk").toArrow(), exactly(messy_data, statement))
+    assert_same_rows(found.drop("risk").toArrow(), exactly(messy_data, "rereads_to_score"))
     last_batch = found.groupBy().max("batch_id").first()[0]
     other = estimates.predict_revision_risk(spark, altered_data(lambda row: row["batch_id"] == last_batch))
     key = ("vector_id", "ref_period", "batch_id")
@@ -221,6 +190,7 @@ def test_revision_risk_knows_nothing_of_the_read_itself(spark, messy_data, alter
         estimates.rake_industries_to_totals,
         estimates.cluster_geographies_by_mix,
         estimates.forecast_unemployment_rate,
+        estimates.forecast_next_month,
         estimates.imputation_errors,
         estimates.predict_revision_risk,
         history.approx_revision_quantiles,

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import FULL, INCREMENTAL, LABOUR_FORCE, UNEMPLOYMENT
 from tallyhouse.plans import loads
-from tallyhouse.plans.definitions import with_shared_relations
+from tallyhouse.plans.definitions import yardstick
 from tallyhouse.sources.deliveries import Delivery
 from tallyhouse.sources.tables import read_tables
 from tallyhouse.storage import commits
 from tallyhouse.storage.commits import ConcurrentCommitError
 from tallyhouse.warehouse.build import build
-from tallyhouse.warehouse.load import Load, load, load_waiting
+from tallyhouse.warehouse.load import Load, load
 from tallyhouse.warehouse.store import CALENDAR, FACTS, LANDING, MEMBERS, REVISIONS, TABLES, Warehouse
 from tallyhouse.warehouse.upkeep import merge_staged
 from tallyhouse.warehouse.validation import ConstraintError
@@ -141,21 +141,20 @@ def test_a_backlog_equals_single_loads_and_a_rebuild(spark, messy_data, tmp_path
     catalog, responses = read_tables(spark, messy_data, "series_catalog", "api_responses")
     waiting = Delivery.receive(responses)
     together = load(Warehouse.open(spark, tmp_path / "together"), waiting, catalog)
-    *_, last = load_waiting(Warehouse.open(spark, tmp_path / "singly"), waiting, catalog, fetches_per_commit=1)
+    singly = load(Warehouse.open(spark, tmp_path / "singly"), waiting, catalog, fetches_per_commit=1)
     together.read(LANDING).write.parquet(str(tmp_path / "landing"))
     rebuilt = build(Warehouse.open(spark, tmp_path / "rebuilt"), tmp_path / "landing", catalog)
 
     assert together.read(REVISIONS).count() > 100
-    assert rows_of(last.warehouse.ledger(), *OUTCOME) == rows_of(together.ledger(), *OUTCOME)
-    for other in (last.warehouse, rebuilt):
+    assert rows_of(singly.ledger(), *OUTCOME) == rows_of(together.ledger(), *OUTCOME)
+    for other in (singly, rebuilt):
         for compared in (LANDING, FACTS, REVISIONS, CALENDAR):
             assert_same_rows(other.read(compared).toArrow(), together.read(compared).toArrow())
 
 
 def test_the_recovery_drill_lands_every_good_fetch_once(spark, messy_data, tmp_path):
     landed = loads.resume_interrupted_load(spark, messy_data, tmp_path)
-    expected = "SELECT fetch_id, vector_id, ref_period, value, release_time FROM delivered WHERE depth <= 36"
-    assert_same_rows(landed.drop("batch_id").toArrow(), run_sql(messy_data, with_shared_relations(expected)))
+    assert_same_rows(landed.drop("batch_id").toArrow(), run_sql(messy_data, yardstick("points_to_land")))
 
     batch_ids = [batch_id for _, batch_id in rows_of(landed.select("fetch_id", "batch_id").distinct())]
     assert len(batch_ids) == 5 and batch_ids == sorted(batch_ids) and batch_ids[0] > 6_000_000_004

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from tallyhouse.domain import EMPLOYMENT, LABOUR_FORCE, PARTICIPATION_RATE, UNEMPLOYMENT
-from tallyhouse.plans.definitions import with_shared_relations
+from tallyhouse.plans.definitions import yardstick
 from tallyhouse.plans.quality import check_monthly_gaps, check_violation_samples, run_quality_checks
 from tallyhouse.quality.suite import describe, may_publish, run_checks, standard_checks
 from tallyhouse.sources.tables import read_facts
@@ -74,8 +74,8 @@ def test_every_check_runs_and_finds_its_own_fault(verdicts):
 
 
 def test_the_suite_counts_what_the_definitions_count(spark, messy_data):
-    counted = run_sql(messy_data, with_shared_relations("SELECT check_name, count(*) AS n FROM violations GROUP BY 1"))
-    errors = [(row["check_name"], "error", row["n"], "FAIL") for row in counted.to_pylist()]
+    counted = run_sql(messy_data, yardstick("violation_counts"))
+    errors = [(row["check_name"], "error", row["violations"], "FAIL") for row in counted.to_pylist()]
     found = run_quality_checks(spark, messy_data).drop("description")
     assert rows_of(found) == [("data_is_current", "warn", 1, "WARN"), *sorted(errors)]
 

@@ -5,20 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import DIMENSIONS, GEOGRAPHY, INDUSTRY
 from tallyhouse.plans import history, star
-from tallyhouse.plans.definitions import sql_definitions, with_shared_relations
+from tallyhouse.plans.definitions import definition, yardstick
 from tallyhouse.sources.tables import read_members
 from tallyhouse.warehouse.store import CALENDAR, FACTS, MEMBERS, REVISIONS, Warehouse
 from tallyhouse.warehouse.validation import ConstraintError, validate
 from tests.builders import landed, month, rows_of
 from tests.comparing import assert_same_rows, run_sql
 
-FACTS_BY_NAME = """
-SELECT vector_id, date_key, geography AS geography_name, indicator AS indicator_name, industry AS industry_name,
-    value, status_code, symbol_code, release_time,
-    min(batch_id) OVER (PARTITION BY vector_id, date_key) AS first_loaded_batch, batch_id AS last_changed_batch
-FROM changes QUALIFY next_change IS NULL
-"""
-
 
 @pytest.fixture(scope="module")
 def built(spark, messy_data, tmp_path_factory) -> Warehouse:
@@ -31,11 +24,11 @@ def test_a_build_commits_facts_log_and_calendar_at_once(built, messy_data):
     facts = built.read(FACTS)
     for dimension, members in built.members().items():
         facts = facts.join(members, dimension.key)
-    expected = run_sql(messy_data, with_shared_relations(FACTS_BY_NAME))
+    expected = run_sql(messy_data, yardstick("facts_by_name"))
     assert built.version == 1
     assert_same_rows(facts.select(*expected.schema.names).toArrow(), expected)
-    assert_same_rows(built.read(REVISIONS).toArrow(), run_sql(messy_data, sql_definitions()["revision_log"]))
-    assert_same_rows(built.read(CALENDAR).toArrow(), run_sql(messy_data, sql_definitions()["month_calendar"]))
+    assert_same_rows(built.read(REVISIONS).toArrow(), run_sql(messy_data, definition("revision_log")))
+    assert_same_rows(built.read(CALENDAR).toArrow(), run_sql(messy_data, definition("month_calendar")))
 
 
 def test_a_build_keeps_known_keys_and_puts_new_ones_above(spark, built, messy_data):

@@ -50,7 +50,9 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert rows_of(Snapshot.open(spark, tmp_path).read(NOTES)) == [(1, "first")]
 
 
-def test_upserts_and_compaction_behave_like_a_dictionary(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("overlay_bytes", [0, commits.MAX_OVERLAY_BYTES])
+def test_upserts_and_compaction_behave_like_a_dictionary(spark, tmp_path, monkeypatch, overlay_bytes):
+    monkeypatch.setattr(commits, "MAX_OVERLAY_BYTES", overlay_bytes)
     monkeypatch.setattr(commits, "MAX_PARTS", 3)
     chance, tables, expected = random.Random(5), Snapshot.open(spark, tmp_path), {}
     for step in range(7):
@@ -63,6 +65,18 @@ def test_upserts_and_compaction_behave_like_a_dictionary(spark, tmp_path, monkey
         assert rows_of(tables.matching(STATES, spark.range(3, 10, 2))) == wanted
 
 
+def test_only_large_upserts_are_worth_consolidating(spark, tmp_path, monkeypatch):
+    tables = Snapshot.open(spark, tmp_path)
+    for rows in ({1: "a", 2: "b"}, {2: "c"}):
+        tables = tables.adding(part(tables, STATES, rows)).commit()
+    assert tables.consolidated(STATES) is tables
+
+    monkeypatch.setattr(commits, "MAX_OVERLAY_BYTES", 0)
+    tables.consolidated(STATES)
+    seen = Snapshot.open(spark, tmp_path)
+    assert (len(seen.parts[STATES.name]), rows_of(seen.read(STATES))) == (1, [(1, "a"), (2, "c")])
+
+
 def test_compaction_leaves_large_and_adopted_parts_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(commits, "MAX_PARTS", 2)
     tables = Snapshot.open(spark, tmp_path / "tables")

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.domain import LABOUR_FORCE, UNEMPLOYMENT
 from tallyhouse.plans import streams
-from tallyhouse.plans.definitions import sql_definitions
+from tallyhouse.plans.definitions import definition
 from tallyhouse.sources.tables import table_path
 from tallyhouse.storage import commits
 from tallyhouse.warehouse.store import LANDING, Warehouse
@@ -58,7 +58,7 @@ def run_with_a_crash(spark, plan, feed, pieces, folder, monkeypatch, commits_bef
         plan(spark, feed.deliver(second), folder)
     for piece in rest:
         result = plan(spark, feed.deliver(piece), folder)
-    assert_same_rows(result.toArrow(), run_sql(feed.data_dir, sql_definitions()[plan.__name__]))
+    assert_same_rows(result.toArrow(), run_sql(feed.data_dir, definition(plan.__name__)))
     return result
 
 
