@@ -11,6 +11,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from io import BytesIO
+from itertools import groupby
 from typing import Self
 from uuid import uuid4
 
@@ -92,13 +93,13 @@ class Snapshot:
         return not self.has_parts(table) or self._scan(table, self.parts[table.name]).isEmpty()
 
     def matching(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """The rows of an upserted table whose key is in ``wanted``. The scan skips to their range."""
+        """The rows of an upserted table whose key is in ``wanted``. The scan skips what sorts before them."""
         paths = self.parts.get(table.name)
         if not paths:
             return no_rows(self.spark, table.layout)
-        leading = F.col(table.key[0])
-        in_range = leading.between(wanted.agg(F.min(leading)).scalar(), wanted.agg(F.max(leading)).scalar())
-        found = self._numbered(table, paths).where(in_range).join(wanted, list(table.key), "left_semi")
+        # Only a lower bound: Spark would merge two subqueries into one that cannot reach the scan.
+        recent = F.col(table.key[0]) >= wanted.agg(F.min(table.key[0])).scalar()
+        found = self._numbered(table, paths).where(recent).join(wanted, list(table.key), "left_semi")
         return _newest(found, table) if len(paths) > 1 else found.drop("_part")
 
     def write(self, table: Table, rows: DataFrame) -> Part:
@@ -168,7 +169,11 @@ class Snapshot:
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return no_rows(self.spark, table.layout)
-        return self.spark.read.schema(table.layout).parquet(*map(self.folder.uri, paths))
+        # An adopted part may have partition folders, which Spark reads only apart from other paths.
+        return stacked(
+            self.spark.read.schema(table.layout).parquet(*map(self.folder.uri, alike))
+            for _, alike in groupby(paths, lambda path: _is_adopted(table, path))
+        )
 
     def _numbered(self, table: Table, paths: Sequence[str]) -> DataFrame:
         return stacked(self._scan(table, [path]).withColumn("_part", F.lit(n)) for n, path in enumerate(paths))
@@ -193,12 +198,16 @@ class Snapshot:
         kept = len(paths) - 2
         merged_bytes = sum(map(self.folder.size, paths[kept:]))
         for path in reversed(paths[:kept]):
-            if not path.startswith(f"{table.name}/") or self.folder.size(path) > MERGE_FACTOR * merged_bytes:
+            if _is_adopted(table, path) or self.folder.size(path) > MERGE_FACTOR * merged_bytes:
                 break
             kept, merged_bytes = kept - 1, merged_bytes + self.folder.size(path)
         return kept
 
 
+def _is_adopted(table: Table, path: str) -> bool:
+    return not path.startswith(f"{table.name}/")
+
+
 def _commit_file(version: int) -> str:
     return f"{COMMITS}/{version:012d}.json"
 

@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -102,4 +102,4 @@ def _check(warehouse: Warehouse, as_of: date) -> list[Verdict]:
 
 
 def _outcome(batch: Batch) -> Outcome:
-    return Outcome(**{name: getattr(batch, name) for name in Outcome.__dataclass_fields__})
+    return Outcome(**{field.name: getattr(batch, field.name) for field in fields(Outcome)})

@@ -18,7 +18,7 @@ from tallyhouse.warehouse.store import CALENDAR, FACTS, LANDING, MEMBERS, REVISI
 from tallyhouse.warehouse.upkeep import merge_staged
 from tallyhouse.warehouse.validation import ConstraintError
 from tallyhouse.warehouse.views import register_views
-from tests.builders import element, month, point, response, rows_of, series
+from tests.builders import element, landed, month, point, response, rows_of, series
 from tests.comparing import assert_same_rows, run_sql
 
 RATE = 3
@@ -136,6 +136,15 @@ def test_a_catalogue_change_loads_what_was_landed_and_keeps_unlisted_facts(spark
     assert rows_of(merge_staged(later, later.read(LANDING)).select("action").distinct()) == [("kept",)]
 
 
+def test_a_partitioned_history_is_loaded_upon_where_it_lies(spark, loaded, table, tmp_path):
+    history = [landed(batch_id, RATE, month(4), value) for batch_id, value in ((5, 7.1), (9, 7.2))]
+    table("observations", history).write.partitionBy("batch_id").parquet(str(tmp_path / "history"))
+    build(Warehouse.open(spark, tmp_path), tmp_path / "history", table("series_catalog", CATALOG))
+    warehouse = loaded({1: rate(month(4), 7.3)})
+    assert rows_of(warehouse.read(LANDING), "batch_id", "value") == [(5, 7.1), (9, 7.2), (10, 7.3)]
+    assert rows_of(warehouse.read(REVISIONS), "batch_id", "old_value") == [(9, 7.1), (10, 7.2)]
+
+
 def test_a_backlog_equals_single_loads_and_a_rebuild(spark, messy_data, tmp_path, monkeypatch):
     monkeypatch.setattr(commits, "MAX_PARTS", 3)
     catalog, responses = read_tables(spark, messy_data, "series_catalog", "api_responses")
@@ -153,10 +162,10 @@ def test_a_backlog_equals_single_loads_and_a_rebuild(spark, messy_data, tmp_path
 
 
 def test_the_recovery_drill_lands_every_good_fetch_once(spark, messy_data, tmp_path):
-    landed = loads.resume_interrupted_load(spark, messy_data, tmp_path)
-    assert_same_rows(landed.drop("batch_id").toArrow(), run_sql(messy_data, yardstick("points_to_land")))
+    new_rows = loads.resume_interrupted_load(spark, messy_data, tmp_path)
+    assert_same_rows(new_rows.drop("batch_id").toArrow(), run_sql(messy_data, yardstick("points_to_land")))
 
-    batch_ids = [batch_id for _, batch_id in rows_of(landed.select("fetch_id", "batch_id").distinct())]
+    batch_ids = [batch_id for _, batch_id in rows_of(new_rows.select("fetch_id", "batch_id").distinct())]
     assert len(batch_ids) == 5 and batch_ids == sorted(batch_ids) and batch_ids[0] > 6_000_000_004
     ledger = Warehouse.open(spark, tmp_path).ledger()
     assert rows_of(ledger.where("status = 'succeeded'").dropna(subset="fetch_id"), "fetch_id") == [

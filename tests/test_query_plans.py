@@ -5,6 +5,8 @@ import re
 import pytest
 
 from tallyhouse.plans import history, quality, reporting
+from tallyhouse.sources.tables import read_table
+from tallyhouse.warehouse.store import FACTS, Warehouse
 
 
 @pytest.fixture
@@ -67,3 +69,10 @@ def test_a_history_takes_one_shuffle(plan_of, plan):
 def test_gaps_are_found_from_folded_month_sets(plan_of):
     (stage,) = before_first_shuffle(plan_of(quality.check_monthly_gaps))
     assert "partial_bit_or" in stage and "value" not in stage
+
+
+def test_looking_facts_up_skips_the_older_months(spark, small_data, tmp_path, capsys):
+    empty = Warehouse.open(spark, tmp_path)
+    stored = empty.write_facts(read_table(spark, small_data, "stored_facts"))
+    empty.adding(stored).adding(stored).matching(FACTS, stored.rows.where("value > 500")).explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_key", capsys.readouterr().out)
