@@ -21,7 +21,7 @@ class Facts:
     labelled afterwards, and no join here is forced to broadcast.
 
     ``points`` has one row per ``vector_id`` and ``month_start``, with its ``value``. ``sightings``
-    has the same pairs but may repeat them; it costs no shuffle where only presence matters.
+    has the same pairs but may repeat them with earlier values; it costs no shuffle where only presence matters.
     """
 
     points: DataFrame
@@ -51,6 +51,20 @@ class Facts:
         """The facts of these catalogue rows, labelled with all their columns."""
         return replace(self, catalog=catalog)
 
+    def ever(self, rare: Column) -> Facts:
+        """The facts of the series that had a rare kind of ``value`` in any version.
+
+        Finding them takes a scan, but their short list then keeps all other series out of the shuffles.
+        """
+        suspects = self.sightings.where(rare).select("vector_id").distinct()
+        return self.of_series(materialize(self.catalog.join(suspects, "vector_id", "left_semi"), "suspects"))
+
+    def in_months(self, wanted: Column) -> Facts:
+        """The facts whose ``month_start`` meets a condition, which may use their series' labels."""
+        own_series = self.points["vector_id"] == self.catalog["vector_id"]
+        points = self.points.join(self.catalog, own_series & wanted, "left_semi")
+        return Facts(points, points, self.catalog)
+
     def values(self) -> DataFrame:
         """One row per fact, without labels.
 
@@ -62,8 +76,8 @@ class Facts:
 
     def labelled(self) -> DataFrame:
         """One row per fact, with its series' catalogue columns."""
-        has_aggregation = self.points is not self.sightings
-        return (self.values() if has_aggregation else self.points).join(self.catalog, "vector_id")
+        worth_filtering_first = self.points is not self.sightings
+        return (self.values() if worth_filtering_first else self.points).join(self.catalog, "vector_id")
 
     def cells(self, *labels: str) -> DataFrame:
         """One row per month and combination of labels; the largest value where series share it."""
@@ -79,9 +93,10 @@ class Facts:
         return self.catalog.join(month_sets(self.sightings, "month_start", "vector_id"), "vector_id", "left")
 
     def with_window_end(self, *labels: str) -> Facts:
-        """Label each series with ``window_end``, the newest month of all that share these labels.
+        """Label each series that has facts with ``window_end``, the newest month of all with these labels.
 
         The new catalogue is written out: Spark would take it for larger than the facts otherwise.
         """
-        ends = self.spans().groupBy(*labels).agg(F.max("last_month").alias("window_end"))
-        return self.of_series(materialize(self.catalog.join(ends, list(labels)), "window-ends"))
+        loaded = self.spans().where(F.isnotnull("last_month"))
+        ends = loaded.groupBy(*labels).agg(F.max("last_month").alias("window_end"))
+        return self.of_series(materialize(loaded.join(ends, list(labels)), "window-ends"))

@@ -45,6 +45,12 @@ def period_words(rows: DataFrame, period: str, *keys: str) -> DataFrame:
     )
 
 
+def set_places(words: DataFrame) -> DataFrame:
+    """Unpack :func:`period_words` into one row per date, known by its ``day``, ``word`` and ``place``."""
+    places = words.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit((1 << WORD_SHIFT) - 1))))
+    return places.where(F.bit_get("bits", "place") == 1)
+
+
 def rows_per_batch(landed: DataFrame) -> DataFrame:
     """Each batch's number of landed rows as ``rows_landed``, copies counted once."""
     words = period_words(landed, "ref_period", "batch_id", "vector_id")

@@ -63,13 +63,11 @@ def monthly_gaps(facts: Facts) -> DataFrame:
 
 def rates_in_range(facts: Facts) -> DataFrame:
     """The rates below 0 or above 100 percent."""
-    ceilings = facts.catalog.withColumn("ceiling", F.when(F.col("is_rate"), 100)).dropna(subset="ceiling")
-    return (
-        facts.of_series(ceilings)
-        .labelled()
-        .where(~F.col("value").between(0, F.col("ceiling")))
-        .select("vector_id", "month_start", "geography", "indicator", "value")
-    )
+    suspects = facts.where(F.col("is_rate")).ever(~F.col("value").between(0, 100))
+    # Taken from the catalogue row, the limit is applied in the join and does not hold the suspects back.
+    ceiling = F.when(F.col("is_rate"), 100)
+    impossible = suspects.labelled().where(~F.col("value").between(0, ceiling))
+    return impossible.select("vector_id", "month_start", "geography", "indicator", "value")
 
 
 def series_fully_loaded(facts: Facts) -> DataFrame:

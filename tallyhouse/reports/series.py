@@ -19,7 +19,8 @@ def suppression_spells(facts: Facts) -> DataFrame:
     in_order = Window.partitionBy("vector_id").orderBy(month)
     month_before, month_after = F.lag(month).over(in_order), F.lead(month).over(in_order)
     suppressed = (
-        facts.values()
+        facts.ever(F.isnull("value"))
+        .values()
         .withColumns(
             {
                 "before": F.when(month_before == F.add_months(month, -1), F.lag("value").over(in_order)),

@@ -41,7 +41,9 @@ ON_FACTS = [
     reporting.region_vs_nation_rates,
     reporting.region_rate_ranking,
     reporting.annual_sector_rollup,
+    reporting.industry_growth_ranking,
     reporting.suppression_spells,
+    history.withdrawn_points,
 ]
 
 
