@@ -11,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.domain import LABOUR_FORCE, UNEMPLOYMENT
 from tallyhouse.plans import streams
 from tallyhouse.plans.definitions import definition
-from tallyhouse.sources.tables import table_path
+from tallyhouse.sources.tables import stream_table, table_path
 from tallyhouse.storage import commits
+from tallyhouse.streaming import current_facts
 from tallyhouse.warehouse.store import LANDING, Warehouse
 from tests import messy
 from tests.builders import landed, month, rows_of, series, write_file, write_tables
@@ -30,9 +31,10 @@ class Feed:
     def deliver(self, rows: list[dict]) -> str:
         """Add a file that is dated a year before the last one, as a restored copy might be."""
         number = len(list(self.files.iterdir()))
-        path, dated = self.files / f"{number}.parquet", datetime(2025 - number, 1, 1).timestamp()
-        write_file(path, self.name, rows)
-        os.utime(path, (dated, dated))
+        hidden, dated = self.files / ".arriving", datetime(2025 - number, 1, 1).timestamp()
+        write_file(hidden, self.name, rows)
+        os.utime(hidden, (dated, dated))
+        hidden.rename(self.files / f"{number}.parquet")
         return self.data_dir
 
 
@@ -101,3 +103,23 @@ def test_a_violation_appears_with_its_last_operand_and_may_be_withdrawn(spark, t
     assert violating_rates(landed(1, 3, month(1), 5.0), landed(1, 1, month(1), 200.0)) == []
     assert violating_rates(landed(1, 2, month(1), 20.0), landed(2, 3, month(1), 10.0)) == [(5.0,)]
     assert violating_rates(landed(1, 4, month(1), 10.0)) == []
+
+
+def test_a_running_stream_takes_a_late_row_without_undoing_a_newer_one(spark, table, tmp_path):
+    feed, folder = Feed(tmp_path / "data", "observations", []), tmp_path / "out"
+    landed_rows = stream_table(spark, feed.data_dir, "observations")
+    query = current_facts.start(landed_rows, table("series_catalog", [series(1)]), folder, "100 milliseconds")
+
+    def fact_after(row: dict) -> list[tuple]:
+        feed.deliver([row])
+        # The first wait may end with a listing that began before the file came.
+        for _ in range(2):
+            query.processAllAvailable()
+        facts = commits.Snapshot.open(spark, folder).read(current_facts.CURRENT_FACTS)
+        return rows_of(facts, "batch_id", "value", "first_loaded_batch")
+
+    try:
+        assert fact_after(landed(5, 1, month(1), None)) == [(5, None, 5)]
+        assert fact_after(landed(2, 1, month(1), 7.0)) == [(5, None, 2)]
+    finally:
+        query.stop()
