@@ -26,10 +26,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and read them back: lineage is cut, and Spark knows their true size."""
-    spark = rows.sparkSession
-    path = _unused_path(_work_folder.get() or _shared_folder(spark), purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, _unused_path(_work_folder.get() or _shared_folder(rows.sparkSession), purpose))
+
+
+def keep(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, for a result that must outlast the work folder it is computed in."""
+    return _written(rows, scratch_path(rows.sparkSession, purpose))
 
 
 @contextmanager
@@ -43,6 +45,11 @@ def work_folder(spark: SparkSession) -> Iterator[None]:
             _work_folder.reset(token)
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _unused_path(parent: str, purpose: str) -> str:
     return f"{parent.rstrip('/')}/{purpose}-{uuid4().hex}"
 
