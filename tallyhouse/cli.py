@@ -8,8 +8,9 @@ from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.domain import NATION
+from tallyhouse.domain import FULL, NATION
 from tallyhouse.publishing.dashboard import publish_warehouse
 from tallyhouse.publishing.release import release, release_steps
 from tallyhouse.publishing.site import Site
@@ -17,7 +18,6 @@ from tallyhouse.quality.suite import describe, may_publish, run_checks, standard
 from tallyhouse.session import cluster_session, local_session
 from tallyhouse.sources import titles
 from tallyhouse.sources.catalog import catalog_from_files
-from tallyhouse.sources.deliveries import Delivery
 from tallyhouse.sources.responses import read_response_files
 from tallyhouse.sources.tables import read_facts, read_members, read_table, read_tables, stream_table, table_path
 from tallyhouse.storage.files import Folder
@@ -25,6 +25,7 @@ from tallyhouse.storage.scratch import work_folder
 from tallyhouse.streaming import response_loader
 from tallyhouse.warehouse.build import build
 from tallyhouse.warehouse.load import FETCHES_PER_COMMIT
+from tallyhouse.warehouse.retraction import retract, retraction_effects
 from tallyhouse.warehouse.run import RunReport, run
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.warehouse.views import register_views
@@ -68,11 +69,9 @@ def _existing(spark: SparkSession, options: Options) -> Warehouse:
 def _run(spark: SparkSession, options: Options) -> RunReport:
     catalog, responses = _catalog(spark, options), _responses(spark, options)
     warehouse = Warehouse.open(spark, options.warehouse)
-    wrong_titles = titles.wrong_titles(catalog, _series_info(spark, options), responses, warehouse.last_fetch_id)
-    delivery = Delivery.receive(responses, warehouse.last_fetch_id)
-    report = run(
-        warehouse, delivery, catalog, wrong_titles, options.as_of, options.full_refresh, options.fetches_per_commit
-    )
+    delivery, mode = warehouse.receive(responses), FULL if options.full_refresh else None
+    wrong_titles = titles.wrong_titles(catalog, _series_info(spark, options), delivery.responses)
+    report = run(warehouse, delivery, catalog, wrong_titles, options.as_of, mode, options.fetches_per_commit)
     if options.summary:
         folder, name = posixpath.split(options.summary)
         Folder(spark, folder or ".").write_text(name, report.to_json())
@@ -133,6 +132,13 @@ def release_command(spark: SparkSession, options: Options) -> bool:
     return report.ok
 
 
+def retract_command(spark: SparkSession, options: Options) -> bool:
+    """Take batches back out of the facts and the revision log, and show the facts that this touched."""
+    batches = spark.range(1).select(F.explode(F.lit(options.batches).cast("array<bigint>")).alias("batch_id"))
+    retraction_effects(retract(_existing(spark, options), batches), batches).show(options.rows)
+    return True
+
+
 def stream_command(spark: SparkSession, options: Options) -> bool:
     """Load the files of a data folder's response table as they arrive, without verifying or checking."""
     responses = stream_table(spark, _data(options), "api_responses")
@@ -162,13 +168,14 @@ def _parser() -> argparse.ArgumentParser:
         "--responses": {"help": "data responses as fetch_id=<n>/*.json, in place of the table"},
         "--series-info": {"help": "title responses as fetch_id=<n>/*.json, in place of the table"},
         "--full-refresh": {"action": "store_true", "help": "land whole histories, not only recent periods"},
-        "--fetches-per-commit": {"type": _positive, "default": FETCHES_PER_COMMIT, "help": "1 checks each alone"},
+        "--fetches-per-commit": {"type": _positive, "default": FETCHES_PER_COMMIT, "help": "only affects speed"},
         "--as-of": {"type": date.fromisoformat, "default": today, "help": "the day on which freshness is judged"},
         "--summary": {"help": "a file for the run's summary, beside the one in the warehouse folder"},
         "--out": {"default": "site", "help": "the folder to publish to"},
         "--nation": {"default": NATION, "help": "the geography that regions are compared with"},
         "--every": {"help": "keep looking at this interval, such as '10 minutes', instead of ending"},
         "--rows": {"type": _positive, "default": SHOWN_ROWS, "help": "how many rows to show"},
+        "batches": {"type": int, "nargs": "+", "help": "the ids of the batches"},
         "statement": {"help": "a query in Spark SQL"},
     }
     parser = argparse.ArgumentParser("tallyhouse", description=__doc__)
@@ -190,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     command("check", check_command, "--warehouse", "--data", "--as-of")
     command("publish", publish_command, "--warehouse", "--out", "--as-of", "--nation")
     command("release", release_command, *running, "--out", "--nation")
+    command("retract", retract_command, "batches", "--warehouse", "--rows")
     command("stream", stream_command, "--data", "--catalog", "--warehouse", "--every")
     command("sql", sql_command, "statement", "--warehouse", "--nation", "--rows")
     return parser

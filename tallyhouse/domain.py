@@ -7,6 +7,7 @@ of a first-of-month point of a catalogued series. A *cell* is a month and the th
 
 POINT = ("vector_id", "ref_period")
 FACT_KEY = ("vector_id", "date_key")
+RESPONSE = ("fetch_id", "response_id")
 LABELS = ("geography", "indicator", "industry")
 
 # A version is a revision when one of these differs. A new release time alone is not.

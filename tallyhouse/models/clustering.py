@@ -28,12 +28,12 @@ def industry_mixes(facts: Facts) -> DataFrame:
     employment = facts.where(is_industry_employment())
     positive = F.when(F.col("value") > 0, F.col("value"))
     # No series can have more than its newest twelve values among its geography's last twelve months.
-    newest_first = Window.partitionBy("vector_id").orderBy(positive.isNull(), F.desc("month_start"))
+    newest_first = Window.partitionBy(*facts.key).orderBy(positive.isNull(), F.desc("month_start"))
     levels = (
         employment.values()
         .withColumn("place", F.row_number().over(newest_first))
         .where((F.col("place") <= YEAR) & positive.isNotNull())
-        .join(employment.catalog, "vector_id")
+        .transform(employment.with_labels)
         .groupBy("geography", "industry", "month_start")
         .agg(F.sum("value").alias("value"))
         .withColumn("window_end", F.max("month_start").over(Window.partitionBy("geography")))

@@ -17,9 +17,10 @@ from tallyhouse.models.linear import examples, margin
 from tallyhouse.operators.facts import Facts
 
 LAGS = tuple(f"lag_{months}" for months in range(1, 13))
-# Larger jumps are publishing errors more often than news, and would dominate a least-squares fit.
-MAX_STEP_POINTS = 3.0
-MAX_SPREAD_POINTS = 5.0
+# Larger jumps are publishing errors more often than news, and would dominate a least-squares fit. Every month
+# counts, but beyond these its weight falls with the fourth power, so that its pull on the fit fades.
+USUAL_STEP_POINTS = 3.0
+USUAL_SPREAD_POINTS = 5.0
 RIDGE = 1e-4
 
 
@@ -47,10 +48,11 @@ def _offsets() -> list[Column]:
 def fit(histories: DataFrame, before: date = date.max) -> LinearRegressionModel:
     """Learn from the months before a date. This takes one pass, as the normal equations are sums."""
     step = F.col("value") - F.col(LAGS[0])
-    calm = (F.abs(step) <= MAX_STEP_POINTS) & (F.greatest(*map(F.abs, _offsets())) <= MAX_SPREAD_POINTS)
-    past = histories.where((F.col("month_start") < before) & calm)
+    spread = F.greatest(*map(F.abs, _offsets()))
+    weight = F.greatest(F.lit(1.0), F.abs(step) / USUAL_STEP_POINTS, spread / USUAL_SPREAD_POINTS) ** -4
+    past = histories.where(F.col("month_start") < before)
     regression = LinearRegression(solver="normal", fitIntercept=False, regParam=RIDGE)
-    return regression.fit(examples(past, _offsets(), step, F.lit(1), prior_labels=[0.0]))
+    return regression.fit(examples(past, _offsets(), step, weight, prior_labels=[0.0]))
 
 
 def _forecast(model: LinearRegressionModel) -> Column:

@@ -26,20 +26,20 @@ def impute(facts: Facts, held_out: Column) -> DataFrame:
     """
     kind = F.when(F.isnull("value"), "suppressed").when(held_out, "holdout")
     is_known = F.isnull("kind")
-    known_before = F.count_if(is_known).over(Window.partitionBy("vector_id").orderBy("month_start"))
+    known_before = F.count_if(is_known).over(Window.partitionBy(*facts.key).orderBy("month_start"))
     known = F.struct(month_number("month_start").alias("month"), "value")
     wanted = F.struct("month_start", "kind", F.col("value").alias("actual"), "known_before")
     targets = (
         facts.values()
         .withColumn("kind", kind)
         .withColumn("known_before", known_before.cast("int"))
-        .groupBy("vector_id")
+        .groupBy(*facts.key)
         .agg(
             F.sort_array(F.collect_list(F.when(is_known, known))).alias("known"),
             F.collect_list(F.when(~is_known, wanted)).alias("wanted"),
         )
         .where(F.array_size("known") > 0)
-        .join(facts.catalog, "vector_id")
+        .transform(facts.with_labels)
         .select("vector_id", "is_rate", "known", F.inline("wanted"))
     )
     ceiling = F.when(F.col("is_rate"), 100.0)

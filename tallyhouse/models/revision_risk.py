@@ -15,7 +15,8 @@ from tallyhouse.domain import POINT, PROVISIONAL_SYMBOL, SUPPRESSED_STATUS, TRAC
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.models.linear import examples, margin
 from tallyhouse.operators.ordered import previous
-from tallyhouse.operators.versions import catalogued, classified, histories, monthly
+from tallyhouse.operators.skew import attached
+from tallyhouse.operators.versions import classified, histories, monthly
 from tallyhouse.storage.scratch import materialize
 
 FEATURES = ("wait", "size", "provisional", "first_release", "uncoded", "suppressed", "blank")
@@ -30,7 +31,7 @@ def _log_steps(number: Column) -> Column:
 
 def _features() -> list[Column]:
     value, status, symbol = (F.col(f"old_{name}") for name in TRACKED)
-    waited = F.datediff("read_on", "old_read_on")
+    waited = F.datediff(utc_day("started_at"), utc_day("old_started_at"))
     withheld = status.eqNullSafe(SUPPRESSED_STATUS)
     features = {
         "wait": _log_steps(F.coalesce(waited, F.lit(USUAL_WAIT_DAYS))),
@@ -45,16 +46,16 @@ def _features() -> list[Column]:
 
 
 def rereads(landed: DataFrame, catalog: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Every version but a point's first: when it was read, whether it was ``revised``, and its features."""
-    versions = histories(monthly(landed), *TRACKED, "release_time").without_copies()
-    again = classified(versions, old_release_time=previous("release_time")).rows.where(~F.col("is_first"))
-    starts = ledger.select("batch_id", utc_day("started_at").alias("read_on"), "started_at")
-    return (
-        catalogued(again, catalog)
-        .join(starts, "batch_id")
-        .join(starts.drop("started_at").toDF("old_batch_id", "old_read_on"), "old_batch_id", "left")
-        .select(*POINT, "batch_id", "started_at", F.col("is_revision").alias("revised"), *_features())
-    )
+    """Every version but a point's first: when it was read, whether it was ``revised``, and its features.
+
+    Catalogue and ledger are attached ahead of the window, so no join brings together what that has split.
+    """
+    listed = attached(monthly(landed), catalog.select("vector_id"), "vector_id")
+    timed = attached(listed, ledger.select("batch_id", "started_at"), "batch_id", required=False)
+    versions = histories(timed, *TRACKED, "release_time", "started_at").without_copies()
+    compared = classified(versions, old_release_time=previous("release_time"), old_started_at=previous("started_at"))
+    again = compared.rows.where(~F.col("is_first") & F.isnotnull("started_at"))
+    return again.select(*POINT, "batch_id", "started_at", F.col("is_revision").alias("revised"), *_features())
 
 
 def fit(reads: DataFrame, before: datetime) -> LogisticRegressionModel:

@@ -117,16 +117,41 @@ def with_keys(catalog: DataFrame, members: Members) -> DataFrame:
     return catalog
 
 
+def labellings(fact_table: DataFrame, members: Members, catalog: DataFrame) -> DataFrame:
+    """One row per series and set of keys that its facts have, and one without keys for a listed series that has none.
+
+    A fact keeps the names that it was inserted under, also after its series is relabelled or unlisted. The
+    attributes of a name come from the series' catalogue row while that still has the name, else from the dimension.
+    """
+    named = fact_table.select("vector_id", *DIMENSION_KEYS).distinct()
+    for dimension, rows in members.items():
+        named = named.join(rows, dimension.key)
+    listed = F.col("listed")
+
+    def described(dimension: Dimension) -> list[Column]:
+        name = F.coalesce(dimension.name, listed[dimension.label])
+        as_listed = name == listed[dimension.label]
+        attributes = (F.when(as_listed, listed[it]).otherwise(F.col(it)).alias(it) for it in dimension.attributes)
+        return [name.alias(dimension.label), *attributes]
+
+    both = named.join(catalog.select("vector_id", F.struct("*").alias("listed")), "vector_id", "full")
+    return both.select("vector_id", *DIMENSION_KEYS, *(it for dimension in DIMENSIONS for it in described(dimension)))
+
+
 def monthly_series(facts: DataFrame, members: Members) -> DataFrame:
     """The star in long format: facts with their keys resolved. Facts with a broken key are left out."""
     labelled = facts.where(is_date_key(F.col("date_key")))
     for dimension, rows in members.items():
         labelled = labelled.join(rows.withColumnRenamed(dimension.name, dimension.label), dimension.key)
-    month = month_from_key(F.col("date_key"))
+    return long_format(labelled.withColumn("month_start", month_from_key(F.col("date_key"))))
+
+
+def long_format(labelled: DataFrame) -> DataFrame:
+    """Labelled facts with the columns of the long-format reporting view."""
     return labelled.select(
         "vector_id",
-        month.alias("month_start"),
-        month_text(month).alias("year_month"),
+        "month_start",
+        month_text("month_start").alias("year_month"),
         *(dimension.label for dimension in DIMENSIONS),
         "sector",
         "unit",

@@ -22,11 +22,13 @@ class Facts:
 
     ``points`` has one row per ``vector_id`` and ``month_start``, with its ``value``. ``sightings``
     has the same pairs but may repeat them with earlier values; it costs no shuffle where only presence matters.
+    Both find their one ``catalog`` row by ``key``.
     """
 
     points: DataFrame
     sightings: DataFrame
     catalog: DataFrame
+    key: tuple[str, ...] = ("vector_id",)
 
     @classmethod
     def from_landing(cls, landed: DataFrame, catalog: DataFrame) -> Facts:
@@ -37,11 +39,19 @@ class Facts:
         return cls(latest_versions(rows, ("vector_id", "month_start")).drop("batch_id"), rows, catalog)
 
     @classmethod
-    def from_table(cls, fact_table: DataFrame, catalog: DataFrame) -> Facts:
+    def from_table(cls, fact_table: DataFrame, catalog: DataFrame, key: tuple[str, ...] = ("vector_id",)) -> Facts:
         """The facts of a loaded fact table, which has one row per series and ``date_key``."""
-        month = month_from_key(F.col("date_key"))
-        points = fact_table.select("vector_id", month.alias("month_start"), "value")
-        return cls(points, points, catalog)
+        points = fact_table.select(*key, month_from_key(F.col("date_key")).alias("month_start"), "value")
+        return cls(points, points, catalog, key)
+
+    def written(self) -> Facts:
+        """The same facts for a job that reads them often: their current values alone, written out."""
+        points = materialize(self.values(), "current-facts")
+        return replace(self, points=points, sightings=points)
+
+    def folded(self) -> Facts:
+        """The same facts, :meth:`written` if each read would have to fold a history."""
+        return self if self.points is self.sightings else self.written()
 
     def where(self, labels: Column) -> Facts:
         """The facts of the series whose catalogue row meets a condition."""
@@ -61,9 +71,9 @@ class Facts:
 
     def in_months(self, wanted: Column) -> Facts:
         """The facts whose ``month_start`` meets a condition, which may use their series' labels."""
-        own_series = self.points["vector_id"] == self.catalog["vector_id"]
-        points = self.points.join(self.catalog, own_series & wanted, "left_semi")
-        return Facts(points, points, self.catalog)
+        own_series = [self.points[name] == self.catalog[name] for name in self.key]
+        points = self.points.join(self.catalog, [*own_series, wanted], "left_semi")
+        return replace(self, points=points, sightings=points)
 
     def values(self) -> DataFrame:
         """One row per fact, without labels.
@@ -72,25 +82,41 @@ class Facts:
         broadcast. Otherwise it stays behind it, where a hot series has shrunk to its months. A filter
         on ``value`` alone would hold it back too, so queries mask values here and drop them later.
         """
-        return self.points.join(self.catalog, "vector_id", "left_semi")
+        return self.points.join(self.catalog, list(self.key), "left_semi")
 
     def labelled(self) -> DataFrame:
         """One row per fact, with its series' catalogue columns."""
         worth_filtering_first = self.points is not self.sightings
-        return (self.values() if worth_filtering_first else self.points).join(self.catalog, "vector_id")
+        return self.with_labels(self.values() if worth_filtering_first else self.points)
+
+    def with_labels(self, rows: DataFrame) -> DataFrame:
+        """Rows that were derived from :meth:`values` and still have the ``key``, with their catalogue columns."""
+        return rows.join(self.catalog, list(self.key))
 
     def cells(self, *labels: str) -> DataFrame:
         """One row per month and combination of labels; the largest value where series share it."""
         return self.labelled().groupBy(*labels, "month_start").agg(F.max("value").alias("value"))
 
     def spans(self) -> DataFrame:
-        """Every catalogue row with the ``last_month`` of its series, null if it has no fact."""
-        ends = self.sightings.groupBy("vector_id").agg(F.max("month_start").alias("last_month"))
-        return self.catalog.join(ends, "vector_id", "left")
+        """Every catalogue row with the ``last_month`` of its facts, null if it has none."""
+        if self._knows_coverage:
+            return self.catalog
+        ends = self.sightings.groupBy(*self.key).agg(F.max("month_start").alias("last_month"))
+        return self.catalog.join(ends, list(self.key), "left")
 
     def coverage(self) -> DataFrame:
         """Every catalogue row with the columns of :func:`month_sets`, null if it has no fact."""
-        return self.catalog.join(month_sets(self.sightings, "month_start", "vector_id"), "vector_id", "left")
+        if self._knows_coverage:
+            return self.catalog
+        return self.catalog.join(month_sets(self.sightings, "month_start", *self.key), list(self.key), "left")
+
+    def with_coverage(self) -> Facts:
+        """The same facts with their :meth:`coverage` written out as their catalogue, so it takes no further scan."""
+        return self if self._knows_coverage else self.of_series(materialize(self.coverage(), "coverage"))
+
+    @property
+    def _knows_coverage(self) -> bool:
+        return "month_set" in self.catalog.columns
 
     def with_window_end(self, *labels: str) -> Facts:
         """Label each series that has facts with ``window_end``, the newest month of all with these labels.

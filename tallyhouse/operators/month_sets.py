@@ -73,6 +73,27 @@ def month_sets(rows: DataFrame, month: str, *keys: str) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("month_set"),
         )
     )
+    return _with_skipped(sets)
+
+
+def united_sets(sets: DataFrame, key: str, *carried: str) -> DataFrame:
+    """One of :func:`month_sets` per key, from several that share no month. The newest gives the carried columns."""
+
+    def unite(ours: Column, theirs: Column) -> Column:
+        return F.map_zip_with(ours, theirs, lambda _, a, b: F.coalesce(a.bitwiseOR(b), a, b))
+
+    nothing = F.create_map().cast("map<int, bigint>")
+    united = sets.where(F.isnotnull("month_set")).groupBy(key).agg(
+        F.min("first_month").alias("first_month"),
+        F.max("last_month").alias("last_month"),
+        F.sum("months").alias("months"),
+        F.aggregate(F.collect_list("month_set"), nothing, unite).alias("month_set"),
+        *(F.max_by(name, "last_month").alias(name) for name in carried),
+    )
+    return _with_skipped(united)
+
+
+def _with_skipped(sets: DataFrame) -> DataFrame:
     span = month_number("last_month") - month_number("first_month") + 1
     return sets.withColumn("skipped", span - F.col("months"))
 

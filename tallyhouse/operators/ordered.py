@@ -26,9 +26,7 @@ SMALL_GROUP_ROWS = 200_000
 TASK_SHARE = 0.5
 # Sampled rows expected from such a small group; enough to judge its size within a fifth.
 SAMPLE_PER_GROUP = 100
-# These keep the plan small. With more crowded keys, the rest hold under a 1024th of the rows each
-# and take the plain window; with more crowded rows, the stretches get longer.
-MAX_CROWDED_KEYS = 1024
+# This keeps the plan small. With more crowded rows, the stretches get longer.
 MAX_STRETCHES = 8192
 # Stretches reach their tasks by hash, and several short ones even out better than one long one.
 STRETCHES_PER_TASK = 8
@@ -172,8 +170,11 @@ def _sample_fraction() -> float:
 
 
 def _crowded_keys(sample: DataFrame, keys: Sequence[str]) -> dict[object, int]:
-    """The first keys that have an oversized group, each with the number of stretches that it needs."""
-    small = SMALL_GROUP_ROWS * _sample_fraction()
+    """The first keys that have an oversized group, each with the number of stretches that it needs.
+
+    Each fills more than ``TASK_SHARE`` of a task, so the number of tasks bounds how many there can be.
+    """
+    small, tasks = SMALL_GROUP_ROWS * _sample_fraction(), _task_count(sample)
     sizes = (
         sample.groupBy(*keys)
         .count()
@@ -181,12 +182,12 @@ def _crowded_keys(sample: DataFrame, keys: Sequence[str]) -> dict[object, int]:
         .agg(F.grouping_id().alias("overall"), F.max("count").alias("largest"), F.sum("count").alias("rows"))
         .where(F.col("largest") > small)
         .orderBy(F.desc("overall"), F.desc("largest"))
-        .take(1 + MAX_CROWDED_KEYS)
+        .take(1 + math.ceil(tasks / TASK_SHARE))
     )
     if not sizes:
         return {}
     overall, *by_key = sizes
-    limit = max(small, TASK_SHARE * overall.rows / _task_count(sample))
+    limit = max(small, TASK_SHARE * overall.rows / tasks)
     return {
         key: math.ceil(max(rows, STRETCHES_PER_TASK * largest) / limit)
         for key, _, largest, rows in by_key

@@ -1,33 +1,42 @@
 """Loading the waiting fetches into a warehouse that starts from the data folder's landing history."""
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
-from tallyhouse.domain import FULL, INCREMENTAL, NATION
-from tallyhouse.frames import literal_rows
+from tallyhouse.domain import FULL, INCREMENTAL, NATION, SUCCEEDED
+from tallyhouse.frames import literal_rows, stacked
 from tallyhouse.plans.defaults import CHECK_DAY, target_site, target_warehouse
 from tallyhouse.publishing.release import release, release_steps
+from tallyhouse.quality.suite import ERROR_CHECKS, error_counts
 from tallyhouse.session import concurrently
 from tallyhouse.sources.deliveries import Delivery
+from tallyhouse.sources.responses import punctual_responses
 from tallyhouse.sources.tables import read_members, read_table, read_tables, table_path
 from tallyhouse.sources.titles import wrong_titles
 from tallyhouse.warehouse import effects
-from tallyhouse.warehouse.build import build, highest_batch_id
+from tallyhouse.warehouse.build import build
 from tallyhouse.warehouse.load import Load, load
+from tallyhouse.warehouse.retraction import retract, retraction_effects
 from tallyhouse.warehouse.run import RunReport, run
 from tallyhouse.warehouse.store import Warehouse
 
 
+def _built(found: Warehouse, data_dir: str, **build_options) -> Warehouse:
+    """The warehouse, built first if its folder has none."""
+    catalog = read_table(found.spark, data_dir, "series_catalog")
+    return found if found.version else build(found, table_path(data_dir, "observations"), catalog, **build_options)
+
+
 def _prepare(found: Warehouse, data_dir: str, **build_options) -> tuple[Warehouse, Delivery, DataFrame]:
-    """The warehouse, built first if its folder has none, its waiting fetches and the catalogue."""
+    """The built warehouse, its waiting fetches and the catalogue."""
     catalog, responses = read_tables(found.spark, data_dir, "series_catalog", "api_responses")
-    history = table_path(data_dir, "observations")
     warehouse, delivery = concurrently(
-        found.spark,
-        lambda: found if found.version else build(found, history, catalog, **build_options),
-        lambda: Delivery.receive(responses, after=found.last_fetch_id),
+        found.spark, lambda: _built(found, data_dir, **build_options), lambda: found.receive(responses)
     )
     return warehouse, delivery, catalog
 
@@ -49,8 +58,7 @@ def idempotent_reload(spark: SparkSession, data_dir: str, folder: str | None = N
     before, delivery, catalog = _prepare(target_warehouse(spark, folder), data_dir)
     loaded = reloaded = load(before, delivery, catalog, INCREMENTAL)
     if delivery.last_good:
-        again = Load.begin(loaded, [delivery.last_good], INCREMENTAL)
-        reloaded = again.write(delivery.points, catalog).commit().warehouse
+        reloaded = Load.begin(loaded, delivery.only([delivery.last_good]), INCREMENTAL).write().commit().warehouse
     return effects.table_sizes({"before": before, "loaded": loaded, "reloaded": reloaded})
 
 
@@ -62,30 +70,29 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, folder: str | No
     ledger = read_table(spark, data_dir, "load_batches")
     warehouse, delivery, catalog = _prepare(target_warehouse(spark, folder), data_dir, ledger=ledger)
     if last := delivery.last_good:
-        earlier = delivery.where(lambda fetch: fetch.fetch_id < last.fetch_id)
+        earlier = delivery.only(fetch for fetch in delivery.fetches if fetch.fetch_id < last.fetch_id)
         warehouse = load(warehouse, earlier, catalog, INCREMENTAL)
-        Load.begin(warehouse, [last], INCREMENTAL).write(delivery.points, catalog)
+        Load.begin(warehouse, delivery.only([last]), INCREMENTAL).write()
 
     warehouse, delivery, catalog = _prepare(Warehouse.open(spark, warehouse.folder.uri()), data_dir)
     return effects.landed_by_fetch(load(warehouse, delivery, catalog, INCREMENTAL))
 
 
-def _run(found: Warehouse, data_dir: str, as_of: date, full_refresh: bool = False, **build_options) -> RunReport:
-    title_inputs = read_tables(found.spark, data_dir, "series_catalog", "series_info", "api_responses")
-    stopped = wrong_titles(*title_inputs, after=found.last_fetch_id)
-    return run(*_prepare(found, data_dir, **build_options), stopped, as_of, full_refresh)
+def _run(found: Warehouse, data_dir: str, as_of: date, mode: str | None = None, **build_options) -> RunReport:
+    catalog, info, responses = read_tables(found.spark, data_dir, "series_catalog", "series_info", "api_responses")
+    stopped = wrong_titles(catalog, info, found.unconsumed(responses))
+    return run(*_prepare(found, data_dir, **build_options), stopped, as_of, mode)
 
 
 def run_load_and_check(
     spark: SparkSession, data_dir: str, folder: str | None = None, full_refresh: bool = False, as_of: date = CHECK_DAY
 ) -> DataFrame:
-    """Verify, land and load the waiting fetches and check the result; returns each fetch's outcome.
+    """Verify, land, load and check the waiting fetches; returns each one's outcome.
 
-    Batch ids go on from the ledger. The ``run`` command does the same and gives an exit status.
+    Batch ids go on from the ledger and the landing table. The ``run`` command does the same and gives an exit status.
     """
     ledger = read_table(spark, data_dir, "load_batches")
-    found = target_warehouse(spark, folder)
-    report = _run(found, data_dir, as_of, full_refresh, ledger=ledger, last_batch_id=highest_batch_id(ledger))
+    report = _run(target_warehouse(spark, folder), data_dir, as_of, FULL if full_refresh else None, ledger=ledger)
     return literal_rows(spark, report.outcomes, schemas.OUTCOMES)
 
 
@@ -102,3 +109,64 @@ def scheduled_release(
     report = _run(target_warehouse(spark, folder), data_dir, as_of, ledger=ledger, members=members)
     files = release(target_site(spark, out), report, nation)
     return literal_rows(spark, release_steps(report, files), schemas.RELEASE_STEPS)
+
+
+def check_after_each_fetch(
+    spark: SparkSession, data_dir: str, folder: str | None = None, as_of: date = CHECK_DAY
+) -> DataFrame:
+    """Load a backlog of fetches; returns the violations right after each, so that no correction hides a bad load."""
+    report = run(*_prepare(target_warehouse(spark, folder), data_dir), {}, as_of, INCREMENTAL)
+    judged = (
+        SimpleNamespace(fetch_id=it.fetch_id, **error_counts(it.verdicts), passed=it.passed)
+        for it in report.outcomes
+        if it.status == SUCCEEDED
+    )
+    counts = dict.fromkeys(("fetch_id", *ERROR_CHECKS), schemas.BIGINT)
+    return literal_rows(spark, judged, StructType(schemas.required(**counts, passed=schemas.BOOLEAN)))
+
+
+def load_late_responses(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    grace: timedelta = timedelta(hours=12),
+    as_of: date = CHECK_DAY,
+) -> DataFrame:
+    """Run once on the responses that came in time and once on all; returns what each run did with each fetch.
+
+    The second run knows only the folder and the inputs. It lands the late points that no newer fetch has brought.
+    """
+    catalog, responses = read_tables(spark, data_dir, "series_catalog", "api_responses")
+    folder = _built(target_warehouse(spark, folder), data_dir).folder.uri()
+
+    def outcomes(number: int, arrived: DataFrame) -> DataFrame:
+        warehouse = Warehouse.open(spark, folder)
+        report = run(warehouse, warehouse.receive(arrived), catalog, {}, as_of, INCREMENTAL)
+        return literal_rows(spark, report.outcomes, schemas.LATE_OUTCOMES).select(F.lit(number).alias("run"), "*")
+
+    return stacked([outcomes(1, punctual_responses(responses, grace)), outcomes(2, responses)])
+
+
+def load_after_catalog_change(
+    spark: SparkSession, data_dir: str, folder: str | None = None, as_of: date = CHECK_DAY
+) -> DataFrame:
+    """Run with the next edition of the catalogue; returns every fact with its labels, keys and what befell it.
+
+    Facts keep the labels that they were inserted under, and those of unlisted series stay as they are.
+    """
+    warehouse, delivery, _ = _prepare(target_warehouse(spark, folder), data_dir, members=read_members(spark, data_dir))
+    report = run(warehouse, delivery, read_table(spark, data_dir, "next_catalog"), {}, as_of, INCREMENTAL)
+    return effects.facts_with_actions(report.warehouse)
+
+
+def retract_batches(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    since: datetime = datetime(2025, 5, 15, tzinfo=UTC),
+    before: datetime = datetime(2025, 6, 15, tzinfo=UTC),
+) -> DataFrame:
+    """Take back the batches that started within a span of time; returns the facts that had a version in them."""
+    warehouse = _built(target_warehouse(spark, folder), data_dir, ledger=read_table(spark, data_dir, "load_batches"))
+    batches = warehouse.ledger().where((F.col("started_at") >= since) & (F.col("started_at") < before))
+    return retraction_effects(retract(warehouse, batches), batches)

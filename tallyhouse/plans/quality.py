@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.facts import Facts
 from tallyhouse.plans.defaults import CHECK_DAY
 from tallyhouse.quality import audits, checks, suite
 from tallyhouse.sources.tables import LAYOUTS, read_facts, read_members, read_table, read_tables
@@ -70,6 +71,12 @@ def check_industries_sum_to_total(spark: SparkSession, data_dir: str) -> DataFra
     return checks.industries_sum_to_total(read_facts(spark, data_dir))
 
 
+def check_regions_sum_to_nation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the partner feed in which a nation's regions do not add up to its own count."""
+    partner_tables = read_tables(spark, data_dir, "partner_observations", "partner_catalog")
+    return checks.regions_sum_to_nation(Facts.from_landing(*partner_tables))
+
+
 def reconciliation_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close each geography has come to the limits of the two reconciling checks."""
     return checks.reconciliation_margins(read_facts(spark, data_dir))

@@ -22,6 +22,7 @@ counted AS (
 )
 SELECT fetch_id, status,
     if(status = 'stopped', NULL,
-        (FROM next_batch) - 1 + count(*) FILTER (status <> 'stopped') OVER (ORDER BY fetch_id)) AS batch_id,
+        (SELECT coalesce(max(batch_id), 0) FROM (FROM load_batches UNION ALL BY NAME FROM observations))
+            + count(*) FILTER (status <> 'stopped') OVER (ORDER BY fetch_id)) AS batch_id,
     rows_landed, facts_inserted, facts_revised, facts_inserted + facts_revised > 0 AS changed
 FROM judged LEFT JOIN counted USING (fetch_id)

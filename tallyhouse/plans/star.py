@@ -13,7 +13,7 @@ from tallyhouse.sources.tables import read_members, read_table, read_tables, tab
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.warehouse import upkeep
 from tallyhouse.warehouse.build import build, highest_batch_id
-from tallyhouse.warehouse.store import CALENDAR, FACTS
+from tallyhouse.warehouse.store import CALENDAR, FACTS, LANDING
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -42,13 +42,19 @@ def merge_into_stored_facts(spark: SparkSession, data_dir: str, folder: str | No
 
 
 def backfill_newly_catalogued(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Insert the facts of series that were landed before a catalogue file listed them; returns the table."""
-    landed, catalog, ledger, configs = read_tables(
-        spark, data_dir, "observations", "series_catalog", "load_batches", "catalog_configs"
-    )
-    series = newly_listed(catalog_entries(configs), catalog)
-    filled = upkeep.backfill(target_warehouse(spark, folder), landed, series, highest_batch_id(ledger) + 1)
-    return filled.read(upkeep.BACKFILLED_FACTS)
+    """Load the facts of series that were landed before a catalogue file listed them; returns those facts.
+
+    A folder without a warehouse gets one that holds the landing history and only these series.
+    """
+    catalog, ledger, configs = read_tables(spark, data_dir, "series_catalog", "load_batches", "catalog_configs")
+    series = materialize(newly_listed(catalog_entries(configs), catalog), "newly-listed")
+    warehouse = target_warehouse(spark, folder)
+    batch_id = max(warehouse.last_batch_id, highest_batch_id(ledger)) + 1
+    if not warehouse.version:
+        history = warehouse.adopt(LANDING, table_path(data_dir, "observations"))
+        warehouse = warehouse.adding(history).commit(last_batch_id=highest_batch_id(history.rows, ledger))
+    facts = upkeep.add_series(warehouse, series, batch_id)
+    return facts.join(series, "vector_id").select(*FACT_KEY, "config_id", *facts.drop(*FACT_KEY).columns)
 
 
 def load_dimension_members(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyhouse.streaming.sink import StreamJob
 from tallyhouse.warehouse.store import LEDGER
 
 # For jobs that take rows in any order. The others take all waiting files at once, because the
-# files of a backlog need not be in batch order.
+# files of a backlog need not be in batch order. Where they are, ``max_bytes`` cuts it up.
 MICRO_BATCH_BYTES = 256 << 30
 
 
@@ -39,18 +39,23 @@ def stream_release_day_counts(spark: SparkSession, data_dir: str, folder: str |
 def stream_rate_consistency(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The unemployment rates that contradict the counts of their own batch."""
     landed = stream_table(spark, data_dir, "observations", MICRO_BATCH_BYTES)
-    return _caught_up(rate_consistency.start, landed, data_dir, folder, rate_consistency.VIOLATIONS)
+    findings = _caught_up(rate_consistency.start, landed, data_dir, folder, rate_consistency.FINDINGS)
+    return rate_consistency.violations(findings)
 
 
-def stream_revision_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_revision_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None, max_bytes: int | None = None
+) -> DataFrame:
     """Alerts on rates that a batch moved by half a point or more, suppressed or released."""
-    landed = stream_table(spark, data_dir, "observations")
+    landed = stream_table(spark, data_dir, "observations", max_bytes)
     return _caught_up(revision_alerts.start, landed, data_dir, folder, revision_alerts.ALERTS)
 
 
-def stream_load_responses(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_load_responses(
+    spark: SparkSession, data_dir: str, folder: str | None = None, max_bytes: int | None = None
+) -> DataFrame:
     """Load arriving responses into a warehouse that starts empty; returns its ledger."""
-    responses = stream_table(spark, data_dir, "api_responses")
+    responses = stream_table(spark, data_dir, "api_responses", max_bytes)
     return _caught_up(response_loader.start, responses, data_dir, folder, LEDGER).select(
         "fetch_id", "batch_id", "mode", "latest_n", "status", "rows_landed", "facts_inserted", "facts_revised"
     )

@@ -1,12 +1,12 @@
 """The gate between a run and the public, and the account of a release."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from tallyhouse.domain import NATION
 from tallyhouse.publishing.dashboard import publish_warehouse
 from tallyhouse.publishing.site import Site
-from tallyhouse.quality.suite import may_publish
+from tallyhouse.quality.suite import Verdict, may_publish
 from tallyhouse.warehouse.run import RunReport
 
 
@@ -36,7 +36,13 @@ def release_steps(report: RunReport, files: int) -> Iterator[Step]:
     for it in report.outcomes:
         detail = it.error or f"{it.facts_inserted} facts inserted, {it.facts_revised} revised"
         yield Step("load", f"fetch {it.fetch_id}", it.status, it.rows_landed, detail)
+        if failing := _failed_checks(it.verdicts):
+            yield Step("check", f"fetch {it.fetch_id}", "FAIL", None, failing)
     for verdict in report.verdicts:
         yield Step("check", verdict.check_name, verdict.status, verdict.violations, verdict.description)
-    failed = ", ".join(verdict.check_name for verdict in report.verdicts if not may_publish([verdict]))
+    failed = _failed_checks(report.verdicts)
     yield Step("publish", "site", "withheld" if failed else "published", files, failed or None)
+
+
+def _failed_checks(verdicts: Sequence[Verdict]) -> str:
+    return ", ".join(verdict.check_name for verdict in verdicts if not may_publish([verdict]))

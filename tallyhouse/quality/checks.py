@@ -10,13 +10,14 @@ from tallyhouse.functions.dates import is_month_start
 from tallyhouse.functions.labels import is_headline, is_industry_employment, measures, value_of
 from tallyhouse.functions.numbers import SLACK, rounded
 from tallyhouse.operators.facts import Facts
-from tallyhouse.operators.month_sets import present_months, skipped_months
+from tallyhouse.operators.month_sets import present_months, skipped_months, united_sets
 
 # A month is released about five weeks after it ends, so the newest is rarely older than this.
 MAX_AGE_DAYS = 75
 # Counts and rates are published rounded, so figures derived from them differ a little.
 RATE_TOLERANCE_POINTS = 0.1
 SUM_TOLERANCE_SHARE = 0.005
+RATE_RANGE = (0, 100)
 
 RATE_OPERANDS = {"rate": UNEMPLOYMENT_RATE, "unemployed": UNEMPLOYMENT, "labour_force": LABOUR_FORCE}
 
@@ -58,15 +59,24 @@ def fact_grain_unique(facts: Facts) -> DataFrame:
 
 def monthly_gaps(facts: Facts) -> DataFrame:
     """The months that a series skips between its first and last. A suppressed value is no gap."""
-    return skipped_months(facts.coverage(), "vector_id", "geography")
+    sets = facts.coverage()
+    if facts.key != ("vector_id",):
+        # A relabelled series has a row for each of its labellings.
+        sets = united_sets(sets, "vector_id", "geography")
+    return skipped_months(sets, "vector_id", "geography")
+
+
+def rate_is_impossible() -> Column:
+    """Whether a labelled value is a rate below 0 or above 100 percent."""
+    return F.col("is_rate") & ~F.col("value").between(*RATE_RANGE)
 
 
 def rates_in_range(facts: Facts) -> DataFrame:
     """The rates below 0 or above 100 percent."""
-    suspects = facts.where(F.col("is_rate")).ever(~F.col("value").between(0, 100))
-    # Taken from the catalogue row, the limit is applied in the join and does not hold the suspects back.
-    ceiling = F.when(F.col("is_rate"), 100)
-    impossible = suspects.labelled().where(~F.col("value").between(0, ceiling))
+    suspects = facts.where(F.col("is_rate")).ever(~F.col("value").between(*RATE_RANGE))
+    # Taken from the catalogue row, the limits are applied in the join and do not hold the suspects back.
+    floor, ceiling = (F.when(F.col("is_rate"), limit) for limit in RATE_RANGE)
+    impossible = suspects.labelled().where(~F.col("value").between(floor, ceiling))
     return impossible.select("vector_id", "month_start", "geography", "indicator", "value")
 
 
@@ -80,7 +90,8 @@ def rate_operands() -> list[Column]:
     return [value_of(is_headline() & measures(label)).alias(name) for name, label in RATE_OPERANDS.items()]
 
 
-def _sum_operands() -> list[Column]:
+def sum_operands() -> list[Column]:
+    """Aggregates: a group's employment summed over its industries, and its published total."""
     return [
         F.sum(F.when(is_industry_employment(), F.col("value"))).alias("industry_sum"),
         value_of(is_headline() & measures(EMPLOYMENT)).alias("total"),
@@ -91,8 +102,8 @@ def _derived_rate() -> Column:
     return F.try_divide(100 * F.col("unemployed"), F.col("labour_force"))
 
 
-def _excess_share() -> Column:
-    return F.try_divide("industry_sum", "total") - 1
+def _excess_share(parts: str = "industry_sum") -> Column:
+    return F.try_divide(parts, "total") - 1
 
 
 def rate_is_inconsistent() -> Column:
@@ -102,28 +113,55 @@ def rate_is_inconsistent() -> Column:
     return known & ((F.col("labour_force") == 0) | too_far)
 
 
+def sum_is_off(parts: str = "industry_sum") -> Column:
+    """Whether a sum of parts and the ``total`` are both known and contradict each other."""
+    too_far = F.abs(_excess_share(parts)) > SUM_TOLERANCE_SHARE + SLACK
+    return F.isnotnull(parts) & ((F.col("total") == 0) | too_far)
+
+
+def month_operands(facts: Facts) -> DataFrame:
+    """One row per geography and month, with the :func:`rate_operands` and the :func:`sum_operands`."""
+    return facts.labelled().groupBy("geography", "month_start").agg(*rate_operands(), *sum_operands())
+
+
+def inconsistent_rates(months: DataFrame) -> DataFrame:
+    """Those of the :func:`month_operands` whose unemployment rate is not unemployment divided by labour force."""
+    derived = rounded(_derived_rate(), 2).alias("derived_rate")
+    return months.where(rate_is_inconsistent()).select("geography", "month_start", *RATE_OPERANDS, derived)
+
+
+def unbalanced_sums(months: DataFrame) -> DataFrame:
+    """Those of the :func:`month_operands` whose industries do not add up to their total."""
+    excess = rounded(100 * _excess_share(), 2).alias("diff_pct")
+    return months.where(sum_is_off()).select("geography", "month_start", "industry_sum", "total", excess)
+
+
 def unemployment_rate_consistent(facts: Facts) -> DataFrame:
     """The months whose published unemployment rate is not unemployment divided by labour force."""
-    return (
-        facts.where(is_headline() & measures(*RATE_OPERANDS.values()))
-        .labelled()
-        .groupBy("geography", "month_start")
-        .agg(*rate_operands())
-        .where(rate_is_inconsistent())
-        .withColumn("derived_rate", rounded(_derived_rate(), 2))
-    )
+    return inconsistent_rates(month_operands(facts.where(is_headline() & measures(*RATE_OPERANDS.values()))))
 
 
 def industries_sum_to_total(facts: Facts) -> DataFrame:
     """The months whose industries do not add up to the total employment of another source table."""
-    too_far = F.abs(_excess_share()) > SUM_TOLERANCE_SHARE + SLACK
+    return unbalanced_sums(month_operands(facts.where(measures(EMPLOYMENT))))
+
+
+def regions_sum_to_nation(facts: Facts) -> DataFrame:
+    """The cells in which the counts of a ``nation``'s regions do not add up to its own.
+
+    Regions without a value are left out of the sum, and a cell without a national or any regional value passes.
+    """
+    cell, national = ("nation", "indicator", "industry", "month_start"), F.col("geography") == F.col("nation")
+    regional = F.when(~national, F.col("summed"))
     return (
-        facts.where(measures(EMPLOYMENT))
+        facts.where(~F.col("is_rate"))
         .labelled()
-        .groupBy("geography", "month_start")
-        .agg(*_sum_operands())
-        .where(F.isnotnull("industry_sum") & ((F.col("total") == 0) | too_far))
-        .withColumn("diff_pct", rounded(100 * _excess_share(), 2))
+        .groupBy(*cell, "geography")
+        .agg(F.sum("value").alias("summed"), F.max("value").alias("value"))
+        .groupBy(*cell)
+        .agg(F.count(regional).alias("regions"), F.sum(regional).alias("region_sum"), value_of(national).alias("total"))
+        .where(sum_is_off("region_sum"))
+        .withColumn("diff_pct", rounded(100 * _excess_share("region_sum"), 2))
     )
 
 
@@ -131,10 +169,7 @@ def reconciliation_margins(facts: Facts) -> DataFrame:
     """Per geography, how close the two reconciling checks have come to their limits."""
     gaps = {"rate_points": F.col("rate") - _derived_rate(), "industry_pct": 100 * _excess_share()}
     return (
-        facts.where(measures(EMPLOYMENT, *RATE_OPERANDS.values()))
-        .labelled()
-        .groupBy("geography", "month_start")
-        .agg(*rate_operands(), *_sum_operands())
+        month_operands(facts.where(measures(EMPLOYMENT, *RATE_OPERANDS.values())))
         .withColumns({name: rounded(F.abs(gap), 2) for name, gap in gaps.items()})
         .unpivot(["geography", "month_start"], list(gaps), "measure", "gap")
         .where(F.isnotnull("gap"))

@@ -52,7 +52,8 @@ LOAD_BATCHES = StructType(
 
 LEDGER = StructType(
     LOAD_BATCHES.fields
-    + optional(fetch_id=BIGINT, rows_landed=BIGINT, facts_inserted=BIGINT, facts_revised=BIGINT, error=STRING)
+    + optional(fetch_id=BIGINT, rows_landed=BIGINT, facts_inserted=BIGINT, facts_revised=BIGINT)
+    + optional(rows_superseded=BIGINT, error=STRING)
 )
 
 SERIES_CATALOG = StructType(
@@ -61,6 +62,8 @@ SERIES_CATALOG = StructType(
     + required(unit=STRING, is_rate=BOOLEAN)
 )
 
+PARTNER_CATALOG = StructType(SERIES_CATALOG.fields + required(nation=STRING))
+
 API_RESPONSES = StructType(
     required(response_id=BIGINT, fetch_id=BIGINT, received_at=INSTANT) + optional(body=STRING)
 )
@@ -116,11 +119,24 @@ DIM_INDUSTRY = StructType(
     required(industry_key=BIGINT, industry_name=STRING) + optional(naics_code=STRING, sector=STRING)
 )
 
+CONSUMED_RESPONSES = StructType(required(fetch_id=BIGINT, response_id=BIGINT, accepted=BOOLEAN))
+
+RETRACTED_BATCHES = StructType(required(batch_id=BIGINT, retracted_in=BIGINT))
+
+RETRACTED_FACTS = StructType(required(vector_id=BIGINT, date_key=INT, retracted_in=BIGINT) + optional(old_value=DOUBLE))
+
 OUTCOMES = StructType(
     required(fetch_id=BIGINT, status=STRING)
     + optional(batch_id=BIGINT, rows_landed=BIGINT, facts_inserted=BIGINT, facts_revised=BIGINT, changed=BOOLEAN)
 )
 
+LATE_OUTCOMES = StructType(
+    required(fetch_id=BIGINT, responses=BIGINT, status=STRING)
+    + optional(rows_landed=BIGINT, rows_superseded=BIGINT, facts_inserted=BIGINT, facts_revised=BIGINT)
+)
+
+PUBLISHED_DOWNLOADS = StructType(required(release=INT, download=STRING, path=STRING, row_count=BIGINT))
+
 RELEASE_STEPS = StructType(
     required(step=STRING, subject=STRING, status=STRING) + optional(amount=BIGINT, detail=STRING)
 )

@@ -118,8 +118,12 @@ def rejected_files(entries: DataFrame) -> DataFrame:
 
 def series_table(entries: DataFrame, rejected: DataFrame) -> DataFrame:
     """The catalogue rows of the files that were not rejected, with unit and rate flag."""
+    return _as_series(entries.join(rejected, "config_id", "left_anti"))
+
+
+def _as_series(entries: DataFrame) -> DataFrame:
     is_rate = measures(*RATE_INDICATORS)
-    return entries.join(rejected, "config_id", "left_anti").select(
+    return entries.select(
         "vector_id",
         "config_id",
         "table_id",
@@ -149,6 +153,7 @@ def catalog_from_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def newly_listed(entries: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The series that files list and the catalogue lacks, each with the first file that lists it."""
+    """The series that files list and the catalogue lacks, each as the first file that lists it describes it."""
     unknown = entries.where(F.isnotnull("vector_id")).join(catalog, "vector_id", "left_anti")
-    return unknown.groupBy("vector_id").agg(F.min("config_id").alias("config_id"))
+    first = F.min(F.struct("config_id", *(it for it in entries.columns if it not in ("config_id", "vector_id"))))
+    return _as_series(unknown.groupBy("vector_id").agg(first.alias("first")).select("vector_id", "first.*"))

@@ -2,44 +2,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from tallyhouse.sources.responses import FAULTS, data_points, fetch_verdicts, later_fetches, parse_responses
+from tallyhouse.domain import RESPONSE
+from tallyhouse.sources.responses import FAULTS, data_points, fetch_verdicts, parse_responses, waiting_responses
 from tallyhouse.storage.scratch import materialize
 
+REJECTED_BEFORE = "earlier responses of this fetch were rejected"
+
 
 @dataclass(frozen=True)
 class Fetch:
-    """One download, and the ``fault`` that keeps it from being loaded, if it has one."""
+    """One download, how many new ``responses`` it has, and the ``fault`` that keeps them from being loaded, if any."""
 
     fetch_id: int
+    responses: int
     fault: str | None = None
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The data ``points`` of some fetches, and one small record per fetch, oldest first."""
+    """The new, parsed ``responses`` of some fetches, and one small record per fetch, oldest first."""
 
-    points: DataFrame
+    responses: DataFrame
     fetches: Sequence[Fetch]
 
     @classmethod
-    def receive(cls, responses: DataFrame, after: int | None = None) -> Delivery:
-        """Parse and judge the raw responses of the fetches that are later than ``after``."""
-        parsed = materialize(parse_responses(later_fetches(responses, after)), "responses")
+    def receive(cls, responses: DataFrame, consumed: DataFrame | None = None) -> Delivery:
+        """Parse the raw responses that are not ``consumed`` yet, and judge each with all others of its fetch."""
+        waiting = responses if consumed is None else waiting_responses(responses, consumed)
+        parsed = materialize(parse_responses(waiting), "responses")
         verdicts = sorted(fetch_verdicts(parsed).collect(), key=lambda verdict: verdict.fetch_id)
-        return cls(data_points(parsed), [Fetch(it.fetch_id, describe_faults(it)) for it in verdicts])
-
-    def where(self, wanted: Callable[[Fetch], bool]) -> Delivery:
-        """The fetches that meet a condition."""
-        return replace(self, fetches=[fetch for fetch in self.fetches if wanted(fetch)])
+        delivery = cls(parsed, [Fetch(it.fetch_id, it.responses, describe_faults(it)) for it in verdicts])
+        return delivery if consumed is None else delivery._without(consumed)
+
+    def _without(self, consumed: DataFrame) -> Delivery:
+        earlier = consumed.where(F.col("fetch_id").isin([fetch.fetch_id for fetch in self.fetches]))
+        was_accepted = dict(earlier.groupBy("fetch_id").agg(F.bool_and("accepted")).collect())
+        if not was_accepted:
+            return self
+        new = self.responses.join(earlier, list(RESPONSE), "left_anti")
+        counts = dict(new.groupBy("fetch_id").count().collect())
+        faults = {fetch_id: REJECTED_BEFORE for fetch_id, accepted in was_accepted.items() if not accepted}
+        return Delivery(
+            new, [Fetch(it.fetch_id, counts[it.fetch_id], it.fault or faults.get(it.fetch_id)) for it in self.fetches]
+        )
+
+    def only(self, fetches: Iterable[Fetch]) -> Delivery:
+        """Some of the fetches, with their responses."""
+        fetches = list(fetches)
+        return Delivery(self.responses.where(F.col("fetch_id").isin([it.fetch_id for it in fetches])), fetches)
 
-    def after(self, fetch_id: int | None) -> Delivery:
-        """The fetches later than this one; all of them if there is none."""
-        return self.where(lambda fetch: fetch_id is None or fetch.fetch_id > fetch_id)
+    @property
+    def points(self) -> DataFrame:
+        """The data points of the responses."""
+        return data_points(self.responses)
 
     @property
     def last_good(self) -> Fetch | None:

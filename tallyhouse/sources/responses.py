@@ -4,11 +4,14 @@ A *response* is one JSON body, a list of ``{status, object}`` elements with one
 *fetch* is all responses of one download, and is loaded whole or not at all.
 """
 
+from datetime import timedelta
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.domain import POINT, SUCCESS
+from tallyhouse.domain import POINT, RESPONSE, SUCCESS
+from tallyhouse.operators.skew import attached
 
 # A data point's keys in the service's JSON, with their landing columns and types.
 POINT_FIELDS = {
@@ -73,9 +76,17 @@ def _response_key(path: Column) -> list[Column]:
     ]
 
 
-def later_fetches(rows: DataFrame, fetch_id: int | None) -> DataFrame:
-    """The rows of the fetches after this one; all rows if there is none. The others are not even read."""
-    return rows if fetch_id is None else rows.where(F.col("fetch_id") > fetch_id)
+def waiting_responses(responses: DataFrame, consumed: DataFrame) -> DataFrame:
+    """All responses of the fetches that have one which is not consumed yet. Other bodies are not even read."""
+    waiting = responses.join(consumed, list(RESPONSE), "left_anti").select("fetch_id").distinct()
+    return responses.where(F.col("fetch_id").isin([row.fetch_id for row in waiting.collect()]))
+
+
+def punctual_responses(responses: DataFrame, grace: timedelta) -> DataFrame:
+    """The responses that were received at most so long after the earliest of their fetch."""
+    received = F.unix_micros("received_at")
+    ends = responses.groupBy("fetch_id").agg((F.min(received) + grace // timedelta(microseconds=1)).alias("due"))
+    return attached(responses, ends, "fetch_id").where(received <= F.col("due")).select(*responses.columns)
 
 
 def elements(body: Column, object_type: str = "string") -> Column:
@@ -87,11 +98,13 @@ def _exactly(text: Column, kind: str) -> Column:
     """A JSON text as a value of the given type; null unless it is exactly one such value.
 
     Spark's parser would take a lone object for a list and ignore whatever follows a value. Inside an
-    envelope with a closing field it does neither.
+    envelope with a closing field it does neither, unless the text goes on as that envelope could. A text that
+    does so with an object cannot do it with a list, so it must also be the one element of a list.
     """
     envelope = F.concat(F.lit('{"content":'), text, F.lit(',"closed":true}'))
     parsed = F.array(F.from_json(envelope, f"content {kind}, closed boolean, {MISFIT} string", STRICT_JSON))
-    return F.get(F.filter(parsed, lambda it: it["closed"] & it[MISFIT].isNull()), 0)["content"]
+    stands_alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.get(F.filter(parsed, lambda it: it["closed"] & it[MISFIT].isNull() & stands_alone), 0)["content"]
 
 
 def _failed(element: Column) -> Column:

@@ -10,6 +10,9 @@ LAYOUTS = {
     "observations": schemas.OBSERVATIONS,
     "load_batches": schemas.LOAD_BATCHES,
     "series_catalog": schemas.SERIES_CATALOG,
+    "next_catalog": schemas.SERIES_CATALOG,
+    "partner_catalog": schemas.PARTNER_CATALOG,
+    "partner_observations": schemas.OBSERVATIONS,
     "api_responses": schemas.API_RESPONSES,
     "series_info": schemas.SERIES_INFO,
     "catalog_configs": schemas.CATALOG_CONFIGS,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import SUCCESS
 from tallyhouse.functions.labels import is_headline
-from tallyhouse.sources.responses import STRICT_JSON, elements, later_fetches
+from tallyhouse.sources.responses import STRICT_JSON, elements
 
 # The publisher's title formats, for geography and indicator and for geography and industry.
 HEADLINE_TITLE = "%s;%s;Total - Gender;15 years and over;Estimate;Seasonally adjusted"
@@ -78,7 +78,7 @@ def title_summary(catalog: DataFrame, info: DataFrame, fetches: DataFrame) -> Da
     )
 
 
-def wrong_titles(catalog: DataFrame, info: DataFrame, fetches: DataFrame, after: int | None = None) -> dict[int, int]:
-    """The fetches later than ``after`` that fail verification, each with its number of faulty series."""
-    summary = title_summary(catalog, later_fetches(info, after), later_fetches(fetches, after))
+def wrong_titles(catalog: DataFrame, info: DataFrame, fetches: DataFrame) -> dict[int, int]:
+    """The fetches that fail verification, each with its number of faulty series. Older answers are not read."""
+    summary = title_summary(catalog, info.where(F.col("fetch_id") >= fetches.agg(F.min("fetch_id")).scalar()), fetches)
     return dict(summary.where(F.col("problems") > 0).select("fetch_id", "problems").collect())

@@ -1,8 +1,8 @@
 """Parquet tables that change together or not at all.
 
-A write adds a new folder of files, a *part*, and never touches an old one. A commit is a small
-numbered file that lists the parts of every table, and readers see only what a commit lists. So a job
-that dies leaves nothing visible, and a reader keeps a consistent view while a load goes on.
+A write adds a new folder of files, a *part*, to each partition that it has rows for, and never touches an
+old one. A commit is a small numbered file that lists the parts of every table, and readers see only what a
+commit lists. So a job that dies leaves nothing visible, and a reader keeps a consistent view while a load goes on.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from io import BytesIO
-from itertools import groupby
+from itertools import groupby, zip_longest
 from typing import Self
 from uuid import uuid4
 
@@ -24,11 +24,11 @@ from tallyhouse.frames import arrow_rows, no_rows, stacked
 from tallyhouse.storage.files import Folder
 
 COMMITS = "_commits"
-# Beyond this many parts a table's newest are merged, up to the first that dwarfs them by this factor.
+# Beyond this many parts a partition's newest are merged, up to the first that dwarfs them by this factor.
+# Upserts are also merged into their partition's first part as soon as it no longer dwarfs them.
 MAX_PARTS = 12
 MERGE_FACTOR = 4
-# Up to this size, the keys of a table's later parts are few enough for Spark to broadcast.
-MAX_OVERLAY_BYTES = 16 << 20
+PARTITION_FOLDER = "partition"
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -40,13 +40,15 @@ class Table:
     """A stored table.
 
     In an ``upserted`` table, a row replaces the row with the same ``key`` in earlier parts, and files
-    are sorted by the key's first column so that looking rows up can skip most of them.
+    are sorted by the key's first column so that looking rows up can skip most of them. ``partition``
+    is SQL on the key with few integer values, such as a year. Partitions are looked up and rewritten one by one.
     """
 
     name: str
     layout: StructType
     key: tuple[str, ...]
     upserted: bool = False
+    partition: str | None = None
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ class Part:
     """Written rows of a table, which no reader sees until a commit lists them."""
 
     table: Table
-    path: str
+    paths: Sequence[str]
     rows: DataFrame
 
 
@@ -81,11 +83,11 @@ class Snapshot:
         return cls(spark, folder, version, **listed)
 
     def read(self, table: Table) -> DataFrame:
-        """A table's rows. Small upserts are laid over the first part without shuffling it."""
+        """A table's rows. Upserts are laid over the first part of their partition; others are just scanned."""
         return self._read(table, self.parts.get(table.name, ()))
 
     def has_parts(self, table: Table) -> bool:
-        """Whether anything was written to a table, if only an empty part. This takes no Spark job."""
+        """Whether a table has a part, if only an empty one. This takes no Spark job."""
         return bool(self.parts.get(table.name))
 
     def is_empty(self, table: Table) -> bool:
@@ -93,37 +95,47 @@ class Snapshot:
         return not self.has_parts(table) or self._scan(table, self.parts[table.name]).isEmpty()
 
     def matching(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """The rows of an upserted table whose key is in ``wanted``. The scan skips what sorts before them."""
-        paths = self.parts.get(table.name)
+        """The rows of an upserted table whose key is in ``wanted``.
+
+        Only their partitions are read, and there the scan skips what sorts before them.
+        """
+        paths = self._paths_holding(table, wanted)
         if not paths:
             return no_rows(self.spark, table.layout)
         # Only a lower bound: Spark would merge two subqueries into one that cannot reach the scan.
         recent = F.col(table.key[0]) >= wanted.agg(F.min(table.key[0])).scalar()
-        found = self._numbered(table, paths).where(recent).join(wanted, list(table.key), "left_semi")
-        return _newest(found, table) if len(paths) > 1 else found.drop("_part")
+        layers = _layers(_partitions(table, paths).values())
+        found = self._numbered(table, layers).where(recent).join(wanted, list(table.key), "left_semi")
+        return _newest(found, table) if len(layers) > 1 else found.drop("_layer")
 
     def write(self, table: Table, rows: DataFrame) -> Part:
-        """Write rows as a new part."""
-        path = self._new_path(table)
-        arranged = rows.sortWithinPartitions(table.key[0]) if table.upserted else rows
-        arranged.selectExpr(*table.layout.names).write.parquet(self.folder.uri(path))
-        return Part(table, path, self._scan(table, [path]))
+        """Write rows as a new part of each partition that they fall into."""
+        path, rows = self._new_path(table), rows.selectExpr(*table.layout.names)
+        if table.partition:
+            placed = rows.withColumn(PARTITION_FOLDER, F.expr(table.partition))
+            arranged = placed.sortWithinPartitions(PARTITION_FOLDER, table.key[0])
+            arranged.write.partitionBy(PARTITION_FOLDER).parquet(self.folder.uri(path))
+            paths = [f"{path}/{name}" for name in self.folder.names(f"{path}/{PARTITION_FOLDER}=*")]
+        else:
+            (rows.sortWithinPartitions(table.key[0]) if table.upserted else rows).write.parquet(self.folder.uri(path))
+            paths = [path]
+        return Part(table, paths, self._scan(table, paths))
 
     def write_records(self, table: Table, records: Iterable[object]) -> Part:
         """Write a job's few records of itself as a new part. This works also when no executor does."""
         path, file = self._new_path(table), BytesIO()
         parquet.write_table(arrow_rows(records, table.layout), file)
         self.folder.write_bytes(f"{path}/records.parquet", file.getvalue())
-        return Part(table, path, self._scan(table, [path]))
+        return Part(table, [path], self._scan(table, [path]))
 
     def adopt(self, table: Table, path: str) -> Part:
         """Take Parquet files that lie elsewhere as a part, without copying. They must never change."""
         uri = Folder(self.spark, path).uri()
-        return Part(table, uri, self._scan(table, [uri]))
+        return Part(table, [uri], self._scan(table, [uri]))
 
     def adding(self, *parts: Part) -> Self:
         """A draft in which each of these parts follows the others of its table."""
-        added = {part.table.name: [*self.parts.get(part.table.name, ()), part.path] for part in parts}
+        added = {part.table.name: [*self.parts.get(part.table.name, ()), *part.paths] for part in parts}
         return replace(self, parts={**self.parts, **added})
 
     def replacing(self, *parts: Part) -> Self:
@@ -138,23 +150,21 @@ class Snapshot:
         """A draft with those rows added whose key the table lacks, so that a rerun adds none."""
         return self.adding(self.write(table, rows.join(self.read(table), list(table.key), "left_anti")))
 
+    def rewriting(self, table: Table, keys: DataFrame, rows: DataFrame) -> Self:
+        """A draft in which these keys have only the given rows, or none. Only their partitions are rewritten."""
+        paths = self._paths_holding(table, keys)
+        others = self._read(table, paths).join(keys, keys.columns, "left_anti")
+        return self._exchanging(paths, self.write(table, stacked([others, rows])))
+
     def compacting(self, *tables: Table) -> Self:
-        """A draft with the same rows, in which none of these tables has too many parts."""
+        """A draft with the same rows, in which no partition of these tables has too many or too large upserts."""
         draft = self
         for table in tables:
-            paths = self.parts.get(table.name, ())
-            if len(paths) > MAX_PARTS:
-                kept = self._settled_parts(table, paths)
-                merged = self.write(table, self._read(table, paths[kept:]))
-                draft = replace(draft, parts={**draft.parts, table.name: [*paths[:kept], merged.path]})
+            partitions = _partitions(table, self.parts.get(table.name, ())).values()
+            if due := [path for paths in partitions for path in self._due_for_merging(table, paths)]:
+                draft = draft._exchanging(due, self.write(table, self._read(table, due)))
         return draft
 
-    def consolidated(self, table: Table) -> Self:
-        """These tables, after committing an upserted one as a single part if each read of it would shuffle."""
-        if not self._has_large_overlay(self.parts.get(table.name, ())):
-            return self
-        return self.replacing(self.write(table, self.read(table))).commit()
-
     def commit(self, **marks: int) -> Self:
         """Make this draft what readers see."""
         committed = replace(self, version=self.version + 1, marks={**self.marks, **marks})
@@ -175,33 +185,60 @@ class Snapshot:
             for _, alike in groupby(paths, lambda path: _is_adopted(table, path))
         )
 
-    def _numbered(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        return stacked(self._scan(table, [path]).withColumn("_part", F.lit(n)) for n, path in enumerate(paths))
+    def _numbered(self, table: Table, layers: Sequence[Sequence[str]]) -> DataFrame:
+        return stacked(self._scan(table, paths).withColumn("_layer", F.lit(n)) for n, paths in enumerate(layers))
 
     def _read(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        if not table.upserted or len(paths) < 2:
+        partitions = _partitions(table, paths).values()
+        overlaid = [parts for parts in partitions if len(parts) > 1]
+        if not (table.upserted and overlaid):
             return self._scan(table, paths)
-        first, later = self._scan(table, paths[:1]), self._scan(table, paths[1:])
-        upserts = _newest(self._numbered(table, paths[1:]), table) if len(paths) > 2 else later
-        if not self._has_large_overlay(paths) or later.isEmpty():
-            return upserts.unionByName(first.join(later, list(table.key), "left_anti"))
-        # The join has to shuffle, so the rows that sort before all upserts bypass it.
-        exposed = F.col(table.key[0]) >= later.agg(F.min(table.key[0])).first()[0]
-        untouched = first.where(exposed).join(later, list(table.key), "left_anti")
-        return stacked([upserts, untouched, first.where(~exposed)])
-
-    def _has_large_overlay(self, paths: Sequence[str]) -> bool:
-        return sum(map(self.folder.size, paths[1:])) > MAX_OVERLAY_BYTES
-
-    def _settled_parts(self, table: Table, paths: Sequence[str]) -> int:
-        """How many of the oldest parts are adopted, or too large to be worth rewriting."""
+        first, *later = _layers(overlaid)
+        upserts = self._numbered(table, later)
+        untouched = self._scan(table, first).join(upserts, list(table.key), "left_anti")
+        settled = self._scan(table, [parts[0] for parts in partitions if len(parts) == 1])
+        return stacked([settled, untouched, _newest(upserts, table) if len(later) > 1 else upserts.drop("_layer")])
+
+    def _paths_holding(self, table: Table, keys: DataFrame) -> Sequence[str]:
+        """The parts of the partitions that some keys fall into."""
+        paths = self.parts.get(table.name, ())
+        if not (table.partition and paths):
+            return paths
+        wanted = {f"{PARTITION_FOLDER}={row[0]}" for row in keys.selectExpr(table.partition).distinct().collect()}
+        return [path for name, parts in _partitions(table, paths).items() if name in wanted for path in parts]
+
+    def _exchanging(self, paths: Sequence[str], part: Part) -> Self:
+        others = [path for path in self.parts.get(part.table.name, ()) if path not in paths]
+        return replace(self, parts={**self.parts, part.table.name: [*others, *part.paths]})
+
+    def _due_for_merging(self, table: Table, paths: Sequence[str]) -> Sequence[str]:
+        """The newest parts of a partition that should become one. Merging costs a few times what was added."""
+        if table.upserted and len(paths) > 1:
+            first_bytes, *later_bytes = map(self.folder.size, paths)
+            if first_bytes <= MERGE_FACTOR * sum(later_bytes):
+                return paths
+        if len(paths) <= MAX_PARTS:
+            return []
         kept = len(paths) - 2
         merged_bytes = sum(map(self.folder.size, paths[kept:]))
         for path in reversed(paths[:kept]):
             if _is_adopted(table, path) or self.folder.size(path) > MERGE_FACTOR * merged_bytes:
                 break
             kept, merged_bytes = kept - 1, merged_bytes + self.folder.size(path)
-        return kept
+        return paths[kept:]
+
+
+def _partitions(table: Table, paths: Sequence[str]) -> dict[str, list[str]]:
+    """The parts of each partition, oldest first. A table without partitions counts as one."""
+    partitions = {}
+    for path in paths:
+        partitions.setdefault(path.rpartition("/")[2] if table.partition else "", []).append(path)
+    return partitions
+
+
+def _layers(partitions: Iterable[Sequence[str]]) -> list[list[str]]:
+    """The first part of each partition, then the second of those that have one, and so on."""
+    return [list(filter(None, layer)) for layer in zip_longest(*partitions)]
 
 
 def _is_adopted(table: Table, path: str) -> bool:
@@ -213,5 +250,5 @@ def _commit_file(version: int) -> str:
 
 
 def _newest(numbered: DataFrame, table: Table) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_part")))
-    return numbered.withColumn("_place", place).where(F.col("_place") == 1).drop("_part", "_place")
+    place = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_layer")))
+    return numbered.withColumn("_place", place).where(F.col("_place") == 1).drop("_layer", "_place")

@@ -11,7 +11,9 @@ class Folder:
     """A folder on shared storage. Only small files pass through this class; Spark writes the rest."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
         root = self._hadoop_path(str(path))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._fs.makeQualified(root)
@@ -44,9 +46,28 @@ class Folder:
         finally:
             stream.close()
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._fs.exists(self._path(name))
+
     def write_text(self, name: str, text: str) -> None:
-        """Give a small file this content."""
-        self.write_bytes(name, text.encode())
+        """Give a small file this content at once: a reader meets the old text or the new, also after a crash."""
+        pending, target = self._pending(text), self._path(name)
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(pending, target):
+            # Where a plain rename does not overwrite, as on HDFS, this one does.
+            options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            self._hadoop.FileContext.getFileContext(
+                self._fs.getUri(), self._fs.getConf()
+            ).rename(pending, target, options)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is still free."""
+        target = self._path(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path(name), target):
+            raise OSError(f"cannot move {self.uri(name)} to {self.uri(new_name)}")
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Give a small file these bytes."""
@@ -58,14 +79,18 @@ class Folder:
 
     def claim(self, name: str, text: str) -> bool:
         """Make a file appear with its whole content at once, unless the name is taken."""
-        pending, target = f".pending-{uuid4().hex}", self._path(name)
-        self.write_text(pending, text)
+        pending, target = self._pending(text), self._path(name)
         self._fs.mkdirs(target.getParent())
-        if not self._fs.exists(target) and self._fs.rename(self._path(pending), target):
+        if not self._fs.exists(target) and self._fs.rename(pending, target):
             return True
-        self._fs.delete(self._path(pending), False)
+        self._fs.delete(pending, False)
         return False
 
+    def _pending(self, text: str):
+        name = f".pending-{uuid4().hex}"
+        self.write_bytes(name, text.encode())
+        return self._path(name)
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a subfolder under a new name, give its address, and remove it again afterwards."""

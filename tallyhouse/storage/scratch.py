@@ -24,9 +24,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return _unused_path(_shared_folder(spark), purpose)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once and read them back: lineage is cut, and Spark knows their true size."""
-    return _written(rows, _unused_path(_work_folder.get() or _shared_folder(rows.sparkSession), purpose))
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+    """Compute rows once and read them back: lineage is cut, and Spark knows their true size.
+
+    A filter on the column ``partition_by`` then reads only its own files.
+    """
+    return _written(rows, _unused_path(_work_folder.get() or _shared_folder(rows.sparkSession), purpose), partition_by)
 
 
 def keep(rows: DataFrame, purpose: str) -> DataFrame:
@@ -45,8 +48,8 @@ def work_folder(spark: SparkSession) -> Iterator[None]:
             _work_folder.reset(token)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.domain import LABELS
 from tallyhouse.functions.labels import is_headline, measures
+from tallyhouse.operators.skew import attached
 from tallyhouse.operators.versions import monthly
 from tallyhouse.quality.checks import RATE_OPERANDS, rate_is_inconsistent, rate_operands
-from tallyhouse.schemas import BIGINT, DATE, DOUBLE, STRING, optional, required
+from tallyhouse.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, optional, required
 from tallyhouse.storage.commits import Snapshot, Table
 from tallyhouse.streaming.sink import into_tables
 
@@ -18,20 +20,29 @@ _LAYOUT = StructType(
     + optional(**dict.fromkeys(RATE_OPERANDS, DOUBLE))
 )
 OPERANDS = Table("rate_operands", _LAYOUT, _GROUP, upserted=True)
-VIOLATIONS = Table("rate_violations", _LAYOUT, _GROUP)
+# Every group that was ever at odds with its counts. A later row of the group can end its ``standing``.
+FINDINGS = Table("rate_findings", StructType(_LAYOUT.fields + required(standing=BOOLEAN)), _GROUP, upserted=True)
+
+
+def violations(findings: DataFrame) -> DataFrame:
+    """The rows of ``FINDINGS`` that still stand."""
+    return findings.where("standing").drop("standing")
 
 
 def start(landed: DataFrame, catalog: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep ``VIOLATIONS`` in a folder. A group is judged anew whenever a row of it arrives."""
-    series = catalog.where(is_headline() & measures(*RATE_OPERANDS.values()))
+    """Keep ``FINDINGS`` in a folder. A group is judged anew whenever a row of it arrives, and no other is rewritten."""
+    series = catalog.where(is_headline() & measures(*RATE_OPERANDS.values())).select("vector_id", *LABELS)
 
     def judge(tables: Snapshot, rows: DataFrame) -> Snapshot:
-        arrived = rows.join(series, "vector_id").groupBy(*_GROUP).agg(*rate_operands())
+        arrived = attached(rows, series, "vector_id").groupBy(*_GROUP).agg(*rate_operands())
         known = arrived.unionByName(tables.matching(OPERANDS, arrived))
         touched = tables.write(OPERANDS, known.groupBy(*_GROUP).agg(*(F.max(it).alias(it) for it in RATE_OPERANDS)))
-        standing = tables.read(VIOLATIONS).join(touched.rows, list(_GROUP), "left_anti")
-        violations = tables.write(VIOLATIONS, standing.unionByName(touched.rows.where(rate_is_inconsistent())))
-        return tables.adding(touched).replacing(violations).compacting(OPERANDS)
+        judged = touched.rows.withColumn("standing", rate_is_inconsistent())
+        withdrawn = judged.where("NOT standing").join(
+            tables.matching(FINDINGS, touched.rows), list(_GROUP), "left_semi"
+        )
+        findings = tables.write(FINDINGS, judged.where("standing").unionByName(withdrawn))
+        return tables.adding(touched, findings).compacting(OPERANDS, FINDINGS)
 
     values = monthly(landed).select("batch_id", "vector_id", F.col("ref_period").alias("month_start"), "value")
     return into_tables(values.where(F.isnotnull("value")), folder, judge, interval)

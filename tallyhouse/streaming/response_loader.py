@@ -3,21 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources.deliveries import Delivery
 from tallyhouse.streaming.sink import for_each_batch
 from tallyhouse.warehouse.load import load
 from tallyhouse.warehouse.store import Warehouse
 
 
 def start(responses: DataFrame, catalog: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Load each arriving fetch as one batch. Fetches must arrive whole and in the order of their ids.
+    """Load each fetch that arrives whole as one batch, and responses that trail behind as a further one.
 
-    A bad fetch is recorded as failed and the stream goes on. The warehouse commits the last fetch id
+    A bad fetch is recorded as failed and the stream goes on. The warehouse commits the ids of the responses
     with its tables, so a replayed fetch makes no second batch.
     """
 
     def load_arrivals(arrived: DataFrame) -> None:
         warehouse = Warehouse.open(arrived.sparkSession, folder)
-        load(warehouse, Delivery.receive(arrived, after=warehouse.last_fetch_id), catalog)
+        load(warehouse, warehouse.receive(arrived), catalog)
 
     return for_each_batch(responses, folder, load_arrivals, interval)

@@ -6,8 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.domain import POINT
+from tallyhouse.frames import stacked
 from tallyhouse.functions.numbers import SLACK
 from tallyhouse.operators.ordered import previous
+from tallyhouse.operators.skew import attached
 from tallyhouse.operators.versions import catalogued, histories, latest_versions, monthly
 from tallyhouse.schemas import BIGINT, DATE, DOUBLE, STRING, optional, required
 from tallyhouse.session import concurrently
@@ -43,12 +45,12 @@ def start(
     rates = catalog.where("is_rate")
 
     def compare(tables: Snapshot, rows: DataFrame) -> Snapshot:
-        arrived = rows.join(rates, "vector_id", "left_semi")
-        stored = tables.matching(LAST_RATES, rows.select(*POINT).distinct())
-        versions = materialize(_later_than(arrived, stored).unionByName(stored), "rate-versions")
+        arrived = attached(rows, rates.select("vector_id"), "vector_id")
+        stored = tables.matching(LAST_RATES, rows.select(*POINT).distinct()).withColumn("stored", F.lit(True))
+        versions = materialize(stacked([arrived, stored]), "rate-versions")
         parts = concurrently(
             tables.spark,
-            lambda: tables.write(ALERTS, _alerts(versions, rates, points)),
+            lambda: tables.write(ALERTS, _later_than(_alerts(versions, rates, points), versions.where("stored"))),
             lambda: tables.write(LAST_RATES, latest_versions(versions)),
         )
         return tables.adding(*parts).compacting(ALERTS, LAST_RATES)
@@ -56,10 +58,11 @@ def start(
     return into_tables(monthly(landed).select(*POINT, "batch_id", "value"), folder, compare, interval)
 
 
-def _later_than(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+def _later_than(alerts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Drops what repeats would raise again. Doing so after the comparison spares a join on the hot points."""
     seen = stored.select(*POINT, F.col("batch_id").alias("seen"))
     is_later = F.isnull("seen") | (F.col("batch_id") > F.col("seen"))
-    return arrived.join(seen, list(POINT), "left").where(is_later).drop("seen")
+    return alerts.join(seen, list(POINT), "left").where(is_later).drop("seen")
 
 
 def _alerts(versions: DataFrame, rates: DataFrame, points: float) -> DataFrame:

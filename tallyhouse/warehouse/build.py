@@ -1,7 +1,5 @@
 """Starting a warehouse from a landing history that exists already."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +11,6 @@ from tallyhouse.storage.scratch import materialize, work_folder
 from tallyhouse.warehouse.store import CALENDAR, CATALOG, LANDING, LEDGER, Warehouse
 from tallyhouse.warehouse.validation import validate
 
-log = logging.getLogger(__name__)
-
 
 def build(
     empty: Warehouse,
@@ -22,12 +18,11 @@ def build(
     catalog: DataFrame,
     ledger: DataFrame | None = None,
     members: Members | None = None,
-    last_batch_id: int | None = None,
 ) -> Warehouse:
     """Commit the star schema that loading a landing table's batches one by one would have given.
 
     The whole history takes one shuffle, and the landing table stays where it lies. Known ``members``
-    keep their keys. Later batches follow ``last_batch_id``, by default the highest landed or in the ledger.
+    keep their keys. Later batches follow the highest that is landed or in the ledger.
     """
     if empty.version:
         raise ValueError(f"{empty.folder.uri()} holds a warehouse already")
@@ -47,12 +42,7 @@ def build(
         changed = empty.write_changes(catalogued(changes, draft.read(CATALOG), *DIMENSION_KEYS))
     draft = draft.adding(*changed)
     validate(draft, [*listings, calendar, batches, *changed])
-
-    if last_batch_id is None:
-        last_batch_id = highest_id
-    elif last_batch_id < highest_id:
-        log.warning("batch ids after %d may be given out again, up to %d", last_batch_id, highest_id)
-    return draft.commit(last_batch_id=last_batch_id, built_up_to=last_batch_id)
+    return draft.commit(last_batch_id=highest_id, built_up_to=highest_id)
 
 
 def highest_batch_id(*tables: DataFrame) -> int:

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.domain import FACT_KEY, INCREMENTAL_PERIODS, POINT, SUCCEEDED, TRACKED
+from tallyhouse.domain import FACT_KEY, INCREMENTAL_PERIODS, LABELS, POINT, SUCCEEDED, TRACKED
 from tallyhouse.frames import stacked
 from tallyhouse.functions.dates import month_from_key
+from tallyhouse.operators.dimensions import DIMENSION_KEYS
 from tallyhouse.operators.month_sets import rows_per_batch
 from tallyhouse.operators.versions import with_recency
 from tallyhouse.storage.scratch import materialize
@@ -51,6 +52,17 @@ def facts_changed_by_fetches(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def facts_with_actions(warehouse: Warehouse) -> DataFrame:
+    """Every fact with its labels and keys, and whether loads have inserted, revised or kept it since the build."""
+    action = (
+        F.when(F.col("first_loaded_batch") > warehouse.built_up_to, "inserted")
+        .when(F.col("last_changed_batch") > warehouse.built_up_to, "revised")
+        .otherwise("kept")
+    )
+    labelled = warehouse.facts().with_labels(warehouse.read(FACTS))
+    return labelled.select(*FACT_KEY, *LABELS, *DIMENSION_KEYS, "value", action.alias("action"))
+
+
 def series_counts_by_fetch(warehouse: Warehouse, window: int = INCREMENTAL_PERIODS) -> DataFrame:
     """Per fetch and series: points landed, inserted, revised, and revised beyond the newest ``window``."""
     month = month_from_key(F.col("date_key")).alias("ref_period")

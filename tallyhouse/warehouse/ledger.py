@@ -22,6 +22,7 @@ class Batch:
     rows_landed: int | None = None
     facts_inserted: int | None = None
     facts_revised: int | None = None
+    rows_superseded: int | None = None
     error: str | None = None
 
     @classmethod
@@ -30,10 +31,10 @@ class Batch:
         latest_n = FULL_PERIODS if mode == FULL else INCREMENTAL_PERIODS
         return cls(batch_id, fetch_id, mode, latest_n, datetime.now(UTC))
 
-    def succeeded(self, landed: int = 0, inserted: int = 0, revised: int = 0) -> Batch:
+    def succeeded(self, landed: int = 0, inserted: int = 0, revised: int = 0, superseded: int = 0) -> Batch:
         """This batch, ending now with these counts."""
         counted = replace(self, rows_landed=landed, facts_inserted=inserted, facts_revised=revised)
-        return replace(counted, status=SUCCEEDED, finished_at=datetime.now(UTC))
+        return replace(counted, rows_superseded=superseded, status=SUCCEEDED, finished_at=datetime.now(UTC))
 
     def failed(self, error: str) -> Batch:
         """This batch, ending now for this reason."""

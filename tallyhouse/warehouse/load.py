@@ -8,34 +8,49 @@ loading them one by one. A load takes three steps:
 3. :meth:`Load.commit` makes that visible together with the finished ledger rows.
 
 After a stop at any point, the next load closes the batches that were left running and takes their
-fetches again.
+fetches again. Responses that come late form a batch of their own, without the points that a newer fetch has landed.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.domain import FAILED, FULL, INCREMENTAL, POINT
+from tallyhouse.domain import FAILED, FULL, INCREMENTAL, POINT, SUCCEEDED
 from tallyhouse.frames import stacked
 from tallyhouse.operators.dimensions import missing_months
+from tallyhouse.operators.skew import attached
 from tallyhouse.operators.upsert import conformed, fact_changes, keyed_by_month
 from tallyhouse.operators.versions import latest_versions, newest_periods
-from tallyhouse.schemas import SERIES_CATALOG
 from tallyhouse.session import concurrently
-from tallyhouse.sources.deliveries import Delivery, Fetch
+from tallyhouse.sources.deliveries import Delivery
 from tallyhouse.storage.commits import Part
 from tallyhouse.storage.scratch import materialize, work_folder
 from tallyhouse.warehouse.ledger import Batch
-from tallyhouse.warehouse.store import CALENDAR, CATALOG, FACTS, LANDING, LEDGER, OPEN_BATCHES, TABLES, Warehouse
+from tallyhouse.warehouse.listing import with_catalog
+from tallyhouse.warehouse.store import (
+    CALENDAR,
+    CATALOG,
+    CONSUMED,
+    FACTS,
+    LANDING,
+    LEDGER,
+    OPEN_BATCHES,
+    TABLES,
+    UNFILLED,
+    Warehouse,
+)
 from tallyhouse.warehouse.validation import validate
 
 FETCHES_PER_COMMIT = 64
 
+# Per batch: rows landed, facts inserted, facts revised, and rows superseded by a newer fetch.
+Counts = Mapping[int, Sequence[int]]
+
 log = logging.getLogger(__name__)
 
 
@@ -43,71 +58,88 @@ log = logging.getLogger(__name__)
 class Load:
     """Consecutive fetches on their way into a warehouse, with one batch for each.
 
-    ``warehouse`` is what readers see, and ``draft`` what they will see after the commit.
+    ``warehouse`` is what readers see, and ``draft`` what they will see after the commit. A load that
+    could not be written has its ``error``.
     """
 
     warehouse: Warehouse
     draft: Warehouse
-    fetches: Sequence[Fetch]
+    delivery: Delivery
     batches: Sequence[Batch]
-    counts: Mapping[int, Sequence[int]] = field(default_factory=dict)
+    counts: Counts = field(default_factory=dict)
+    error: Exception | None = None
 
     @classmethod
-    def begin(cls, warehouse: Warehouse, fetches: Sequence[Fetch], mode: str) -> Load:
+    def begin(cls, warehouse: Warehouse, delivery: Delivery, mode: str) -> Load:
         """Give each fetch the next batch id and record it as running."""
         first_id = warehouse.last_batch_id + 1
-        batches = [Batch.start(n, fetch.fetch_id, mode) for n, fetch in enumerate(fetches, first_id)]
+        batches = [Batch.start(n, fetch.fetch_id, mode) for n, fetch in enumerate(delivery.fetches, first_id)]
         running = warehouse.write_records(OPEN_BATCHES, batches)
         begun = _closing_interrupted(warehouse).replacing(running).commit(last_batch_id=batches[-1].batch_id)
-        return cls(begun, begun, fetches, batches)
-
-    def write(self, points: DataFrame, catalog: DataFrame) -> Load:
-        """Write what the good fetches change, unseen by readers. An error is recorded, then raised."""
-        good = [batch for batch, fetch in zip(self.batches, self.fetches) if not fetch.fault]
-        if not good:
-            return self
-        try:
-            with work_folder(self.warehouse.spark):
-                draft, counts = _write_batches(self.warehouse, good, points, catalog)
-        except Exception as error:
-            reason = f"{type(error).__name__}: {error}".splitlines()[0]
-            _recording(self.warehouse, [batch.failed(reason) for batch in self.batches]).commit()
-            raise
-        return replace(self, draft=draft, counts=counts)
+        return cls(begun, begun, delivery, batches)
+
+    def write(self) -> Load:
+        """Write what the good fetches change, and which responses are used up, unseen by readers."""
+        good = [batch for batch, fetch in zip(self.batches, self.delivery.fetches) if not fetch.fault]
+        accepted = F.col("fetch_id").isin([batch.fetch_id for batch in good])
+        with work_folder(self.warehouse.spark):
+            (draft, counts), consumed = concurrently(
+                self.warehouse.spark,
+                lambda: _write_batches(self.warehouse, good, self.delivery) if good else (self.warehouse, {}),
+                lambda: self.warehouse.write(CONSUMED, self.delivery.responses.withColumn("accepted", accepted)),
+            )
+        return replace(self, draft=draft.adding(consumed).compacting(*TABLES), counts=counts)
 
     def commit(self) -> Load:
         """Finish the batches and make what they wrote visible, in one step."""
         batches = [
             batch.failed(fetch.fault) if fetch.fault else batch.succeeded(*self.counts.get(batch.batch_id, ()))
-            for batch, fetch in zip(self.batches, self.fetches)
+            for batch, fetch in zip(self.batches, self.delivery.fetches)
         ]
-        settled = [self.warehouse.last_fetch_id, *(fetch.fetch_id for fetch in self.fetches)]
-        finished = _recording(self.draft, batches).compacting(*TABLES)
-        committed = finished.commit(last_fetch_id=max(n for n in settled if n is not None))
+        settled = [self.warehouse.last_fetch_id, *(batch.fetch_id for batch in batches)]
+        committed = _recording(self.draft, batches).commit(last_fetch_id=max(n for n in settled if n is not None))
         for batch in batches:
             log.info("%s", batch)
         return replace(self, warehouse=committed, draft=committed, batches=batches)
 
+    def fail(self, error: Exception) -> Load:
+        """Record that the batches could not be written. Their responses stay waiting."""
+        batches = [batch.failed(f"{type(error).__name__}: {error}".splitlines()[0]) for batch in self.batches]
+        committed = _recording(self.warehouse, batches).commit()
+        return replace(self, warehouse=committed, draft=committed, batches=batches, error=error)
 
-def load_next(
-    warehouse: Warehouse,
-    delivery: Delivery,
-    catalog: DataFrame,
-    mode: str | None = None,
-    fetches_per_commit: int = FETCHES_PER_COMMIT,
-) -> Load | None:
-    """Load and commit the next few fetches after the last one in the warehouse, if there are any.
+    def withdraw(self) -> Warehouse:
+        """The warehouse as if this load had never begun, with its batch ids free again."""
+        return self.warehouse.emptying(OPEN_BATCHES).commit(last_batch_id=self.batches[0].batch_id - 1)
+
+
+def loads(
+    warehouse: Warehouse, delivery: Delivery, mode: str | None = None, fetches_per_commit: int = FETCHES_PER_COMMIT
+) -> Iterator[Load]:
+    """Load a delivery's fetches a few at a time, and give each load once it has ended.
 
-    Without a ``mode``, loads are full while there are no facts and incremental from then on.
+    Without a ``mode``, loads are full while there are no facts and incremental from then on. Fetches that cannot be
+    written together are tried again in smaller groups, so that only a fetch that fails on its own is recorded so.
     """
-    fetches = delivery.after(warehouse.last_fetch_id).fetches[:fetches_per_commit]
-    if not fetches:
-        return None
-    if not mode and warehouse.is_empty(FACTS):
-        # The first good fetch may bring the first facts, which changes the mode of the rest.
-        first_good = next((place for place, fetch in enumerate(fetches, 1) if not fetch.fault), None)
-        fetches, mode = fetches[:first_good], FULL
-    return Load.begin(warehouse, fetches, mode or INCREMENTAL).write(delivery.points, catalog).commit()
+    waiting, group_size = list(delivery.fetches), fetches_per_commit
+    while fetches := waiting[:group_size]:
+        chosen_mode = mode or (FULL if warehouse.is_empty(FACTS) else INCREMENTAL)
+        if not mode and chosen_mode == FULL:
+            # The first good fetch may bring the first facts, which changes the mode of the rest.
+            fetches = fetches[: next((place for place, fetch in enumerate(fetches, 1) if not fetch.fault), None)]
+        begun = Load.begin(warehouse, delivery.only(fetches), chosen_mode)
+        try:
+            written = begun.write()
+        except Exception as error:
+            log.exception("fetches %d to %d could not be written", fetches[0].fetch_id, fetches[-1].fetch_id)
+            if len(fetches) > 1:
+                warehouse, group_size = begun.withdraw(), len(fetches) // 2
+                continue
+            ended, group_size = begun.fail(error), fetches_per_commit
+        else:
+            ended = written.commit()
+        yield ended
+        warehouse, waiting = ended.warehouse, waiting[len(fetches) :]
 
 
 def load(
@@ -117,12 +149,26 @@ def load(
     mode: str | None = None,
     fetches_per_commit: int = FETCHES_PER_COMMIT,
 ) -> Warehouse:
-    """The warehouse after all its waiting fetches have been loaded."""
-    while done := load_next(warehouse, delivery, catalog, mode, fetches_per_commit):
-        warehouse = done.warehouse
+    """The warehouse with this catalogue and all of a delivery. A fetch that cannot be written raises its error."""
+    warehouse = with_catalog(warehouse, catalog)
+    for ended in loads(warehouse, delivery, mode, fetches_per_commit):
+        if ended.error:
+            raise ended.error
+        warehouse = ended.warehouse
     return warehouse
 
 
+def backfill(warehouse: Warehouse, batch_id: int) -> Warehouse:
+    """Load what newly listed series have landed as a batch of its own, without waiting for a fetch."""
+    if warehouse.is_empty(UNFILLED):
+        return warehouse
+    with work_folder(warehouse.spark):
+        draft, counts = _upserting(warehouse, warehouse.write_records(LANDING, []), batch_id)
+    batch = Batch.start(batch_id, None, FULL).succeeded(*counts.get(batch_id, ()))
+    recorded = draft.adding(draft.write_records(LEDGER, [batch])).compacting(*TABLES)
+    return recorded.commit(last_batch_id=max(batch_id, warehouse.last_batch_id))
+
+
 def _recording(draft: Warehouse, finished: Sequence[Batch]) -> Warehouse:
     return draft.emptying(OPEN_BATCHES).adding(draft.write_records(LEDGER, finished))
 
@@ -135,29 +181,31 @@ def _closing_interrupted(warehouse: Warehouse) -> Warehouse:
     return warehouse.adding(warehouse.write(LEDGER, warehouse.read(OPEN_BATCHES).withColumns(ending)))
 
 
-def _write_batches(
-    warehouse: Warehouse, batches: Sequence[Batch], points: DataFrame, catalog: DataFrame
-) -> tuple[Warehouse, dict[int, Sequence[int]]]:
-    """A validated draft with these batches loaded, and each one's landed, inserted and revised counts."""
-    landing, listings = concurrently(
-        warehouse.spark,
-        lambda: warehouse.write(LANDING, _landing_rows(points, batches)),
-        lambda: _write_catalog_change(warehouse, catalog),
-    )
-    draft = warehouse.adding(landing).replacing(*listings)
-    versions = _with_backlog(landing.rows, warehouse, catalog, batches[0].batch_id) if listings else landing.rows
-    stored = warehouse.matching(FACTS, keyed_by_month(versions))
-    incoming = conformed(versions, draft.read(CATALOG))
+def _write_batches(warehouse: Warehouse, batches: Sequence[Batch], delivery: Delivery) -> tuple[Warehouse, Counts]:
+    """A validated draft with these batches loaded, and their counts."""
+    offered, superseded = _landing_rows(delivery.points, batches), {}
+    if warehouse.is_late(batches[0].fetch_id):
+        offered = materialize(_marked_if_superseded(offered, warehouse, batches[0].fetch_id), "late-points")
+        superseded = dict(offered.where("superseded").groupBy("batch_id").count().collect())
+        offered = offered.where(~F.col("superseded"))
+    draft, counts = _upserting(warehouse, warehouse.write(LANDING, offered), batches[0].batch_id)
+    return draft, {n: (*counts.get(n, (0, 0, 0)), superseded.get(n, 0)) for n in (it.batch_id for it in batches)}
+
+
+def _upserting(warehouse: Warehouse, landing: Part, first_batch_id: int) -> tuple[Warehouse, Counts]:
+    """A validated draft with newly landed rows, and with the facts, revisions and months that they bring."""
+    versions = _with_unfilled(landing.rows, warehouse, first_batch_id)
+    incoming = conformed(versions, warehouse.read(CATALOG))
     changes, months = concurrently(
         warehouse.spark,
-        lambda: materialize(fact_changes(stored, incoming), "changes"),
-        lambda: warehouse.write(CALENDAR, missing_months(warehouse.read(CALENDAR), landing.rows)),
+        lambda: materialize(fact_changes(warehouse.matching(FACTS, keyed_by_month(versions)), incoming), "changes"),
+        lambda: warehouse.write(CALENDAR, missing_months(warehouse.read(CALENDAR), versions)),
     )
     changed, counts = concurrently(
         warehouse.spark, lambda: warehouse.write_changes(changes), lambda: _count_batches(landing.rows, changes)
     )
-    draft = draft.adding(months, *changed)
-    validate(draft, [landing, *listings, months, *changed])
+    draft = warehouse.adding(landing, months, *changed).emptying(UNFILLED)
+    validate(draft, [landing, months, *changed])
     return draft, counts
 
 
@@ -169,33 +217,30 @@ def _landing_rows(points: DataFrame, batches: Sequence[Batch]) -> DataFrame:
     return newest_periods(fetched, batches[0].latest_n, "vector_id", "batch_id")
 
 
-def _write_catalog_change(warehouse: Warehouse, catalog: DataFrame) -> list[Part]:
-    """The catalogue and the dimensions with its new members; nothing if it is the stored one."""
-    if warehouse.has_parts(CATALOG):
-        sides = [catalog.withColumn("side", F.lit(1)), warehouse.read(CATALOG).withColumn("side", F.lit(-1))]
-        balance = stacked(sides).groupBy(*SERIES_CATALOG.names).agg(F.sum("side").alias("surplus"))
-        if balance.where(F.col("surplus") != 0).isEmpty():
-            return []
-    return warehouse.write_catalog(catalog, warehouse.members())
+def _marked_if_superseded(offered: DataFrame, warehouse: Warehouse, oldest_fetch_id: int) -> DataFrame:
+    """Marks the points that a newer fetch has landed already. Older batches are not read."""
+    since = warehouse.read(LEDGER).where((F.col("fetch_id") > oldest_fetch_id) & (F.col("status") == SUCCEEDED))
+    recent = warehouse.landed().where(F.col("batch_id") >= since.agg(F.min("batch_id")).scalar())
+    landed_by = attached(recent.select("batch_id", *POINT), since.select("batch_id", "fetch_id"), "batch_id")
+    newest = landed_by.groupBy(*POINT).agg(F.max("fetch_id").alias("newest_fetch_id"))
+    superseded = F.coalesce(F.col("newest_fetch_id") > F.col("fetch_id"), F.lit(False))
+    return offered.join(newest, list(POINT), "left").withColumn("superseded", superseded)
 
 
-def _with_backlog(arriving: DataFrame, warehouse: Warehouse, catalog: DataFrame, batch_id: int) -> DataFrame:
-    """Add what newly catalogued series landed earlier to a batch, where it does not bring the point itself."""
-    if not warehouse.has_parts(LANDING):
-        return arriving
-    newly_listed = materialize(catalog.join(warehouse.read(CATALOG), "vector_id", "left_anti"), "newly-listed")
-    if newly_listed.isEmpty():
+def _with_unfilled(arriving: DataFrame, warehouse: Warehouse, batch_id: int) -> DataFrame:
+    """Add what newly listed series landed earlier to a batch, where it does not bring the point itself."""
+    if warehouse.is_empty(UNFILLED):
         return arriving
     backlog = (
-        latest_versions(warehouse.read(LANDING))
-        .join(newly_listed, "vector_id", "left_semi")
+        latest_versions(warehouse.landed())
+        .join(warehouse.read(UNFILLED), "vector_id", "left_semi")
         .withColumn("batch_id", F.lit(batch_id).cast("long"))
         .join(arriving, ["batch_id", *POINT], "left_anti")
     )
     return arriving.unionByName(materialize(backlog, "backlog"))
 
 
-def _count_batches(landed: DataFrame, changes: DataFrame) -> dict[int, Sequence[int]]:
+def _count_batches(landed: DataFrame, changes: DataFrame) -> Counts:
     events = [landed.select("batch_id"), changes.select(F.col("last_changed_batch").alias("batch_id"), "is_revision")]
     revision = F.col("is_revision")
     kinds = (revision.isNull(), ~revision, revision)

@@ -1,105 +1,184 @@
-"""A whole run over the waiting fetches: verify titles, load, and check what was loaded."""
+"""A whole run over the waiting fetches: verify titles, load, and check what each fetch left behind."""
 
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass, fields, replace
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.domain import FULL, SUCCEEDED
+from tallyhouse.domain import RESPONSE, SUCCEEDED
 from tallyhouse.quality.suite import Verdict, describe, may_publish, run_checks, standard_checks
-from tallyhouse.sources.deliveries import Delivery
+from tallyhouse.quality.timeline import batch_effects, verdicts_after
+from tallyhouse.session import concurrently
+from tallyhouse.sources.deliveries import Delivery, Fetch
+from tallyhouse.storage.scratch import work_folder
 from tallyhouse.warehouse.ledger import Batch
-from tallyhouse.warehouse.load import FETCHES_PER_COMMIT, load_next
-from tallyhouse.warehouse.store import FACTS, Warehouse
+from tallyhouse.warehouse.listing import disputed_members, with_catalog
+from tallyhouse.warehouse.load import FETCHES_PER_COMMIT, loads
+from tallyhouse.warehouse.store import CONSUMED, FACTS, REVISIONS, Warehouse
 
 STOPPED = "stopped"
+SUMMARY = "last_run.json"
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """What became of one fetch. One that was stopped by its titles has no batch."""
+    """What became of a fetch's new ``responses``, and the ``verdicts`` on the facts right after they were loaded.
+
+    A fetch that was stopped by its titles has no batch.
+    """
 
     fetch_id: int
     status: str
+    responses: int
+    late: bool
     batch_id: int | None = None
     mode: str | None = None
     rows_landed: int | None = None
+    rows_superseded: int | None = None
     facts_inserted: int | None = None
     facts_revised: int | None = None
     changed: bool | None = None
     error: str | None = None
+    verdicts: Sequence[Verdict] = ()
+
+    @property
+    def passed(self) -> bool:
+        """Whether the fetch was loaded and no error check failed after it."""
+        return self.status == SUCCEEDED and may_publish(self.verdicts)
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """The warehouse after a run, the outcome of each waiting fetch and the verdicts on the result."""
+    """The warehouse after a run, the outcome of each waiting fetch and the verdicts on the final facts.
+
+    ``disputed_members`` are new ones whose catalogue rows disagree. ``late_responses`` is a folder in the
+    warehouse with a line of JSON for each late response, if there was any.
+    """
 
     warehouse: Warehouse
     outcomes: Sequence[Outcome]
     verdicts: Sequence[Verdict]
+    disputed_members: Sequence[str] = ()
+    late_responses: str | None = None
 
     @property
     def ok(self) -> bool:
-        """Whether every fetch was loaded and no error check failed."""
-        return all(outcome.status == SUCCEEDED for outcome in self.outcomes) and may_publish(self.verdicts)
+        """Whether every fetch and the final facts have passed. A later correction does not excuse a bad load."""
+        return all(outcome.passed for outcome in self.outcomes) and may_publish(self.verdicts)
 
     def to_json(self) -> str:
         """The summary that a scheduler reads."""
+
+        def listed(verdicts: Sequence[Verdict]) -> list[dict]:
+            return [{**asdict(verdict), "status": verdict.status} for verdict in verdicts]
+
         summary = {
             "ok": self.ok,
             "changed": any(outcome.changed for outcome in self.outcomes),
             "version": self.warehouse.version,
-            "fetches": [asdict(outcome) for outcome in self.outcomes],
-            "checks": [{**asdict(verdict), "status": verdict.status} for verdict in self.verdicts],
+            "fetches_not_passed": [outcome.fetch_id for outcome in self.outcomes if not outcome.passed],
+            "disputed_members": self.disputed_members,
+            "late_responses": self.late_responses,
+            "fetches": [{**asdict(it), "passed": it.passed, "verdicts": listed(it.verdicts)} for it in self.outcomes],
+            "checks": listed(self.verdicts),
         }
         return json.dumps(summary, indent=2)
 
 
 def run(
-    warehouse: Warehouse,
+    found: Warehouse,
     delivery: Delivery,
     catalog: DataFrame,
     wrong_titles: Mapping[int, int],
     as_of: date,
-    full_refresh: bool = False,
+    mode: str | None = None,
     fetches_per_commit: int = FETCHES_PER_COMMIT,
 ) -> RunReport:
-    """Load the waiting fetches, run the checks after each commit, and leave ``last_run.json`` behind.
+    """Store the catalogue, load and check the waiting fetches, and leave ``last_run.json`` behind.
 
-    ``wrong_titles`` counts, per fetch, the series that failed verification; a fetch that has any
-    never touches the warehouse. Failed checks fail the run but undo nothing.
+    ``wrong_titles`` counts, per fetch, the series that failed verification. A fetch that has any is never loaded,
+    and if all have, the warehouse is not touched. A fetch that fails, or fails a check, fails the run but undoes
+    nothing and holds back no other. No outcome depends on ``fetches_per_commit``.
     """
-    waiting = delivery.after(warehouse.last_fetch_id)
+    stopped = delivery.only(fetch for fetch in delivery.fetches if wrong_titles.get(fetch.fetch_id))
+    verified = delivery.only(fetch for fetch in delivery.fetches if not wrong_titles.get(fetch.fetch_id))
     outcomes = [
-        Outcome(fetch.fetch_id, STOPPED, error=f"series without their expected title: {wrong}")
-        for fetch in waiting.fetches
-        if (wrong := wrong_titles.get(fetch.fetch_id))
+        _outcome(found, it, status=STOPPED, error=f"series without their expected title: {wrong_titles[it.fetch_id]}")
+        for it in stopped.fetches
     ]
-    verified = waiting.where(lambda fetch: not wrong_titles.get(fetch.fetch_id))
-
-    verdicts = None
-    while done := load_next(warehouse, verified, catalog, FULL if full_refresh else None, fetches_per_commit):
-        outcomes.extend(map(_outcome, done.batches))
-        # The checks and a publication read the facts a dozen times.
-        warehouse = done.warehouse.consolidated(FACTS)
-        verdicts = _check(warehouse, as_of)
-
-    outcomes.sort(key=lambda outcome: outcome.fetch_id)
-    report = RunReport(warehouse, outcomes, verdicts or _check(warehouse, as_of))
-    warehouse.folder.write_text("last_run.json", report.to_json())
+    warehouse = with_catalog(found, catalog) if verified.fetches or not stopped.fetches else found
+    disputed = [] if warehouse is found else disputed_members(found, catalog)
+    for ended in loads(warehouse, verified, mode, fetches_per_commit):
+        outcomes.extend(
+            _outcome(found, it, **_told_by(batch)) for it, batch in zip(ended.delivery.fetches, ended.batches)
+        )
+        warehouse = ended.warehouse
+
+    loaded = [outcome.batch_id for outcome in outcomes if outcome.status == SUCCEEDED]
+    (verdicts, by_batch), late_responses, warehouse = concurrently(
+        warehouse.spark,
+        lambda: _check(warehouse, catalog, loaded, as_of),
+        lambda: _list_late_responses(warehouse, delivery, outcomes),
+        lambda: _giving_up(warehouse, stopped),
+    )
+    judged = [
+        replace(it, verdicts=by_batch.get(it.batch_id, ())) for it in sorted(outcomes, key=lambda it: it.fetch_id)
+    ]
+    report = RunReport(warehouse, judged, verdicts, disputed, late_responses)
+    warehouse.folder.write_text(SUMMARY, report.to_json())
     return report
 
 
-def _check(warehouse: Warehouse, as_of: date) -> list[Verdict]:
-    verdicts = run_checks(warehouse.facts(), standard_checks(as_of))
+def _check(
+    warehouse: Warehouse, catalog: DataFrame, batch_ids: Sequence[int], as_of: date
+) -> tuple[list[Verdict], dict[int, list[Verdict]]]:
+    """The verdicts on the facts as they are, and as they were after each of the run's batches."""
+    with work_folder(warehouse.spark):
+        facts = warehouse.facts(catalog)
+        history = warehouse.read(FACTS), warehouse.read(REVISIONS)
+        verdicts, effects = concurrently(
+            warehouse.spark,
+            lambda: run_checks(facts, standard_checks(as_of)),
+            lambda: batch_effects(facts, *history, since=batch_ids[0]) if len(batch_ids) > 1 else [],
+        )
     log.info("checks of commit %d:\n%s", warehouse.version, describe(verdicts))
-    return verdicts
+    earlier = {batch_id: verdicts_after(batch_id, verdicts, effects, as_of) for batch_id in batch_ids[:-1]}
+    return verdicts, earlier | dict.fromkeys(batch_ids[-1:], verdicts)
+
+
+def _list_late_responses(warehouse: Warehouse, delivery: Delivery, outcomes: Sequence[Outcome]) -> str | None:
+    late = [outcome for outcome in outcomes if outcome.late]
+    if not late:
+        return None
+    path = f"late_responses/{warehouse.version:06d}-{uuid4().hex[:12]}"
+    status = F.coalesce(*(F.when(F.col("fetch_id") == it.fetch_id, it.status) for it in late)).alias("status")
+    delivery.responses.select(
+        *RESPONSE, "received_at", status
+    ).dropna(subset="status").write.json(warehouse.folder.uri(path))
+    return path
+
+
+def _giving_up(warehouse: Warehouse, stopped: Delivery) -> Warehouse:
+    """A stopped fetch waits for its titles to be settled until a newer one is in. Then it is rejected for good."""
+    overtaken = stopped.only(fetch for fetch in stopped.fetches if warehouse.is_late(fetch.fetch_id))
+    if not overtaken.fetches:
+        return warehouse
+    return warehouse.adding(
+        warehouse.write(CONSUMED, overtaken.responses.withColumn("accepted", F.lit(False)))
+    ).commit()
+
+
+def _outcome(found: Warehouse, fetch: Fetch, **others: object) -> Outcome:
+    return Outcome(fetch.fetch_id, responses=fetch.responses, late=found.is_late(fetch.fetch_id), **others)
 
 
-def _outcome(batch: Batch) -> Outcome:
-    return Outcome(**{field.name: getattr(batch, field.name) for field in fields(Outcome)})
+def _told_by(batch: Batch) -> dict[str, object]:
+    names = (field.name for field in fields(Outcome) if field.name != "fetch_id")
+    return {name: getattr(batch, name) for name in names if hasattr(batch, name)}

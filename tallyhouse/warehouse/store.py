@@ -3,23 +3,31 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
-from tallyhouse.domain import FACT_KEY, POINT
+from tallyhouse.domain import FACT_KEY, POINT, RESPONSE
+from tallyhouse.functions.dates import is_date_key
 from tallyhouse.functions.hashing import row_hash
 from tallyhouse.operators.dimensions import (
+    DIMENSION_KEYS,
     GEOGRAPHY,
     INDICATOR,
     INDUSTRY,
     Dimension,
     Members,
     extended_members,
+    labellings,
     with_keys,
 )
 from tallyhouse.operators.facts import Facts
+from tallyhouse.operators.skew import attached
 from tallyhouse.operators.versions import revisions_in
 from tallyhouse.session import concurrently
+from tallyhouse.sources.deliveries import Delivery
 from tallyhouse.storage.commits import Part, Snapshot, Table
+from tallyhouse.storage.scratch import materialize
 
 LANDING = Table("observations", schemas.OBSERVATIONS, ("batch_id", *POINT))
 COMPACTED_LANDING = Table("compacted_observations", LANDING.layout, LANDING.key)
@@ -27,8 +35,15 @@ LEDGER = Table("load_batches", schemas.LEDGER, ("batch_id",))
 # The ledger rows of the load in progress. They move to the ledger when it ends.
 OPEN_BATCHES = Table("open_batches", schemas.LEDGER, ("batch_id",))
 CATALOG = Table("series_catalog", schemas.KEYED_CATALOG, ("vector_id",))
-# Sorted by month, so that an incremental load reads only the recent end of each file.
-FACTS = Table("facts", schemas.FACTS, ("date_key", "vector_id"), upserted=True)
+# Newly listed series whose landed history has not become facts yet. The next good batch loads it.
+UNFILLED = Table("unfilled_series", StructType([schemas.SERIES_CATALOG["vector_id"]]), ("vector_id",))
+# Every response that was loaded or rejected. All others are waiting, however old their fetch is.
+CONSUMED = Table("consumed_responses", schemas.CONSUMED_RESPONSES, RESPONSE)
+# By year and sorted by month, so that a load reads and rewrites only the years that it has points in.
+FACTS = Table("facts", schemas.FACTS, ("date_key", "vector_id"), upserted=True, partition="date_key DIV 100")
+# The batches that were taken back and the facts that this touched, each with the commit that did it.
+RETRACTED = Table("retracted_batches", schemas.RETRACTED_BATCHES, ("batch_id",))
+RETRACTED_FACTS = Table("retracted_facts", schemas.RETRACTED_FACTS, ("retracted_in", *FACT_KEY))
 REVISIONS = Table("revisions", schemas.REVISIONS, ("batch_id", *FACT_KEY))
 CALENDAR = Table("dim_date", schemas.DIM_DATE, ("date_key",))
 MEMBERS = {
@@ -36,7 +51,7 @@ MEMBERS = {
     INDICATOR: Table(INDICATOR.table, schemas.DIM_INDICATOR, (INDICATOR.key,)),
     INDUSTRY: Table(INDUSTRY.table, schemas.DIM_INDUSTRY, (INDUSTRY.key,)),
 }
-TABLES = (LANDING, LEDGER, CATALOG, FACTS, REVISIONS, CALENDAR, *MEMBERS.values())
+TABLES = (LANDING, LEDGER, CATALOG, FACTS, REVISIONS, CALENDAR, *MEMBERS.values(), CONSUMED, RETRACTED, RETRACTED_FACTS)
 
 
 class Warehouse(Snapshot):
@@ -54,20 +69,44 @@ class Warehouse(Snapshot):
 
     @property
     def last_fetch_id(self) -> int | None:
-        """The newest fetch that was loaded or rejected. Only later ones are still waiting."""
+        """The newest fetch that was loaded or rejected. New responses up to it are late."""
         return self.marks.get("last_fetch_id")
 
+    def unconsumed(self, responses: DataFrame) -> DataFrame:
+        """Those of some raw responses that were neither loaded nor rejected."""
+        return responses.join(self.read(CONSUMED), list(RESPONSE), "left_anti")
+
+    def receive(self, responses: DataFrame) -> Delivery:
+        """The :meth:`unconsumed` responses, parsed and judged."""
+        return Delivery.receive(responses, self.read(CONSUMED) if self.has_parts(CONSUMED) else None)
+
+    def is_late(self, fetch_id: int) -> bool:
+        """Whether a fetch's new responses come after its others, or after those of a newer fetch."""
+        return self.last_fetch_id is not None and fetch_id <= self.last_fetch_id
+
     def ledger(self) -> DataFrame:
-        """One row per batch, running ones included."""
-        return self.read(LEDGER).unionByName(self.read(OPEN_BATCHES))
+        """One row per batch, running ones included. ``retracted_in`` names the commit that took it back."""
+        return self.read(LEDGER).unionByName(self.read(OPEN_BATCHES)).join(self.read(RETRACTED), "batch_id", "left")
+
+    def landed(self) -> DataFrame:
+        """The landing table without the batches that were retracted."""
+        if not self.has_parts(RETRACTED):
+            return self.read(LANDING)
+        marked = attached(self.read(LANDING), self.read(RETRACTED), "batch_id", required=False)
+        return marked.where(F.isnull("retracted_in")).drop("retracted_in")
 
     def members(self) -> Members:
         """The three dimension tables."""
         return {dimension: self.read(table) for dimension, table in MEMBERS.items()}
 
-    def facts(self) -> Facts:
-        """The facts of the catalogued series, as reports and checks take them."""
-        return Facts.from_table(self.read(FACTS), self.read(CATALOG))
+    def facts(self, catalog: DataFrame | None = None) -> Facts:
+        """The facts with the labels that they were inserted under, as all reports, checks and views take them.
+
+        The catalogue, by default the stored one, says which series should have facts.
+        """
+        table = self.read(FACTS).where(is_date_key(F.col("date_key")))
+        labels = labellings(table, self.members(), self.read(CATALOG) if catalog is None else catalog)
+        return Facts.from_table(table, materialize(labels, "labellings"), ("vector_id", *DIMENSION_KEYS))
 
     def write_catalog(self, catalog: DataFrame, known: Members) -> list[Part]:
         """Write the dimensions with a catalogue's new members, and last the catalogue with their keys."""

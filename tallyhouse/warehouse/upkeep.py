@@ -9,27 +9,42 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.domain import FACT_KEY, FULL
 from tallyhouse.frames import stacked
+from tallyhouse.functions.dates import is_date_key, month_from_key
 from tallyhouse.functions.hashing import row_hash
-from tallyhouse.operators.dimensions import Dimension, Members, extended_members, with_keys
+from tallyhouse.operators.dimensions import Dimension, Members, extended_members, missing_months, with_keys
 from tallyhouse.operators.upsert import keyed_by_month, latest_conformed, merged
-from tallyhouse.operators.versions import latest_versions, monthly, revisions_in
-from tallyhouse.schemas import BIGINT, BOOLEAN, DOUBLE, INT, LOCAL_TIME, STORED_FACTS, STRING, optional, required
+from tallyhouse.operators.versions import latest_versions, revisions_in
+from tallyhouse.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DOUBLE,
+    INT,
+    LOCAL_TIME,
+    SERIES_CATALOG,
+    STORED_FACTS,
+    STRING,
+    optional,
+    required,
+    required_columns,
+)
 from tallyhouse.session import concurrently
 from tallyhouse.storage.commits import Part, Table
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.warehouse.build import highest_batch_id
 from tallyhouse.warehouse.ledger import Batch
-from tallyhouse.warehouse.store import CATALOG, FACTS, LEDGER, MEMBERS, REVISIONS, Warehouse
+from tallyhouse.warehouse.listing import with_catalog
+from tallyhouse.warehouse.load import backfill
+from tallyhouse.warehouse.store import CALENDAR, CATALOG, FACTS, LEDGER, MEMBERS, REVISIONS, Warehouse
 
 # The fact table with what a merge did to each row. Readers of the facts do not see these columns.
 _MERGE_TRACE = optional(action=STRING, is_revision=BOOLEAN, old_value=DOUBLE, old_release_time=LOCAL_TIME)
 _MERGED_FACTS = replace(FACTS, layout=StructType(FACTS.layout.fields + _MERGE_TRACE))
 
-# Facts of series that a catalogue file lists, with that file in place of the labels it may still lack.
-BACKFILLED_FACTS = Table(
-    "backfilled_facts",
+# What newly listed series have landed, where their file leaves a label out. They wait here for the catalogue.
+UNLABELLED_FACTS = Table(
+    "unlabelled_facts",
     StructType(
-        required(vector_id=BIGINT, date_key=INT, config_id=BIGINT)
+        required(vector_id=BIGINT, date_key=INT)
         + optional(value=DOUBLE, status_code=INT, symbol_code=INT, release_time=LOCAL_TIME)
         + required(first_loaded_batch=BIGINT)
     ),
@@ -40,12 +55,14 @@ BACKFILLED_FACTS = Table(
 def import_facts(
     warehouse: Warehouse, facts: DataFrame, members: Members, catalog: DataFrame, ledger: DataFrame
 ) -> Warehouse:
-    """Commit a copy of another warehouse's facts, with repeated rows folded and nothing repaired.
+    """Commit a copy of another warehouse's facts and dimensions, with repeated rows folded and nothing repaired.
 
     The catalogue is cut down to the series that its members name. Batches go on from the ledger's last.
     """
     *copies, last_batch_id = concurrently(
         warehouse.spark,
+        *(partial(warehouse.write, MEMBERS[dimension], rows) for dimension, rows in members.items()),
+        lambda: _write_months(warehouse, facts),
         lambda: warehouse.write_facts(facts.distinct()),
         lambda: warehouse.write(CATALOG, with_keys(catalog, members)),
         lambda: highest_batch_id(ledger),
@@ -64,26 +81,44 @@ def merge_staged(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     staged = latest_conformed(landed, warehouse.read(CATALOG))
     outcome = merged(warehouse.read(FACTS).drop("row_hash"), staged, batch.batch_id)
     facts = warehouse.write(_MERGED_FACTS, outcome.withColumn("row_hash", row_hash()))
-    revisions, actions = concurrently(
+    months, revisions, actions = concurrently(
         warehouse.spark,
+        lambda: _write_months(warehouse, facts.rows),
         lambda: warehouse.write(REVISIONS, revisions_in(facts.rows)),
         lambda: dict(facts.rows.groupBy("action").count().collect()),
     )
     batch = batch.succeeded(inserted=actions.get("inserted", 0), revised=actions.get("updated", 0))
     if batch.changed:
         recorded = warehouse.write_records(LEDGER, [batch])
-        warehouse.replacing(facts).adding(revisions, recorded).commit(last_batch_id=batch.batch_id)
+        warehouse.replacing(facts).adding(months, revisions, recorded).commit(last_batch_id=batch.batch_id)
     return facts.rows.select(*STORED_FACTS.names, "action")
 
 
-def backfill(warehouse: Warehouse, landed: DataFrame, series: DataFrame, batch_id: int) -> Warehouse:
-    """Insert the last landed version of each point of newly listed series, unless it is there already."""
+def _write_months(warehouse: Warehouse, facts: DataFrame) -> Part:
+    periods = facts.where(is_date_key(F.col("date_key"))).select(month_from_key(F.col("date_key")).alias("ref_period"))
+    return warehouse.write(CALENDAR, missing_months(warehouse.read(CALENDAR), periods))
+
+
+def add_series(warehouse: Warehouse, series: DataFrame, batch_id: int) -> DataFrame:
+    """Add series to the catalogue and load what they have landed as one batch; returns their facts.
+
+    A series that lacks a label cannot enter the star, so its rows go to ``UNLABELLED_FACTS``. They are loaded
+    like any others once a catalogue describes it. A rerun adds nothing.
+    """
+    unknown = series.join(warehouse.read(CATALOG), "vector_id", "left_anti")
+    labelled = unknown.dropna(subset=required_columns(SERIES_CATALOG))
+    listed = with_catalog(warehouse, stacked([warehouse.read(CATALOG), labelled]).select(*SERIES_CATALOG.names))
+    filled = backfill(listed, batch_id)
+
     # Written out, a short list of series filters the landing table ahead of the shuffle.
-    listed = materialize(series, "newly-listed")
-    latest = latest_versions(monthly(landed)).join(listed, "vector_id", "left_semi")
-    facts = keyed_by_month(latest).join(listed, "vector_id")
-    audited = facts.withColumn("first_loaded_batch", F.lit(batch_id).cast("long"))
-    return warehouse.inserting(BACKFILLED_FACTS, audited).commit()
+    unlabelled = materialize(series.join(filled.read(CATALOG), "vector_id", "left_anti"), "unlabelled")
+    latest = keyed_by_month(latest_versions(filled.landed()).join(unlabelled, "vector_id", "left_semi"))
+    filled = filled.inserting(
+        UNLABELLED_FACTS, latest.withColumn("first_loaded_batch", F.lit(batch_id).cast("long"))
+    ).commit()
+    in_star = filled.read(FACTS).join(series, "vector_id", "left_semi")
+    held = filled.read(UNLABELLED_FACTS).join(unlabelled, "vector_id", "left_semi")
+    return stacked([in_star, held]).select(*UNLABELLED_FACTS.layout.names)
 
 
 def add_members(warehouse: Warehouse, known: Members, catalog: DataFrame) -> DataFrame:

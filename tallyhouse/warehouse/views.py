@@ -1,15 +1,15 @@
 """A warehouse as temporary views, for ad-hoc SQL."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.domain import NATION
-from tallyhouse.operators.dimensions import monthly_series
+from tallyhouse.operators.dimensions import long_format
 from tallyhouse.operators.versions import staged_versions
 from tallyhouse.reports import industries, rates, revisions
-from tallyhouse.warehouse.store import CATALOG, FACTS, LANDING, LEDGER, REVISIONS, TABLES, Warehouse
+from tallyhouse.warehouse.store import CATALOG, LEDGER, REVISIONS, TABLES, Warehouse
 
 
 def register_views(warehouse: Warehouse, nation: str = NATION, mentioned_in: str | None = None) -> None:
@@ -17,14 +17,15 @@ def register_views(warehouse: Warehouse, nation: str = NATION, mentioned_in: str
 
     Setting some of them up takes a job, so they can be limited to those that a statement mentions.
     """
+    facts = cache(warehouse.facts)
     views: dict[str, Callable[[], DataFrame]] = {
         **{table.name: partial(warehouse.read, table) for table in TABLES},
         LEDGER.name: warehouse.ledger,
-        "staged_observations": lambda: staged_versions(warehouse.read(LANDING)),
-        "monthly_series": lambda: monthly_series(warehouse.read(FACTS), warehouse.members()),
-        "region_vs_nation": lambda: rates.region_vs_nation(warehouse.facts(), nation),
-        "unemployment_trend": lambda: rates.unemployment_trend(warehouse.facts()),
-        "industry_employment": lambda: industries.industry_employment(warehouse.facts()),
+        "staged_observations": lambda: staged_versions(warehouse.landed()),
+        "monthly_series": lambda: long_format(facts().labelled()),
+        "region_vs_nation": lambda: rates.region_vs_nation(facts(), nation),
+        "unemployment_trend": lambda: rates.unemployment_trend(facts()),
+        "industry_employment": lambda: industries.industry_employment(facts()),
         "revision_report": lambda: revisions.labelled_revisions(
             warehouse.read(REVISIONS), warehouse.read(CATALOG), warehouse.ledger()
         ),

@@ -70,7 +70,7 @@ def small_tasks():
     def limited_to(rows: int):
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(ordered, "SMALL_GROUP_ROWS", rows)
-            patch.setattr(ordered, "TASK_SHARE", 0)
+            patch.setattr(ordered, "TASK_SHARE", 1e-5)
             yield
 
     return limited_to

@@ -20,7 +20,10 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
     ledger, observations = _history(chance, catalog)
     return {
         "series_catalog": catalog,
+        "next_catalog": _next_catalog(catalog),
         "observations": observations,
+        "partner_catalog": _partner_catalog(catalog),
+        "partner_observations": observations,
         "load_batches": ledger,
         "api_responses": _responses(chance, catalog),
         "series_info": _series_info(catalog),
@@ -43,6 +46,20 @@ def _catalog() -> list[dict]:
     return [*rows, *twins, series(UNLOADED, geography="Nowhere"), series(905, "Vacancy rate", "EASTMARK", is_rate=True)]
 
 
+def _next_catalog(catalog: list[dict]) -> list[dict]:
+    """One region is unlisted, one renamed and one joined to another; a new industry's series disagree."""
+    renamed = {GEOGRAPHIES[1]: "Île du Nord", GEOGRAPHIES[2]: GEOGRAPHIES[3]}
+    kept = [row for row in catalog if row["geography"] != GEOGRAPHIES[4]]
+    added = [series(it, EMPLOYMENT, "Retired", "Mining", naics_code=str(it)) for it in (UNCATALOGUED, 906)]
+    return [*({**row, "geography": renamed.get(row["geography"], row["geography"])} for row in kept), *added]
+
+
+def _partner_catalog(catalog: list[dict]) -> list[dict]:
+    """A nation of one region, one of three, and one without national series."""
+    nations = dict(zip(GEOGRAPHIES, [NATION, NATION, *[GEOGRAPHIES[3]] * 4]))
+    return [{**row, "nation": nations.get(row["geography"], "Elsewhere")} for row in catalog]
+
+
 def _value(chance: random.Random, row: dict) -> float | None:
     usual = USUAL.get(row["indicator"], 3.0) if row["industry"] == ALL_INDUSTRIES else 45.0
     draw = chance.random()
@@ -119,6 +136,8 @@ def _responses(chance: random.Random, catalog: list[dict]) -> list[dict]:
         *good(10, 38),
         *(response(11, body, number) for number, body in enumerate([None, "", "<html>", "{}", "[1]"])),
     ]
+    for row in rows:
+        row["received_at"] += (timedelta(0), timedelta(days=3), timedelta(hours=12))[row["response_id"] % 1000 % 3]
     return [*rows, *chance.sample(rows, 12)]
 
 

@@ -67,6 +67,15 @@ def test_a_failed_check_fails_the_run_but_keeps_the_load(spark, command, data, t
     status, printed = command("check", warehouse=tmp_path, as_of="2025-08-01")
     assert status == 1 and "[FAIL] rates_in_range" in printed and "[PASS] data_is_current" in printed
 
+    status, printed = command("retract", "2", warehouse=tmp_path)
+    assert status == 0 and "150.0" in printed and command("check", warehouse=tmp_path)[0] == 0
+
+
+def test_a_first_release_whose_only_fetch_is_bad_publishes_nothing(command, data, tmp_path):
+    # The broken body is made up for the test.
+    status, printed = command("release", data=data("<html>busy"), warehouse=tmp_path, out=tmp_path / "site")
+    assert status == 1 and "series_fully_loaded\tFAIL\t4" in printed and not (tmp_path / "site").exists()
+
 
 def test_a_wrong_title_stops_the_run_before_the_warehouse(spark, command, data, tmp_path):
     moved = data(SOUND, series_info=answers(1, [*CATALOG[:3], series(4, geography="Elsewhere")]))
@@ -76,6 +85,7 @@ def test_a_wrong_title_stops_the_run_before_the_warehouse(spark, command, data,
 
     status, printed = command("run", data=moved, warehouse=tmp_path)
     assert status == 1 and json.loads(printed)["fetches"][0]["status"] == "stopped"
+    assert [it["check_name"] for it in json.loads(printed)["checks"] if it["violations"]] == ["series_fully_loaded"]
     assert Warehouse.open(spark, tmp_path).version == 0
 
 

@@ -12,8 +12,10 @@ from tallyhouse.sources.deliveries import Delivery
 from tallyhouse.sources.tables import read_tables
 from tallyhouse.storage import commits
 from tallyhouse.storage.commits import ConcurrentCommitError
+from tallyhouse.warehouse import store
 from tallyhouse.warehouse.build import build
 from tallyhouse.warehouse.load import Load, load
+from tallyhouse.warehouse.retraction import retract
 from tallyhouse.warehouse.store import CALENDAR, FACTS, LANDING, MEMBERS, REVISIONS, TABLES, Warehouse
 from tallyhouse.warehouse.upkeep import merge_staged
 from tallyhouse.warehouse.validation import ConstraintError
@@ -33,9 +35,13 @@ def rate(period, value, **others) -> list[dict]:
 
 
 @pytest.fixture
-def delivery(table):
-    """Makes a delivery from one body per fetch id."""
-    return lambda bodies: Delivery.receive(table("api_responses", [response(*it) for it in bodies.items()]))
+def delivery(spark, table, tmp_path):
+    """Makes the waiting delivery of the test's warehouse from one body per fetch id."""
+
+    def receive(bodies) -> Delivery:
+        return Warehouse.open(spark, tmp_path).receive(table("api_responses", [response(*it) for it in bodies.items()]))
+
+    return receive
 
 
 @pytest.fixture
@@ -93,24 +99,24 @@ def test_a_bad_fetch_leaves_only_a_failed_row_and_is_not_tried_again(loaded):
     loaded(bad)
     warehouse = loaded(bad)
     assert rows_of(warehouse.ledger(), *OUTCOME) == [(n, FULL, "failed", None, None, None) for n in (1, 2)]
-    assert [table.name for table in TABLES if not warehouse.is_empty(table)] == ["load_batches"]
+    assert all(warehouse.is_empty(table) for table in (LANDING, FACTS, REVISIONS, CALENDAR))
+    assert warehouse.read(store.CATALOG).count() == len(CATALOG)
 
 
 def test_a_broken_constraint_commits_nothing_and_the_fetch_stays_waiting(spark, loaded, tmp_path):
     with pytest.raises(ConstraintError, match="series_catalog repeats values of vector_id"):
         loaded({1: FIRST}, [*CATALOG, series(RATE, geography="Westmark")])
-    assert Warehouse.open(spark, tmp_path).is_empty(LANDING)
-    assert rows_of(loaded({1: FIRST}).ledger(), "batch_id", "status") == [(1, "failed"), (2, "succeeded")]
+    assert Warehouse.open(spark, tmp_path).version == 0
+    assert rows_of(loaded({1: FIRST}).ledger(), "batch_id", "status") == [(1, "succeeded")]
 
 
-def test_an_interrupted_batch_is_unseen_and_then_loaded_once(spark, loaded, delivery, table, tmp_path):
+def test_an_interrupted_batch_is_unseen_and_then_loaded_once(spark, loaded, delivery, tmp_path):
     before = loaded({1: FIRST})
     second = {2: [element(RATE, point(month(6), 8.0), point(month(7), 8.1))]}
-    waiting = delivery(second)
-    stopped = Load.begin(before, waiting.fetches, INCREMENTAL).write(waiting.points, table("series_catalog", CATALOG))
+    stopped = Load.begin(before, delivery(second), INCREMENTAL).write()
 
     meanwhile = Warehouse.open(spark, tmp_path)
-    assert [meanwhile.parts[it.name] for it in TABLES] == [before.parts[it.name] for it in TABLES]
+    assert [meanwhile.parts.get(it.name) for it in TABLES] == [before.parts.get(it.name) for it in TABLES]
     assert rows_of(meanwhile.ledger(), "batch_id", "status") == [(1, "succeeded"), (2, "running")]
 
     after = loaded({1: FIRST, **second})
@@ -136,6 +142,45 @@ def test_a_catalogue_change_loads_what_was_landed_and_keeps_unlisted_facts(spark
     assert rows_of(merge_staged(later, later.read(LANDING)).select("action").distinct()) == [("kept",)]
 
 
+def test_series_that_were_listed_while_fetches_failed_are_filled_by_the_next_good_one(loaded):
+    wider = [*CATALOG, series(9, geography="Westmark")]
+    loaded({1: [*FIRST, element(9, point(month(4), 1.0))]})
+    assert loaded({2: "no JSON"}, wider).read(FACTS).where("vector_id = 9").isEmpty()
+    assert rows_of(loaded({3: []}, wider).read(FACTS).where("vector_id = 9"), "value", "first_loaded_batch") == [(1, 3)]
+
+
+def test_a_large_load_of_recent_months_neither_reads_nor_rewrites_older_years(loaded, tmp_path):
+    def years(first: int, value: float) -> list[dict]:
+        return [
+            element(key, *(point(month(n, first), value) for n in range(1, 12 * (2026 - first) + 1))) for key in FIGURES
+        ]
+
+    older = loaded({1: years(2020, 5.0)}).parts[FACTS.name][:-2]
+    files = {file: file.read_bytes() for part in older for file in (tmp_path / part).glob("*.parquet")}
+    # Made unreadable for the test: any scan of these years would fail.
+    for file in files:
+        file.write_bytes(b"no Parquet")
+    after = loaded({2: years(2024, 6.0)})
+    for file, content in files.items():
+        file.write_bytes(content)
+
+    assert len(older) == 4 and after.parts[FACTS.name][:-2] == older
+    assert rows_of(after.read(FACTS).groupBy("value").count()) == [(5.0, 3 * 48), (6.0, 3 * 24)]
+
+
+def test_a_retracted_batch_stays_landed_but_never_comes_back(spark, loaded):
+    bad = [element(RATE, point(month(6), 150.0), point(month(7), 150.0)), element(9, point(month(4), 150.0))]
+    first, before = loaded({1: FIRST}), loaded({2: bad, 3: rate(month(6), 7.5)})
+    batch = spark.range(2, 3).toDF("batch_id")
+    after = retract(before, batch)
+    assert rows_of(after.read(FACTS)) == rows_of(first.read(FACTS)) and after.is_empty(REVISIONS)
+    assert rows_of(after.ledger(), "batch_id", "retracted_in") == [(1, None), (2, before.version + 1), (3, None)]
+    assert after.parts[LANDING.name] == before.parts[LANDING.name] and retract(after, batch) is after
+    assert rows_of(
+        loaded({4: []}, [*CATALOG, series(9, geography="Westmark")]).read(FACTS)
+    ) == rows_of(first.read(FACTS))
+
+
 def test_a_partitioned_history_is_loaded_upon_where_it_lies(spark, loaded, table, tmp_path):
     history = [landed(batch_id, RATE, month(4), value) for batch_id, value in ((5, 7.1), (9, 7.2))]
     table("observations", history).write.partitionBy("batch_id").parquet(str(tmp_path / "history"))

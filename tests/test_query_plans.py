@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tallyhouse.plans import history, quality, reporting
+from tallyhouse.operators import skew
+from tallyhouse.plans import estimates, exports, history, loads, quality, reporting, streams
 from tallyhouse.sources.tables import read_table
 from tallyhouse.warehouse.store import FACTS, Warehouse
+from tests.comparing import UNSCALABLE, assert_same_rows
 
 
 @pytest.fixture
@@ -27,6 +30,27 @@ def large_catalog(spark):
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Gathers the physical plan of every DataFrame that gets written, where loads and streams do their work."""
+    plans = []
+
+    def recording(write):
+        def record_and_write(writer, *arguments, **options):
+            plans.append(physical_plan(writer._df))
+            return write(writer, *arguments, **options)
+
+        return record_and_write
+
+    for name in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans
+
+
+def physical_plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def before_first_shuffle(lines: list[str]) -> list[str]:
     """For each scan of the landing table, the text of the operators from it up to the next exchange."""
     stages = re.split(r"\bExchange ", "\n".join(lines))
@@ -78,3 +102,41 @@ def test_looking_facts_up_skips_the_older_months(spark, small_data, tmp_path, ca
     stored = empty.write_facts(read_table(spark, small_data, "stored_facts"))
     empty.adding(stored).adding(stored).matching(FACTS, stored.rows.where("value > 500")).explain("formatted")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_key", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        history.facts_as_of,
+        history.vintage_diff,
+        estimates.predict_revision_risk,
+        streams.stream_revision_alerts,
+        streams.stream_rate_consistency,
+    ],
+)
+def test_unfolded_rows_are_never_shuffled_by_series_or_batch_alone(
+    spark, messy_data, large_catalog, written_plans, monkeypatch, plan
+):
+    expected = plan(spark, messy_data).toArrow()
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    result = plan(spark, messy_data)
+    stages = [stage for text in (*written_plans, physical_plan(result)) for stage in re.split(r"\bExchange ", text)]
+    unfolded = [it for it in stages if re.search(r"Scan \w+ ?\[[^]]*ref_period", it) and "Aggregate" not in it]
+    assert any("_route" in stage.splitlines()[0] for stage in unfolded)
+    assert not [stage for stage in unfolded if re.match(r"hashpartitioning\((vector|batch)_id#\d+L, \d+\)", stage)]
+    assert_same_rows(result.toArrow(), expected)
+
+
+@pytest.mark.parametrize(
+    "plan", [quality.run_quality_checks, quality.check_violation_samples, quality.geography_publish_verdict]
+)
+def test_all_checks_together_read_the_history_once(spark, small_data, written_plans, plan):
+    result = physical_plan(plan(spark, small_data))
+    assert sum(len(re.findall(r"FileScan parquet \[[^]]*ref_period", it)) for it in (*written_plans, result)) == 1
+
+
+@pytest.mark.parametrize("plan", [loads.load_late_responses, loads.retract_batches, exports.publish_dashboard_data])
+def test_nothing_that_jobs_write_has_an_unscalable_plan(spark, messy_data, written_plans, plan):
+    plan(spark, messy_data)
+    assert len(written_plans) > 10
+    assert not [operator for text in written_plans for operator in UNSCALABLE if operator in text]

@@ -20,6 +20,11 @@ UNREADABLE = {
     "cut off": json.dumps([SOUND])[:-9],
     "text after the list": json.dumps([SOUND]) + " trailing",
     "two lists": "[] []",
+    "two lists with a comma": "[],[]",
+    "a field after the list": json.dumps([SOUND]) + ',"x":1',
+    "the end of an object after the list": json.dumps([SOUND]) + ',"closed":true} garbage',
+    "a list as a field after the list": '[],"content":' + json.dumps([SOUND]),
+    "a bracket too many": json.dumps([SOUND]) + "]",
     "a lone object": json.dumps(SOUND),
     "JSON null": "null",
     "single quotes": "[{'status': 'FAILED'}]",

@@ -9,7 +9,7 @@ from tallyhouse.plans.definitions import definition, yardstick
 from tallyhouse.sources.tables import read_members
 from tallyhouse.warehouse.store import CALENDAR, FACTS, MEMBERS, REVISIONS, Warehouse
 from tallyhouse.warehouse.validation import ConstraintError, validate
-from tests.builders import landed, month, rows_of
+from tests.builders import landed, month, rows_of, series
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -67,11 +67,31 @@ def test_a_merge_logs_its_updates_and_a_second_changes_nothing(spark, messy_data
     logged = rows_of(after.read(REVISIONS), "vector_id", "date_key", "old_value", "new_value")
     assert logged and logged == rows_of(updates, "vector_id", "date_key", "old_value", "value")
 
+    assert all(rows_of(after.members()[it]) == rows_of(rows) for it, rows in read_members(spark, messy_data).items())
+    inserted = first.where("action = 'inserted'").select("vector_id", "date_key")
+    in_star = after.facts().labelled().join(after.read(CALENDAR), "month_start").join(inserted, inserted.columns)
+    assert in_star.count() == inserted.count() > 0
+
     second = star.merge_into_stored_facts(spark, messy_data, tmp_path)
     assert_same_rows(second.toArrow(), first.withColumn("action", F.lit("kept")).toArrow())
     assert Warehouse.open(spark, tmp_path).version == after.version
 
 
+def test_a_backfill_puts_labelled_series_into_the_star_and_holds_the_others(spark, data_folder, tmp_path):
+    listed = [{"vector_id": key, "geography": name, "indicator": "Employment"} for key, name in ((2, "New"), (3, None))]
+    data = data_folder(
+        series_catalog=[series(1)],
+        observations=[landed(batch_id, key, month(key), batch_id / 2) for batch_id in (1, 2) for key in (1, 2, 3)],
+        catalog_configs=[{"config_id": 7, "labour_force": {"table_id": "T1", "series": listed}}],
+    )
+    star.build_warehouse(spark, data, tmp_path)
+    filled = star.backfill_newly_catalogued(spark, data, tmp_path)
+    assert rows_of(filled, "vector_id", "config_id", "value", "first_loaded_batch") == [(2, 7, 1, 3), (3, 7, 1, 3)]
+    warehouse = Warehouse.open(spark, tmp_path)
+    assert rows_of(warehouse.facts().labelled(), "vector_id", "geography") == [(1, "Eastmark"), (2, "New")]
+    assert rows_of(warehouse.read(REVISIONS), "vector_id") == [(1,)]
+
+
 @pytest.mark.parametrize("job", [star.backfill_newly_catalogued, history.revision_log, star.month_calendar])
 def test_a_rerun_adds_no_row(spark, messy_data, tmp_path, job):
     first = job(spark, messy_data, tmp_path).toArrow()

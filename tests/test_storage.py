@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.types import StructType
 
+from tallyhouse.frames import literal_rows
 from tallyhouse.schemas import BIGINT, STRING, optional, required
 from tallyhouse.session import concurrently
 from tallyhouse.storage import commits
@@ -17,10 +18,12 @@ from tests.builders import rows_of
 LAYOUT = StructType(required(id=BIGINT) + optional(text=STRING))
 NOTES = Table("notes", LAYOUT, ("id",))
 STATES = Table("states", LAYOUT, ("id",), upserted=True)
+BY_FOURS = Table("by_fours", LAYOUT, ("id",), upserted=True, partition="id DIV 4")
 
 
 def part(tables, table, rows):
-    return tables.write_records(table, [SimpleNamespace(id=key, text=text) for key, text in rows.items()])
+    records = [SimpleNamespace(id=key, text=text) for key, text in rows.items()]
+    return tables.write(table, literal_rows(tables.spark, records, LAYOUT))
 
 
 def test_readers_see_whole_commits_only(spark, tmp_path):
@@ -50,31 +53,28 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert rows_of(Snapshot.open(spark, tmp_path).read(NOTES)) == [(1, "first")]
 
 
-@pytest.mark.parametrize("overlay_bytes", [0, commits.MAX_OVERLAY_BYTES])
-def test_upserts_and_compaction_behave_like_a_dictionary(spark, tmp_path, monkeypatch, overlay_bytes):
-    monkeypatch.setattr(commits, "MAX_OVERLAY_BYTES", overlay_bytes)
+@pytest.mark.parametrize(("table", "merge_factor"), [(STATES, 0), (BY_FOURS, 0), (BY_FOURS, commits.MERGE_FACTOR)])
+def test_upserts_and_compaction_behave_like_a_dictionary(spark, tmp_path, monkeypatch, table, merge_factor):
+    monkeypatch.setattr(commits, "MERGE_FACTOR", merge_factor)
     monkeypatch.setattr(commits, "MAX_PARTS", 3)
     chance, tables, expected = random.Random(5), Snapshot.open(spark, tmp_path), {}
     for step in range(7):
         rows = {key: chance.choice([None, f"step {step}"]) for key in chance.sample(range(12), 5)}
         expected |= rows
-        tables = tables.adding(part(tables, STATES, rows)).compacting(STATES).commit()
-        assert len(tables.parts[STATES.name]) <= 3
-        assert rows_of(tables.read(STATES)) == sorted(expected.items())
+        tables = tables.adding(part(tables, table, rows)).compacting(table).commit()
+        assert len(tables.parts[table.name]) <= (9 if table.partition else 3)
+        assert rows_of(tables.read(table)) == sorted(expected.items())
         wanted = [(key, expected[key]) for key in range(3, 10, 2) if key in expected]
-        assert rows_of(tables.matching(STATES, spark.range(3, 10, 2))) == wanted
+        assert rows_of(tables.matching(table, spark.range(3, 10, 2))) == wanted
 
 
-def test_only_large_upserts_are_worth_consolidating(spark, tmp_path, monkeypatch):
-    tables = Snapshot.open(spark, tmp_path)
-    for rows in ({1: "a", 2: "b"}, {2: "c"}):
-        tables = tables.adding(part(tables, STATES, rows)).commit()
-    assert tables.consolidated(STATES) is tables
-
-    monkeypatch.setattr(commits, "MAX_OVERLAY_BYTES", 0)
-    tables.consolidated(STATES)
-    seen = Snapshot.open(spark, tmp_path)
-    assert (len(seen.parts[STATES.name]), rows_of(seen.read(STATES))) == (1, [(1, "a"), (2, "c")])
+def test_rewriting_removes_keys_and_leaves_other_partitions_alone(spark, tmp_path):
+    empty = Snapshot.open(spark, tmp_path)
+    tables = empty.adding(part(empty, BY_FOURS, {1: "a", 5: "b", 6: "c", 9: "d"}))
+    keys, rows = spark.range(6, 10), spark.range(7, 8).selectExpr("id", "'e' AS text")
+    rewritten = tables.rewriting(BY_FOURS, keys, rows)
+    assert rows_of(rewritten.read(BY_FOURS)) == [(1, "a"), (5, "b"), (7, "e")]
+    assert set(rewritten.parts[BY_FOURS.name]) & set(tables.parts[BY_FOURS.name]) == {tables.parts[BY_FOURS.name][0]}
 
 
 def test_compaction_leaves_large_and_adopted_parts_alone(spark, tmp_path, monkeypatch):
@@ -88,7 +88,7 @@ def test_compaction_leaves_large_and_adopted_parts_alone(spark, tmp_path, monkey
         tables = tables.adding(part(tables, STATES, {key: "new"}), part(tables, NOTES, {key: "new"}))
 
     tables = tables.compacting(STATES, NOTES)
-    assert [(paths[0], len(paths)) for paths in tables.parts.values()] == [(large.path, 2), (adopted.path, 2)]
+    assert [(paths[0], len(paths)) for paths in tables.parts.values()] == [(*large.paths, 2), (*adopted.paths, 2)]
     assert rows_of(tables.read(STATES).where("text = 'new'"), "id") == [(1,), (2,)]
     assert (tables.read(STATES).count(), tables.read(NOTES).count()) == (20_000, 3)
 
