@@ -91,8 +91,10 @@ class Snapshot:
         return bool(self.parts.get(table.name))
 
     def is_empty(self, table: Table) -> bool:
-        """Whether a table has no rows."""
-        return not self.has_parts(table) or self._scan(table, self.parts[table.name]).isEmpty()
+        """Whether a table has no rows. A partition exists only where it has some, so none needs to be read."""
+        if table.partition or not self.has_parts(table):
+            return not self.has_parts(table)
+        return self._scan(table, self.parts[table.name]).isEmpty()
 
     def matching(self, table: Table, wanted: DataFrame) -> DataFrame:
         """The rows of an upserted table whose key is in ``wanted``.
