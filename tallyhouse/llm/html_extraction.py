@@ -18,6 +18,7 @@ from tallyhouse.llm.workers import share_library
 
 MAX_LINK_SHARE = 0.5
 MIN_SHARE_OF_BEST = 0.6
+TITLE_FACTOR = 4
 
 # Elements, roles, and words of class names and ids, by which authors mark what is not the article.
 FURNITURE_TAGS = frozenset(
@@ -78,7 +79,7 @@ def main_text(html: str) -> str:
     link_share = max(whole[0].link_chars, 1) / max(whole[0].chars, 1)
     nodes = _measured(_without_furniture(whole))
     _add_densities(nodes, link_share)
-    return " ".join(" ".join(_text(nodes, root) for root in _selected(nodes)).split())
+    return " ".join(_text(nodes, _selected(nodes)).split())
 
 
 def extract_main_text(pages: DataFrame, *, html_col: str = "html") -> DataFrame:
@@ -177,35 +178,60 @@ def _add_densities(nodes: dict[int, _Node], link_share: float) -> None:
                 parent.peak = node.peak
 
 
-def _selected(nodes: dict[int, _Node]) -> list[int]:
-    """The roots of the main text in page order: the node with the largest density sum, and its dense fellows."""
-    path = [nodes[nodes[0].peak]]
+def _selected(nodes: dict[int, _Node]) -> list[Element | str]:
+    """The parts of the main text in page order: the best node, and what belongs with it."""
+    path = [_best(nodes)]
     while path[-1].element.number:
         path.append(nodes[path[-1].element.parent])
     best, threshold = path[0], min(node.density for node in path)
     if article := next((node for node in path if node.element.tag == "article"), None):
-        return [article.element.number]
+        return [article.element]
+    if best is nodes[0]:
+        return [child for child in best.element.children if not _is_sparse_box(nodes, child, threshold)]
 
     roots = [best.element.number]
     for below, node in pairwise(path):
         for child in node.element.children:
             if type(child) is str or child is below.element or (fellow := nodes.get(child.number)) is None:
                 continue
-            alike = (child.tag, child.attribute_text) == (below.element.tag, below.element.attribute_text)
-            beside = below is best and node.element.number
-            if child.tag == "h1" and not below.has_title or beside and child.tag in PARTS_OF_PROSE:
+            beside, dense = below is best, fellow.density >= threshold
+            completes_prose = beside and node.element.number and child.tag in PARTS_OF_PROSE
+            is_title = not below.has_title and (
+                child.tag == "h1" or beside and node.element.number and fellow.has_title
+            )
+            if completes_prose or is_title or (beside or dense) and _are_alike(child, below.element):
                 roots.append(child.number)
-            elif alike and (child.attribute_text or child.tag == "section"):
-                roots.append(child.number)
-            elif fellow.density >= threshold and fellow.peak >= 0:
+            elif dense and fellow.peak >= 0 and not best.has_title:
                 if nodes[fellow.peak].density_sum >= MIN_SHARE_OF_BEST * best.density_sum:
                     roots.append(fellow.peak)
-    return sorted(roots)
+    return [nodes[number].element for number in sorted(roots)]
+
+
+def _is_sparse_box(nodes: dict[int, _Node], child: Element | str, threshold: float) -> bool:
+    """Where the article has no container of its own, only density tells it from the boxes beside it."""
+    if type(child) is str or child.number not in nodes or child.tag not in BLOCKS or child.tag in PARTS_OF_PROSE:
+        return False
+    node = nodes[child.number]
+    return node.density < threshold and not node.has_title and (node.has_blocks or nodes[0].paragraphs > 0)
+
+
+def _best(nodes: dict[int, _Node]) -> _Node:
+    """The container with the largest density sum. That of a titled text counts more, as comments can outweigh it."""
+    titled = (nodes[it.element.parent] for it in nodes.values() if it.element.tag == "h1" and it.element.parent)
+    candidates = [*(it for it in titled if it.paragraphs > 1), nodes[nodes[0].peak]]
+    return max(candidates, key=lambda it: it.density_sum * (TITLE_FACTOR if it.has_title and it.element.number else 1))
+
+
+def _are_alike(one: Element, other: Element) -> bool:
+    """Whether two elements are marked up as parts of the same thing."""
+    return (one.tag, one.attribute_text) == (other.tag, other.attribute_text) and (
+        one.tag == "section" or one.attribute_text != ""
+    )
 
 
-def _text(nodes: dict[int, _Node], root: int) -> str:
-    """A subtree's text with spaces around its blocks, leaving out the lists of links within it."""
-    pieces, waiting = [], [nodes[root].element]
+def _text(nodes: dict[int, _Node], parts: list[Element | str]) -> str:
+    """The text of some subtrees with spaces around their blocks, leaving out the lists of links within them."""
+    pieces, waiting = [], parts[::-1]
     while waiting:
         item = waiting.pop()
         if type(item) is str:

@@ -28,6 +28,9 @@ LAYOUTS = {
     "no hints": f"<div><div>{LINKS}</div><div><div>{BODY}</div><div><p>{ASIDE}</p>{LINKS}</div></div>"
     f"<div>{REMARKS}</div></div><div>{ASIDE}</div>",
     "table": f"<table><tr><td colspan=2>{ASIDE}<tr><td>{LINKS}<td>{BODY}<tr><td>{ASIDE}</table>",
+    "long unmarked comments": f"<div>{BODY}</div><div>{f'<div><p>{D}</p><p>{D}</p></div>' * 6}</div>",
+    "rows of a grid": f'<div class="row">{ASIDE}{LINKS}</div><div class="row"><div>{BODY}</div></div>'
+    f'<div class="row">{ASIDE}{LINKS}</div>',
     "line breaks": f"<div>{LINKS}</div><div>Title<br>{A}<br><br>{B}<br>Short.<br/>{C}</div><div>{ASIDE}</div>",
     "divisions": f"<div>{LINKS}</div><div>{BODY.replace('p>', 'div>')}</div><div>{ASIDE}</div>",
     "sections": f"{LINKS}<div><h1>Title</h1><section><p>{A}<p>{B}</section><section><p>Short.</section>"
@@ -47,6 +50,11 @@ def test_the_article_is_found_in_a_layout(layout):
     assert main_text(f"{head}<body><!-- <p>hidden</p> -->{LAYOUTS[layout]}") == TEXT
 
 
+def test_further_parts_must_reach_the_threshold_of_the_path_to_the_body():
+    first, sparse = f"<div><p>{A}<p>{B}</div>", "<div>" + "<p>A few words." * 30 + "</div>"
+    assert main_text(f"{first}{sparse}<div><p>{C}<p>{D}</div>") == f"{A} {B} {C} {D}"
+
+
 def test_references_white_space_and_inline_markup():
     page = '<p title="a>b">Fish &amp;amp; ch<b>ip</b>s&nbsp;&#233;&#x41; 1 < 2\n\t'
     page += '<a href=/x>see &lt;this&gt;</a>.</p><ul><li>a<li>b</ul>'
