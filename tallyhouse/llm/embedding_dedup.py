@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import named
 from tallyhouse.llm.links import classes_of_rows, compare_tiles, with_classes
-from tallyhouse.llm.spreading import broadcast_if_small
+from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.llm.workers import share_library
 from tallyhouse.storage.scratch import keep, materialize, work_folder
 

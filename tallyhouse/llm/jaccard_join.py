@@ -10,7 +10,7 @@ from tallyhouse.llm.columns import WORD, named, text_of
 from tallyhouse.llm.links import classes_of_rows, compare_tiles, with_classes
 from tallyhouse.llm.prefix_filter import similar_pairs
 from tallyhouse.llm.shingles import rare_first_sets
-from tallyhouse.llm.spreading import look_up
+from tallyhouse.operators.skew import look_up
 from tallyhouse.llm.workers import share_library
 from tallyhouse.storage.scratch import keep, materialize, work_folder
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.spreading import look_up
+from tallyhouse.operators.skew import look_up
 from tallyhouse.storage.scratch import materialize
 
 # Gives linked row numbers of two tiles in portions. For a tile and itself, it gets one object twice and gives i < j.

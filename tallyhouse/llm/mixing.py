@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.frames import literal_rows
 from tallyhouse.llm.columns import WORD, count_up_to, number_array
-from tallyhouse.llm.spreading import broadcast_if_small, with_lots, with_total_before
+from tallyhouse.llm.spreading import with_lots, with_total_before
+from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.storage.scratch import materialize
 
 Weights = Mapping[str | None, float]

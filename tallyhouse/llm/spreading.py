@@ -1,4 +1,4 @@
-"""Random orders, running totals and lookups that stay even when one key holds a large share of the rows."""
+"""Random orders and running totals that stay even when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.columns import named
 
 COPIES_PER_TASK = 4096
-HOT_KEY_PARTS = 10_000
-MIN_HOT_ROWS = 100
-MAX_BROADCAST_ROWS = 1_000_000
+
+
+def ids_repeat(rows: DataFrame, id_col: str) -> bool:
+    """Whether two rows have the same id or both have none. Only the ids are read."""
+    return not rows.groupBy(named(id_col).alias("id")).count().where("count > 1").isEmpty()
 
 
 def with_lots(rows: DataFrame, id_col: str, seed: int) -> DataFrame:
@@ -20,7 +22,7 @@ def with_lots(rows: DataFrame, id_col: str, seed: int) -> DataFrame:
     lot comes from the whole row, and equal rows are counted and numbered so that they part ways too.
     """
     records = rows.select(F.struct("*").alias("record"))
-    if rows.groupBy(named(id_col).alias("id")).count().where("count > 1").isEmpty():
+    if not ids_repeat(rows, id_col):
         return records.withColumn("lot", F.xxhash64(F.lit(seed), F.col("record")[id_col]))
 
     counted = records.groupBy("record").count()
@@ -50,24 +52,3 @@ def with_total_before(
     bases = totals.select(*keys, before(by, ["_stretch"]).alias("_base"))
     summed = rows.withColumn(name, before(keys, order)).join(bases, keys)
     return summed.withColumn(name, F.col("_base") + F.col(name)).drop("_stretch", "_amount", "_base")
-
-
-def look_up(rows: DataFrame, table: DataFrame, key: str, *, uses: Column, total_uses: int, salt: Column) -> DataFrame:
-    """Left-joins a table with one row per key, without sending the rows of a hot key to one task.
-
-    ``uses`` is at least the number of rows that ask for a table row, and sums to at most ``total_uses``. Fewer
-    than ``HOT_KEY_PARTS`` keys can each exceed that part of the total. Those are broadcast. Their rows, and
-    those without a key, are spread by ``salt`` through the join that serves the other keys.
-    """
-    values = F.struct(*(name for name in table.columns if name != key))
-    is_hot = uses > max(MIN_HOT_ROWS, total_uses // HOT_KEY_PARTS)
-    hot = table.where(is_hot).select(key, values.alias("_hot"))
-    cold = table.where(~is_hot).select(key, F.xxhash64(key).alias("_route"), values.alias("_cold"))
-    route = F.when(F.col("_hot").isNull() & F.col(key).isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(salt))
-    found = rows.join(F.broadcast(hot), key, "left").withColumn("_route", route).join(cold, [key, "_route"], "left")
-    return found.withColumn("_hot", F.coalesce("_hot", "_cold")).select(*rows.columns, "_hot.*")
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """A table of short rows, broadcast if it counts few enough of them and left to a shuffle join otherwise."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import ascii_lower, named, text_of
-from tallyhouse.llm.spreading import look_up
+from tallyhouse.operators.skew import look_up
 from tallyhouse.storage.scratch import keep, materialize, work_folder
 
 ALLOW, BLOCK = "allow", "block"

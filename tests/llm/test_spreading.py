@@ -1,4 +1,4 @@
-"""Lots, running totals, lookups and connected components, also where one key is hot."""
+"""Lots, running totals and connected components, also where one key is hot."""
 
 import random
 from itertools import accumulate
@@ -36,22 +36,6 @@ def test_totals_before_are_those_of_one_ordered_pass(spark):
     assert {row.id: row.before for row in summed.collect()} == expected
 
 
-def test_a_lookup_spreads_the_rows_of_hot_and_null_keys(spark):
-    session = spark.newSession()
-    for name, value in {
-        "autoBroadcastJoinThreshold": -1,
-        "adaptive.enabled": "false",
-        "shuffle.partitions": 20,
-    }.items():
-        session.conf.set(f"spark.sql.{name}", value)
-    rows = session.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS k")
-    table = rows.where("k IS NOT NULL").groupBy("k").count()
-    found = spreading.look_up(rows, table, "k", uses=F.col("count"), total_uses=6000, salt=F.col("id"))
-    result = found.withColumn("task", F.spark_partition_id()).toPandas()
-    assert result.fillna(0).groupby("count").size().to_dict() == {0: 2000, 1: 2000, 2000: 2000}
-    assert result.groupby("task").size().max() < 450
-
-
 def test_components_of_long_chains_stars_and_tangles(spark):
     chance = random.Random(1)
     chain = chance.sample(range(120), 120)
