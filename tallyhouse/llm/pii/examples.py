@@ -37,11 +37,11 @@ BARE_FORMATS = {
     "national_id": ("1########", "5## ## ####"),
 }
 IMPERSONAL_FORMATS = (
-    "20##-0%-1#", "1#.0%.20##", "0%/1#/19##", "19##-20##", "20##-0%-1# 1#:3#", "1#:3#:4#", "%#.###.###", "% ### ###",
-    "%.########", "%####.##", "978-#-###-#####-#", "978##########", "16########", "17###########", "%###############",
-    "4###############", "%### %### %### %###", "%# ## ## ## ##", "%######", "%#####-#####", "(19##) ###-###",
-    "%##.4##.5##.6##",
-    "#.#.#.#.#", "&&:&&:&&:&&:&&:&&", "~@#.#.#", "~@~", "~ @ ~", "AB##############", "CH## #### #### ####", "v#.#.#.#",
+    "20##-0%-1#", "1#.0%.20##", "0%/1#/19##", "19##-20##", "20##-0%-1# 1#:3#", "1#:3#:4#", "(19##) ###-###",
+    "%#.###.###", "% ### ###", "%.########", "%####.##", "%######", "%# ## ## ## ##", "%### %### %### %###",
+    "978-#-###-#####-#", "978##########", "16########", "17###########", "%###############", "4###############",
+    "%#####-#####", "AB##############", "CH## #### #### ####", "&&:&&:&&:&&:&&:&&",
+    "%##.4##.5##.6##", "#.#.#.#.#", "v#.#.#.#", "~@#.#.#", "~@~", "~ @ ~",
 )
 # These look personal, and are told apart by an impersonal cue alone.
 LOOKALIKE_FORMATS = ("#.#.#.#", "%##-%##-####", "1##-##-####")
