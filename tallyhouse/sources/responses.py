@@ -5,13 +5,17 @@ A *response* is one JSON body, a list of ``{status, object}`` elements with one
 """
 
 from datetime import timedelta
+from types import SimpleNamespace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.domain import POINT, RESPONSE, SUCCESS
+from tallyhouse.frames import literal_rows, stacked
 from tallyhouse.operators.skew import attached
+from tallyhouse.schemas import BIGINT, required
+from tallyhouse.storage.files import Folder
 
 # A data point's keys in the service's JSON, with their landing columns and types.
 POINT_FIELDS = {
@@ -44,6 +48,8 @@ STRICT_JSON = {
 FAULTS = ("unreadable_bodies", "failed_elements", "incomplete_points", "repeated_pairs")
 REPORTED_FAILURES = 3
 
+_FOLDER_LAYOUT = StructType(required(fetch_id=BIGINT, files=BIGINT))
+
 
 def read_response_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """Responses saved as ``fetch_id=<n>/<response id>.json``, in the layout of ``api_responses``.
@@ -59,10 +65,22 @@ def read_response_bodies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`read_response_bodies` and a null body for each empty file, so that it fails its fetch."""
-    bodies = read_response_bodies(spark, folder)
-    listing = spark.createDataFrame(pa.table({"path": pa.array(bodies.inputFiles(), pa.string())}))
-    return listing.select(*_response_key(F.col("path"))).join(bodies, ["fetch_id", "response_id"], "left")
+    """:func:`read_response_bodies` and a null body for each empty file, so that it fails its fetch.
+
+    Spark passes over empty files, so they are told from the number of files in each fetch's folder.
+    """
+    bodies, files = read_response_bodies(spark, folder), Folder(spark, folder)
+    folders = (
+        SimpleNamespace(fetch_id=int(name.removeprefix("fetch_id=")), files=files.count(f"{name}/[!._]*.json"))
+        for name in files.names("fetch_id=*")
+    )
+    filled = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
+    counted = filled.select(*_response_key(F.col("path"))).groupBy("fetch_id").count()
+    empty = F.array_repeat(F.lit(0), (F.col("files") - F.zeroifnull("count")).cast("int"))
+    stand_ins = literal_rows(spark, folders, _FOLDER_LAYOUT).join(counted, "fetch_id", "left").select(
+        "fetch_id", F.posexplode(empty)
+    )
+    return stacked([bodies, stand_ins.select("fetch_id", F.xxhash64("fetch_id", "pos").alias("response_id"))])
 
 
 def _response_key(path: Column) -> list[Column]:

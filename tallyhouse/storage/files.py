@@ -29,6 +29,10 @@ class Folder:
         """The names of the files that match a pattern such as ``data/part-*``, in alphabetical order."""
         return [entry.getPath().getName() for entry in self._fs.globStatus(self._path(pattern))]
 
+    def count(self, pattern: str) -> int:
+        """The number of :meth:`names`, without fetching them."""
+        return len(self._fs.globStatus(self._path(pattern)))
+
     def last_name(self, pattern: str) -> str | None:
         """The last of :meth:`names`, without fetching the others."""
         entries = self._fs.globStatus(self._path(pattern))

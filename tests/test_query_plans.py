@@ -121,7 +121,8 @@ def test_unfolded_rows_are_never_shuffled_by_series_or_batch_alone(
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     result = plan(spark, messy_data)
     stages = [stage for text in (*written_plans, physical_plan(result)) for stage in re.split(r"\bExchange ", text)]
-    unfolded = [it for it in stages if re.search(r"Scan \w+ ?\[[^]]*ref_period", it) and "Aggregate" not in it]
+    above_scans = (re.match(r"(?s)(.*?)Scan \w+ ?\[[^]]*(ref_period|month_start)", stage) for stage in stages)
+    unfolded = [found[1] for found in above_scans if found and "Aggregate" not in found[1]]
     assert any("_route" in stage.splitlines()[0] for stage in unfolded)
     assert not [stage for stage in unfolded if re.match(r"hashpartitioning\((vector|batch)_id#\d+L, \d+\)", stage)]
     assert_same_rows(result.toArrow(), expected)
