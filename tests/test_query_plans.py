@@ -1,6 +1,7 @@
 """The shape of physical plans: what is read, and what is dropped or folded before the first shuffle."""
 
 import re
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -51,6 +52,19 @@ def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of_unfolded_rows(plan: str) -> list[str]:
+    """The exchanges that a scan of points reaches without passing an aggregate."""
+    found, path = [], {}
+    for line in plan.splitlines():
+        operator = line.lstrip(" :+-")
+        depth = len(line) - len(operator)
+        path = {at: it for at, it in path.items() if at < depth} | {depth: operator}
+        if re.search(r"Scan \w+ ?\[[^]]*(ref_period|month_start)", operator):
+            above = takewhile(lambda it: "Aggregate" not in it, reversed(path.values()))
+            found += [it for it in above if it.startswith("Exchange")][:1]
+    return found
+
+
 def before_first_shuffle(lines: list[str]) -> list[str]:
     """For each scan of the landing table, the text of the operators from it up to the next exchange."""
     stages = re.split(r"\bExchange ", "\n".join(lines))
@@ -120,11 +134,9 @@ def test_unfolded_rows_are_never_shuffled_by_series_or_batch_alone(
     expected = plan(spark, messy_data).toArrow()
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     result = plan(spark, messy_data)
-    stages = [stage for text in (*written_plans, physical_plan(result)) for stage in re.split(r"\bExchange ", text)]
-    above_scans = (re.match(r"(?s)(.*?)Scan \w+ ?\[[^]]*(ref_period|month_start)", stage) for stage in stages)
-    unfolded = [found[1] for found in above_scans if found and "Aggregate" not in found[1]]
-    assert any("_route" in stage.splitlines()[0] for stage in unfolded)
-    assert not [stage for stage in unfolded if re.match(r"hashpartitioning\((vector|batch)_id#\d+L, \d+\)", stage)]
+    shuffles = [it for text in (*written_plans, physical_plan(result)) for it in shuffles_of_unfolded_rows(text)]
+    assert any("_route" in shuffle for shuffle in shuffles)
+    assert not [it for it in shuffles if re.search(r"hashpartitioning\((vector|batch)_id#\d+L, \d+\)", it)]
     assert_same_rows(result.toArrow(), expected)
 
 
