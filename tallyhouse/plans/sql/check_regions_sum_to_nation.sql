@@ -1,4 +1,5 @@
-SELECT *, round(100 * (region_sum / nullif(total, 0) - 1) + sign(region_sum / nullif(total, 0) - 1) * 1e-9, 2) AS diff_pct
+SELECT *,
+    round(100 * (region_sum / nullif(total, 0) - 1) + sign(region_sum / nullif(total, 0) - 1) * 1e-9, 2) AS diff_pct
 FROM (
     SELECT nation, indicator, industry, ref_period AS month_start,
         count(DISTINCT geography) FILTER (geography <> nation) AS regions,

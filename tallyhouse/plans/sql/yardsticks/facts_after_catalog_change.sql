@@ -18,4 +18,5 @@ ended AS (
 )
 SELECT vector_id, date_key, geography, indicator, industry, value, action
 FROM ended
-JOIN (SELECT *, true AS started FROM series_catalog UNION ALL SELECT *, false FROM next_catalog) USING (vector_id, started)
+JOIN (SELECT *, true AS started FROM series_catalog UNION ALL SELECT *, false FROM next_catalog)
+    USING (vector_id, started)

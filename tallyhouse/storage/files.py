@@ -62,9 +62,8 @@ class Folder:
             # Where a plain rename does not overwrite, as on HDFS, this one does.
             options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
             options[0] = self._hadoop.Options.Rename.OVERWRITE
-            self._hadoop.FileContext.getFileContext(
-                self._fs.getUri(), self._fs.getConf()
-            ).rename(pending, target, options)
+            context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+            context.rename(pending, target, options)
 
     def move(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is still free."""

@@ -159,9 +159,8 @@ def _list_late_responses(warehouse: Warehouse, delivery: Delivery, outcomes: Seq
         return None
     path = f"late_responses/{warehouse.version:06d}-{uuid4().hex[:12]}"
     status = F.coalesce(*(F.when(F.col("fetch_id") == it.fetch_id, it.status) for it in late)).alias("status")
-    delivery.responses.select(
-        *RESPONSE, "received_at", status
-    ).dropna(subset="status").write.json(warehouse.folder.uri(path))
+    listed = delivery.responses.select(*RESPONSE, "received_at", status).dropna(subset="status")
+    listed.write.json(warehouse.folder.uri(path))
     return path
 
 
@@ -170,9 +169,8 @@ def _giving_up(warehouse: Warehouse, stopped: Delivery) -> Warehouse:
     overtaken = stopped.only(fetch for fetch in stopped.fetches if warehouse.is_late(fetch.fetch_id))
     if not overtaken.fetches:
         return warehouse
-    return warehouse.adding(
-        warehouse.write(CONSUMED, overtaken.responses.withColumn("accepted", F.lit(False)))
-    ).commit()
+    rejected = warehouse.write(CONSUMED, overtaken.responses.withColumn("accepted", F.lit(False)))
+    return warehouse.adding(rejected).commit()
 
 
 def _outcome(found: Warehouse, fetch: Fetch, **others: object) -> Outcome:

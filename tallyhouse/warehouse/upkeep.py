@@ -113,9 +113,8 @@ def add_series(warehouse: Warehouse, series: DataFrame, batch_id: int) -> DataFr
     # Written out, a short list of series filters the landing table ahead of the shuffle.
     unlabelled = materialize(series.join(filled.read(CATALOG), "vector_id", "left_anti"), "unlabelled")
     latest = keyed_by_month(latest_versions(filled.landed()).join(unlabelled, "vector_id", "left_semi"))
-    filled = filled.inserting(
-        UNLABELLED_FACTS, latest.withColumn("first_loaded_batch", F.lit(batch_id).cast("long"))
-    ).commit()
+    audited = latest.withColumn("first_loaded_batch", F.lit(batch_id).cast("long"))
+    filled = filled.inserting(UNLABELLED_FACTS, audited).commit()
     in_star = filled.read(FACTS).join(series, "vector_id", "left_semi")
     held = filled.read(UNLABELLED_FACTS).join(unlabelled, "vector_id", "left_semi")
     return stacked([in_star, held]).select(*UNLABELLED_FACTS.layout.names)

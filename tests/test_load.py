@@ -176,9 +176,8 @@ def test_a_retracted_batch_stays_landed_but_never_comes_back(spark, loaded):
     assert rows_of(after.read(FACTS)) == rows_of(first.read(FACTS)) and after.is_empty(REVISIONS)
     assert rows_of(after.ledger(), "batch_id", "retracted_in") == [(1, None), (2, before.version + 1), (3, None)]
     assert after.parts[LANDING.name] == before.parts[LANDING.name] and retract(after, batch) is after
-    assert rows_of(
-        loaded({4: []}, [*CATALOG, series(9, geography="Westmark")]).read(FACTS)
-    ) == rows_of(first.read(FACTS))
+    relisted = loaded({4: []}, [*CATALOG, series(9, geography="Westmark")])
+    assert rows_of(relisted.read(FACTS)) == rows_of(first.read(FACTS))
 
 
 def test_a_partitioned_history_is_loaded_upon_where_it_lies(spark, loaded, table, tmp_path):
