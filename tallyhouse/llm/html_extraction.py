@@ -146,9 +146,8 @@ def _is_furniture(element: Element, in_article: bool) -> bool:
     if not element.attribute_text:
         return False
     attributes = element.attributes()
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or _INVISIBLE.search(
-        attributes.get("style", "")
-    ):
+    styled_away = _INVISIBLE.search(attributes.get("style", ""))
+    if styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return True
     words = set()
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
@@ -164,11 +163,10 @@ def _add_densities(nodes: dict[int, _Node], link_share: float) -> None:
     since it is only ever a part of an article.
     """
     for number, node in reversed(nodes.items()):
+        tag = node.element.tag
         node.density = composite_density(node.chars, node.tags, node.link_chars, node.link_tags, link_share)
-        node.density_sum += composite_density(node.own_chars, 1, 0, 0, link_share) if node.element.tag != "a" else 0
-        contains = node.element.tag not in PARTS_OF_PROSE and (
-            node.has_blocks or node.element.tag in BLOCKS
-        ) or not number
+        node.density_sum += composite_density(node.own_chars, 1, 0, 0, link_share) if tag != "a" else 0
+        contains = not number or tag not in PARTS_OF_PROSE and (node.has_blocks or tag in BLOCKS)
         if contains and (node.peak < 0 or node.density_sum > nodes[node.peak].density_sum):
             node.peak = number
         if number:
@@ -187,7 +185,7 @@ def _selected(nodes: dict[int, _Node]) -> list[Element | str]:
     if article := next((node for node in path if node.element.tag == "article"), None):
         return [article.element]
     if best is nodes[0]:
-        return [child for child in best.element.children if not _is_sparse_box(nodes, child, threshold)]
+        return [" " if _is_sparse_box(nodes, child, threshold) else child for child in best.element.children]
 
     roots = [best.element.number]
     for below, node in pairwise(path):
@@ -195,10 +193,9 @@ def _selected(nodes: dict[int, _Node]) -> list[Element | str]:
             if type(child) is str or child is below.element or (fellow := nodes.get(child.number)) is None:
                 continue
             beside, dense = below is best, fellow.density >= threshold
-            completes_prose = beside and node.element.number and child.tag in PARTS_OF_PROSE
-            is_title = not below.has_title and (
-                child.tag == "h1" or beside and node.element.number and fellow.has_title
-            )
+            shares_box = beside and node is not nodes[0]
+            completes_prose = shares_box and child.tag in PARTS_OF_PROSE
+            is_title = not below.has_title and (child.tag == "h1" or shares_box and fellow.has_title)
             if completes_prose or is_title or (beside or dense) and _are_alike(child, below.element):
                 roots.append(child.number)
             elif dense and fellow.peak >= 0 and not best.has_title:
@@ -224,9 +221,8 @@ def _best(nodes: dict[int, _Node]) -> _Node:
 
 def _are_alike(one: Element, other: Element) -> bool:
     """Whether two elements are marked up as parts of the same thing."""
-    return (one.tag, one.attribute_text) == (other.tag, other.attribute_text) and (
-        one.tag == "section" or one.attribute_text != ""
-    )
+    is_marked = one.tag == "section" or one.attribute_text != ""
+    return is_marked and (one.tag, one.attribute_text) == (other.tag, other.attribute_text)
 
 
 def _text(nodes: dict[int, _Node], parts: list[Element | str]) -> str:

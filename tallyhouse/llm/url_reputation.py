@@ -64,10 +64,8 @@ def judge_urls(
     host, path = (F.regexp_extract(text_of(url_col), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     host = ascii_lower(host)
     site = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(?::[0-9]*+)?\z", "")
-    described = pages.select(
-        named(id_col), host, path, site, bad.cast("boolean")
-    ).toDF("id", "host", "path", "site", "bad")
-    addresses = keep(described, "addresses")
+    described = pages.select(named(id_col), host, path, site, bad.cast("boolean"))
+    addresses = keep(described.toDF("id", "host", "path", "site", "bad"), "addresses")
     with work_folder(pages.sparkSession):
         reputations = keep(_reputations(addresses, long_suffixes), "reputations")
 

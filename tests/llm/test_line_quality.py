@@ -75,9 +75,8 @@ def test_a_model_fitted_on_half_the_labels_predicts_the_others_and_finds_single_
 
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, None), (None, 0), (2, 0), (99, 0)]])
 def test_without_both_labels_the_prior_stays(spark, labels):
-    assert fit_line_model(
-        numbered(spark, ["good text.", "more text.", None]), frame(spark, labels, LABELS)
-    ) is PRIOR_MODEL
+    docs = numbered(spark, ["good text.", "more text.", None])
+    assert fit_line_model(docs, frame(spark, labels, LABELS)) is PRIOR_MODEL
 
 
 def test_counts_of_the_sample_corpus(spark, small_data):

@@ -130,9 +130,8 @@ def test_trees_learn_an_interaction_and_score_alike_in_sql(spark):
 def test_calibration_recovers_the_true_line_and_thresholds_meet_the_precision():
     chance = np.random.default_rng(0)
     margins = chance.normal(0, 4, 20_000)
-    assert platt_scaling(
-        margins, chance.random(20_000) < logistic(margins / 2 - 1)
-    ) == pytest.approx((0.5, -1), abs=0.06)
+    outcomes = chance.random(20_000) < logistic(margins / 2 - 1)
+    assert platt_scaling(margins, outcomes) == pytest.approx((0.5, -1), abs=0.06)
     probabilities, labels = np.array([0.2, 0.6, 0.7, 0.8, 0.9]), np.array([1, 0, 0, 1, 1])
     assert [threshold_for_precision(probabilities, labels, it) for it in (0.5, 0.9)] == [0.5, 0.8]
     assert threshold_for_precision(probabilities, 1 - labels, 0.9) == 1

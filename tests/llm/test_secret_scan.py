@@ -82,9 +82,8 @@ def test_rule_spans_of_tangled_odd_long_and_repeated_rows(spark):
     texts = [*ODD_TEXTS, *long_texts, *("".join(chance.choices(parts, k=50)) for _ in range(600))]
     rows = [*enumerate(texts), (None, "secret=abcdef"), (None, "secret=abcdef")]
     found = find_secrets(with_clashes(frame(spark, rows), "secret_spans")).collect()
-    assert [
-        [tuple(it) for it in row.secret_spans if it.kind != "entropy"] for row in found
-    ] == [rule_spans(it[1]) for it in rows]
+    by_rule = [[tuple(it) for it in row.secret_spans if it.kind != "entropy"] for row in found]
+    assert by_rule == [rule_spans(text) for _, text in rows]
     assert {it.kind for row in found for it in row.secret_spans} == {"assign", "access", "hex", "entropy"}
     assert find_secrets(numbered(spark, [])).collect() == []
 
