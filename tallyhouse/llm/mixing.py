@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.frames import literal_rows
-from tallyhouse.llm.columns import WORD, count_up_to, number_array
+from tallyhouse.llm.columns import WORD, count_up_to, number_array, spare_name
 from tallyhouse.llm.spreading import with_lots, with_total_before
 from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.storage.scratch import materialize
@@ -38,7 +38,7 @@ class Mix:
     """A planned mix. ``lot`` tells the input rows apart, even repeated ones.
 
     ``schedule`` has a row for each piece of a document in a block: ``slot`` (blocks are read in this order; the
-    numbers have gaps), ``offset`` (words of the block before it), ``source``, ``doc_id``, ``lot``, ``epoch``,
+    numbers have gaps), ``offset`` (words of the block before it), ``source``, ``doc_id``, ``lot``, ``size``, ``epoch``,
     ``first_word`` (words of the document before it) and ``words``.
     """
 
@@ -52,15 +52,19 @@ class Mix:
         documents = self._documents.select("lot", "doc_id", "source", "size", "source_size", "target")
         return documents.join(taken, "lot", "left").fillna(0, "taken")
 
-    def rows(self) -> DataFrame:
-        """The input rows, each as often as the mix takes it, in no particular order.
+    def rows(self, slot_col: str | None = None) -> DataFrame:
+        """The input rows, each as often as the mix takes it. Sorting by a ``slot_col`` gives the schedule's order.
 
         Texts stay whole: the one document at which a source reaches its target counts if at least half is taken.
         """
-        times = F.round(F.col("taken") / F.col("size")).cast("int").alias("times")
-        taken = materialize(self.usage().where("taken > 0").select("lot", times), "mix-repeats")
-        chosen = self._records.join(broadcast_if_small(taken), "lot")
-        return chosen.select("record", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("record.*")
+        turns = self.schedule.groupBy("lot", "epoch", "size").agg(
+            F.min("slot").alias("slot"), F.sum("words").alias("words")
+        )
+        slots = turns.where("2 * words >= size").groupBy("lot").agg(F.collect_list("slot").alias("slots"))
+        chosen = self._records.join(broadcast_if_small(materialize(slots, "mix-slots")), "lot")
+        slot = spare_name()
+        repeated = chosen.select("record.*", F.explode("slots").alias(slot))
+        return repeated.drop(slot_col).withColumnRenamed(slot, slot_col) if slot_col else repeated.drop(slot)
 
 
 def repeating_weights(*weights: float) -> Callable[[Sequence[str | None]], Weights]:
@@ -117,7 +121,7 @@ def mix_sources(
     documents = sizes.join(plan, sizes["source"].eqNullSafe(plan["source"])).drop(plan["source"])
     slots = _ranked_slots(spark, [-(-it.quota // block_words) for it in quotas])
     pieces = _block_pieces(documents, sizes.count(), block_words).join(slots, ["number", "block"])
-    schedule = pieces.select("slot", "offset", "source", "doc_id", "lot", "epoch", "first_word", "words")
+    schedule = pieces.select("slot", "offset", "source", "doc_id", "lot", "size", "epoch", "first_word", "words")
     return Mix(schedule, documents, records)
 
 

@@ -66,9 +66,8 @@ def test_blocks_are_full_and_every_beginning_of_the_schedule_is_in_proportion(sp
     weights = {"a": 5, "b": 3, "c": 2}
     rows = [(n, "word " * (1 + n % 40), "abcd"[n % 4]) for n in range(1200)]
     blocks = defaultdict(list)
-    for piece in mix_sources(
-        frame(spark, rows), weights, budget=0.8, block_words=16
-    ).schedule.sort("slot", "offset").collect():
+    mix = mix_sources(frame(spark, rows), weights, budget=0.8, block_words=16)
+    for piece in mix.schedule.sort("slot", "offset").collect():
         assert piece.offset == sum(it.words for it in blocks[piece.slot])
         assert 0 <= piece.first_word < piece.first_word + piece.words <= 1 + piece.doc_id % 40
         blocks[piece.slot].append(piece)
@@ -81,6 +80,8 @@ def test_blocks_are_full_and_every_beginning_of_the_schedule_is_in_proportion(sp
         assert all(abs(seen[name] - count * weight / 10) < 4 for name, weight in weights.items())
     order = [it.doc_id for pieces in blocks.values() for it in pieces if it.source == "a" and it.epoch == 0]
     assert "d" not in seen and order != sorted(order)
+    beginnings = {(it.slot, it.doc_id) for pieces in blocks.values() for it in pieces if not it.first_word}
+    assert len(beginnings ^ {(row.place, row.doc_id) for row in mix.rows("place").collect()}) <= 3
 
 
 def test_no_rows_give_an_empty_mix_and_too_many_sources_are_refused(spark, monkeypatch):
