@@ -24,6 +24,10 @@ class Buffer(NamedTuple):
         bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
         return cls(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
+    def strings(self) -> list[bytes]:
+        """The strings as Python objects. The way through NumPy is many times faster than Arrow's own."""
+        return binary_array(self.data, self.bounds).to_numpy(zero_copy_only=False).tolist()
+
     def slices(self, size: int = SLICE_BYTES) -> Iterator["Buffer"]:
         """Runs of whole strings of about ``size`` bytes, which keeps the arrays derived from them small."""
         first, count = 0, len(self.bounds) - 1

@@ -2,18 +2,19 @@
 
 import json
 import os
-from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.texts import Buffer, binary_array
+from tallyhouse.llm.texts import Buffer, binary_array, bounds_of
 
-CACHED_WORDS = 600_000
-LONGEST_CACHED_WORD = 40
-WORDS_PER_CALL = 4096
+CACHE_BYTES = 80 << 20
+BYTES_PER_CACHE_ENTRY = 130
+WORDS_PER_STRING = 512
+BYTES_PER_CALL = 1 << 17
 
 
 class Encoder:
@@ -24,56 +25,81 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_spaces(json.loads(definition))
-        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: Buffer) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
-        cut = np.zeros(len(texts.data) + 1, bool)
-        if self._by_word:
-            cut[2:-1] = _space_after_word(texts.data)
+        ids, counts = [np.empty(0, np.uint32)], []
+        for part in texts.slices(BYTES_PER_CALL):
+            strings = list(map(bytes.decode, part.strings()))
+            encoded = [it.ids for it in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
+            counts.extend(map(len, encoded))
+        return np.concatenate(ids), bounds_of(np.array(counts, np.int64))
+
+
+class WordEncoder(Encoder):
+    """For byte-level tokenizers, whose tokens never span words: the same ids, from a cache of words."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
+
+    @staticmethod
+    def suits(definition: dict) -> bool:
+        """Whether a tokenizer splits a text at least wherever :func:`_after_word` does, and keeps all its bytes."""
+        splitter = definition.get("pre_tokenizer") or {}
+        return (
+            splitter.get("type") == "ByteLevel"
+            and splitter.get("use_regex", True)
+            and not splitter.get("add_prefix_space")
+            and not definition.get("normalizer")
+            and not any(map(definition["model"].get, ("continuing_subword_prefix", "end_of_word_suffix", "dropout")))
+            and all(token["special"] for token in definition.get("added_tokens", []))
+        )
+
+    def encode(self, texts: Buffer) -> tuple[np.ndarray, np.ndarray]:
+        cut = _after_word(texts.data)
         cut[texts.bounds] = True
         cuts = np.flatnonzero(cut)
         words = binary_array(texts.data, cuts).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.cast(pa.large_string()).to_pylist())
-        ids = Buffer.of(pa.array(distinct, pa.large_binary()).take(words.indices))
+        distinct = Buffer.of(words.dictionary).strings()
+        if self._known_bytes > CACHE_BYTES:
+            self._known, self._known_bytes = {}, 0
+        self._learn([word for word in distinct if word not in self._known])
+        ids = Buffer.of(pa.array(list(map(self._known.get, distinct)), pa.large_binary()).take(words.indices))
         return ids.data.view(np.uint32), ids.bounds[np.searchsorted(cuts, texts.bounds)] // 4
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[first : first + WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast([words[at] for at in places], add_special_tokens=False)
-            for at, encoding in zip(places, encodings):
-                found[at] = array("I", encoding.ids).tobytes()
-                if len(words[at]) <= LONGEST_CACHED_WORD:
-                    self._known[words[at]] = found[at]
-        return found
+    def _learn(self, words: list[bytes]) -> None:
+        """Encodes words as long strings, which is twice as fast, and parts the ids by the bytes they stand for."""
+        data, bounds = Buffer.of(pa.array(words, pa.large_binary()))
+        apart = ~_after_word(data)[bounds]
+        apart[::WORDS_PER_STRING] = True
+        ids = super().encode(Buffer(data, bounds[apart]))[0]
+        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        self._known.update(zip(words, Buffer(ids.view(np.uint8), 4 * id_bounds).strings()))
+        self._known_bytes += data.nbytes + ids.nbytes + BYTES_PER_CACHE_ENTRY * len(words)
 
 
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> Encoder:
     """The encoder of this process, which keeps its words from task to task and stays on one core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
-
+    return WordEncoder(definition) if WordEncoder.suits(json.loads(definition)) else Encoder(definition)
 
-def _splits_before_spaces(definition: dict) -> bool:
-    """Whether no token can reach from a word into the space after it, so that words can be encoded apart."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and all(token["special"] for token in definition.get("added_tokens", []))
-    )
 
+def _after_word(data: np.ndarray) -> np.ndarray:
+    """Flags the places before, between and after some bytes at which a word surely ends.
 
-def _space_after_word(data: np.ndarray) -> np.ndarray:
-    """From the third byte on: is it a space after a character of one or two bytes that is surely not white space?"""
-    previous, lead = data[1:-1], data[:-2]
-    return (data[2:] == 0x20) & ((previous > 0x20) & (previous < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF))
+    That is at a space after a character of one or two bytes that is no white space, and at a comma or full stop
+    after a letter from a to z.
+    """
+    lead, previous, here = data[:-2], data[1:-1], data[2:]
+    visible = (previous > 0x20) & (previous < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+    letter = (previous >= ord("a")) & (previous <= ord("z"))
+    flags = np.zeros(len(data) + 1, bool)
+    flags[2:-1] = (here == ord(" ")) & visible | ((here == ord(",")) | (here == ord("."))) & letter
+    return flags

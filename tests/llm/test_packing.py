@@ -16,13 +16,13 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.packing import SequenceFormat, first_fit_decreasing, pack_documents, pieces_of
 from tallyhouse.llm.queries import TOKENIZER_FILE, packed_pieces, tokenizer_path
 from tallyhouse.llm.texts import Buffer
-from tallyhouse.llm.tokens import Encoder
+from tallyhouse.llm.tokens import worker_encoder
 from tests.llm.samples import ODD_TEXTS, frame, numbered, prose, stored, with_clashes
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 TOKENIZER = Tokenizer.from_file(str(FOLDER / TOKENIZER_FILE))
 TOKENIZER.encode_special_tokens = True
-ENCODER = Encoder((FOLDER / TOKENIZER_FILE).read_text())
+ENCODER = worker_encoder((FOLDER / TOKENIZER_FILE).read_text())
 
 
 def ids_of(text):
@@ -44,7 +44,7 @@ def test_the_tree_picks_the_bins_of_a_linear_search(sizes):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("ab   's1.\n\t\u00a0\u2003\x85\x1céП漢😀", max_size=30) | st.text(), min_size=1, max_size=4))
+@given(st.lists(st.text("ab   's1.,\n\t\u00a0\u2003\x85\x1céП漢😀", max_size=30) | st.text(), min_size=1, max_size=4))
 def test_encoding_word_by_word_changes_no_id(texts):
     assert encoded(ENCODER, texts) == [ids_of(text)[:-1] for text in texts]
 
@@ -52,7 +52,7 @@ def test_encoding_word_by_word_changes_no_id(texts):
 def test_a_tokenizer_of_another_kind_gets_whole_texts():
     path, texts = FOLDER / "word_bpe_49k.json", ["Some  Text, here", "", "more"]
     expected = [it.ids for it in Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)]
-    assert encoded(Encoder(path.read_text()), texts) == expected
+    assert encoded(worker_encoder(path.read_text()), texts) == expected
 
 
 def test_sequences_hold_every_piece_of_odd_long_and_repeated_rows(spark):
@@ -69,9 +69,8 @@ def test_sequences_hold_every_piece_of_odd_long_and_repeated_rows(spark):
         for start in range(0, len(ids), 48)
     )
     pieces = pieces_of(packed).collect()
-    assert Counter(
-        (it.doc_id, it.start, it.doc_tokens, tuple(np.frombuffer(it.piece_ids, "<u4"))) for it in pieces
-    ) == expected
+    found = Counter((it.doc_id, it.start, it.doc_tokens, tuple(np.frombuffer(it.piece_ids, "<u4"))) for it in pieces)
+    assert found == expected
     assert len({it.sequence_id for it in sequences}) == len(sequences)
     for it in sequences:
         assert [*it.offsets, it.n_tokens] == [0, *np.cumsum(it.lengths)]
