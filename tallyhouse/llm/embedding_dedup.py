@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import named
-from tallyhouse.llm.links import classes_of_rows, compare_tiles, with_classes
-from tallyhouse.operators.skew import broadcast_if_small
+from tallyhouse.llm.links import classes_of_rows, compare_tiles, connected_components, with_classes, with_link_counts
 from tallyhouse.llm.workers import share_library
+from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.storage.scratch import keep, materialize, work_folder
 
 BLOCK_ROWS = 512
@@ -80,9 +80,10 @@ def cosine_classes(
         axes = principal_axes(nodes.select("vector"))
         visits = _visits(nodes, axes, threshold, tile_rows)
         found = compare_tiles(visits, lambda left, right: similar_pairs(left, right, axes, threshold))
-        classes = keep(with_classes(nodes.drop("vector"), found), "vector-classes")
+        counted = with_link_counts(nodes.drop("vector"), found)
+        classes = keep(with_classes(counted, connected_components(found)), "vector-classes")
 
-    members = classes_of_rows(rows.drop("vector"), classes)
+    members = classes_of_rows(rows.drop("vector"), classes).fillna(0, "n_links")
     kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
     return members.select(F.col("id").alias(id_col), "n_links", "component_id", kept)
 

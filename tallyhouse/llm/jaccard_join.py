@@ -3,15 +3,16 @@
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import WORD, named, text_of
-from tallyhouse.llm.links import classes_of_rows, compare_tiles, with_classes
+from tallyhouse.llm.links import classes_of_rows, compare_tiles, connected_components, with_classes, with_link_counts
 from tallyhouse.llm.prefix_filter import similar_pairs
 from tallyhouse.llm.shingles import rare_first_sets
-from tallyhouse.operators.skew import look_up
+from tallyhouse.llm.spreading import ids_repeat
 from tallyhouse.llm.workers import share_library
+from tallyhouse.operators.skew import is_small, look_up
 from tallyhouse.storage.scratch import keep, materialize, work_folder
 
 SHINGLES_PER_TILE_ROW = 1024
@@ -26,19 +27,27 @@ class JaccardJoin:
     _id_col: str
 
     def classes(self) -> DataFrame:
-        """Per input row: its id, ``n_shingles``, ``component_id`` and ``n_links``.
+        """Per input row: its id, ``n_shingles``, ``component_id`` and, if they were counted, ``n_links``.
 
         ``component_id`` is the smallest id reachable by links, and ``n_links`` counts the other rows linked directly.
         """
-        members = classes_of_rows(self._rows.drop("record"), self._texts)
-        n_shingles = F.coalesce("size", F.lit(0)).alias("n_shingles")
-        return members.select(F.col("id").alias(self._id_col), n_shingles, "component_id", "n_links")
+        links = ["n_links"] if "n_links" in self._texts.columns else []
+        members = classes_of_rows(self._rows.drop("record"), self._texts).fillna(0, ["size", *links])
+        return members.select("id", "size", "component_id", *links).toDF(
+            self._id_col, "n_shingles", "component_id", *links
+        )
 
     def survivors(self) -> DataFrame:
         """The input rows that link with nothing, and of each class one row with its smallest id."""
-        members = classes_of_rows(self._rows, self._texts.where("n_links > 0"))
-        leaders = members.where("leads AND id <=> component_id").dropDuplicates(["key"])
-        return members.where("n_links = 0").select("record.*").union(leaders.select("record.*"))
+        linked = self._texts.where("NOT alone").select("key", "copies", "leads", "component_id")
+        if is_small(linked):
+            members = self._rows.join(F.broadcast(linked), "key", "left")
+        else:
+            members = classes_of_rows(self._rows, linked)
+        alone, leads = F.isnull("leads"), F.expr("leads AND id <=> component_id")
+        if ids_repeat(self._rows, "id"):
+            return members.where(alone).union(members.where(leads).dropDuplicates(["key"])).select("record.*")
+        return members.where(alone | leads).select("record.*")
 
 
 def jaccard_join(
@@ -46,8 +55,9 @@ def jaccard_join(
     *,
     words_per_shingle: int = 5,
     threshold: float = 0.8,
+    count_links: bool = False,
     tile_rows: int = 384,
-    batch_bytes: int = 12 << 20,
+    batch_bytes: int = 8 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> JaccardJoin:
@@ -61,8 +71,10 @@ def jaccard_join(
     3. A join on the prefix shingles, under the length and positional filters, tells which tiles each text must meet.
     4. Where two tiles meet, each pair passes the prefix, length, positional and suffix filters and is verified once.
 
-    A large group of near copies is spread over many pairs of tiles and yields no row per pair, but counting its
-    links takes time with the square of its distinct texts. Exact copies cost nothing extra.
+    Exact copies cost nothing extra, and no group of near copies yields a row per pair. Each text first meets only the
+    most central one of each of its prefix shingles, which connects such a group in linear time; then the candidates
+    that are still in different classes meet. With ``count_links`` all candidates are verified instead, in tasks
+    of bounded size but in time that grows with the square of a group's distinct texts. The classes are the same.
 
     Texts that are null or have no words link with nothing. Repeated rows link with each other and get equal
     results. A null id never names a class that has another. Other columns play no part, and no rows give no rows.
@@ -77,49 +89,95 @@ def jaccard_join(
         texts = docs.where(has_words).select(doc_id, key.alias("key"), text.alias("text"))
         sets = rare_first_sets(texts, words_per_shingle, ratio, batch_bytes)
         sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
-        hopeful = sets.where(F.col("anchor").isNotNull())
-        meetings = _meetings(_tiled(hopeful, tile_rows), ratio)
-        visits = hopeful.select("node", "copies", "size", "tokens").join(meetings, "node")
-        found = compare_tiles(visits, lambda left, right: similar_pairs(left, right, ratio))
-        classes = keep(with_classes(sets.select("node", "key", "copies", "first_id", "size"), found), "text-classes")
+        nodes, hopeful = sets.select("node", "key", "copies", "first_id", "size"), sets.dropna(subset="anchor")
+        postings = _postings(hopeful, ratio, tile_rows)
+        if count_links:
+            found = _verified(hopeful, _all_meetings(postings), ratio)
+            nodes, roots = with_link_counts(nodes, found), connected_components(found)
+        else:
+            roots = _roots_by_way_of_hubs(hopeful, postings, ratio)
+        classes = keep(with_classes(nodes, roots), "text-classes")
     rows = docs.select(F.struct("*").alias("record"), doc_id, F.when(has_words, key).alias("key"))
     return JaccardJoin(rows, classes, id_col)
 
 
-def _tiled(sets: DataFrame, tile_rows: int) -> DataFrame:
-    """The prefixes with a ``tile``: that of their anchor, which is split evenly if it has many or long texts."""
-    weight = F.greatest(F.lit(1), F.col("size") / SHINGLES_PER_TILE_ROW)
+def _postings(sets: DataFrame, threshold: Fraction, tile_rows: int) -> DataFrame:
+    """One row per ``node`` and ``token`` of its prefix, with ``size``, ``tile`` and ``reach``.
+
+    A tile holds the texts of one anchor, which is split evenly if it has many or long ones. If a token is the first
+    that two sets share, their overlap is at most what is left of either from there on. That limits the size of a
+    match, which is the reach: at the first position the length filter, at later ones the positional filter.
+    """
+    top, bottom, size = threshold.numerator, threshold.denominator, F.col("size")
+    weight = F.greatest(F.lit(1), size / SHINGLES_PER_TILE_ROW)
     anchors = sets.groupBy("anchor").agg(F.count("*").alias("texts"), F.ceil(F.sum(weight) / tile_rows).alias("parts"))
     prefixes = sets.select("node", "anchor", "size", "prefix")
     placed = look_up(prefixes, anchors, "anchor", uses=F.col("texts"), total_uses=sets.count(), salt=F.col("node"))
-    tile = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "parts"))
-    return materialize(placed.select("node", "size", "prefix", tile.alias("tile")), "prefixes")
-
+    tile = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "parts")).alias("tile")
 
-def _meetings(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``node`` with its ``tile`` and every ``partner`` tile that may hold a match.
-
-    If a shingle is the first that two sets share, their overlap is at most what is left of either from there on. That
-    limits the size of a match, the posting's ``reach``: at the first position the length filter, later the positional.
-    """
-    top, bottom, size = threshold.numerator, threshold.denominator, F.col("size")
     suffix = _quotient(size * top + bottom - 1, bottom) - 1
-    exploded = prefixes.withColumn("shared", suffix + F.size("prefix")).select("*", F.posexplode("prefix"))
+    exploded = placed.select("node", "size", tile, (suffix + F.size("prefix")).alias("shared"), F.posexplode("prefix"))
     reach = _quotient((F.col("shared") - F.col("pos")) * (top + bottom), top) - size
-    postings = exploded.select(
-        F.col("col").alias("token"), "tile", F.struct("node", "size", reach.alias("reach")).alias("it")
+    return materialize(
+        exploded.select("node", "size", "tile", F.col("col").alias("token"), reach.alias("reach")), "postings"
     )
 
-    lists = postings.repartition("tile").groupBy("token", "tile").agg(F.collect_list("it").alias("members"))
-    partners = lists.select(
-        "token",
-        F.col("tile").alias("partner"),
-        F.array_min("members.size").alias("least_size"),
-        F.array_max("members.reach").alias("most_reach"),
+
+def _all_meetings(postings: DataFrame) -> DataFrame:
+    one_group = postings.withColumn("group", F.lit(0))
+    return _meetings(one_group, F.lit(True), F.expr("tile != host.tile OR members > 1"))
+
+
+def _roots_by_way_of_hubs(sets: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The components of all links, without verifying the pairs that others have connected already."""
+    # The fewer edits of its own a near copy has, the further its tokens reach.
+    hubs = postings.groupBy("token").agg(
+        F.max_by("node", F.struct("reach", "node")).alias("node"), F.lit(1).alias("group")
+    )
+    other_group = F.col("group") != F.col("host.group")
+    with_hubs = postings.join(hubs, ["token", "node"], "left").fillna(0, "group")
+    first = materialize(_meetings(with_hubs, F.col("group") == 1, other_group), "hub-meetings")
+    roots = connected_components(_verified(sets, first, threshold))
+
+    # Of two postings in different classes, one is not in that of their token's hub.
+    classed = postings.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
+    of_hub = F.max_by("group", F.struct("most_reach", "group")).over(Window.partitionBy("token"))
+    second = materialize(_meetings(classed, F.col("group") != of_hub, other_group), "other-meetings")
+    if second.isEmpty():
+        return roots
+    informed = second.join(first.withColumn("met", F.lit(True)), first.columns, "left").join(roots, "node", "left")
+    return connected_components(_verified(sets, informed, threshold).select(*roots.columns).union(roots))
+
+
+def _meetings(postings: DataFrame, is_host: Column, worth_meeting: Column) -> DataFrame:
+    """Each ``node`` with its ``tile`` and every ``partner`` tile that may hold a match.
+
+    The join on tokens sees one summary for the postings of each tile and ``group``. A summary is paired with those of
+    its token that meet ``is_host``, where the sizes fit and the two are ``worth_meeting``.
+    """
+    summaries = postings.groupBy("token", "tile", "group").agg(
+        F.min("size").alias("least_size"), F.max("reach").alias("most_reach"), F.count("*").alias("members")
     )
-    met = lists.join(partners, "token").where((F.col("tile") != F.col("partner")) | (F.size("members") > 1))
-    fitting = F.filter("members", lambda it: (it["size"] <= F.col("most_reach")) & (it["reach"] >= F.col("least_size")))
-    return met.select(F.explode(fitting["node"]).alias("node"), "tile", "partner").distinct()
+    whole = F.struct(*summaries.columns)
+    hosts = summaries.withColumn("hosts", is_host).where("hosts").select("token", whole.alias("host"))
+    paired = summaries.join(hosts, "token").where(worth_meeting & _fits("least_size", "most_reach", F.col("host")))
+    sides = whole, F.col("host")
+    both_ways = F.array(*(F.struct(own.alias("own"), other.alias("other")) for own, other in (sides, sides[::-1])))
+    invitations = paired.select(F.inline(both_ways)).select("own.token", "own.tile", "own.group", "other")
+    invited = postings.join(invitations, ["token", "tile", "group"]).where(_fits("size", "reach", F.col("other")))
+    return invited.select("node", "tile", F.col("other.tile").alias("partner")).distinct()
+
+
+def _fits(size: str, reach: str, summary: Column) -> Column:
+    return (F.col(size) <= summary["most_reach"]) & (F.col(reach) >= summary["least_size"])
+
+
+def _verified(sets: DataFrame, meetings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The links within some meetings, which may tell a node's ``root`` and whether it has ``met`` its partner."""
+    visits = sets.select("node", "copies", "size", "tokens").join(meetings, "node")
+    defaults = {"root": F.col("node"), "met": F.lit(False)}
+    known = {name: F.coalesce(name, it) if name in meetings.columns else it for name, it in defaults.items()}
+    return compare_tiles(visits.withColumns(known), lambda left, right: similar_pairs(left, right, threshold))
 
 
 def _quotient(dividend: Column, divisor: int) -> Column:

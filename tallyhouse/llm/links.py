@@ -40,16 +40,18 @@ def compare_tiles(visits: DataFrame, compare: Comparison) -> DataFrame:
         return pa.table({"node": nodes[linked], "links": links[linked], "root": nodes[root[linked]]})
 
     pairs = visits.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-    return pairs.drop("partner").groupBy("low", "high").applyInArrow(summarize, "node long, links long, root long")
+    found = pairs.drop("partner").groupBy("low", "high").applyInArrow(summarize, "node long, links long, root long")
+    return materialize(found, "links")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges ``(high, low)``, where ``high > low``, with the smallest it can reach as ``root``.
+def connected_components(found: DataFrame) -> DataFrame:
+    """From rows that tie a ``node`` to a smaller ``root``: each of those once, with the smallest that it can reach.
 
     In each step every node takes its smallest neighbour as parent. An edge to a parent moves on to the grandparent,
     and any other edge moves to the parents of its ends. Paths halve until only stars are left.
     """
     high, low = F.col("high"), F.col("low")
+    edges = found.where("node > root").selectExpr("node AS high", "root AS low")
     while True:
         edges = materialize(edges.distinct(), "edges")
         ends = edges.select("low", F.explode(F.array(high, low)).alias("node"))
@@ -66,35 +68,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = edges.select(F.greatest(*moved).alias("high"), F.least(*moved).alias("low")).where(high > low)
 
 
-def with_classes(nodes: DataFrame, found: DataFrame) -> DataFrame:
-    """Adds ``n_links``, ``component_id`` and ``leads`` to nodes, from the result of :func:`compare_tiles`.
+def with_link_counts(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """Adds ``n_links``: how many other rows each row of a node is linked with, its copies included."""
+    counted = nodes.join(found.groupBy("node").agg(F.sum("links").alias("n_links")), "node", "left")
+    return counted.withColumn("n_links", F.zeroifnull("n_links") + F.col("copies") - 1)
 
-    ``nodes`` has ``node``, a unique ``key``, ``copies`` and ``first_id``, the smallest id among its rows. ``n_links``
-    counts the other rows linked with each of them, copies included. The one node that ``leads`` a class has its
-    smallest id, the ``component_id``; the key breaks ties.
+
+def with_classes(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Adds ``component_id``, ``leads`` and ``alone`` to nodes, from their :func:`connected_components`.
+
+    ``nodes`` has ``node``, a unique ``key``, ``copies`` and ``first_id``, the smallest id among its rows. The one node
+    that ``leads`` a class has its smallest id, the ``component_id``; the key breaks ties. A node is ``alone`` if its
+    class has a single row.
     """
-    found = materialize(found, "links")
-    roots = connected_components(found.where("node > root").selectExpr("node AS high", "root AS low"))
-    counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     rank = F.struct(F.col("first_id").isNull().alias("unknown"), "first_id", "key")
-    linked = materialize(nodes.select("node", rank.alias("rank")).join(roots, "node").join(counts, "node"), "linked")
+    linked = materialize(nodes.select("node", rank.alias("rank")).join(roots, "node"), "linked")
     leaders = linked.groupBy("root").agg(F.min("rank").alias("leader"), F.count("*").alias("members"))
     linked = look_up(linked, leaders, "root", uses=F.col("members"), total_uses=linked.count(), salt=F.col("node"))
-    return nodes.join(linked.select("node", "links", "leader"), "node", "left").select(
+    return nodes.join(linked.select("node", "leader"), "node", "left").select(
         *nodes.columns,
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("leader.first_id", "first_id").alias("component_id"),
         F.coalesce(F.col("leader.key") == F.col("key"), F.lit(True)).alias("leads"),
+        (F.isnull("leader") & (F.col("copies") == 1)).alias("alone"),
     )
 
 
 def classes_of_rows(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """Gives rows with an ``id`` and a ``key`` the columns of their node. A row without a key stands alone."""
+    """Gives rows with an ``id`` and a ``key`` the columns of their node. A row without one is its own component."""
     total = classes.agg(F.sum("copies")).first()[0] or 0
     found = look_up(rows, classes, "key", uses=F.col("copies"), total_uses=total, salt=F.col("id"))
-    return found.withColumns(
-        {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", "id")}
-    )
+    return found.withColumn("component_id", F.coalesce("component_id", "id"))
 
 
 def _united(root: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:

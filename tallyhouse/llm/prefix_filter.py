@@ -44,7 +44,10 @@ class _Sets:
 
 
 def similar_pairs(left: pa.Table, right: pa.Table, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of the pairs that reach a Jaccard similarity. Rows have ``size`` and ``tokens``."""
+    """The row numbers of the pairs that reach a Jaccard similarity. Rows have ``size`` and ``tokens``.
+
+    Pairs are passed over if their ``root`` is the same, or if both are marked as having ``met`` before.
+    """
     ours, theirs = _numbered(left, right)
     top, bottom = threshold.numerator, threshold.denominator
     our_ends, their_ends = ours.prefix_ends(threshold), theirs.prefix_ends(threshold)
@@ -53,6 +56,8 @@ def similar_pairs(left: pa.Table, right: pa.Table, threshold: Fraction) -> Itera
     in_prefixes = _overlaps(ours, ours.before(our_ends), theirs, theirs.before(their_ends))
     needed = -(-top * np.add.outer(ours.sizes, theirs.sizes) // (top + bottom))
     hopeful = (in_prefixes > 0) & (np.minimum.outer(ours.sizes, theirs.sizes) >= needed)
+    for name, settles in (("root", np.equal), ("met", np.logical_and)):
+        hopeful &= ~settles.outer(left[name].to_numpy(), right[name].to_numpy())
     i, j = np.nonzero(np.triu(hopeful, 1) if right is left else hopeful)
 
     # Positional filter: up to the end of the earlier prefix all is counted, and enough must be left behind it.

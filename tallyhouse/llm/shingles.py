@@ -34,7 +34,7 @@ def shingle_sets(texts: Buffer, words_per_shingle: int) -> tuple[np.ndarray, np.
     sets = []
     for part in texts.slices(4 << 20):
         words = split_words(Buffer(np.frombuffer(part.data.tobytes().lower(), np.uint8), part.bounds))
-        hashes = np.fromiter(map(xxh3_64_intdigest, words.vocabulary.to_pylist()), np.uint64)[words.codes]
+        hashes = np.fromiter(map(xxh3_64_intdigest, Buffer.of(words.vocabulary).strings()), np.uint64)[words.codes]
         windows = _window_hashes(hashes, words_per_shingle)
         for first, end in pairwise(words.bounds.tolist()):
             if end - first < words_per_shingle:

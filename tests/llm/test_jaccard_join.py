@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.jaccard_join import jaccard_join
+from tallyhouse.llm.links import compare_tiles
 from tallyhouse.llm.prefix_filter import similar_pairs
 from tallyhouse.llm.queries import shingle_classes
 from tallyhouse.llm.shingles import rare_first_sets
+from tallyhouse.operators import skew
 from tests.llm.samples import ODD_TEXTS, classes_by_brute_force, frame, numbered, prose, stored, with_clashes, words_of
 
 
@@ -47,8 +49,10 @@ def test_the_filters_lose_no_pair_and_add_none(threshold):
     chance = random.Random(0)
     bases = [chance.sample(range(80), chance.randint(1, 40)) for _ in range(12)] + [range(9000)]
     sets = [{it for it in chance.choice(bases) if chance.random() > 0.04} | {chance.randrange(4)} for _ in range(160)]
-    tile = pa.table({"size": list(map(len, sets)), "tokens": [np.array(sorted(it)).tobytes() for it in sets]})
+    tokens, root, met = [np.array(sorted(it)).tobytes() for it in sets], np.arange(160) % 100, np.arange(160) % 7 == 0
+    tile = pa.table({"size": list(map(len, sets)), "tokens": tokens, "root": root, "met": met})
     close = np.array([[len(a & b) >= threshold * len(a | b) for b in sets] for a in sets])
+    close &= (root[:, None] != root) & ~(met[:, None] & met)
     for left, right, expected in ((tile, tile, np.triu(close, 1)), (tile[:70], tile[70:], close[:70, 70:])):
         found = np.zeros(expected.shape, int)
         for pairs in similar_pairs(left, right, threshold):
@@ -56,8 +60,10 @@ def test_the_filters_lose_no_pair_and_add_none(threshold):
         assert expected.any() and (found == expected).all()
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (1, 50)])
-def test_classes_across_many_tiles_with_hot_groups_and_odd_texts(spark, width, percent):
+@pytest.mark.parametrize(
+    ("width", "percent", "counting"), [(3, 90, True), (3, 90, False), (5, 80, False), (1, 50, True)]
+)
+def test_classes_across_many_tiles_with_hot_groups_and_odd_texts(spark, monkeypatch, width, percent, counting):
     chance = random.Random(width)
     hot, passage, long_text = prose(chance, 120), prose(chance, 70), prose(chance, 30_000)
     texts = [
@@ -77,10 +83,12 @@ def test_classes_across_many_tiles_with_hot_groups_and_odd_texts(spark, width, p
     rows = list(zip(chance.sample(range(-50, 1000), len(texts)), texts))
     rows += [rows[3], rows[-1], rows[-2], rows[0]]
     docs = with_clashes(frame(spark, rows), "size", "n_links", "component_id", "leads")
-    joined = jaccard_join(docs, words_per_shingle=width, threshold=percent / 100, tile_rows=12)
+    joined = jaccard_join(docs, words_per_shingle=width, threshold=percent / 100, count_links=counting, tile_rows=12)
 
     expected = expected_classes(rows, width, percent)
-    assert sorted(map(tuple, joined.classes().collect())) == expected
+    assert sorted(map(tuple, joined.classes().collect())) == [it if counting else it[:3] for it in expected]
+    if counting:
+        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     survivors = joined.survivors()
     staying = [it[0] for it in expected if not it[3]] + list({it[2] for it in expected if it[3]})
     assert survivors.columns == docs.columns and Counter(row.doc_id for row in survivors.collect()) == Counter(staying)
@@ -95,21 +103,30 @@ def test_a_passage_that_all_texts_share_brings_none_of_them_into_the_join(spark)
     assert len(sets) == 200 and {row.prefix for row in sets} == {None}
 
 
+def test_a_large_group_of_near_copies_is_connected_in_linear_work(spark, monkeypatch):
+    def counting_visits(visits, compare):
+        counts.append(visits.count())
+        return compare_tiles(visits, compare)
+
+    chance, counts = random.Random(0), []
+    original = prose(chance, 300)
+    monkeypatch.setattr("tallyhouse.llm.jaccard_join.compare_tiles", counting_visits)
+    docs = numbered(spark, [original, *(edited(chance, original, 3) for _ in range(3000))])
+    assert {row.component_id for row in jaccard_join(docs, tile_rows=50).classes().collect()} == {0}
+    assert sum(counts) < 4 * 3000
+
+
 def test_no_rows_no_words_and_null_ids(spark):
     nothing = jaccard_join(numbered(spark, []))
     assert nothing.classes().collect() == nothing.survivors().collect() == []
-    assert sorted(
-        map(tuple, jaccard_join(numbered(spark, [None, " "])).classes().collect())
-    ) == [(0, 0, 0, 0), (1, 0, 1, 0)]
-    joined = jaccard_join(frame(spark, [(None, "a b"), (7, "A B"), (None, "c"), (None, "C")]))
-    assert Counter(map(tuple, joined.classes().collect())) == {
-        (None, 1, 7, 1): 1,
-        (7, 1, 7, 1): 1,
-        (None, 1, None, 1): 2,
-    }
-    assert Counter(row.doc_id for row in joined.survivors().collect()) == {7: 1, None: 1}
+    rows = [(0, None), (1, " "), (None, "a b"), (7, "A B"), (None, "c"), (None, "C")]
+    joined = jaccard_join(frame(spark, rows), count_links=True)
+    expected = [(0, 0, 0, 0), (1, 0, 1, 0), (None, 1, 7, 1), (7, 1, 7, 1), (None, 1, None, 1), (None, 1, None, 1)]
+    assert Counter(map(tuple, joined.classes().collect())) == Counter(expected)
+    assert Counter(row.doc_id for row in joined.survivors().collect()) == Counter([0, 1, 7, None])
 
 
 def test_classes_of_the_sample_corpus(spark, small_data):
     rows = [(it["doc_id"], it["text"]) for it in stored(small_data, "documents")]
-    assert sorted(map(tuple, shingle_classes(spark, small_data).collect())) == expected_classes(rows, 3, 90)
+    expected = [it[:3] for it in expected_classes(rows, 3, 90)]
+    assert sorted(map(tuple, shingle_classes(spark, small_data).collect())) == expected

@@ -43,5 +43,5 @@ def test_components_of_long_chains_stars_and_tangles(spark):
     pairs |= {tuple(chance.sample(range(120, 200), 2)) for _ in range(60)}
     nodes = sorted({node for pair in pairs for node in pair})
     expected = classes_by_brute_force(nodes, lambda i, j: {(nodes[i], nodes[j]), (nodes[j], nodes[i])} & pairs)
-    found = connected_components(frame(spark, [(max(it), min(it)) for it in pairs], "high long, low long"))
+    found = connected_components(frame(spark, [(max(it), min(it)) for it in pairs], "node long, root long"))
     assert sorted(map(tuple, found.collect())) == [(node, root) for node, _, root in expected]
