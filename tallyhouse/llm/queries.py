@@ -16,10 +16,11 @@ from tallyhouse.llm.pii import patterns
 from tallyhouse.llm.pii.detection import find_personal_data, fit_span_model
 from tallyhouse.llm.pii.examples import made_up_examples
 from tallyhouse.llm.secret_scan import ENTROPY_KIND, RULES, find_secrets
-from tallyhouse.llm.sharding import shuffle_into_shards
+from tallyhouse.llm.sharding import shuffle_into_shards, write_shards
 from tallyhouse.llm.spans import listing
 from tallyhouse.llm.url_reputation import ALLOW, BLOCK, Rule, is_junk_page, judge_urls
 from tallyhouse.sources.tables import table_path
+from tallyhouse.storage.scratch import scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARDS = 40
@@ -96,9 +97,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 40 shuffled shards of equal row counts, with the size and checksum of its text."""
+    """Writes 40 shuffled shards of equal row counts; returns each document's place, size and checksum in them."""
     shuffled = shuffle_into_shards(corpus_table(spark, data_dir, "documents").select("doc_id", "text"), SHARDS)
-    return shuffled.select(
+    return write_shards(shuffled, scratch_path(spark, "shards")).select(
         "doc_id",
         (F.octet_length(text_of("text")).cast("long") + 16).alias("size"),
         F.crc32(text_of("text")).alias("text_crc32"),

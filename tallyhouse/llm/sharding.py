@@ -77,9 +77,10 @@ def shuffle_into_shards(
     return shuffled.select(*kept, shard.cast("int").alias("shard"), slot.alias("slot"))
 
 
-def write_shards(shuffled: DataFrame, path: str) -> None:
-    """Write shuffled rows to a new folder. The files of ``shard=<n>``, by name, hold its slots in order."""
+def write_shards(shuffled: DataFrame, path: str) -> DataFrame:
+    """Write shuffled rows to a new folder and read them back. A shard's files, by name, are in slot order."""
     shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return shuffled.sparkSession.read.schema(shuffled.schema).parquet(path)
 
 
 def _shuffled(held: Column, bucket: Column, seed: int) -> Column:
