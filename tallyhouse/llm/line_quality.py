@@ -76,7 +76,8 @@ def fit_line_model(
     chosen = known.groupBy("id").agg(F.min("good").alias("good")).orderBy(F.xxhash64("id")).limit(max_documents)
     texts = docs.select(named(id_col).alias("id"), text_of(text_col).alias("text")).join(F.broadcast(chosen), "id")
     runs = texts.select(F.xxhash64("id").alias("lot"), "good", run_of_lines("text", F.hash("id")).alias("run"))
-    sample = runs.where(F.length("run") > 0).orderBy("lot", "run").limit(max_documents).collect()
+    # Empty runs are dropped here: Spark would push such a filter, and so the measuring, to all documents.
+    sample = [row for row in runs.orderBy("lot", "run").limit(max_documents).collect() if row.run]
     if len({row.good for row in sample}) < 2:
         return PRIOR_MODEL
 
