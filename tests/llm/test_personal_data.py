@@ -97,7 +97,8 @@ def test_rule_spans_of_tangled_odd_and_repeated_rows(spark, model):
 
 def test_very_long_runs_and_very_many_spans_take_linear_time(spark, model):
     runs = ["a" * 300_000 + " @", "7" * 300_000, "x@" + "y." * 100_000 + "z", "é 10.0.0.1" * 20_000]
-    found = [row.text for row in redact_personal_data(numbered(spark, runs).repartition(4), model).collect()]
+    clean = redact_personal_data(numbered(spark, runs).repartition(4), model)
+    found = [row.text for row in sorted(clean.collect())]
     assert found == [runs[0], runs[1], "[EMAIL]", "é [IP]" * 20_000]
 
 
