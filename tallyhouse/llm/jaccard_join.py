@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import WORD, named, text_of
@@ -92,7 +92,7 @@ def jaccard_join(
         nodes, hopeful = sets.select("node", "key", "copies", "first_id", "size"), sets.dropna(subset="anchor")
         postings = _postings(hopeful, ratio, tile_rows)
         if count_links:
-            found = _verified(hopeful, _all_meetings(postings), ratio)
+            found = _verified(hopeful, _meetings(postings, F.lit(True), F.col("node")), ratio)
             nodes, roots = with_link_counts(nodes, found), connected_components(found)
         else:
             roots = _roots_by_way_of_hubs(hopeful, postings, ratio)
@@ -123,48 +123,48 @@ def _postings(sets: DataFrame, threshold: Fraction, tile_rows: int) -> DataFrame
     )
 
 
-def _all_meetings(postings: DataFrame) -> DataFrame:
-    one_group = postings.withColumn("group", F.lit(0))
-    return _meetings(one_group, F.lit(True), F.expr("tile != host.tile OR members > 1"))
-
-
 def _roots_by_way_of_hubs(sets: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
     """The components of all links, without verifying the pairs that others have connected already."""
     # The fewer edits of its own a near copy has, the further its tokens reach.
-    hubs = postings.groupBy("token").agg(
-        F.max_by("node", F.struct("reach", "node")).alias("node"), F.lit(1).alias("group")
-    )
-    other_group = F.col("group") != F.col("host.group")
-    with_hubs = postings.join(hubs, ["token", "node"], "left").fillna(0, "group")
-    first = materialize(_meetings(with_hubs, F.col("group") == 1, other_group), "hub-meetings")
+    hub, uses = F.max_by("node", F.struct("reach", "node")).alias("node"), F.count("*").alias("uses")
+    hubs = materialize(postings.groupBy("token").agg(hub, uses).where("uses > 1"), "hubs")
+    with_hubs = postings.join(hubs, ["token", "node"], "left")
+    first = materialize(_meetings(with_hubs, F.isnotnull("uses"), F.col("node")), "hub-meetings")
     roots = connected_components(_verified(sets, first, threshold))
 
     # Of two postings in different classes, one is not in that of their token's hub.
-    classed = postings.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
-    of_hub = F.max_by("group", F.struct("most_reach", "group")).over(Window.partitionBy("token"))
-    second = materialize(_meetings(classed, F.col("group") != of_hub, other_group), "other-meetings")
+    root = F.coalesce("root", "node")
+    hub_roots = hubs.join(roots, "node", "left").select("token", "uses", root.alias("hub_root"))
+    classed, total = postings.join(roots, "node", "left"), postings.count()
+    classed = look_up(classed, hub_roots, "token", uses=F.col("uses"), total_uses=total, salt=F.col("node"))
+    classed = materialize(classed.dropna(subset="hub_root"), "classed-postings")
+    second = materialize(_meetings(classed, root != F.col("hub_root"), root), "other-meetings")
     if second.isEmpty():
         return roots
     informed = second.join(first.withColumn("met", F.lit(True)), first.columns, "left").join(roots, "node", "left")
     return connected_components(_verified(sets, informed, threshold).select(*roots.columns).union(roots))
 
 
-def _meetings(postings: DataFrame, is_host: Column, worth_meeting: Column) -> DataFrame:
+def _meetings(postings: DataFrame, is_host: Column, root: Column) -> DataFrame:
     """Each ``node`` with its ``tile`` and every ``partner`` tile that may hold a match.
 
-    The join on tokens sees one summary for the postings of each tile and ``group``. A summary is paired with those of
-    its token that meet ``is_host``, where the sizes fit and the two are ``worth_meeting``.
+    Two postings of a token meet if one ``is_host``, their sizes fit and their ``root`` differs. The join on tokens
+    sees only summaries, one for a tile's hosts and one for its other postings, so it may let some more meet.
     """
-    summaries = postings.groupBy("token", "tile", "group").agg(
-        F.min("size").alias("least_size"), F.max("reach").alias("most_reach"), F.count("*").alias("members")
+    postings = postings.withColumn("hosting", is_host)
+    summaries = postings.groupBy("token", "tile", "hosting").agg(
+        F.min("size").alias("least_size"),
+        F.max("reach").alias("most_reach"),
+        F.when(F.min(root) == F.max(root), F.min(root)).alias("only_root"),
     )
     whole = F.struct(*summaries.columns)
-    hosts = summaries.withColumn("hosts", is_host).where("hosts").select("token", whole.alias("host"))
-    paired = summaries.join(hosts, "token").where(worth_meeting & _fits("least_size", "most_reach", F.col("host")))
+    hosts = summaries.where("hosting").select("token", whole.alias("host"))
+    apart = F.coalesce(F.col("only_root") != F.col("host.only_root"), F.lit(True))
+    paired = summaries.join(hosts, "token").where(apart & _fits("least_size", "most_reach", F.col("host")))
     sides = whole, F.col("host")
     both_ways = F.array(*(F.struct(own.alias("own"), other.alias("other")) for own, other in (sides, sides[::-1])))
-    invitations = paired.select(F.inline(both_ways)).select("own.token", "own.tile", "own.group", "other")
-    invited = postings.join(invitations, ["token", "tile", "group"]).where(_fits("size", "reach", F.col("other")))
+    invitations = paired.select(F.inline(both_ways)).select("own.token", "own.tile", "own.hosting", "other")
+    invited = postings.join(invitations, ["token", "tile", "hosting"]).where(_fits("size", "reach", F.col("other")))
     return invited.select("node", "tile", F.col("other.tile").alias("partner")).distinct()
 
 
