@@ -1,37 +1,20 @@
 """Mixes sources to target weights along a low-discrepancy schedule of equal blocks of words."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate, cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyhouse.frames import literal_rows
-from tallyhouse.llm.columns import WORD, count_up_to, number_array, spare_name
+from tallyhouse.llm.columns import WORD, spare_name
+from tallyhouse.llm.source_targets import source_key, source_targets, weights_by_name
 from tallyhouse.llm.spreading import with_lots, with_total_before
-from tallyhouse.operators.skew import broadcast_if_small
+from tallyhouse.operators.skew import attached, broadcast_if_small
 from tallyhouse.storage.scratch import materialize
 
-Weights = Mapping[str | None, float]
-
-MAX_SOURCES = 100_000
 ROWS_PER_STRETCH = 1 << 17
 MIN_STRETCH_BITS = 7
 
-_QUOTA_LAYOUT = "number int, source string, source_size long, target double, quota long"
-
-
-@dataclass(frozen=True)
-class _Quota:
-    number: int
-    source: str | None
-    source_size: int
-    target: float
-    quota: int
-
 
 @dataclass(frozen=True)
 class Mix:
@@ -67,25 +50,9 @@ class Mix:
         return repeated.drop(slot_col).withColumnRenamed(slot, slot_col) if slot_col else repeated.drop(slot)
 
 
-def repeating_weights(*weights: float) -> Callable[[Sequence[str | None]], Weights]:
-    """Gives these weights to the sources in turn, over and over."""
-    return lambda sources: dict(zip(sources, cycle(weights)))
-
-
-def capped_targets(sizes: Sequence[int], weights: Sequence[float], budget: float, max_epochs: int) -> list[Fraction]:
-    """Shares ``budget`` times all sizes by weight. What exceeds ``max_epochs`` times a size goes to the others."""
-    shares = [Fraction(weight) for weight in weights]
-    words_left, weight_left = Fraction(budget) * sum(sizes), sum(shares)
-    targets = [Fraction(0)] * len(sizes)
-    for at in sorted((at for at, share in enumerate(shares) if share), key=lambda at: sizes[at] / shares[at]):
-        targets[at] = min(words_left * shares[at] / weight_left, Fraction(max_epochs * sizes[at]))
-        words_left, weight_left = words_left - targets[at], weight_left - shares[at]
-    return targets
-
-
 def mix_sources(
     docs: DataFrame,
-    weights: Weights | Callable[[Sequence[str | None]], Weights],
+    weights: Mapping[str | None, float] | Column,
     *,
     budget: float = 1.0,
     max_epochs: int = 2,
@@ -97,63 +64,58 @@ def mix_sources(
 ) -> Mix:
     """Plans a mix of ``budget`` times the corpus's words in which every stretch has the sources in proportion.
 
-    ``weights`` maps sources to weights (absent: 0), or makes that map from the sources in code point order, null
-    last. Each source's documents are shuffled anew for each epoch, laid end to end and cut into blocks of
-    ``block_words``. Van der Corput points pick a source for each slot, and a source's n-th slot gets its n-th block.
+    ``weights`` maps sources to weights (absent: 0), or is an expression as :func:`source_targets` takes it. Each
+    source's documents are shuffled anew for each epoch, laid end to end and cut into blocks of ``block_words``.
+    Van der Corput points pick a source for each slot, and a source's n-th slot gets its n-th block.
     Every source meets its target to the word, and repeats a document only when all its others have had their turn.
     The result depends on rows and seed alone.
 
     Null is a source like any other. Texts that are null or have no words have size 0 and are never taken. Rows
     with null or repeated ids, and repeated rows, are documents of their own. Other columns are ignored, and no rows
-    give an empty mix. More than ``MAX_SOURCES`` sources are refused, since their targets are worked out in one place.
+    give an empty mix. There may be any number of sources, and one may hold most of the rows.
     """
     if budget < 0 or min(max_epochs, block_words) < 1:
         raise ValueError("budget must not be negative; max_epochs and block_words must be positive")
-    spark, records, record = docs.sparkSession, with_lots(docs, id_col, seed), F.col("record")
+    records, record = with_lots(docs, id_col, seed), F.col("record")
     size = F.coalesce(F.regexp_count(record[text_col], F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     described = records.select(
         "lot", record[id_col].alias("doc_id"), record[source_col].cast("string").alias("source"), size
     )
     sizes = materialize(described, "mix-sizes")
 
-    quotas = _quotas(sizes, weights, budget, max_epochs)
-    plan = F.broadcast(literal_rows(spark, quotas, StructType.fromDDL(_QUOTA_LAYOUT)))
-    documents = sizes.join(plan, sizes["source"].eqNullSafe(plan["source"])).drop(plan["source"])
-    slots = _ranked_slots(spark, [-(-it.quota // block_words) for it in quotas])
+    weight = weights if isinstance(weights, Column) else weights_by_name(weights)
+    quotas = source_targets(sizes, weight, budget, max_epochs).withColumn("quota", F.rint("target").cast("long"))
+    documents = attached(sizes.withColumn("source_key", source_key()), quotas, "source_key")
+    slots = _ranked_slots(quotas, block_words)
     pieces = _block_pieces(documents, sizes.count(), block_words).join(slots, ["number", "block"])
     schedule = pieces.select("slot", "offset", "source", "doc_id", "lot", "size", "epoch", "first_word", "words")
     return Mix(schedule, documents, records)
 
 
-def _quotas(sizes: DataFrame, weights: Weights | Callable, budget: float, max_epochs: int) -> list[_Quota]:
-    totals = dict(sizes.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect())
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"a mix takes at most {MAX_SOURCES} sources; group them first")
-    sources = sorted(totals, key=lambda source: (source is None, source))
-    weights = weights(sources) if callable(weights) else weights
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("weights must not be negative")
-    targets = capped_targets([totals[it] for it in sources], [weights.get(it, 0) for it in sources], budget, max_epochs)
-    return [
-        _Quota(number, source, totals[source], float(target), round(target))
-        for number, (source, target) in enumerate(zip(sources, targets))
-    ]
-
-
-def _ranked_slots(spark: SparkSession, blocks: Sequence[int]) -> DataFrame:
+def _ranked_slots(quotas: DataFrame, block_words: int) -> DataFrame:
     """Each ``slot`` with the ``number`` of its source and, as ``block``, its rank among that source's slots.
 
     The first 2^k van der Corput points fall into each of 2^k equal cells once. A source owns one cell for each
-    of its blocks, so it gets exactly that many slots; points in the cells left over are passed by.
+    of its blocks, so it gets exactly that many slots; points in the cells left over are passed by. A point
+    finds its source by counting the edges of the cumulative weights that lie at or before it.
     """
-    edges = list(accumulate(blocks, initial=0))
-    bits = max(edges[-1] - 1, 1).bit_length()
+    blocks = F.call_function("div", F.col("quota") + block_words - 1, F.lit(block_words))
+    cells = quotas.agg(F.sum(blocks)).first()[0] or 0
+    bits = max(cells - 1, 1).bit_length()
+    shift = max(0, bits - _stretch_bits(cells))
+
+    neighbours = F.floor(F.col("number") / ROWS_PER_STRETCH)
+    starts = with_total_before(quotas, "start", blocks, by=[], stretch=neighbours, order=["number"])
+    edges = starts.groupBy((F.col("start") + blocks).alias("cell")).agg(F.count("*").alias("edges"))
     cell = F.conv(F.reverse(F.lpad(F.bin("id"), bits, "0")), 2, 10).cast("long")
-    points = spark.range(0, 1 << bits, numPartitions=max(8, (1 << bits) // (8 * ROWS_PER_STRETCH)))
-    points = points.select(F.col("id").alias("slot"), cell.alias("cell")).where(F.col("cell") < edges[-1])
-    slots = points.select("slot", (count_up_to(number_array(edges, "long"), F.col("cell")) - 1).alias("number"))
-    stretch = F.shiftright("slot", max(0, bits - _stretch_bits(edges[-1])))
-    return with_total_before(slots, "block", F.lit(1), by=["number"], stretch=stretch, order=["slot"])
+    points = quotas.sparkSession.range(0, 1 << bits, numPartitions=max(8, (1 << bits) // (8 * ROWS_PER_STRETCH)))
+    points = points.select(F.col("id").alias("slot"), cell.alias("cell")).where(F.col("cell") < cells)
+
+    line, passed = points.unionByName(edges, allowMissingColumns=True), F.zeroifnull("edges")
+    by_cell, by_slot = F.shiftright("cell", shift), F.shiftright("slot", shift)
+    owned = with_total_before(line, "number", passed, by=[], stretch=by_cell, order=["cell", "slot"])
+    slots = materialize(owned.dropna(subset="slot").select("slot", "number"), "mix-points")
+    return with_total_before(slots, "block", F.lit(1), by=["number"], stretch=by_slot, order=["slot"])
 
 
 def _block_pieces(documents: DataFrame, count: int, block_words: int) -> DataFrame:

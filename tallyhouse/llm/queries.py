@@ -10,13 +10,14 @@ from tallyhouse.llm.embedding_dedup import cosine_classes
 from tallyhouse.llm.html_extraction import extract_main_text
 from tallyhouse.llm.jaccard_join import jaccard_join
 from tallyhouse.llm.line_quality import fit_line_model, judge_documents
-from tallyhouse.llm.mixing import Mix, mix_sources, repeating_weights
+from tallyhouse.llm.mixing import Mix, mix_sources
 from tallyhouse.llm.packing import pack_documents, pieces_of
 from tallyhouse.llm.pii import patterns
 from tallyhouse.llm.pii.detection import find_personal_data, fit_span_model
 from tallyhouse.llm.pii.examples import made_up_examples
 from tallyhouse.llm.secret_scan import ENTROPY_KIND, RULES, find_secrets
 from tallyhouse.llm.sharding import shuffle_into_shards, write_shards
+from tallyhouse.llm.source_targets import repeating_weights
 from tallyhouse.llm.spans import listing
 from tallyhouse.llm.url_reputation import ALLOW, BLOCK, Rule, is_junk_page, judge_urls
 from tallyhouse.sources.tables import table_path
@@ -111,7 +112,7 @@ def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shingle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and links at a Jaccard similarity of 0.9 or more between three-word shingles."""
+    """Each document's class at a Jaccard similarity of 0.9 or more between three-word shingles."""
     return jaccard_join(corpus_table(spark, data_dir, "documents"), words_per_shingle=3, threshold=0.9).classes()
 
 

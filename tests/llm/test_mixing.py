@@ -4,12 +4,13 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import mixing
-from tallyhouse.llm.mixing import capped_targets, mix_sources
+from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.queries import mix_usage, production_mix
+from tallyhouse.llm.source_targets import repeating_weights, source_targets, weights_by_name
+from tallyhouse.operators import skew
 from tests.llm.samples import ODD_TEXTS, frame, prose, stored, with_clashes, words_of
 
 
@@ -18,7 +19,8 @@ def reshared(sizes, weights):
     while True:
         free = [at for at in range(len(sizes)) if at not in capped]
         left = 1.5 * sum(sizes) - sum(2 * sizes[at] for at in capped)
-        targets = {at: left * weights[at] / sum(weights[it] for it in free) for at in free}
+        free_weight = sum(weights[at] for at in free)
+        targets = {at: left * weights[at] / free_weight for at in free}
         if not (over := {at for at in free if targets[at] > 2 * sizes[at]}):
             return [targets.get(at, 2 * sizes[at]) for at in range(len(sizes))]
         capped |= over
@@ -41,10 +43,26 @@ def assert_meets_targets(usage, rows):
         assert max(epochs) <= min(min(epochs) + 1, 2) and sum(it % 1 > 0 for it in epochs) <= 1
 
 
-@given(st.lists(st.tuples(st.integers(0, 1000), st.integers(1, 5)), max_size=8))
-def test_targets_are_those_of_resharing_until_none_is_above(sources):
-    sizes, weights = [it[0] for it in sources], [it[1] for it in sources]
-    assert list(map(float, capped_targets(sizes, weights, 1.5, 2))) == pytest.approx(reshared(sizes, weights))
+@pytest.mark.parametrize("count", [1, 8, 150_000])
+def test_targets_of_any_number_of_sources_are_those_of_resharing_until_none_is_above(spark, count):
+    rows = spark.range(count).selectExpr("string(id) AS source", "shiftleft(id % 7, int(id % 23)) AS size")
+    found = source_targets(rows, repeating_weights(3, 1, 2), 1.5, 2).toArrow().sort_by("number").to_pydict()
+    sizes = [it % 7 << it % 23 for it in sorted(range(count), key=str)]
+    assert found["number"] == list(range(count)) and found["source_size"] == sizes
+    assert found["target"] == pytest.approx(reshared(sizes, (3, 1, 2) * count))
+
+
+def test_weights_may_follow_sizes_be_missing_or_leave_the_budget_unmet(spark):
+    sizes = frame(spark, [("a", 100), ("b", 900), (None, 400)], "source string, size long")
+
+    def targets(weight):
+        return [row.target for row in source_targets(sizes, weight, 0.3, 2).sort("number").collect()]
+
+    assert targets(F.sqrt("source_size")) == pytest.approx([70, 210, 140])
+    assert targets(F.when(F.col("source") == "a", 0.1)) == [200, 0, 0]
+    assert targets(weights_by_name({})) == [0, 0, 0]
+    with pytest.raises(ValueError, match="negative"):
+        targets(weights_by_name({"a": 1, None: -1}))
 
 
 def test_odd_long_and_repeated_rows_meet_their_targets_on_every_run(spark):
@@ -84,12 +102,17 @@ def test_blocks_are_full_and_every_beginning_of_the_schedule_is_in_proportion(sp
     assert len(beginnings ^ {(row.place, row.doc_id) for row in mix.rows("place").collect()}) <= 3
 
 
-def test_no_rows_give_an_empty_mix_and_too_many_sources_are_refused(spark, monkeypatch):
+def test_no_rows_give_an_empty_mix(spark):
     mix = production_mix(frame(spark, []))
     assert mix.usage().collect() == mix.rows().collect() == []
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 1)
-    with pytest.raises(ValueError, match="at most 1 sources"):
-        production_mix(frame(spark, [(1, "x", "a"), (2, "y", "b")]))
+
+
+def test_sources_too_many_to_broadcast_get_the_same_schedule(spark, monkeypatch):
+    docs = frame(spark, [(n, "word " * (n % 90), f"host{n // 2}" if n % 3 else None) for n in range(900)])
+    expected = sorted(production_mix(docs).schedule.collect())
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(mixing, "ROWS_PER_STRETCH", 64)
+    assert sorted(production_mix(docs).schedule.collect()) == expected and len(expected) > 900
 
 
 def test_the_sample_corpus_meets_its_targets(spark, small_data):
