@@ -3,13 +3,15 @@
 import re
 from collections.abc import Sequence
 from itertools import pairwise
-from statistics import NormalDist
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.beta import beta_quantiles
 from tallyhouse.llm.columns import ascii_lower, named, text_of
+from tallyhouse.llm.workers import share_library
 from tallyhouse.operators.skew import look_up
 from tallyhouse.storage.scratch import keep, materialize, work_folder
 
@@ -50,10 +52,11 @@ def judge_urls(
 
     ``bad`` is each page's outcome, null where it is not known. The longest fitting rule decides; of equally long
     ones the first. Otherwise a host is blocked if its share of bad pages is above ``max_bad_rate`` with this
-    ``confidence``, by the normal approximation to its beta posterior. That posterior rests on a prior from the other
+    ``confidence``, by the exact quantile of its beta posterior. That posterior rests on a prior from the other
     hosts of its registered domain, this on one from the other domains of the suffix, and this on the other suffixes. So
     a few bad pages do not condemn a host in good company, and a new host of a bad domain starts out blocked.
-    How much each prior weighs is estimated from all outcomes, by how much siblings differ.
+    How much each prior weighs is estimated from all outcomes, by how much siblings differ, and it is always less
+    than the evidence on which that prior rests.
 
     A null address, or one without ``://``, has an empty host and path; all such rows share one reputation. Port,
     user and a final dot do not change a host's reputation, and a numeric address is a domain of its own. Repeated rows
@@ -61,20 +64,21 @@ def judge_urls(
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW!r} or {BLOCK!r}")
+    if not 0 < confidence < 1:
+        raise ValueError("confidence must lie between 0 and 1")
+    share_library(pages.sparkSession)
     host, path = (F.regexp_extract(text_of(url_col), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     host = ascii_lower(host)
     site = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(?::[0-9]*+)?\z", "")
     described = pages.select(named(id_col), host, path, site, bad.cast("boolean"))
     addresses = keep(described.toDF("id", "host", "path", "site", "bad"), "addresses")
     with work_folder(pages.sparkSession):
-        reputations = keep(_reputations(addresses, long_suffixes), "reputations")
+        reputations = keep(_with_bounds(_reputations(addresses, long_suffixes), confidence), "reputations")
 
     found = look_up(addresses, reputations, "site", uses=F.col("pages"), total_uses=addresses.count(), salt=F.col("id"))
-    rate, fitting = F.col("rate"), _longest_rule(rules, F.col("host"), F.col("path"))
-    spread = F.sqrt(rate * (1 - rate) / (F.col("weight") + 1))
-    bound = F.greatest(rate - NormalDist().inv_cdf(confidence) * spread, F.lit(0.0))
+    bound, fitting = F.col("bound"), _longest_rule(rules, F.col("host"), F.col("path"))
     verdict = F.coalesce(fitting["verdict"], F.when(bound > max_bad_rate, BLOCK).otherwise(ALLOW))
-    return found.select("id", "host", "path", fitting["rule"], verdict, rate, bound).toDF(id_col, *_RESULT)
+    return found.select("id", "host", "path", fitting["rule"], verdict, "rate", bound).toDF(id_col, *_RESULT)
 
 
 def is_junk_page(html: Column, *, min_chars: int = 50, max_noise_share: float = 0.05) -> Column:
@@ -116,17 +120,34 @@ def _reputations(addresses: DataFrame, long_suffixes: Sequence[str]) -> DataFram
             look_up(members, parents, upper, uses=parent["pages"], total_uses=total, salt=F.col(level)), level
         )
         # A member's own outcomes are left out of its prior, or they would count once for each level.
-        others = (parent[name] - F.col(name) for name in ("known", "bad"))
-        prior = _posterior(parent["prior"], parent["strength"], *others)
-        above = members.withColumns({"prior": prior, "strength": F.lit(_strength(members))})
+        known, bad = (parent[name] - F.col(name) for name in ("known", "bad"))
+        prior = _posterior(parent["prior"], parent["strength"], known, bad)
+        strength = _inherited_strength(parent["strength"] + known, _strength(members))
+        above = members.withColumns({"prior": prior, "strength": strength})
     rate = _posterior(*map(F.col, ("prior", "strength", "known", "bad")))
     return above.select("site", "pages", rate.alias("rate"), (F.col("strength") + F.col("known")).alias("weight"))
 
 
+def _with_bounds(reputations: DataFrame, confidence: float) -> DataFrame:
+    """Adds the ``bound`` that a site's true rate exceeds with this confidence: once per site, not per page."""
+
+    @F.arrow_udf("double")
+    def lower_bound(bad: pa.Array, good: pa.Array) -> pa.Array:
+        return pa.array(beta_quantiles(1 - confidence, bad.to_numpy(), good.to_numpy()))
+
+    rate, weight = F.col("rate"), F.col("weight")
+    return reputations.withColumn("bound", lower_bound(rate * weight, (1 - rate) * weight)).drop("weight")
+
+
 def _posterior(prior: Column, strength: Column, known: Column, bad: Column) -> Column:
     return (prior * strength + bad) / (strength + known)
 
 
+def _inherited_strength(parent_weight: Column, strength: float) -> Column:
+    """The weight of the beta prior with the variance of both steps: the parent's rate is unsure, and members differ."""
+    return parent_weight * strength / (parent_weight + strength + 1)
+
+
 def _strength(members: DataFrame) -> float:
     """How many pages a parent's rate is worth as a prior, by the method of moments for the beta-binomial.
 

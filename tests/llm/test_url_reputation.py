@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.queries import URL_RULES, url_verdicts
-from tallyhouse.llm.url_reputation import Rule, is_junk_page, judge_urls
+from tallyhouse.llm.url_reputation import START_RATE, Rule, is_junk_page, judge_urls
 from tests.llm.samples import frame, stored, with_clashes
 
 LAYOUT = "page_id long, url string, bad boolean"
@@ -76,6 +76,15 @@ def test_shrunk_rates_beat_raw_ones_and_the_bound_holds(spark):
     assert shrunk < raw / 4 and np.mean([found[host].bad_rate_bound <= rate for host, rate in truth.items()]) > 0.85
 
 
+def test_the_bound_of_a_host_with_few_pages_is_the_quantile_of_its_posterior(spark):
+    pages = frame(spark, [(number, "http://only.test/", True) for number in range(3)], LAYOUT)
+    judged = judge_urls(pages, F.col("bad"), confidence=0.99).first()
+    # With no other host, the rate is the starting one moved by three bad pages, which tells the prior's weight.
+    weight = 3 * (1 - START_RATE) / (judged.bad_rate - START_RATE)
+    draws = np.random.default_rng(0).beta(judged.bad_rate * weight, (1 - judged.bad_rate) * weight, 1_000_000)
+    assert np.mean(draws < judged.bad_rate_bound) == pytest.approx(0.01, abs=0.0005)
+
+
 def test_junk_is_told_from_the_visible_text(spark):
     text = "<p>A plain sentence of some length, with fish &amp; chips in it.</p>"
     pages = [
