@@ -43,6 +43,16 @@ def test_any_geography_can_be_the_nation(spark, data_folder):
     ]
 
 
+def test_regions_are_ranked_within_and_across_bands_of_rates(spark, data_folder):
+    values = [-1e300, -2.0, 0.0, 5.00001, 5.00002, 5.00002, 5.0009, 5.001, 100.0, 1e300]
+    data = data_folder(
+        series_catalog=[series(n, geography=f"Region {n}") for n in range(len(values))],
+        observations=[landed(1, n, month(1), value) for n, value in enumerate(values)],
+    )
+    ranked = rows_of(reporting.region_rate_ranking(spark, data), "rate", "position", "regions_ranked")
+    assert sorted(ranked) == [(value, values.index(value) + 1, len(values)) for value in values]
+
+
 def test_industries_are_compared_on_unrounded_means(spark, data_folder):
     by_age = {1: {0: 30.0, 11: 30.1, 12: 30.04, 120: 20.0, 132: 99.0}, 2: {1: 10.0, 131: 0.0}}
     data = data_folder(
