@@ -49,6 +49,14 @@ class Facts:
         points = materialize(self.values(), "current-facts")
         return replace(self, points=points, sightings=points)
 
+    def written_for(self, *selections: Column) -> list[Facts]:
+        """The facts :meth:`where` each condition holds, :meth:`written` in one pass so that each reads only its own."""
+        numbers = F.array_compact(F.array(*(F.when(labels, number) for number, labels in enumerate(selections))))
+        selected = self.points.join(self.catalog.select(*self.key, F.explode(numbers).alias("part")), list(self.key))
+        rows = materialize(selected, "selected-facts", partition_by="part")
+        parts = (rows.where(F.col("part") == number).drop("part") for number in range(len(selections)))
+        return [Facts(part, part, self.catalog.where(labels), self.key) for part, labels in zip(parts, selections)]
+
     def folded(self) -> Facts:
         """The same facts, :meth:`written` if each read would have to fold a history."""
         return self if self.points is self.sightings else self.written()
