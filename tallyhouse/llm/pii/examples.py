@@ -17,6 +17,7 @@ TELLING_FORMATS = {
     "email": (
         "~.~@~.com", "~é~@~.fr", "~'~@~.org", "~##@~ü~.de", "~.##@~#.~.net",
         "~ [at] ~ [dot] com", "~(at)~(dot)org", "~.~ [at] ~.de", "~ at ~ dot com", "~ AT ~ DOT net",
+        "~ [AT] ~.com", "~ (at) ~.eu", "~(AT)~.org",
     ),
     "ip": ("^.^.^.^", "^[.]^[.]^[.]^", "^.^.^[.]^", "2&&&:&&&:&&&&::&&&:&&&&", "2&&&:&&&&:&&:&&&&:&:&&&&:&&&:&&&&"),
     "card": (

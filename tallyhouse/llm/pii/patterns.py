@@ -16,16 +16,20 @@ CONTEXT_BEFORE, CONTEXT_AFTER = 32, 12
 
 
 class Pattern(NamedTuple):
-    """A regular expression for one kind. Texts that do not match ``hint`` are not searched for it."""
+    """A regular expression for one kind. Only texts that hold its ``hint`` are searched, so every match must too."""
 
     kind: str
     hint: str
     regex: str
 
 
-_AT, _DIGIT, _SPELLED_DOT, _COLON = "@", "[0-9]", r"dot[ \])]|DOT[ \])]|\[at\]|\(at\)", ":[0-9A-Fa-f:]"
+_AT, _DIGIT, _COLON = "@", "[0-9]", ":[0-9A-Fa-f:]"
 _NAME, _LABEL = r"[\p{L}\p{N}._%+'-]", r"[\p{L}\p{N}-]{1,63}+"
 _SPELLED = r"(?: ?[\[(]{0}[\])] ?| {0} )"
+_NEXT_LABEL = rf"(?:\.|{_SPELLED.format('dot')}){_LABEL}"
+_SPELLED_AT = rf"(?i)at[ \])] ?{_LABEL}{_NEXT_LABEL}"
+# In "me at sam.jones [at] example.org", what looks like a domain is the name of the address that follows.
+_NO_DOMAIN_NEXT = rf"(?!(?:@| ?[\[(]at[\])] ?){_LABEL}{_NEXT_LABEL})"
 
 RULES = (
     Pattern("email", _AT, r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
@@ -38,9 +42,8 @@ GENERATORS = (
     Pattern("email", _AT, rf"(?<!{_NAME}){_NAME}{{1,64}}+ ?@ ?{_LABEL}(?:\.{_LABEL}){{0,8}}+"),
     Pattern(
         "email",
-        _SPELLED_DOT,
-        rf"(?i)(?<!{_NAME}){_NAME}{{1,64}}+{_SPELLED.format('at')}{_LABEL}"
-        rf"(?:(?:\.|{_SPELLED.format('dot')}){_LABEL}){{1,8}}+",
+        _SPELLED_AT,
+        rf"(?i)(?<!{_NAME}){_NAME}{{1,64}}+{_SPELLED.format('at')}{_LABEL}(?:{_NEXT_LABEL}){{1,8}}+{_NO_DOMAIN_NEXT}",
     ),
     Pattern("ip", _DIGIT, r"(?<!\d)\d{1,3}(?:(?:\.|\[\.\])\d{1,3}){3}(?!\d)"),
     Pattern("ip", _COLON, r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}+"),

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.pii.boosting import BoostedTrees, logistic, platt_scaling, threshold_for_precision
 from tallyhouse.llm.pii.detection import find_personal_data, fit_span_model, redact_personal_data
 from tallyhouse.llm.pii.examples import made_up_examples
+from tallyhouse.llm.pii.patterns import GENERATORS, RULES
 from tallyhouse.llm.queries import personal_data_report
 from tallyhouse.llm.spans import redacted
 from tests.llm.samples import ODD_TEXTS, frame, numbered, plan_of, stored, with_clashes
@@ -108,6 +110,35 @@ def test_the_trees_add_what_the_rules_miss_and_leave_lookalikes_alone(spark, mod
     assert [row.text for row in clean.collect()] == [*REDACTIONS.values(), *untouched]
 
 
+def test_spelled_addresses_are_redacted_in_any_case_and_with_plain_dots(spark, model):
+    expected = {
+        "sam [AT] example.com": "[EMAIL]",
+        "sam(AT)example.org": "[EMAIL]",
+        "sam [At] example [Dot] org": "[EMAIL]",
+        "email: sam at example.com": "email: [EMAIL]",
+        "mail me at sam.jones [at] example.org": "mail me at [EMAIL]",
+        "mail me at sam.jones@example.org": "mail me at [EMAIL]",
+        "the manual is hosted at example.com": "the manual is hosted at example.com",
+    }
+    parts = product(["jo", "samantha", "sam.jones"], [" [AT] ", "(At)"], ["ex", "example"], [".org", " (DOT) org"])
+    expected |= dict.fromkeys(map("".join, parts), "[EMAIL]")
+    clean = redact_personal_data(numbered(spark, list(expected)), model)
+    assert [row.text for row in clean.collect()] == list(expected.values())
+
+
+def test_every_match_of_a_pattern_holds_its_hint(spark):
+    def spellings(word):
+        forms = (" {} ", "[{}]", "({})", " [{}] ", " ({})", "[{}) ", "({}]")
+        return [form.format(case(word)) for form in forms for case in (str.lower, str.upper, str.title)]
+
+    parts = product(["sam"], spellings("at"), ["example", "é-7"], [".", *spellings("dot")], ["org"])
+    texts = numbered(spark, list(map("".join, parts))).select("text").union(made_up_examples(spark).select("text"))
+    for pattern in RULES + GENERATORS:
+        found = texts.select(F.explode(F.regexp_extract_all("text", F.lit(pattern.regex), 0)).alias("value"))
+        rows = found.withColumn("hinted", F.col("value").rlike(pattern.hint)).collect()
+        assert rows and [row.value for row in rows if not row.hinted] == [], pattern
+
+
 def test_accuracy_on_sentences_of_another_seed(spark, model):
     rows = find_personal_data(made_up_examples(spark, 1500, seed=99), model).collect()
     found = [
