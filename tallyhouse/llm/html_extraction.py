@@ -87,7 +87,8 @@ def extract_main_text(pages: DataFrame, *, html_col: str = "html") -> DataFrame:
 
     Parts that the markup itself calls menus, headers, footers, sidebars, notices, adverts, forms or comments go first.
     Every other node gets its composite density and the sum of its children's. The node with the largest sum is the
-    article; the least density on its path to the body is the threshold that further parts must reach.
+    article, together with the nearest ``<article>`` around it, if any; the least density on its path to the body is
+    the threshold that further parts must reach.
 
     A null or empty page, or one without an article, gives an empty text. Of nodes with equal sums the first wins.
     Each row depends on its page alone, so nulls elsewhere and repeated rows change nothing. Input columns of these
@@ -177,30 +178,30 @@ def _add_densities(nodes: dict[int, _Node], link_share: float) -> None:
 
 
 def _selected(nodes: dict[int, _Node]) -> list[Element | str]:
-    """The parts of the main text in page order: the best node, and what belongs with it."""
+    """The parts of the main text in page order: the best node or its ``<article>``, and what belongs with it."""
     path = [_best(nodes)]
     while path[-1].element.number:
         path.append(nodes[path[-1].element.parent])
     best, threshold = path[0], min(node.density for node in path)
-    if article := next((node for node in path if node.element.tag == "article"), None):
-        return [article.element]
     if best is nodes[0]:
         return [" " if _is_sparse_box(nodes, child, threshold) else child for child in best.element.children]
 
-    roots = [best.element.number]
-    for below, node in pairwise(path):
+    start = next((node for node in path if node.element.tag == "article"), best)
+    roots = [start.element.number]
+    for below, node in pairwise(path[path.index(start) :]):
         for child in node.element.children:
             if type(child) is str or child is below.element or (fellow := nodes.get(child.number)) is None:
                 continue
-            beside, dense = below is best, fellow.density >= threshold
+            beside, dense = below is start, fellow.density >= threshold
             shares_box = beside and node is not nodes[0]
             completes_prose = shares_box and child.tag in PARTS_OF_PROSE
             is_title = not below.has_title and (child.tag == "h1" or shares_box and fellow.has_title)
+            continues_article = child.tag == below.element.tag == "article" and not fellow.has_title
             if completes_prose or is_title or (beside or dense) and _are_alike(child, below.element):
                 roots.append(child.number)
-            elif dense and fellow.peak >= 0 and not best.has_title:
+            elif dense and fellow.peak >= 0 and (continues_article or not start.has_title):
                 if nodes[fellow.peak].density_sum >= MIN_SHARE_OF_BEST * best.density_sum:
-                    roots.append(fellow.peak)
+                    roots.append(child.number if continues_article else fellow.peak)
     return [nodes[number].element for number in sorted(roots)]
 
 

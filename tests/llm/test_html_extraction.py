@@ -39,6 +39,11 @@ LAYOUTS = {
     f"<div class=a><p>Short.<p>{C}</div>",
     "furniture within": f'<article><header><h1>Title</h1></header><p>{A}<div class="ad">{D}</div><p>{B}{LINKS}<p>Short.'
     f'<form>{ASIDE}</form><p>{C}<p hidden>{D}<section id="comments"><article><p>{D}</article></section></article>',
+    "title and lead outside": f"{LINKS}<div><h1>Title</h1><p>{A}</p><article><p>{B}<p>Short.<p>{C}</article></div>",
+    "title far outside": f"<h1>Title</h1><div><article><div><p>{A}<p>{B}<p>Short.</div><p>{C}</article></div>"
+    f"<div>{ASIDE}</div>",
+    "two articles": f"<h1>Title</h1><article class=a><p>{A}<p>{B}</article><div>{ASIDE}</div>"
+    f"<article class=a><p>Short.<p>{C}</article>",
     "wrapped in a form": f'<form><div class="page has-sidebar">{LINKS}<div>{BODY}</div></div></form>',
     "unclosed": f"<div>{LINKS}</div><div><h1>Title<p><b>{A}<br><p><i>{B}</b></p></span><P>Short.<p>{C}",
 }
@@ -55,6 +60,14 @@ def test_further_parts_must_reach_the_threshold_of_the_path_to_the_body():
     assert main_text(f"{first}{sparse}<div><p>{C}<p>{D}</div>") == f"{A} {B} {C} {D}"
 
 
+def test_an_article_is_completed_by_its_lead_and_its_dense_parts_but_not_by_other_stories():
+    lead = f"<div><p>The lead.</p><article>{BODY}</article></div>"
+    assert main_text(lead) == f"The lead. {TEXT}"
+    parts = f"<article><h1>Title</h1><p>{A}<p>{B}<p>{C}</article><article><p>{D}<p>{A}<p>{B}</article>"
+    others = f"<article><p>{ASIDE}</article><article><h1>Other</h1><p>{C}<p>{D}</article>"
+    assert main_text(parts + others) == f"Title {A} {B} {C} {D} {A} {B}"
+
+
 def test_references_white_space_and_inline_markup():
     page = '<p title="a>b">Fish &amp;amp; ch<b>ip</b>s&nbsp;&#233;&#x41; 1 < 2\n\t'
     page += '<a href=/x>see &lt;this&gt;</a>.</p><ul><li>a<li>b</ul>'
