@@ -39,6 +39,7 @@ reachable AS (
     SELECT doc_id, doc_id AS reached FROM documents
     UNION SELECT r.doc_id, partner FROM reachable r JOIN links l ON reached = l.doc_id
 )
-SELECT doc_id, coalesce(max(len(shingles)), 0) AS n_shingles, min(reached) AS component_id
-FROM reachable LEFT JOIN sets USING (doc_id) GROUP BY doc_id
+SELECT doc_id, coalesce(max(len(shingles)), 0) AS n_shingles, min(reached) AS component_id,
+    (SELECT count(*) FROM links l WHERE l.doc_id = r.doc_id AND l.partner <> l.doc_id) AS n_links
+FROM reachable r LEFT JOIN sets USING (doc_id) GROUP BY doc_id
 """

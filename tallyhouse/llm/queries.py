@@ -112,8 +112,9 @@ def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shingle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class at a Jaccard similarity of 0.9 or more between three-word shingles."""
-    return jaccard_join(corpus_table(spark, data_dir, "documents"), words_per_shingle=3, threshold=0.9).classes()
+    """Each document's class and number of links at a Jaccard similarity of 0.9 or more between three-word shingles."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return jaccard_join(docs, words_per_shingle=3, threshold=0.9, count_links=True).classes()
 
 
 def _span_report(found: DataFrame, spans: Column, by_rule: Column, kinds: list[str]) -> DataFrame:

@@ -128,5 +128,6 @@ def test_no_rows_no_words_and_null_ids(spark):
 
 def test_classes_of_the_sample_corpus(spark, small_data):
     rows = [(it["doc_id"], it["text"]) for it in stored(small_data, "documents")]
-    expected = [it[:3] for it in expected_classes(rows, 3, 90)]
+    expected = expected_classes(rows, 3, 90)
+    assert any(n_links for *_, n_links in expected)
     assert sorted(map(tuple, shingle_classes(spark, small_data).collect())) == expected
