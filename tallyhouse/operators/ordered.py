@@ -92,16 +92,23 @@ class OrderedGroups:
     crowded: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: str, watched: Sequence[str] = ()) -> OrderedGroups:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: str, watched: Sequence[str] = (), together: Sequence[str] = ()
+    ) -> OrderedGroups:
         """Sample the rows and set aside the groups that would overload a task.
 
         They are set aside by their first key, a filter that reaches the file scan. A caller that looks
         only for changes names the ``watched`` columns: rows that merely repeat them may then be left out.
+        Groups that agree in the leading keys named by ``together`` share a task, and are sized as one.
         """
+
+        def dealt(usual: DataFrame) -> DataFrame:
+            return usual.repartition(*together) if together else usual
+
         sample = rows.select(*keys, order).sample(_sample_fraction(), seed=0)
-        stretches_needed = _crowded_keys(sample, keys)
+        stretches_needed = _crowded_keys(sample, together or keys)
         if not stretches_needed:
-            return cls(tuple(keys), order, rows)
+            return cls(tuple(keys), order, dealt(rows))
 
         is_crowded = F.col(keys[0]).isin(*stretches_needed)
         stretches = _stretch_assigner(sample.where(is_crowded), order, sum(stretches_needed.values()))
@@ -109,7 +116,7 @@ class OrderedGroups:
         if watched:
             crowded = _without_steady_rows(crowded, [*keys, _STRETCH], order, watched)
         # Copies cannot be cut apart, so they are folded before they are shuffled.
-        return cls(tuple(keys), order, rows.where(~is_crowded | F.isnull(keys[0])), crowded.distinct())
+        return cls(tuple(keys), order, dealt(rows.where(~is_crowded | F.isnull(keys[0]))), crowded.distinct())
 
     @property
     def rows(self) -> DataFrame:

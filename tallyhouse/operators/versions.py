@@ -72,8 +72,13 @@ def classified(versions: OrderedGroups, **lookups: Lookup) -> OrderedGroups:
 
 
 def changes(landed: DataFrame, *carried: str) -> OrderedGroups:
-    """First versions and revisions: what is left without copies and unchanged re-reads."""
-    versions = histories(landed, *TRACKED, *carried, watched=TRACKED)
+    """First versions and revisions: what is left without copies and unchanged re-reads, each with its ``ref_year``.
+
+    A series' year stays together: its rows are alike, so they compress well in the shuffle and in what is written.
+    """
+    rows = landed.select(*POINT, "batch_id", *TRACKED, *carried, F.year("ref_period").alias("ref_year"))
+    year = ("vector_id", "ref_year")
+    versions = OrderedGroups.of(rows, (*year, "ref_period"), "batch_id", TRACKED, together=year)
     return classified(versions).where(F.col("is_first") | F.col("is_revision"))
 
 

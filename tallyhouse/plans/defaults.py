@@ -1,10 +1,15 @@
-"""What a plan uses where its caller names no day or folder."""
+"""What a plan uses where its caller names no day or folder, and the session that it runs in."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.publishing.site import Site
+from tallyhouse.schemas import OBSERVATIONS
+from tallyhouse.sizing import session_for
+from tallyhouse.sources.tables import table_path
 from tallyhouse.storage.scratch import scratch_path
 from tallyhouse.warehouse.store import Warehouse
 
@@ -20,3 +25,14 @@ def target_warehouse(spark: SparkSession, folder: str | None) -> Warehouse:
 def target_site(spark: SparkSession, folder: str | None) -> Site:
     """The site in a folder, or an empty one in scratch space."""
     return Site(spark, folder or scratch_path(spark, "site"))
+
+
+def sized(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a plan in as many tasks as its data folder's landing table needs; see :func:`session_for`."""
+
+    @wraps(plan)
+    def in_sized_session(spark: SparkSession, data_dir: str, *arguments, **options) -> DataFrame:
+        session = session_for(spark, table_path(data_dir, "observations"), OBSERVATIONS)
+        return plan(session, data_dir, *arguments, **options)
+
+    return in_sized_session

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tallyhouse import schemas
 from tallyhouse.domain import FULL, INCREMENTAL, NATION, SUCCEEDED
 from tallyhouse.frames import literal_rows, stacked
-from tallyhouse.plans.defaults import CHECK_DAY, target_site, target_warehouse
+from tallyhouse.plans.defaults import CHECK_DAY, sized, target_site, target_warehouse
 from tallyhouse.publishing.release import release, release_steps
 from tallyhouse.quality.suite import ERROR_CHECKS, error_counts
 from tallyhouse.session import concurrently
@@ -159,6 +159,7 @@ def load_after_catalog_change(
     return effects.facts_with_actions(report.warehouse)
 
 
+@sized
 def retract_batches(
     spark: SparkSession,
     data_dir: str,

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.frames import arrow_rows, no_rows, stacked
-from tallyhouse.storage.files import Folder
+from tallyhouse.operators.ranges import split_by_range
+from tallyhouse.storage.files import PARQUET_CODEC, Folder
 
 COMMITS = "_commits"
 # Beyond this many parts a partition's newest are merged, up to the first that dwarfs them by this factor.
@@ -42,6 +43,8 @@ class Table:
     In an ``upserted`` table, a row replaces the row with the same ``key`` in earlier parts, and files
     are sorted by the key's first column so that looking rows up can skip most of them. ``partition``
     is SQL on the key with few integer values, such as a year. Partitions are looked up and rewritten one by one.
+    ``series`` is a further key column. Joins with some keys shuffle only the rows within the range that these span
+    in their series.
     """
 
     name: str
@@ -49,6 +52,7 @@ class Table:
     key: tuple[str, ...]
     upserted: bool = False
     partition: str | None = None
+    series: str | None = None
 
 
 @dataclass(frozen=True)
@@ -107,7 +111,8 @@ class Snapshot:
         # Only a lower bound: Spark would merge two subqueries into one that cannot reach the scan.
         recent = F.col(table.key[0]) >= wanted.agg(F.min(table.key[0])).scalar()
         layers = _layers(_partitions(table, paths).values())
-        found = self._numbered(table, layers).where(recent).join(wanted, list(table.key), "left_semi")
+        near, _ = _split(table, self._numbered(table, layers).where(recent), wanted)
+        found = near.join(wanted, list(table.key), "left_semi")
         return _newest(found, table) if len(layers) > 1 else found.drop("_layer")
 
     def write(self, table: Table, rows: DataFrame) -> Part:
@@ -116,10 +121,11 @@ class Snapshot:
         if table.partition:
             placed = rows.withColumn(PARTITION_FOLDER, F.expr(table.partition))
             arranged = placed.sortWithinPartitions(PARTITION_FOLDER, table.key[0])
-            arranged.write.partitionBy(PARTITION_FOLDER).parquet(self.folder.uri(path))
+            arranged.write.partitionBy(PARTITION_FOLDER).parquet(self.folder.uri(path), compression=PARQUET_CODEC)
             paths = [f"{path}/{name}" for name in self.folder.names(f"{path}/{PARTITION_FOLDER}=*")]
         else:
-            (rows.sortWithinPartitions(table.key[0]) if table.upserted else rows).write.parquet(self.folder.uri(path))
+            arranged = rows.sortWithinPartitions(table.key[0]) if table.upserted else rows
+            arranged.write.parquet(self.folder.uri(path), compression=PARQUET_CODEC)
             paths = [path]
         return Part(table, paths, self._scan(table, paths))
 
@@ -155,7 +161,7 @@ class Snapshot:
     def rewriting(self, table: Table, keys: DataFrame, rows: DataFrame) -> Self:
         """A draft in which these keys have only the given rows, or none. Only their partitions are rewritten."""
         paths = self._paths_holding(table, keys)
-        others = self._read(table, paths).join(keys, keys.columns, "left_anti")
+        others = _without(table, self._read(table, paths), keys)
         return self._exchanging(paths, self.write(table, stacked([others, rows])))
 
     def compacting(self, *tables: Table) -> Self:
@@ -243,6 +249,18 @@ def _layers(partitions: Iterable[Sequence[str]]) -> list[list[str]]:
     return [list(filter(None, layer)) for layer in zip_longest(*partitions)]
 
 
+def _split(table: Table, rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of a table that may have one of some keys, and those that cannot."""
+    if {table.series, table.key[0]} <= set(keys.columns):
+        return split_by_range(rows, keys, table.series, table.key[0])
+    return rows, rows.limit(0)
+
+
+def _without(table: Table, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    near, far = _split(table, rows, keys)
+    return stacked([far, near.join(keys, keys.columns, "left_anti")])
+
+
 def _is_adopted(table: Table, path: str) -> bool:
     return not path.startswith(f"{table.name}/")
 

@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Unlike the default codec, this one also shrinks hexadecimal hashes and dictionary codes.
+PARQUET_CODEC = "zstd"
+
 
 class Folder:
     """A folder on shared storage. Only small files pass through this class; Spark writes the rest."""

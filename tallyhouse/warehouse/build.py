@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import stacked
 from tallyhouse.operators.dimensions import DIMENSION_KEYS, Members, missing_months
+from tallyhouse.operators.ranges import broadcast_if_few
 from tallyhouse.operators.versions import catalogued, lasting_changes
 from tallyhouse.session import concurrently
 from tallyhouse.storage.scratch import materialize, work_folder
@@ -39,7 +40,8 @@ def build(
             lambda: highest_batch_id(landing.rows, recorded),
         )
         draft = empty.adding(landing, *listings, calendar, batches)
-        changed = empty.write_changes(catalogued(changes, draft.read(CATALOG), *DIMENSION_KEYS))
+        keys = broadcast_if_few(draft.read(CATALOG).select("vector_id", *DIMENSION_KEYS))
+        changed = empty.write_changes(catalogued(changes, keys, *DIMENSION_KEYS))
     draft = draft.adding(*changed)
     validate(draft, [*listings, calendar, batches, *changed])
     return draft.commit(last_batch_id=highest_id, built_up_to=highest_id)

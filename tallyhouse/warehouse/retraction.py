@@ -7,6 +7,7 @@ from tallyhouse.domain import FACT_KEY
 from tallyhouse.functions.dates import month_from_key
 from tallyhouse.functions.hashing import row_hash
 from tallyhouse.operators.dimensions import DIMENSION_KEYS
+from tallyhouse.operators.ranges import split_by_range
 from tallyhouse.operators.skew import attached
 from tallyhouse.operators.upsert import keyed_by_month
 from tallyhouse.operators.versions import catalogued, lasting_changes, revisions_in
@@ -33,11 +34,13 @@ def retract(warehouse: Warehouse, batches: DataFrame) -> Warehouse:
         versions = keyed_by_month(warehouse.read(LANDING).where(F.col("batch_id").between(first, last)))
         points = attached(versions, retracted.rows, "batch_id").select(*FACT_KEY).distinct()
         points = materialize(catalogued(points, warehouse.read(CATALOG)), "retracted-points")
-        before = materialize(warehouse.matching(FACTS, points), "facts-before")
+        stored = warehouse.matching(FACTS, points).select(*FACT_KEY, *DIMENSION_KEYS, "value")
+        before = materialize(stored, "facts-before")
 
         draft = warehouse.adding(retracted)
-        recent = F.col("ref_period") >= before.agg(F.min(month_from_key(F.col("date_key")))).scalar()
-        remaining = attached(draft.landed().where(recent), before.select("vector_id").distinct(), "vector_id")
+        months = before.select("vector_id", month_from_key(F.col("date_key")).alias("ref_period"))
+        recent = F.col("ref_period") >= months.agg(F.min("ref_period")).scalar()
+        remaining, _ = split_by_range(draft.landed().where(recent), months, "vector_id", "ref_period")
         replayed = lasting_changes(remaining).join(before.select(*FACT_KEY, *DIMENSION_KEYS), list(FACT_KEY))
         log, trail = concurrently(
             warehouse.spark,
@@ -54,19 +57,16 @@ def retract(warehouse: Warehouse, batches: DataFrame) -> Warehouse:
 def retraction_effects(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Each fact that the retraction of these batches touched: its value before, and what is left of it now."""
     commits = warehouse.read(RETRACTED).join(batches, "batch_id", "left_semi").agg(F.collect_set("retracted_in"))
-    touched = (
-        warehouse.read(RETRACTED_FACTS)
-        .where(F.array_contains(commits.scalar(), F.col("retracted_in")))
-        .groupBy(*FACT_KEY)
-        .agg(F.min_by("old_value", "retracted_in").alias("old_value"))
-    )
-    revised = warehouse.read(REVISIONS).groupBy(*FACT_KEY).count()
+    trail = warehouse.read(RETRACTED_FACTS).where(F.array_contains(commits.scalar(), F.col("retracted_in")))
+    # In the order of the lookup's own key, so that all joins share its shuffle.
+    touched = trail.groupBy(*FACTS.key).agg(F.min_by("old_value", "retracted_in").alias("old_value"))
+    revised = warehouse.read(REVISIONS).groupBy(*FACTS.key).count()
     return (
-        touched.join(warehouse.matching(FACTS, touched), list(FACT_KEY), "left")
-        .join(revised, list(FACT_KEY), "left")
+        touched.join(warehouse.matching(FACTS, trail).withColumn("remains", F.lit(True)), list(FACTS.key), "left")
+        .join(revised, list(FACTS.key), "left")
         .select(
             *FACT_KEY,
-            F.isnull("row_hash").alias("removed"),
+            F.isnull("remains").alias("removed"),
             "old_value",
             "value",
             "release_time",

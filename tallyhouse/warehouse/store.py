@@ -40,7 +40,9 @@ UNFILLED = Table("unfilled_series", StructType([schemas.SERIES_CATALOG["vector_i
 # Every response that was loaded or rejected. All others are waiting, however old their fetch is.
 CONSUMED = Table("consumed_responses", schemas.CONSUMED_RESPONSES, RESPONSE)
 # By year and sorted by month, so that a load reads and rewrites only the years that it has points in.
-FACTS = Table("facts", schemas.FACTS, ("date_key", "vector_id"), upserted=True, partition="date_key DIV 100")
+FACTS = Table(
+    "facts", schemas.FACTS, ("date_key", "vector_id"), upserted=True, partition="date_key DIV 100", series="vector_id"
+)
 # The batches that were taken back and the facts that this touched, each with the commit that did it.
 RETRACTED = Table("retracted_batches", schemas.RETRACTED_BATCHES, ("batch_id",))
 RETRACTED_FACTS = Table("retracted_facts", schemas.RETRACTED_FACTS, ("retracted_in", *FACT_KEY))
