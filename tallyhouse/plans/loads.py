@@ -147,6 +147,7 @@ def load_late_responses(
     return stacked([outcomes(1, punctual_responses(responses, grace)), outcomes(2, responses)])
 
 
+@sized
 def load_after_catalog_change(
     spark: SparkSession, data_dir: str, folder: str | None = None, as_of: date = CHECK_DAY
 ) -> DataFrame:

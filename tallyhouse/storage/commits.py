@@ -203,7 +203,7 @@ class Snapshot:
             return self._scan(table, paths)
         first, *later = _layers(overlaid)
         upserts = self._numbered(table, later)
-        untouched = self._scan(table, first).join(upserts, list(table.key), "left_anti")
+        untouched = _without(table, self._scan(table, first), upserts.select(*table.key))
         settled = self._scan(table, [parts[0] for parts in partitions if len(parts) == 1])
         return stacked([settled, untouched, _newest(upserts, table) if len(later) > 1 else upserts.drop("_layer")])
 

@@ -196,9 +196,10 @@ def _upserting(warehouse: Warehouse, landing: Part, first_batch_id: int) -> tupl
     """A validated draft with newly landed rows, and with the facts, revisions and months that they bring."""
     versions = _with_unfilled(landing.rows, warehouse, first_batch_id)
     incoming = conformed(versions, warehouse.read(CATALOG))
+    stored = warehouse.matching(FACTS, keyed_by_month(versions)).drop("row_hash")
     changes, months = concurrently(
         warehouse.spark,
-        lambda: materialize(fact_changes(warehouse.matching(FACTS, keyed_by_month(versions)), incoming), "changes"),
+        lambda: materialize(fact_changes(stored, incoming), "changes"),
         lambda: warehouse.write(CALENDAR, missing_months(warehouse.read(CALENDAR), versions)),
     )
     changed, counts = concurrently(
@@ -232,8 +233,7 @@ def _with_unfilled(arriving: DataFrame, warehouse: Warehouse, batch_id: int) ->
     if warehouse.is_empty(UNFILLED):
         return arriving
     backlog = (
-        latest_versions(warehouse.landed())
-        .join(warehouse.read(UNFILLED), "vector_id", "left_semi")
+        latest_versions(attached(warehouse.landed(), warehouse.read(UNFILLED), "vector_id"))
         .withColumn("batch_id", F.lit(batch_id).cast("long"))
         .join(arriving, ["batch_id", *POINT], "left_anti")
     )

@@ -15,8 +15,10 @@ from tallyhouse.plans import loads
 from tallyhouse.sources import tables
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.warehouse.build import build
+from tallyhouse.warehouse.listing import with_catalog
+from tallyhouse.warehouse.load import backfill
 from tallyhouse.warehouse.retraction import retract, retraction_effects
-from tallyhouse.warehouse.store import Warehouse
+from tallyhouse.warehouse.store import FACTS, Warehouse
 from tests.builders import landed, month, rows_of, series, write_tables
 
 SERIES, MONTHS = 100, 60
@@ -24,6 +26,7 @@ POINTS = SERIES * MONTHS
 
 SIZED = [
     loads.retract_batches,
+    loads.load_after_catalog_change,
 ]
 
 
@@ -125,3 +128,13 @@ def test_a_retraction_shuffles_no_facts_beyond_its_months(unaided, warehouse):
 
     assert 0 < rows_shuffled(unaided, retracting) < POINTS / 10
     assert found == [(202001, 6.0, 5.0), (202412, 7.0, 5.0)]
+
+
+def test_a_newly_listed_series_is_loaded_and_read_without_shuffling_the_others(unaided, history, tmp_path):
+    catalog = read_table(unaided, history, "series_catalog")
+    empty, others = Warehouse.open(unaided, tmp_path), catalog.where("vector_id > 0")
+    listed = with_catalog(build(empty, table_path(history, "observations"), others), catalog)
+    assert 0 < rows_shuffled(unaided, lambda: backfill(listed, 3)) < POINTS / 3
+    facts = Warehouse.open(unaided, tmp_path).read(FACTS)
+    assert rows_shuffled(unaided, facts.collect) < POINTS / 10
+    assert rows_of(facts.groupBy("value").count()) == [(5.0, POINTS - 2), (6.0, 1), (7.0, 1)]
