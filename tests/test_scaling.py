@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas, sizing
 from tallyhouse.operators import ranges
 from tallyhouse.operators.versions import change_log
-from tallyhouse.plans import loads
+from tallyhouse.plans import exports, loads
 from tallyhouse.sources import tables
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.warehouse.build import build
@@ -27,6 +27,7 @@ POINTS = SERIES * MONTHS
 SIZED = [
     loads.retract_batches,
     loads.load_after_catalog_change,
+    exports.republish_downloads,
 ]
 
 
