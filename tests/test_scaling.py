@@ -28,6 +28,7 @@ SIZED = [
     loads.retract_batches,
     loads.load_after_catalog_change,
     exports.republish_downloads,
+    exports.publish_dashboard_data,
 ]
 
 
