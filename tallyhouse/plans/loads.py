@@ -53,6 +53,7 @@ def full_refresh_load(spark: SparkSession, data_dir: str, folder: str | None = N
     return effects.series_counts_by_fetch(load(warehouse, delivery, catalog, FULL))
 
 
+@sized
 def idempotent_reload(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the waiting fetches, then the last good one again; returns the table sizes at each stage."""
     before, delivery, catalog = _prepare(target_warehouse(spark, folder), data_dir)

@@ -2,6 +2,7 @@
 
 All constraints come down to one question, so they share one shuffle: is every key that a row
 mentions held by exactly one row? A row holds its own unique keys, and mentions those it points at.
+Facts are by far the most rows, so theirs are folded first.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import stacked
+from tallyhouse.operators.dimensions import DIMENSION_KEYS
 from tallyhouse.schemas import DATE, STRING, required_columns
 from tallyhouse.storage.commits import Part, Table
 from tallyhouse.warehouse.store import CALENDAR, FACTS, MEMBERS, TABLES, Warehouse
@@ -65,18 +67,35 @@ def validate(draft: Warehouse, parts: Sequence[Part]) -> None:
 
 
 def _mentions(table: Table, rows: DataFrame) -> DataFrame:
-    listed = list(_mention_terms(table))
-    return rows.selectExpr(f"stack({len(listed)}, {', '.join(listed)}) AS (key, held, text, {', '.join(_NUMBERS)})")
+    unfilled = " OR ".join(f"{name} IS NULL" for name in required_columns(table.layout))
+    lacking = f"IF({unfilled}, {_KEYS.index(_Key(table))}, NULL), 0, {_value_terms(_Key(table))}"
+    if table is FACTS:
+        return stacked([_listed(rows.where(unfilled), lacking), *_fact_mentions(rows)])
+    return _listed(rows, *(_mention(key, 1) for key in _UNIQUE if key.table is table), lacking)
 
 
-def _mention_terms(table: Table) -> Iterator[str]:
-    """In SQL, for each key that a row mentions: its place in ``_KEYS``, whether it is held, and its value."""
-    for key in _UNIQUE:
-        points_at = table is FACTS and key.table in PARENTS and key.columns == key.table.key
-        if key.table is table or points_at:
-            yield f"{_KEYS.index(key)}, {int(key.table is table)}, {_value_terms(key)}"
-    unfilled = " OR ".join(f"{name} IS NULL" for name in required_columns(table.layout))
-    yield f"IF({unfilled}, {_KEYS.index(_Key(table))}, NULL), 0, {_value_terms(_Key(table))}"
+def _fact_mentions(facts: DataFrame) -> Iterator[DataFrame]:
+    """The distinct keys that facts point at, and a key held twice wherever they repeat their own.
+
+    Each ``date_key`` of a series sets one bit of a word, so a word with more rows than bits has a repeat.
+    """
+    dates = F.coalesce(F.bit_count(F.bit_or(F.expr("shiftleft(1L, date_key & 63)"))), F.lit(1))
+    words = facts.groupBy("vector_id", F.shiftright("date_key", 6)).agg(
+        F.min("date_key").alias("date_key"), (F.count("*") > dates).alias("repeats")
+    )
+    yield _listed(words.where("repeats"), _mention(_Key(FACTS, FACTS.key), 2))
+    for columns in (CALENDAR.key, DIMENSION_KEYS):
+        keys = (_Key(parent, parent.key) for parent in PARENTS if parent.key[0] in columns)
+        yield _listed(facts.select(*columns).distinct(), *(_mention(key, 0) for key in keys))
+
+
+def _listed(rows: DataFrame, *mentions: str) -> DataFrame:
+    return rows.selectExpr(f"stack({len(mentions)}, {', '.join(mentions)}) AS (key, held, text, {', '.join(_NUMBERS)})")
+
+
+def _mention(key: _Key, held: int) -> str:
+    """In SQL: a key's place in ``_KEYS``, how often a row holds it, and its value."""
+    return f"{_KEYS.index(key)}, {held}, {_value_terms(key)}"
 
 
 def _value_terms(key: _Key) -> str:

@@ -19,6 +19,7 @@ from tallyhouse.warehouse.listing import with_catalog
 from tallyhouse.warehouse.load import backfill
 from tallyhouse.warehouse.retraction import retract, retraction_effects
 from tallyhouse.warehouse.store import FACTS, Warehouse
+from tallyhouse.warehouse.validation import ConstraintError, validate
 from tests.builders import landed, month, rows_of, series, write_tables
 
 SERIES, MONTHS = 100, 60
@@ -29,6 +30,7 @@ SIZED = [
     loads.load_after_catalog_change,
     exports.republish_downloads,
     exports.publish_dashboard_data,
+    loads.idempotent_reload,
 ]
 
 
@@ -140,3 +142,11 @@ def test_a_newly_listed_series_is_loaded_and_read_without_shuffling_the_others(u
     facts = Warehouse.open(unaided, tmp_path).read(FACTS)
     assert rows_shuffled(unaided, facts.collect) < POINTS / 10
     assert rows_of(facts.groupBy("value").count()) == [(5.0, POINTS - 2), (6.0, 1), (7.0, 1)]
+
+
+def test_facts_are_validated_without_a_shuffled_row_for_each(unaided, warehouse):
+    facts = warehouse.read(FACTS)
+    sound = warehouse.write(FACTS, facts)
+    assert 0 < rows_shuffled(unaided, lambda: validate(warehouse, [sound])) < POINTS / 2
+    with pytest.raises(ConstraintError, match="^facts repeats values of date_key, vector_id$"):
+        validate(warehouse, [warehouse.write(FACTS, facts.union(facts.where("value = 7")))])
