@@ -85,6 +85,7 @@ def _run(found: Warehouse, data_dir: str, as_of: date, mode: str | None = None,
     return run(*_prepare(found, data_dir, **build_options), stopped, as_of, mode)
 
 
+@sized
 def run_load_and_check(
     spark: SparkSession, data_dir: str, folder: str | None = None, full_refresh: bool = False, as_of: date = CHECK_DAY
 ) -> DataFrame:

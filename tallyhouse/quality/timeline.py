@@ -16,6 +16,7 @@ from tallyhouse.domain import FACT_KEY
 from tallyhouse.frames import stacked
 from tallyhouse.functions.dates import is_date_key, month_from_key, month_number
 from tallyhouse.operators.facts import Facts
+from tallyhouse.operators.ranges import split_by_range
 from tallyhouse.quality import checks
 from tallyhouse.quality.suite import ERROR_CHECKS, Verdict
 from tallyhouse.storage.scratch import materialize
@@ -74,7 +75,8 @@ def _month_effects(facts: Facts, dated: DataFrame, revisions: DataFrame, since:
     moments = F.concat(F.array("loaded", F.lit(since)), F.coalesce("undone.batch_id", F.array()))
     touched = materialize(changed.select(*_MONTH, F.explode(moments).alias("batch_id")).distinct(), "touched-months")
 
-    unchanged = dated.where(~is_changed & (F.col("date_key") >= touched.agg(F.min("date_key")).scalar()))
+    recent = dated.where(~is_changed & (F.col("date_key") >= touched.agg(F.min("date_key")).scalar()))
+    unchanged, _ = split_by_range(recent, touched, *_MONTH)
     next_revision = F.get(F.filter("undone", lambda it: it["batch_id"] > F.col("batch_id")), 0)
     states = (
         stacked([changed, unchanged])

@@ -31,6 +31,7 @@ SIZED = [
     exports.republish_downloads,
     exports.publish_dashboard_data,
     loads.idempotent_reload,
+    loads.run_load_and_check,
 ]
 
 
