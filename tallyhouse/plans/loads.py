@@ -127,6 +127,7 @@ def check_after_each_fetch(
     return literal_rows(spark, judged, StructType(schemas.required(**counts, passed=schemas.BOOLEAN)))
 
 
+@sized
 def load_late_responses(
     spark: SparkSession,
     data_dir: str,

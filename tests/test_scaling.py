@@ -32,6 +32,7 @@ SIZED = [
     exports.publish_dashboard_data,
     loads.idempotent_reload,
     loads.run_load_and_check,
+    loads.load_late_responses,
 ]
 
 
