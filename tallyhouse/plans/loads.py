@@ -113,6 +113,7 @@ def scheduled_release(
     return literal_rows(spark, release_steps(report, files), schemas.RELEASE_STEPS)
 
 
+@sized
 def check_after_each_fetch(
     spark: SparkSession, data_dir: str, folder: str | None = None, as_of: date = CHECK_DAY
 ) -> DataFrame:

@@ -33,6 +33,7 @@ SIZED = [
     loads.idempotent_reload,
     loads.run_load_and_check,
     loads.load_late_responses,
+    loads.check_after_each_fetch,
 ]
 
 
