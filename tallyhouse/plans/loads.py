@@ -41,6 +41,7 @@ def _prepare(found: Warehouse, data_dir: str, **build_options) -> tuple[Warehous
     return warehouse, delivery, catalog
 
 
+@sized
 def incremental_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert each series' newest 36 points from the waiting fetches; returns the facts they changed."""
     warehouse, delivery, catalog = _prepare(target_warehouse(spark, folder), data_dir)

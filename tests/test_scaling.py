@@ -34,6 +34,7 @@ SIZED = [
     loads.run_load_and_check,
     loads.load_late_responses,
     loads.check_after_each_fetch,
+    loads.incremental_load,
 ]
 
 
