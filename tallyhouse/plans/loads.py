@@ -99,6 +99,7 @@ def run_load_and_check(
     return literal_rows(spark, report.outcomes, schemas.OUTCOMES)
 
 
+@sized
 def scheduled_release(
     spark: SparkSession,
     data_dir: str,

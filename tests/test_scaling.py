@@ -35,6 +35,7 @@ SIZED = [
     loads.load_late_responses,
     loads.check_after_each_fetch,
     loads.incremental_load,
+    loads.scheduled_release,
 ]
 
 
