@@ -3,75 +3,90 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.domain import NATION
+from tallyhouse.plans.defaults import sized
 from tallyhouse.reports import industries, rates, series
 from tallyhouse.sources.tables import read_facts
 
 
+@sized
 def region_vs_nation_rates(spark: SparkSession, data_dir: str, nation: str = NATION) -> DataFrame:
     """Every region's headline rates beside the nation's, with the gap in percentage points."""
     return rates.region_vs_nation(read_facts(spark, data_dir), nation)
 
 
+@sized
 def unemployment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unemployment rate with its 12-month mean and its change over a year, by row offsets."""
     return rates.unemployment_trend(read_facts(spark, data_dir))
 
 
+@sized
 def calendar_true_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' 12-month mean and change over a year by calendar months, gaps included."""
     return series.calendar_trend(read_facts(spark, data_dir))
 
 
+@sized
 def total_employment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employment over all industries per geography and month."""
     return rates.total_employment(read_facts(spark, data_dir))
 
 
+@sized
 def headline_figures(spark: SparkSession, data_dir: str, nation: str = NATION) -> DataFrame:
     """Each region's latest rates and employment, their change over a year and whether that is good."""
     return rates.headline_figures(read_facts(spark, data_dir), nation)
 
 
+@sized
 def trailing_years_rates(spark: SparkSession, data_dir: str, years: int = 10) -> DataFrame:
     """The last years of each geography's unemployment and participation rate; 0 keeps all months."""
     return rates.trailing_years(read_facts(spark, data_dir), years)
 
 
+@sized
 def last_24_months_table(spark: SparkSession, data_dir: str, nation: str = NATION) -> DataFrame:
     """Each region's newest 24 months of unemployment and participation rates beside the nation's."""
     return rates.recent_months(read_facts(spark, data_dir), nation, 24)
 
 
+@sized
 def unemployment_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each geography's record low and high unemployment rate, and when it was last lower than now."""
     return rates.unemployment_records(read_facts(spark, data_dir))
 
 
+@sized
 def decade_average_gaps(spark: SparkSession, data_dir: str, nation: str = NATION) -> DataFrame:
     """Each region's mean rates and its mean gap to the nation by decade."""
     return rates.decade_gaps(read_facts(spark, data_dir), nation)
 
 
+@sized
 def ten_year_rate_shift(spark: SparkSession, data_dir: str, nation: str = NATION) -> DataFrame:
     """Each region's 12-month mean rates and gaps to the nation, now and ten years earlier."""
     return rates.ten_year_shift(read_facts(spark, data_dir), nation)
 
 
+@sized
 def region_rate_ranking(spark: SparkSession, data_dir: str, nation: str = NATION) -> DataFrame:
     """Every month's ranking of the regions by unemployment rate, and each one's move over a year."""
     return rates.region_ranking(read_facts(spark, data_dir), nation)
 
 
+@sized
 def industry_growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each geography's industries ranked by the change of their employment over ten years."""
     return industries.growth_ranking(read_facts(spark, data_dir))
 
 
+@sized
 def annual_sector_rollup(spark: SparkSession, data_dir: str, nation: str = NATION) -> DataFrame:
     """Annual employment by sector, with subtotals per region and over all regions."""
     return industries.annual_sector_rollup(read_facts(spark, data_dir), nation)
 
 
+@sized
 def suppression_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of months for which the publisher withholds a series' value."""
     return series.suppression_spells(read_facts(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas, sizing
 from tallyhouse.operators import ranges
 from tallyhouse.operators.versions import change_log
-from tallyhouse.plans import exports, loads
+from tallyhouse.plans import exports, loads, reporting
 from tallyhouse.sources import tables
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.warehouse.build import build
@@ -36,6 +36,21 @@ SIZED = [
     loads.check_after_each_fetch,
     loads.incremental_load,
     loads.scheduled_release,
+    reporting.region_vs_nation_rates,
+    reporting.unemployment_trend,
+    reporting.calendar_true_trend,
+    reporting.total_employment,
+    reporting.headline_figures,
+    reporting.trailing_years_rates,
+    reporting.last_24_months_table,
+    reporting.unemployment_records,
+    reporting.decade_average_gaps,
+    reporting.ten_year_rate_shift,
+    reporting.region_rate_ranking,
+    reporting.industry_growth_ranking,
+    reporting.annual_sector_rollup,
+    reporting.suppression_spells,
+    exports.export_rates_wide_csv,
 ]
 
 
