@@ -64,6 +64,7 @@ def idempotent_reload(spark: SparkSession, data_dir: str, folder: str | None = N
     return effects.table_sizes({"before": before, "loaded": loaded, "reloaded": reloaded})
 
 
+@sized
 def resume_interrupted_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A recovery drill: abandon the last good fetch just before its commit, then start the load again.
 

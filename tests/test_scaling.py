@@ -51,6 +51,7 @@ SIZED = [
     reporting.annual_sector_rollup,
     reporting.suppression_spells,
     exports.export_rates_wide_csv,
+    loads.resume_interrupted_load,
 ]
 
 
