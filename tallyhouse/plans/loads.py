@@ -48,6 +48,7 @@ def incremental_load(spark: SparkSession, data_dir: str, folder: str | None = No
     return effects.facts_changed_by_fetches(load(warehouse, delivery, catalog, INCREMENTAL))
 
 
+@sized
 def full_refresh_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the waiting fetches in full mode; returns what each did to each series."""
     warehouse, delivery, catalog = _prepare(target_warehouse(spark, folder), data_dir)

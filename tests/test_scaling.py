@@ -52,6 +52,7 @@ SIZED = [
     reporting.suppression_spells,
     exports.export_rates_wide_csv,
     loads.resume_interrupted_load,
+    loads.full_refresh_load,
 ]
 
 
