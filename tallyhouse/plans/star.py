@@ -7,7 +7,7 @@ from tallyhouse.domain import FACT_KEY
 from tallyhouse.frames import stacked
 from tallyhouse.operators import dimensions
 from tallyhouse.operators.upsert import latest_conformed
-from tallyhouse.plans.defaults import target_warehouse
+from tallyhouse.plans.defaults import sized, target_warehouse
 from tallyhouse.sources.catalog import catalog_entries, newly_listed
 from tallyhouse.sources.tables import read_members, read_table, read_tables, table_path
 from tallyhouse.storage.scratch import materialize
@@ -16,6 +16,7 @@ from tallyhouse.warehouse.build import build, highest_batch_id
 from tallyhouse.warehouse.store import CALENDAR, FACTS, LANDING
 
 
+@sized
 def build_warehouse(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build dimensions, calendar, facts and revision log from the landing history; returns the facts."""
     catalog, members = read_table(spark, data_dir, "series_catalog"), read_members(spark, data_dir)

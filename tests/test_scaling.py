@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas, sizing
 from tallyhouse.operators import ranges
 from tallyhouse.operators.versions import change_log
-from tallyhouse.plans import exports, loads, reporting
+from tallyhouse.plans import exports, loads, reporting, star
 from tallyhouse.sources import tables
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.warehouse.build import build
@@ -53,6 +53,7 @@ SIZED = [
     exports.export_rates_wide_csv,
     loads.resume_interrupted_load,
     loads.full_refresh_load,
+    star.build_warehouse,
 ]
 
 
