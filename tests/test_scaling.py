@@ -12,6 +12,7 @@ from tallyhouse import schemas, sizing
 from tallyhouse.operators import ranges
 from tallyhouse.operators.versions import change_log
 from tallyhouse.plans import exports, loads, reporting, star
+from tallyhouse.publishing import site
 from tallyhouse.sources import tables
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.warehouse.build import build
@@ -54,6 +55,9 @@ SIZED = [
     loads.resume_interrupted_load,
     loads.full_refresh_load,
     star.build_warehouse,
+    exports.export_monthly_csv,
+    exports.export_industry_csv,
+    exports.export_revisions_csv,
 ]
 
 
@@ -173,3 +177,13 @@ def test_facts_are_validated_without_a_shuffled_row_for_each(unaided, warehouse)
     assert 0 < rows_shuffled(unaided, lambda: validate(warehouse, [sound])) < POINTS / 2
     with pytest.raises(ConstraintError, match="^facts repeats values of date_key, vector_id$"):
         validate(warehouse, [warehouse.write(FACTS, facts.union(facts.where("value = 7")))])
+
+
+def test_a_download_is_cut_into_short_files_that_keep_its_order(spark, history, tmp_path, monkeypatch):
+    monkeypatch.setattr(site, "ROWS_PER_FILE", 500)
+    assert exports.export_monthly_csv(spark, history, tmp_path).count() == POINTS
+    files = [path.read_text().splitlines() for path in sorted(tmp_path.glob("downloads/monthly.csv/part-*"))]
+    assert {lines[0] for lines in files} == {"month,geography,indicator,industry,sector,unit,value"}
+    assert max(map(len, files)) == 1 + 500
+    places = [line.split(",")[1::-1] for lines in files for line in lines[1:]]
+    assert len(places) == POINTS and places == sorted(places)
