@@ -5,6 +5,7 @@ Called again with the same ``folder``, each goes on with the files that have arr
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.defaults import sized
 from tallyhouse.sources.tables import read_table, stream_table
 from tallyhouse.storage.commits import Snapshot, Table
 from tallyhouse.storage.scratch import scratch_path
@@ -36,6 +37,7 @@ def stream_release_day_counts(spark: SparkSession, data_dir: str, folder: str |
     return _caught_up(release_days.start, landed, data_dir, folder, release_days.DAY_COUNTS)
 
 
+@sized
 def stream_rate_consistency(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The unemployment rates that contradict the counts of their own batch."""
     landed = stream_table(spark, data_dir, "observations", MICRO_BATCH_BYTES)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas, sizing
 from tallyhouse.operators import ranges
 from tallyhouse.operators.versions import change_log
-from tallyhouse.plans import exports, loads, reporting, star
+from tallyhouse.plans import exports, loads, reporting, star, streams
 from tallyhouse.publishing import site
 from tallyhouse.sources import tables
 from tallyhouse.sources.tables import read_table, table_path
@@ -58,6 +58,7 @@ SIZED = [
     exports.export_monthly_csv,
     exports.export_industry_csv,
     exports.export_revisions_csv,
+    streams.stream_rate_consistency,
 ]
 
 
