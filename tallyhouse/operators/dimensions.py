@@ -38,6 +38,8 @@ INDICATOR = Dimension("indicator", ("unit", "is_rate"))
 INDUSTRY = Dimension("industry", ("naics_code", "sector"))
 DIMENSIONS = (GEOGRAPHY, INDICATOR, INDUSTRY)
 DIMENSION_KEYS = tuple(dimension.key for dimension in DIMENSIONS)
+# What a stored fact finds its row of the labellings by.
+LABELLING_KEY = ("vector_id", *DIMENSION_KEYS)
 
 Members = Mapping[Dimension, DataFrame]
 

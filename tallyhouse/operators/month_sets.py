@@ -76,7 +76,7 @@ def month_sets(rows: DataFrame, month: str, *keys: str) -> DataFrame:
     return _with_skipped(sets)
 
 
-def united_sets(sets: DataFrame, key: str, *carried: str) -> DataFrame:
+def united_sets(sets: DataFrame, key: str | list[str], *carried: str) -> DataFrame:
     """One of :func:`month_sets` per key, from several that share no month. The newest gives the carried columns."""
 
     def unite(ours: Column, theirs: Column) -> Column:

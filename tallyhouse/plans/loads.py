@@ -165,7 +165,7 @@ def load_after_catalog_change(
     """
     warehouse, delivery, _ = _prepare(target_warehouse(spark, folder), data_dir, members=read_members(spark, data_dir))
     report = run(warehouse, delivery, read_table(spark, data_dir, "next_catalog"), {}, as_of, INCREMENTAL)
-    return effects.facts_with_actions(report.warehouse)
+    return effects.facts_with_actions(report.warehouse, report.labels)
 
 
 @sized

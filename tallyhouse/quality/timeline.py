@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tallyhouse.domain import FACT_KEY
 from tallyhouse.frames import stacked
 from tallyhouse.functions.dates import is_date_key, month_from_key, month_number
+from tallyhouse.operators.dimensions import LABELLING_KEY
 from tallyhouse.operators.facts import Facts
+from tallyhouse.operators.month_sets import month_sets
 from tallyhouse.operators.ranges import split_by_range
 from tallyhouse.quality import checks
 from tallyhouse.quality.suite import ERROR_CHECKS, Verdict
@@ -24,15 +26,27 @@ from tallyhouse.storage.scratch import materialize
 _MONTH = ("geography_key", "date_key")
 
 
-def batch_effects(facts: Facts, fact_table: DataFrame, revisions: DataFrame, since: int) -> list[Row]:
+def inserted_months(fact_table: DataFrame, since: int) -> DataFrame:
+    """The :func:`month_sets` of a fact table, by series, keys and the ``batch_id`` that inserted the facts.
+
+    ``since`` stands for all earlier batches too.
+    """
+    inserts = _dated(fact_table, since).select(
+        *LABELLING_KEY, F.col("loaded").alias("batch_id"), month_from_key(F.col("date_key")).alias("month_start")
+    )
+    return month_sets(inserts, "month_start", *LABELLING_KEY, "batch_id")
+
+
+def batch_effects(
+    facts: Facts, fact_table: DataFrame, revisions: DataFrame, inserts: DataFrame, since: int
+) -> list[Row]:
     """One row per batch from ``since`` on that changed a fact, where ``since`` stands for all earlier ones too.
 
     A later batch's row has what it added to each counter of ``ERROR_CHECKS``. ``newest_month`` is the last that a
-    batch inserted a fact for. ``facts`` give the labels of the fact table.
+    batch inserted a fact for. ``facts`` give the labels of the fact table, and ``inserts`` its :func:`inserted_months`.
     """
-    dated = fact_table.where(is_date_key(F.col("date_key")))
-    dated = dated.withColumn("loaded", F.greatest("first_loaded_batch", F.lit(since)))
-    effects = stacked([_series_effects(facts, dated), _month_effects(facts, dated, revisions, since)])
+    dated = _dated(fact_table, since)
+    effects = stacked([_series_effects(facts, inserts), _month_effects(facts, dated, revisions, since)])
     totals = (F.zeroifnull(F.sum(counter)).alias(counter) for counter in ERROR_CHECKS)
     return effects.groupBy("batch_id").agg(F.max("newest_month").alias("newest_month"), *totals).collect()
 
@@ -50,17 +64,20 @@ def verdicts_after(batch_id: int, final: Sequence[Verdict], effects: Sequence[Ro
     return [replace(verdict, violations=violations(verdict), sample=()) for verdict in final]
 
 
-def _series_effects(facts: Facts, dated: DataFrame) -> DataFrame:
+def _dated(fact_table: DataFrame, since: int) -> DataFrame:
+    dated = fact_table.where(is_date_key(F.col("date_key")))
+    return dated.withColumn("loaded", F.greatest("first_loaded_batch", F.lit(since)))
+
+
+def _series_effects(facts: Facts, inserts: DataFrame) -> DataFrame:
     """How each batch's inserts changed a series' gaps, and whether they were its first facts."""
-    ends = (month_from_key(end("date_key")) for end in (F.min, F.max))
-    inserts = dated.groupBy(*facts.key, F.col("loaded").alias("batch_id")).agg(
-        *(end.alias(name) for end, name in zip(ends, ("oldest_month", "newest_month"))), F.count("*").alias("months")
-    )
     so_far = Window.partitionBy("vector_id").orderBy("batch_id", *facts.key)
-    span = month_number(F.max("newest_month").over(so_far)) - month_number(F.min("oldest_month").over(so_far)) + 1
-    gaps = facts.with_labels(inserts).withColumn("missing_months", span - F.sum("months").over(so_far))
+    span = month_number(F.max("last_month").over(so_far)) - month_number(F.min("first_month").over(so_far)) + 1
+    known = facts.of_series(facts.catalog.select(*facts.key))
+    gaps = known.with_labels(inserts).withColumn("missing_months", span - F.sum("months").over(so_far))
     filled = -(F.row_number().over(so_far) == 1).cast("long")
-    return gaps.select("batch_id", "newest_month", _step("missing_months", so_far), filled.alias("empty_series"))
+    newest = F.col("last_month").alias("newest_month")
+    return gaps.select("batch_id", newest, _step("missing_months", so_far), filled.alias("empty_series"))
 
 
 def _month_effects(facts: Facts, dated: DataFrame, revisions: DataFrame, since: int) -> DataFrame:
@@ -70,7 +87,8 @@ def _month_effects(facts: Facts, dated: DataFrame, revisions: DataFrame, since:
         .groupBy(*FACT_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("batch_id", "old_value"))).alias("undone"))
     )
-    is_changed = F.coalesce(F.col("last_changed_batch") > since, F.lit(False))
+    # In this form the condition reaches the scan, which then skips the files of earlier batches.
+    is_changed = F.col("last_changed_batch").isNotNull() & (F.col("last_changed_batch") > since)
     changed = materialize(dated.where(is_changed).join(undone, list(FACT_KEY), "left"), "changed-facts")
     moments = F.concat(F.array("loaded", F.lit(since)), F.coalesce("undone.batch_id", F.array()))
     touched = materialize(changed.select(*_MONTH, F.explode(moments).alias("batch_id")).distinct(), "touched-months")

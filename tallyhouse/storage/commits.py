@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.frames import arrow_rows, no_rows, stacked
 from tallyhouse.operators.ranges import split_by_range
 from tallyhouse.storage.files import PARQUET_CODEC, Folder
+from tallyhouse.storage.scratch import materialize
 
 COMMITS = "_commits"
 # Beyond this many parts a partition's newest are merged, up to the first that dwarfs them by this factor.
@@ -90,6 +91,12 @@ class Snapshot:
         """A table's rows. Upserts are laid over the first part of their partition; others are just scanned."""
         return self._read(table, self.parts.get(table.name, ()))
 
+    def resolved(self, table: Table, *columns: str) -> DataFrame:
+        """Some columns of a table for a job that reads them often: its upserts are applied once, in scratch space."""
+        rows = self.read(table).select(*columns)
+        layers = _layers(_partitions(table, self.parts.get(table.name, ())).values())
+        return materialize(rows, f"resolved-{table.name}") if table.upserted and len(layers) > 1 else rows
+
     def has_parts(self, table: Table) -> bool:
         """Whether a table has a part, if only an empty one. This takes no Spark job."""
         return bool(self.parts.get(table.name))

@@ -52,14 +52,18 @@ def facts_changed_by_fetches(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def facts_with_actions(warehouse: Warehouse) -> DataFrame:
-    """Every fact with its labels and keys, and whether loads have inserted, revised or kept it since the build."""
+def facts_with_actions(warehouse: Warehouse, labels: DataFrame | None = None) -> DataFrame:
+    """Every fact with its labels and keys, and whether loads have inserted, revised or kept it since the build.
+
+    The ``labels`` of the run that left the warehouse behind save a pass over the facts.
+    """
     action = (
         F.when(F.col("first_loaded_batch") > warehouse.built_up_to, "inserted")
         .when(F.col("last_changed_batch") > warehouse.built_up_to, "revised")
         .otherwise("kept")
     )
-    labelled = warehouse.facts().with_labels(warehouse.read(FACTS))
+    table = warehouse.read(FACTS)
+    labelled = warehouse.facts(table=table, labels=labels).with_labels(table)
     return labelled.select(*FACT_KEY, *LABELS, *DIMENSION_KEYS, "value", action.alias("action"))
 
 

@@ -11,10 +11,10 @@ from tallyhouse.domain import FACT_KEY, POINT, RESPONSE
 from tallyhouse.functions.dates import is_date_key
 from tallyhouse.functions.hashing import row_hash
 from tallyhouse.operators.dimensions import (
-    DIMENSION_KEYS,
     GEOGRAPHY,
     INDICATOR,
     INDUSTRY,
+    LABELLING_KEY,
     Dimension,
     Members,
     extended_members,
@@ -101,14 +101,19 @@ class Warehouse(Snapshot):
         """The three dimension tables."""
         return {dimension: self.read(table) for dimension, table in MEMBERS.items()}
 
-    def facts(self, catalog: DataFrame | None = None) -> Facts:
+    def facts(
+        self, catalog: DataFrame | None = None, *, table: DataFrame | None = None, labels: DataFrame | None = None
+    ) -> Facts:
         """The facts with the labels that they were inserted under, as all reports, checks and views take them.
 
-        The catalogue, by default the stored one, says which series should have facts.
+        The catalogue, by default the stored one, says which series should have facts. A job that already has the
+        fact ``table`` or its :func:`labellings` as ``labels`` passes them, so that they are not computed again.
         """
-        table = self.read(FACTS).where(is_date_key(F.col("date_key")))
-        labels = labellings(table, self.members(), self.read(CATALOG) if catalog is None else catalog)
-        return Facts.from_table(table, materialize(labels, "labellings"), ("vector_id", *DIMENSION_KEYS))
+        dated = (self.read(FACTS) if table is None else table).where(is_date_key(F.col("date_key")))
+        if labels is None:
+            listed = self.read(CATALOG) if catalog is None else catalog
+            labels = materialize(labellings(dated, self.members(), listed), "labellings")
+        return Facts.from_table(dated, labels, LABELLING_KEY)
 
     def write_catalog(self, catalog: DataFrame, known: Members) -> list[Part]:
         """Write the dimensions with a catalogue's new members, and last the catalogue with their keys."""
