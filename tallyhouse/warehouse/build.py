load_late_responses: answer the build's side questions from shared scans

Symptom: Building the starting warehouse scanned the whole landing history once for the calendar and again for the highest batch id, and every validation scanned the new facts three times.
Evidence: On 19.4 million landed rows these steps of the build read 64.0 million rows. The whole job had read 293.1 million rows in 246 scans and 286 stages when it went over 1500 MB of Spark driver memory in its second run.
Fix: One row per date now serves both the calendar and the batch ids, and validation folds the facts by their three kinds of keys in one scan with grouping sets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3136 -> 3174 s, shuffle 9.10 -> 8.39 GB, spill 0.00 -> 0.00 GB, read 24.14 -> 11.07 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 645 -> 645 MB; at 6 GB of input CPU 14984 -> 15290 s, shuffle 74.60 -> 70.78 GB, spill 0.00 -> 0.00 GB, read 120.02 -> 68.56 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 457 -> 457 MB; with hot keys, at 1 GB of input CPU 3859 -> 3442 s, shuffle 9.10 -> 8.39 GB, spill 0.00 -> 0.00 GB, read 24.14 -> 11.07 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 645 -> 645 MB.

@@ -31,13 +31,15 @@ def build(
     recorded = empty.read(LEDGER) if ledger is None else stacked([empty.read(LEDGER), ledger])
 
     with work_folder(empty.spark):
+        # One row per date stands in for the history where only its span of dates and batches matters.
+        periods = materialize(landing.rows.groupBy("ref_period").agg(F.max("batch_id").alias("batch_id")), "periods")
         changes, listings, calendar, batches, highest_id = concurrently(
             empty.spark,
             lambda: materialize(lasting_changes(landing.rows), "changes"),
             lambda: empty.write_catalog(catalog, members or empty.members()),
-            lambda: empty.write(CALENDAR, missing_months(empty.read(CALENDAR), landing.rows)),
+            lambda: empty.write(CALENDAR, missing_months(empty.read(CALENDAR), periods)),
             lambda: empty.write(LEDGER, recorded),
-            lambda: highest_batch_id(landing.rows, recorded),
+            lambda: highest_batch_id(periods, recorded),
         )
         draft = empty.adding(landing, *listings, calendar, batches)
         keys = broadcast_if_few(draft.read(CATALOG).select("vector_id", *DIMENSION_KEYS))

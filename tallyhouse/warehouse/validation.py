@@ -5,7 +5,7 @@ mentions held by exactly one row? A row holds its own unique keys, and mentions
 Facts are by far the most rows, so theirs are folded first.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -68,34 +68,36 @@ def validate(draft: Warehouse, parts: Sequence[Part]) -> None:
 
 def _mentions(table: Table, rows: DataFrame) -> DataFrame:
     unfilled = " OR ".join(f"{name} IS NULL" for name in required_columns(table.layout))
-    lacking = f"IF({unfilled}, {_KEYS.index(_Key(table))}, NULL), 0, {_value_terms(_Key(table))}"
+    lacking = _mention(_Key(table), 0, unfilled)
     if table is FACTS:
-        return stacked([_listed(rows.where(unfilled), lacking), *_fact_mentions(rows)])
+        return stacked([_listed(rows.where(unfilled), lacking), _fact_mentions(rows)])
     return _listed(rows, *(_mention(key, 1) for key in _UNIQUE if key.table is table), lacking)
 
 
-def _fact_mentions(facts: DataFrame) -> Iterator[DataFrame]:
-    """The distinct keys that facts point at, and a key held twice wherever they repeat their own.
+def _fact_mentions(facts: DataFrame) -> DataFrame:
+    """The distinct keys that facts point at, and a key held twice wherever they repeat their own, from one scan.
 
     Each ``date_key`` of a series sets one bit of a word, so a word with more rows than bits has a repeat.
     """
-    dates = F.coalesce(F.bit_count(F.bit_or(F.expr("shiftleft(1L, date_key & 63)"))), F.lit(1))
-    words = facts.groupBy("vector_id", F.shiftright("date_key", 6)).agg(
-        F.min("date_key").alias("date_key"), (F.count("*") > dates).alias("repeats")
+    word = ("vector_id", "word")
+    columns = (*word, *CALENDAR.key, *DIMENSION_KEYS)
+    dates = F.coalesce(F.bit_count(F.bit_or("bit")), F.lit(1))
+    folded = (
+        facts.withColumns({"word": F.shiftright("date_key", 6), "bit": F.expr("shiftleft(1L, date_key & 63)")})
+        .groupingSets([word, CALENDAR.key, DIMENSION_KEYS], *columns)
+        .agg((F.count("*") > dates).alias("repeats"), *((F.grouping(it) == 0).alias(f"by_{it}") for it in columns))
     )
-    yield _listed(words.where("repeats"), _mention(_Key(FACTS, FACTS.key), 2))
-    for columns in (CALENDAR.key, DIMENSION_KEYS):
-        keys = (_Key(parent, parent.key) for parent in PARENTS if parent.key[0] in columns)
-        yield _listed(facts.select(*columns).distinct(), *(_mention(key, 0) for key in keys))
+    pointed_at = (_mention(_Key(parent, parent.key), 0, f"by_{parent.key[0]}") for parent in PARENTS)
+    return _listed(folded, _mention(_Key(FACTS, FACTS.key), 2, "by_word AND repeats"), *pointed_at)
 
 
 def _listed(rows: DataFrame, *mentions: str) -> DataFrame:
     return rows.selectExpr(f"stack({len(mentions)}, {', '.join(mentions)}) AS (key, held, text, {', '.join(_NUMBERS)})")
 
 
-def _mention(key: _Key, held: int) -> str:
-    """In SQL: a key's place in ``_KEYS``, how often a row holds it, and its value."""
-    return f"{_KEYS.index(key)}, {held}, {_value_terms(key)}"
+def _mention(key: _Key, held: int, condition: str = "true") -> str:
+    """In SQL: a key's place in ``_KEYS``, null unless the condition holds, how often a row holds it, and its value."""
+    return f"IF({condition}, {_KEYS.index(key)}, NULL), {held}, {_value_terms(key)}"
 
 
 def _value_terms(key: _Key) -> str:

@@ -6,6 +6,7 @@ from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.loads import load_after_catalog_change
 from tallyhouse.quality.suite import error_counts, run_checks, standard_checks
@@ -14,7 +15,8 @@ from tallyhouse.storage import commits
 from tallyhouse.warehouse.build import build
 from tallyhouse.warehouse.effects import facts_with_actions
 from tallyhouse.warehouse.run import run
-from tallyhouse.warehouse.store import Warehouse
+from tallyhouse.warehouse.store import CALENDAR, FACTS, Warehouse
+from tallyhouse.warehouse.validation import ConstraintError, validate
 from tests.builders import element, landed, month, point, response, rows_of, series
 
 AS_OF = date(2025, 8, 1)
@@ -102,3 +104,40 @@ def test_a_run_without_facts_reports_every_series_as_empty(spark, table, tmp_pat
     report = run(empty, empty.receive(table("api_responses", [])), table("series_catalog", CATALOG), {}, AS_OF)
     assert error_counts(report.verdicts)["empty_series"] == SERIES
     assert facts_with_actions(report.warehouse, report.labels).isEmpty()
+
+
+def test_a_build_shares_its_scans_of_the_history_and_of_the_new_facts(spark, data_folder, built):
+    data = data_folder(observations=HISTORY, series_catalog=CATALOG)
+    assert POINTS < rows_read(spark, lambda: built(data)) < 6 * POINTS
+
+
+@pytest.mark.parametrize(
+    ("history", "months", "last_batch_id"),
+    [
+        ([], [], 0),
+        ([landed(3, 1, None, 1.0)], [], 3),
+        ([landed(None, 9, month(1), 1.0)], [202501], 0),
+        ([landed(1, 1, month(1), None), *[landed(4, 1, month(1), None)] * 2], [202501], 4),
+        ([landed(1, 1, month(2), 1.0), landed(7, None, date(2025, 4, 15), 1.0)], [202502, 202503, 202504], 7),
+    ],
+)
+def test_rows_that_change_no_fact_count_for_calendar_and_batch_ids(data_folder, built, history, months, last_batch_id):
+    warehouse = built(data_folder(observations=history, series_catalog=[series(1)]))
+    assert rows_of(warehouse.read(CALENDAR), "date_key") == [(key,) for key in months]
+    assert warehouse.last_batch_id == last_batch_id
+
+
+def test_validation_tells_null_keys_from_repeated_ones(data_folder, built):
+    history = [landed(1, key, month(key), None) for key in (1, 2)]
+    warehouse = built(data_folder(observations=history, series_catalog=[series(1), series(2)]))
+    facts, unfilled = warehouse.read(FACTS), "facts has nulls in required columns"
+    unknown = "dim_industry lacks values that facts have as industry_key"
+    for column, value, keep_sound_rows, complaints in [
+        ("vector_id", "BIGINT(NULL)", False, [unfilled]),
+        ("date_key", "INT(NULL)", False, ["dim_date lacks values that facts have as date_key", unfilled]),
+        ("industry_key", "BIGINT(NULL)", False, [unknown, unfilled]),
+        ("industry_key", "-1L", True, ["facts repeats values of date_key, vector_id", unknown]),
+    ]:
+        spoilt = facts.withColumn(column, F.expr(value))
+        with pytest.raises(ConstraintError, match=f"^{'; '.join(complaints)}$"):
+            validate(warehouse, [warehouse.write(FACTS, spoilt.union(facts) if keep_sound_rows else spoilt)])
