@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.domain import FACT_KEY
+from tallyhouse.domain import FACT_KEY, POINT, TRACKED
 from tallyhouse.functions.dates import month_from_key
 from tallyhouse.functions.hashing import row_hash
 from tallyhouse.operators.dimensions import DIMENSION_KEYS
@@ -40,7 +40,9 @@ def retract(warehouse: Warehouse, batches: DataFrame) -> Warehouse:
         draft = warehouse.adding(retracted)
         months = before.select("vector_id", month_from_key(F.col("date_key")).alias("ref_period"))
         recent = F.col("ref_period") >= months.agg(F.min("ref_period")).scalar()
-        remaining, _ = split_by_range(draft.landed().where(recent), months, "vector_id", "ref_period")
+        near, _ = split_by_range(draft.landed().where(recent), months, "vector_id", "ref_period")
+        # The replay samples its input and treats crowded points apart, so it would search the history up to five times.
+        remaining = materialize(near.select(*POINT, "batch_id", *TRACKED, "release_time"), "remaining-versions")
         replayed = lasting_changes(remaining).join(before.select(*FACT_KEY, *DIMENSION_KEYS), list(FACT_KEY))
         log, trail = concurrently(
             warehouse.spark,

@@ -14,8 +14,9 @@ from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.storage import commits
 from tallyhouse.warehouse.build import build
 from tallyhouse.warehouse.effects import facts_with_actions
+from tallyhouse.warehouse.retraction import retract, retraction_effects
 from tallyhouse.warehouse.run import run
-from tallyhouse.warehouse.store import CALENDAR, FACTS, Warehouse
+from tallyhouse.warehouse.store import CALENDAR, FACTS, REVISIONS, Warehouse
 from tallyhouse.warehouse.validation import ConstraintError, validate
 from tests.builders import element, landed, month, point, response, rows_of, series
 
@@ -141,3 +142,38 @@ def test_validation_tells_null_keys_from_repeated_ones(data_folder, built):
         spoilt = facts.withColumn(column, F.expr(value))
         with pytest.raises(ConstraintError, match=f"^{'; '.join(complaints)}$"):
             validate(warehouse, [warehouse.write(FACTS, spoilt.union(facts) if keep_sound_rows else spoilt)])
+
+
+@pytest.mark.parametrize("rows_per_task", [20, 200_000])
+def test_a_retraction_searches_the_history_once_for_its_replay(spark, data_folder, built, small_tasks, rows_per_task):
+    # Series that the catalogue lacks make the history long and leave the facts few.
+    unlisted = [landed(1, key, month(1), 1.0) for key in range(2, 2 + POINTS)]
+    reread = [landed(batch_id, 1, month(1), batch_id // 30 + 1.0) for batch_id in range(1, 61)]
+    warehouse = built(data_folder(observations=unlisted + reread, series_catalog=[series(1)]))
+    batches, after = spark.range(60, 61).toDF("batch_id"), []
+    with small_tasks(rows_per_task):
+        # One scan finds the retracted points and one their other versions.
+        assert POINTS < rows_read(spark, lambda: after.append(retract(warehouse, batches))) < 2.5 * POINTS
+    effects = retraction_effects(*after, batches)
+    assert rows_of(effects, "old_value", "value", "last_changed_batch", "revisions") == [(3.0, 2.0, 30, 1)]
+
+
+def test_a_retraction_replays_nulls_and_copies_and_may_leave_nothing(spark, data_folder, built):
+    history = [
+        *[landed(1, 1, month(1), None, status_code=None)] * 2,
+        *[landed(2, 1, month(1), 2.0)] * 2,
+        landed(3, 1, month(1), None, status_code=None),
+        landed(2, 1, month(3), 3.0),
+        landed(4, 1, month(2), 4.0),
+        *(landed(n, *odd, 9.0) for n in (2, 4) for odd in ((None, month(1)), (1, None), (1, date(2025, 1, 15)))),
+    ]
+    warehouse = built(data_folder(observations=history, series_catalog=[series(1)]))
+    shown = ("date_key", "removed", "old_value", "last_changed_batch", "revisions")
+    for ids, expected in [
+        ((2, 3), [(202501, False, None, 1, 0), (202503, True, 3.0, None, 0)]),
+        ((1, 4), [(202501, True, None, None, 0), (202503, True, 3.0, None, 0)]),
+    ]:
+        batches = spark.range(*ids).toDF("batch_id")
+        warehouse = retract(warehouse, batches)
+        assert rows_of(retraction_effects(warehouse, batches), *shown) == expected
+    assert rows_of(warehouse.read(FACTS), "date_key", "value") == [(202502, 4.0)] and warehouse.is_empty(REVISIONS)
